@@ -1,0 +1,121 @@
+"""Regrouping blocks of lines into chunks of whole records, so that many tasks can parse one file.
+
+Quoted fields may hold line feeds, which is why Spark's CSV reader gives a whole file to one task.
+Here each block is summed up in one small row, and a window over those rows settles which blocks
+begin inside a quoted field. Only the records cut by a block boundary are shuffled to be rejoined.
+
+A quote at the start of a field opens it, and a doubled quote inside stands for one. Any other
+quote is an ordinary character, so a stray one can't derail the rest of a file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.folders import BLOCK_KEY, joined_in_order
+
+_UNTIL_CLOSED = r'(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\n]++|(?<![^,\n])"{_UNTIL_CLOSED}|(?<=[^,\n])")*+\n'
+_EMPTY_LINES = r"(?:\r?\n)*+"
+
+_FIRST_RECORD = rf"\A{_EMPTY_LINES}({_RECORD})"
+_NEXT_RECORD = rf"\G{_EMPTY_LINES}({_RECORD}|(?s:.+))"
+_WHOLE_RECORDS = rf"\A(?:{_RECORD})*+"
+_END_OF_CUT_RECORD = rf"\A(?:{_UNTIL_CLOSED}{_RECORD}|(?s:.*))"
+_FIELD_AFTER_COMMA = rf',((?:"{_UNTIL_CLOSED})?+[^,]*+)'
+
+# An undoubled quote in the middle of a field closes it or is a stray. Either way, what follows is outside quotes.
+_AFTER_LAST_CLOSING_QUOTE = r'(?s)\A.*[^,\n"]"(?:"")*+(?!")(.*)'
+
+_IN_FILE = "over (partition by file_name order by block rows unbounded preceding)"
+
+
+def record_chunks(blocks: DataFrame, first_records: int | None = None) -> DataFrame:
+    """Rows of ``file_name`` and ``text`` that hold only whole records, ordered by ``block`` and ``part``.
+
+    ``header`` has the file's lower-cased column names, and ``starts_file`` marks the chunk that
+    begins with them. A chunk with a quote that is never closed has no header. With
+    ``first_records``, chunks that lie wholly behind that many records of their file are left out.
+    """
+    states = _block_states(blocks)
+    if first_records is not None:
+        states = states.where(F.col("records_begun") <= first_records)
+    without_head = F.when(F.col("starts_inside"), F.regexp_replace("text", _END_OF_CUT_RECORD, ""))
+    framed = blocks.join(states, BLOCK_KEY).withColumn("own_text", F.coalesce(without_head, "text"))
+
+    without_tail = F.when(F.col("ends_inside"), F.regexp_extract("own_text", _WHOLE_RECORDS, 0))
+    uncut = framed.withColumn("text", F.coalesce(without_tail, "own_text"))
+    columns = [*BLOCK_KEY, "header", "text"]
+    rejoined = _cut_records(framed).selectExpr(*columns, "1 as part", "false as starts_file")
+    return uncut.selectExpr(*columns, "0 as part", "starts_file").unionByName(rejoined)
+
+
+def file_headers(blocks: DataFrame) -> DataFrame:
+    """``file_name`` and ``header``, the lower-cased column names of its first record."""
+    first = F.min_by(F.regexp_extract("text", _FIRST_RECORD, 1), "block")
+    return blocks.where(_has_records()).groupBy("file_name").agg(_column_names(first).alias("header"))
+
+
+def split_records(text: Column | str) -> Column:
+    """The records of a chunk as an array, each with its final line feed. Empty lines are not records."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+
+
+def _block_states(blocks: DataFrame) -> DataFrame:
+    """For each block: whether it starts and ends inside quotes, the records begun before it, and its header."""
+    ending = F.nullif(F.regexp_extract("text", _AFTER_LAST_CLOSING_QUOTE, 1), F.lit(""))
+    summaries = blocks.withColumn("ending", ending).select(
+        *BLOCK_KEY,
+        F.isnotnull("ending").alias("settles"),
+        F.regexp_count(F.coalesce("ending", "text"), F.lit('"')).alias("quotes"),
+        F.when(_has_records(), F.regexp_extract("text", _FIRST_RECORD, 1)).alias("first_record"),
+        F.array_size(split_records("text")).alias("begun_if_outside"),
+        F.array_size(split_records(F.regexp_replace("text", _END_OF_CUT_RECORD, ""))).alias("begun_if_inside"),
+    )
+    # Since the last quote that settled the matter, each one has switched between inside and outside.
+    return (
+        summaries.selectExpr(
+            "*",
+            f"sum(quotes) {_IN_FILE} as quotes_so_far",
+            f"first(first_record, true) {_IN_FILE} as header_record",
+            f"count(first_record) {_IN_FILE} = 1 and (first_record != '') is true as starts_file",
+        )
+        .selectExpr("*", f"max(if(settles, quotes_so_far - quotes, 0)) {_IN_FILE} as quotes_settled")
+        .selectExpr("*", "(quotes_so_far - quotes_settled) % 2 = 1 as ends_inside")
+        .selectExpr("*", "lag(ends_inside, 1, false) over (partition by file_name order by block) as starts_inside")
+        .selectExpr("*", "if(starts_inside, begun_if_inside, begun_if_outside) as begun")
+        .selectExpr("*", f"sum(begun) {_IN_FILE} - begun as records_begun")
+        .withColumn("header", _column_names(F.nullif("header_record", F.lit(""))))
+        .select(*BLOCK_KEY, "starts_inside", "ends_inside", "starts_file", "records_begun", "header")
+    )
+
+
+def _cut_records(framed: DataFrame) -> DataFrame:
+    """Each record that crosses a block boundary, put together under the ``block`` in which it began."""
+    head = F.when(F.col("starts_inside"), F.regexp_extract("text", _END_OF_CUT_RECORD, 0))
+    tail = F.when(F.col("ends_inside"), F.regexp_replace("own_text", _WHOLE_RECORDS, ""))
+    order = ["block", "is_tail"]
+    began = F.max(F.when(F.col("is_tail") == 1, F.col("block"))).over(Window.partitionBy("file_name").orderBy(order))
+    return (
+        framed.where("starts_inside or ends_inside")
+        .select(*BLOCK_KEY, "header", F.posexplode(F.array(head, tail)).alias("is_tail", "text"))
+        .where("text != ''")
+        .withColumn("began", began)
+        .groupBy("file_name", "began", "header")
+        .agg(joined_in_order(order, "text").alias("text"))
+        .withColumnRenamed("began", "block")
+        .withColumn("header", F.when(F.col("text").rlike(_FIRST_RECORD), F.col("header")))
+    )
+
+
+def _has_records() -> Column:
+    return ~F.col("text").rlike(rf"\A{_EMPTY_LINES}\z")
+
+
+def _column_names(header_record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    line = F.concat(F.lit(","), F.regexp_replace(header_record, r"\A﻿|\r?\n\z", ""))
+    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(_FIELD_AFTER_COMMA), 1), unquoted)

@@ -132,7 +132,7 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
     return FileFolder(spark, path, {entry.name: entry.size_bytes for entry in entries if not entry.is_folder})
 
 
-def joined_in_order(order: list[str], text: str, separator: str) -> Column:
+def joined_in_order(order: list[str], text: str, separator: str = "") -> Column:
     """Aggregate: the texts of a bounded group, joined in the given order."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
 

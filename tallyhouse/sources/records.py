@@ -1,171 +1,80 @@
-"""Comma-separated records from blocks of text, in parallel even within one file.
+"""The fields of comma-separated records, read by each file's own header.
 
-Quoted fields may hold line feeds, so Spark's CSV reader gives a whole file to one task. It also
-takes the column order of the first file for all files. Here each block is read on its own: a
-small pass over per-block summaries settles which blocks begin inside a quoted field, and only
-the records cut by a block boundary are shuffled to be put back together.
+Spark spreads the chunks of a file over the cluster, and each task hands its chunks to Arrow's CSV
+parser, which also gives up the exact text of a record that doesn't fit. The rules:
 
-The record rules:
-
-* A quote at the start of a field opens it; a doubled quote inside stands for one. Any other
-  quote, and every backslash, is an ordinary character.
-* A line feed outside quotes ends the record. Empty lines are not records.
 * A file's first record is its header. Names match in lower case; a repeated name counts once.
 * A record is corrupt if it has more or fewer fields than the header, or a quote left open.
 * An empty field, quoted or not, is null, as is a column that the header lacks.
+* Padding and backslashes belong to the value. Empty lines are not records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyarrow import csv
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.sources.folders import BLOCK_KEY, joined_in_order
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-_RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED}|(?<=[^,\n])")*+'
-_EMPTY_LINES = r"(?:\r?\n)*+"
-_ONLY_WHOLE_RECORDS = rf"\A(?:{_RECORD}\n)*+\z"
-_FIRST_RECORD = rf"\A{_EMPTY_LINES}({_RECORD})\n"
-_RECORD_OR_REST = rf"\G{_EMPTY_LINES}({_RECORD}(?=\n)|(?s:.+))\n"
-_BYTE_ORDER_MARK = "\ufeff"
+from tallyhouse.sources.chunks import record_chunks
 
+CORRUPT_RECORD = "_corrupt_record"
 
-def file_headers(blocks: DataFrame) -> DataFrame:
-    """``file_name`` and ``header``, the array of its lower-cased column names."""
-    first = F.min_by(F.regexp_extract("text", _FIRST_RECORD, 1), "block")
-    return blocks.where(_has_records()).groupBy("file_name").agg(_column_names(first).alias("header"))
+# The task functions below travel with the job, so executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_records(blocks: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per record, headers included, with the values of ``columns`` as text.
+    """One row per record after the header: its ``file_name`` and the values of ``columns`` as text.
 
-    Every row also has ``file_name``; ``block`` and ``index``, which order a file's records;
-    ``record_text``, exactly as in the file but for the final line feed; ``is_header``; and
-    ``is_corrupt``.
+    A corrupt record has no values. Instead, ``CORRUPT_RECORD`` holds it exactly as it stands in
+    the file, but for the final line feed.
     """
-    framed = blocks.join(_block_states(blocks, columns), BLOCK_KEY)
-    is_cut = F.col("is_continuation") | F.col("is_unfinished")
-    whole = _pieces(framed).where(~is_cut).drop("is_continuation")
-    cut = _pieces(framed.where(F.col("starts_inside") | F.col("ends_inside"))).where(is_cut)
-
-    records = whole.unionByName(_rejoin(cut)).withColumn("fields", _split_fields(F.col("record_text")))
-    chosen = F.transform("layout.positions", lambda position: F.get("fields", position))
-    parsed = records.select(
-        *BLOCK_KEY,
-        "index",
-        "record_text",
-        "is_header",
-        (F.col("is_unfinished") | ~F.array_size("fields").eqNullSafe(F.col("layout.width"))).alias("is_corrupt"),
-        F.transform(chosen, lambda field: F.when(~field.isin("", '""'), _unquote(field))).alias("values"),
-    )
-    return parsed.selectExpr("*", *(f"values[{at}] as `{name}`" for at, name in enumerate(columns))).drop("values")
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Add ``record_no``, which counts each file's records from 0, the header."""
-    per_block = records.groupBy(BLOCK_KEY).agg(F.count("*").alias("records"), F.max("index").alias("last_index"))
-    last_number = F.sum("records").over(Window.partitionBy("file_name").orderBy("block")) - 1
-    shifts = per_block.select(*BLOCK_KEY, (last_number - F.col("last_index")).alias("shift"))
-    return records.join(shifts, BLOCK_KEY).withColumn("record_no", F.col("index") + F.col("shift")).drop("shift")
-
-
-def _block_states(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each block: whether it starts and ends inside a quoted field, and its file's column layout."""
-    summaries = blocks.select(
-        *BLOCK_KEY,
-        (~F.col("text").rlike(_ONLY_WHOLE_RECORDS)).alias("open_from_outside"),
-        (~_reopened(F.col("text")).rlike(_ONLY_WHOLE_RECORDS)).alias("open_from_inside"),
-        F.when(_has_records(), F.regexp_extract("text", _FIRST_RECORD, 1)).alias("first_record"),
-    )
-
-    # A block passes on the state it got, flips it, or ends the same either way and so settles it.
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    header = F.first("first_record", ignorenulls=True).over(in_file)
-    counted = summaries.withColumns(
-        {
-            "flips": F.count_if(from_outside & ~from_inside).over(earlier),
-            "has_header": (F.count("first_record").over(earlier) == 0) & (F.col("first_record") != ""),
-            "header": _column_names(F.nullif(header, F.lit(""))),
-        }
-    )
-    settled = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0))
-    started = counted.withColumn("starts_inside", (last_settled + F.col("flips")) % 2 == 1)
-
-    wanted = F.lit(list(columns)).cast("array<string>")
-    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    return started.select(
-        *BLOCK_KEY,
-        "starts_inside",
-        F.when(F.col("starts_inside"), from_inside).otherwise(from_outside).alias("ends_inside"),
-        F.col("has_header").eqNullSafe(True).alias("has_header"),
-        F.struct(F.array_size("header").alias("width"), positions.alias("positions")).alias("layout"),
-    )
-
-
-def _pieces(framed: DataFrame) -> DataFrame:
-    """Split blocks at record ends. A block's first and last piece may be only part of a record."""
-    text = F.when(F.col("starts_inside"), _reopened(F.col("text"))).otherwise(F.col("text"))
-    split = framed.withColumn("pieces", F.regexp_extract_all(text, F.lit(_RECORD_OR_REST), 1))
-    # The outer explode keeps the optimizer from running the pattern a second time as a filter.
-    pieces = split.withColumn("last_index", F.array_size("pieces") - 1).select(
-        "*", F.posexplode_outer("pieces").alias("index", "record_text")
-    )
-    is_first = F.col("index") == 0
-    return pieces.where(F.col("record_text").isNotNull()).select(
-        *BLOCK_KEY,
-        "index",
-        "record_text",
-        "layout",
-        (F.col("has_header") & is_first).alias("is_header"),
-        (F.col("starts_inside") & is_first).alias("is_continuation"),
-        (F.col("ends_inside") & (F.col("index") == F.col("last_index"))).alias("is_unfinished"),
-    )
-
-
-def _rejoin(cut: DataFrame) -> DataFrame:
-    """Put the pieces of each cut record together, at the position where the record began."""
-    order = ["block", "index"]
-    beginning = F.when(~F.col("is_continuation"), F.struct(*order))
-    without_added_quote = F.when(F.col("is_continuation"), F.substr("record_text", F.lit(2)))
-    return (
-        cut.withColumn("began", F.last(beginning, ignorenulls=True).over(Window.partitionBy("file_name").orderBy(order)))
-        .withColumn("record_text", without_added_quote.otherwise(F.col("record_text")))
-        .groupBy("file_name", "began", "layout")
-        .agg(
-            joined_in_order(order, "record_text", "\n").alias("record_text"),
-            F.every("is_unfinished").alias("is_unfinished"),
+    chunks = record_chunks(blocks).select("file_name", "header", "starts_file", F.make_valid_utf8("text").alias("text"))
+    schema = StructType([StructField(name, StringType()) for name in ("file_name", CORRUPT_RECORD, *columns)])
+    return chunks.mapInArrow(partial(_parse_task, schema.names), schema)
+
+
+def _parse_task(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_name, header, starts_file, text in zip(*batch.columns, strict=True):
+            sound, corrupt = _parse(text, header.as_py(), names)
+            for records in (sound.slice(1 if starts_file.as_py() else 0), corrupt):
+                values = dict(zip(records.column_names, records.columns, strict=True))
+                values["file_name"] = pa.repeat(file_name, len(records))
+                nulls = pa.nulls(len(records), pa.string())
+                yield from pa.table({name: values.get(name, nulls) for name in names}).to_batches()
+
+
+def _parse(text: pa.StringScalar, header: list[str] | None, wanted: Sequence[str]) -> tuple[pa.Table, pa.Table]:
+    """The ``wanted`` columns of the records that fit the header, and the texts of those that don't."""
+    sound, corrupt = pa.table({}), []
+
+    def set_aside(record: csv.InvalidRow) -> str:
+        corrupt.append(record.text)
+        return "skip"
+
+    data = text.as_buffer()
+    if header and data.size:
+        names = [name if header.index(name) == at else f"Repeated {at}" for at, name in enumerate(header)]
+        kept = [name for name in names if name in wanted] or names[:1]
+        sound = csv.read_csv(
+            data,
+            csv.ReadOptions(column_names=names, block_size=data.size, use_threads=False),
+            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            csv.ConvertOptions(
+                include_columns=kept,
+                column_types=dict.fromkeys(kept, pa.string()),
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
         )
-        .select("file_name", "began.*", "record_text", "layout", F.lit(False).alias("is_header"), "is_unfinished")
-    )
-
-
-def _reopened(text: Column) -> Column:
-    """Text that starts inside a quoted field, with an opening quote put in front."""
-    return F.concat(F.lit('"'), text)
-
-
-def _has_records() -> Column:
-    return ~F.col("text").rlike(rf"\A{_EMPTY_LINES}\z")
-
-
-def _split_fields(record: Column) -> Column:
-    record = F.rtrim(record, F.lit("\r"))
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def _column_names(header: Column) -> Column:
-    fields = _split_fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)))
-    return F.transform(fields, lambda field: F.lower(_unquote(field)))
+    elif text.as_py().strip("\r\n"):
+        corrupt.append(text.as_py().removesuffix("\n"))
+    return sound, pa.table({CORRUPT_RECORD: pa.array(corrupt, pa.string())})
