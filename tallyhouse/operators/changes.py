@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lacking_keys, sized, stack
+from tallyhouse.operators.joins import footprint, lacking_keys, sized, stack
 from tallyhouse.operators.latest import ranked_row
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize_and_measure
@@ -16,13 +16,14 @@ from tallyhouse.workspace import materialize_and_measure
 
 @dataclass(frozen=True)
 class Changes:
-    """Stored rows of a key with its ``old`` and its ``new`` row, either of which may be null."""
+    """The stored ``pairs`` of an ``old`` and a ``new`` row, either of which may be null, and their measures."""
 
     keys: Sequence[str]
     pairs: DataFrame
     inserted: int
     updated: int
     deleted: int
+    key_bytes: int
     old_partitions: list[Sequence]
 
     @property
@@ -51,12 +52,13 @@ def record_changes(pairs: DataFrame, keys: Sequence[str], partition_by: Sequence
         inserted=F.count_if(~had),
         updated=F.count_if(had & has),
         deleted=F.count_if(~has),
+        key_bytes=footprint(pairs.select(*keys)),
         old_partitions=F.collect_set(F.when(had, partition)),
     )
     return Changes(keys, stored, **measured)
 
 
-def apply_changes(table: Table, changes: Changes, withhold: Column | None = None) -> None:
+def apply_changes(table: Table, changes: Changes, section: Column | None = None) -> None:
     """Put the new rows in place of the old in one step.
 
     Only partitions that hold an old row are rewritten, and without a shuffle if the changes are few.
@@ -65,6 +67,6 @@ def apply_changes(table: Table, changes: Changes, withhold: Column | None = None
         return
     content = table.content()
     touched = content.in_partitions(changes.old_partitions)
-    outdated = sized(changes.rows("old").select(*changes.keys), changes.updated + changes.deleted)
+    outdated = sized(changes.rows("old").select(*changes.keys), changes.key_bytes)
     rows = lacking_keys(table.scan(touched), outdated, changes.keys).unionByName(changes.rows("new"))
-    table.append(table.draft(rows, content.partition_by, withhold).content, instead_of=touched.folders)
+    table.append(table.draft(rows, content.partition_by, section).content, instead_of=touched.folders)

@@ -1,26 +1,43 @@
 """Joins and unions that treat null as a value and tolerate a hot key.
 
-A side is broadcast only when Spark finds it under the session's size threshold, or when
-``sized`` has been given a count of its keys. Otherwise both sides are shuffled.
+A side is broadcast only when Spark's statistics or a measured ``footprint`` put it under the
+session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS = 250_000
+from tallyhouse.workspace import materialize_and_measure
 
+# What a value takes in a row besides its text.
+_SLOT_BYTES = 16
 
-def sized(keys: DataFrame, at_most: int) -> DataFrame:
-    """A frame of no more than ``at_most`` keys: broadcast if these are few, else certain to be shuffled.
 
-    Spark's own estimate for one column of a wide compressed table is often far too low.
+def footprint(frame: DataFrame) -> Column:
+    """Aggregate: about how many bytes the columns of ``frame`` take in memory."""
+    values = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + _SLOT_BYTES for name in frame.columns]
+    return F.zeroifnull(F.sum(reduce(operator.add, values)))
+
+
+def sized(frame: DataFrame, size_bytes: int) -> DataFrame:
+    """A join side of no more than ``size_bytes``: broadcast if that is small, else certain to be shuffled.
+
+    Spark's own estimate for a well compressed table, or for one of its columns, is often far too low.
     """
-    return keys.hint("broadcast" if at_most <= BROADCAST_KEYS else "merge")
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return frame.hint("broadcast" if size_bytes <= threshold else "merge")
+
+
+def stored_and_sized(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a join side first, so that the other side is spared its shuffle if this one proves small."""
+    stored, measured = materialize_and_measure(frame, purpose, size=footprint(frame))
+    return sized(stored, measured["size"])
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

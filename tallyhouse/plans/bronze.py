@@ -13,9 +13,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.datasets import DATASETS, PAYER_NAME, Dataset
 from tallyhouse.functions.money import as_total
@@ -27,11 +26,10 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import FileFolder, Folder, open_folder
 from tallyhouse.sources.records import file_headers, read_records
 from tallyhouse.sources.reports import report_frame
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import WITHHELD, Table
 
 log = logging.getLogger(__name__)
 
-LINEAGE_COLUMNS = ("_ingest_timestamp", "_ingest_source_file", "_ingest_run_id")
 QUARANTINE_SCHEMA = "dataset string, file_name string, record_text string, run_id string"
 
 
@@ -81,32 +79,33 @@ def load_bronze(
     loaded_at: datetime | None = None,
     peers: DataFrame | None = None,
     append: bool = False,
+    keep_undeclared: bool = False,
 ) -> BronzeLoad:
     """Load the files into a bronze table partitioned by program year, and quarantine corrupt records.
 
     ``peers`` restricts the table, but not the quarantine, to the manufacturers it names. The load
-    replaces the table unless ``append`` is set; a run id is appended only once.
+    replaces the table unless ``append`` is set; a run id is appended only once. The table has the
+    dataset's declared columns and, with ``keep_undeclared``, every other that a header names.
     """
-    spark = files.spark
-    records = read_records(files.blocks(), dataset.columns).where(~F.col("is_header"))
+    lines = files.lines()
+    records = read_records(lines, _all_columns(lines, dataset) if keep_undeclared else dataset.columns)
     if peers is not None:
-        records = mark_peers(records, peers, PAYER_NAME).where(F.col("is_peer") | F.col("is_corrupt"))
+        records = mark_peers(records, peers, f"fields.{PAYER_NAME}").where(F.col("is_peer") | F.col("is_corrupt"))
     rows = records.select(
-        *dataset.columns,
+        "fields.*",
         F.lit((loaded_at or utc_now()).isoformat()).cast("timestamp_ntz").alias("_ingest_timestamp"),
         F.concat(F.lit(f"{files.path}/"), "file_name").alias("_ingest_source_file"),
         F.lit(run_id).alias("_ingest_run_id"),
         F.when(F.col("is_corrupt"), F.struct("file_name", "record_text")).alias("_corrupt"),
-    ).withColumn("program_year", F.when(F.col("_corrupt").isNull(), F.col("program_year")))
+    )
 
     # One pass over the files stores both kinds of row, in separate folders.
-    table = Table(spark, target_path)
-    draft = table.draft(rows, ["program_year"], withhold=F.col("_corrupt").isNotNull())
+    table = Table(files.spark, target_path)
+    draft = table.draft(rows, ["program_year"], F.when(F.col("_corrupt").isNotNull(), WITHHELD))
     corrupt = table.scan(draft.content.withheld()).select("_corrupt.*")
     quarantine(corrupt, dataset, quarantine_path, run_id)
 
-    declared = StructType([rows.schema[name] for name in (*dataset.columns, *LINEAGE_COLUMNS)])
-    loaded = replace(draft.content.visible(), schema=declared)
+    loaded = replace(draft.content.visible(), schema=rows.drop("_corrupt").schema)
     if not append:
         table.replace(loaded, label=run_id)
     elif not table.has_label(run_id):
@@ -154,21 +153,23 @@ def count_by_file(tables: Iterable[DataFrame], quarantined: DataFrame) -> DataFr
 def reconcile_files(files: Folder) -> DataFrame:
     """For each file: its lines, how its records divide into loaded and quarantined, and a control total."""
     amount_columns = sorted({dataset.amount_column for dataset in DATASETS.values()})
-    records = read_records(files.blocks(), amount_columns).where(~F.col("is_header"))
-    is_loaded = ~F.col("is_corrupt")
-    counted = records.groupBy("file_name").agg(
-        F.count("*").alias("records_read"),
-        F.count_if(is_loaded).alias("rows_loaded"),
-        F.count_if("is_corrupt").alias("rows_quarantined"),
-        *[F.sum(F.when(is_loaded, parse_money(F.col(name)))).alias(name) for name in amount_columns],
+    lines = files.lines()
+    counted = (
+        read_records(lines, amount_columns)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("records_read"),
+            F.count_if(~F.col("is_corrupt")).alias("rows_loaded"),
+            F.count_if("is_corrupt").alias("rows_quarantined"),
+            *[F.sum(parse_money(F.col("fields")[name])).alias(name) for name in amount_columns],
+        )
     )
     counts = ["records_read", "rows_loaded", "rows_quarantined"]
     own_amount = [F.when(F.col("dataset") == code, F.col(dataset.amount_column)) for code, dataset in DATASETS.items()]
     control_total = as_total(F.coalesce(*own_amount)).alias("control_total_usd")
     return (
-        files.blocks()
-        .groupBy("file_name")
-        .agg(name_part("dataset").alias("dataset"), F.sum("lines").alias("physical_lines"))
+        lines.groupBy("file_name")
+        .agg(name_part("dataset").alias("dataset"), F.count("*").alias("physical_lines"))
         .join(counted, "file_name", "left")
         .fillna(0, counts)
         .select("file_name", "dataset", "physical_lines", *counts, control_total)
@@ -180,12 +181,12 @@ def header_drift(files: Folder) -> DataFrame:
     dataset = name_part("dataset")
     declared = F.coalesce(*[F.when(dataset == code, F.lit(list(each.columns))) for code, each in DATASETS.items()])
     names = (
-        file_headers(files.leading_blocks())
+        file_headers(files.lines())
         .withColumn("declared", declared)
         .withColumn("column_name", F.explode(F.array_union("declared", "header")))
     )
 
-    def position_in(columns: str):
+    def position_in(columns: str) -> Column:
         return F.nullifzero(F.array_position(columns, F.col("column_name"))).cast("int")
 
     placed = names.select(
@@ -200,3 +201,9 @@ def header_drift(files: Folder) -> DataFrame:
         .otherwise("moved")
     )
     return placed.where(~F.col("declared_position").eqNullSafe(F.col("found_position"))).withColumn("drift", drift)
+
+
+def _all_columns(lines: DataFrame, dataset: Dataset) -> list[str]:
+    """The declared columns, and then by name the others that any header has."""
+    found = {row[0] for row in file_headers(lines).select(F.explode("header")).distinct().collect()}
+    return [*dataset.columns, *sorted(found - {"", *dataset.columns})]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import unknown_member_key
 from tallyhouse.functions.money import total
 from tallyhouse.operators.changes import Changes, apply_changes, pair_up, record_changes
-from tallyhouse.operators.joins import having_keys, sized, stack
+from tallyhouse.operators.joins import having_keys, stack, stored_and_sized
 from tallyhouse.plans.star import DIMENSIONS, ENTITIES, FACT
 from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.journal import Journal
@@ -23,7 +23,7 @@ from tallyhouse.workspace import side_by_side
 log = logging.getLogger(__name__)
 
 # Freshly built tables are compacted only where their files are well below a scan's split size.
-GOLD_FILE_BYTES = 128 * 1024**2
+GOLD_FILE_BYTES = 32 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def update_star(spark: SparkSession, silver_path: str, silver_changes: Changes,
         entity, stored = ENTITIES[name], tables[name].read()
         before, relevant = stored, payments
         if entity.rows_are_independent:
-            keys = sized(changed_payments.select(entity.silver_key).distinct(), 2 * silver_changes.total)
+            keys = stored_and_sized(changed_payments.select(entity.silver_key).distinct(), "changed-keys")
             before = having_keys(stored, keys.toDF(entity.key), [entity.key])
             relevant = having_keys(payments, keys, [entity.silver_key])
         pairs = pair_up(before, entity.build(relevant), [entity.key])

@@ -18,7 +18,7 @@ from tallyhouse.datasets import DATASETS
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import FileFolder, Folder, LineTable, open_folder
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.records import number_records, read_records
+from tallyhouse.sources.multiline import first_records
 from tallyhouse.sources.reports import report_frame
 from tallyhouse.workspace import materialize
 
@@ -177,11 +177,9 @@ def cut_head_extracts(folder: Folder, target_path: str, limits: Sequence[int] =
 
     Records are counted, not lines, so one that spans several lines is never cut.
     """
-    records = number_records(read_records(folder.blocks()))
     extract_name = F.format_string("%s__dev%d.csv", F.regexp_replace("file_name", r"\.csv\z", ""), "row_limit")
-    heads = records.where(F.col("record_no") <= max(limits)).select("file_name", "record_no", "record_text")
     kept = (
-        materialize(heads, "head-records")
+        materialize(first_records(folder.lines(), max(limits)), "head-records")
         .withColumn("row_limit", F.explode(F.lit(sorted(set(limits)))))
         .where(F.col("record_no") <= F.col("row_limit"))
     )

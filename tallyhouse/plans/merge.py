@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_deletion
 from tallyhouse.operators.changes import Changes, apply_changes, pair_up, record_changes
-from tallyhouse.operators.joins import having_keys, sized
-from tallyhouse.plans.silver import PARTITION_BY, PAYMENT_KEY, VERSION_ORDER, cleanse, store_silver, with_keys
+from tallyhouse.operators.joins import footprint, having_keys, sized
+from tallyhouse.plans.silver import (
+    PARTITION_BY,
+    PAYMENT_KEY,
+    VERSION_ORDER,
+    cleanse,
+    deletions_withheld,
+    store_silver,
+    with_keys,
+)
 from tallyhouse.sources.tables import Table
 
 
@@ -19,12 +27,13 @@ def merge_into_silver(conformed: DataFrame, silver_path: str) -> Changes:
     order of merges doesn't matter, and merging the same rows again writes nothing.
     """
     table = Table(conformed.sparkSession, silver_path)
-    arriving_ids = sized(conformed.select(*PAYMENT_KEY).distinct(), conformed.count())
+    ids = conformed.select(*PAYMENT_KEY)
+    arriving_ids = sized(ids.distinct(), ids.agg(footprint(ids)).first()[0])
     rivals = having_keys(table.scan(table.content()), arriving_ids, PAYMENT_KEY)
     pairs = pair_up(rivals, with_keys(cleanse(conformed)), PAYMENT_KEY, VERSION_ORDER)
     winners = pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
     changes = record_changes(winners, PAYMENT_KEY, PARTITION_BY)
-    apply_changes(table, changes, withhold=is_deletion())
+    apply_changes(table, changes, deletions_withheld())
     return changes
 
 

@@ -23,7 +23,7 @@ from tallyhouse.functions.payments import is_deletion
 from tallyhouse.functions.text import blank_to_null, normalize_company
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.latest import latest_rows, ranked_row
-from tallyhouse.sources.tables import Draft, MissingTableError, Table
+from tallyhouse.sources.tables import WITHHELD, Draft, MissingTableError, Table
 from tallyhouse.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -181,14 +181,16 @@ def current_payments(versions: DataFrame) -> DataFrame:
     return latest_versions(versions).where(~is_deletion())
 
 
-def store_silver(conformed: DataFrame, target_path: str) -> Draft:
-    """Replace the silver table, partitioned by program year, with what the conformed rows amount to.
+def deletions_withheld() -> Column:
+    """The section of a silver row. Deletions stay on file, so that merging an older version can't revive them."""
+    return F.when(is_deletion(), WITHHELD)
 
-    Deletions are stored as withheld rows, so that a later merge of an older version can't revive them.
-    """
+
+def store_silver(conformed: DataFrame, target_path: str) -> Draft:
+    """Replace the silver table, partitioned by program year, with what the conformed rows amount to."""
     table = Table(conformed.sparkSession, target_path)
     kept_usd = total(where=~is_deletion()).alias("total_usd")
-    draft = table.draft(latest_versions(cleanse(conformed)), PARTITION_BY, is_deletion(), [kept_usd])
+    draft = table.draft(latest_versions(cleanse(conformed)), PARTITION_BY, deletions_withheld(), [kept_usd])
     table.replace(draft.content)
     return draft
 

@@ -32,7 +32,7 @@ def bronze_ownership_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every source record that doesn't fit its header, exactly as it arrived."""
-    records = read_records(inputs.source_folder(spark, data_dir).where(conforms()).blocks())
+    records = read_records(inputs.source_folder(spark, data_dir).where(conforms()).lines())
     corrupt = materialize(records.where("is_corrupt").select("file_name", "record_text"), "corrupt-records")
     path = scratch_folder(spark, "quarantine")
 

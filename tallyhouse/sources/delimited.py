@@ -12,15 +12,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.parsing import DATE_FORMAT
 
 # The dialect of the extracts: a header, doubled quotes, and padding that belongs to the value.
-DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "dateFormat": DATE_FORMAT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {**QUOTING, "header": "true", "encoding": "UTF-8", "dateFormat": DATE_FORMAT}
 
 
 def write_delimited(frame: DataFrame, path: str, **options: str | bool) -> None:

@@ -1,8 +1,8 @@
 """A set of text files, either in a real folder or packed into a table of lines.
 
-Both kinds hand out their text as *blocks*: rows of ``file_name``, ``block`` (ordered within the
-file), ``lines`` and ``text``, a bounded run of whole lines, each with its line feed. A huge file
-is therefore just many blocks, spread over the cluster like any other rows.
+Both kinds hand out their text as rows of ``file_name``, ``line_no`` and ``line_text``; line numbers
+rise within a file but may have gaps. Work that needs lines in order takes them in *blocks* of
+bounded length, so a huge file is just many groups, spread over the cluster like any others.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ BLOCK_LINES = 4096
 BLOCK_KEY = ["file_name", "block"]
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
+# Line numbers reserved for each byte of a file, so that those of one split never reach the next.
+_NUMBERS_PER_BYTE = 1024
+_ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class FileFolder:
@@ -40,82 +44,71 @@ class FileFolder:
         return replace(self, sizes=dict(self.files().where(condition).collect()))
 
     def only(self, names: Collection[str]) -> FileFolder:
+        """The files of these names."""
         return replace(self, sizes={name: self.sizes[name] for name in names})
 
-    def blocks(self) -> DataFrame:
-        return _gather(self._lines())
-
-    def leading_blocks(self) -> DataFrame:
-        """Enough blocks to hold every file's header."""
-        return _gather(self._lines().where(F.col("block.split_start") == 0))
+    def lines(self) -> DataFrame:
+        """Every line. They are stored once, because their numbers depend on how Spark splits the files."""
+        text = self.spark.read.text([f"{self.path}/{name}" for name in self.sizes], lineSep="\n")
+        row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        line_no = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + row_in_task
+        lines = text.select("_metadata.file_name", line_no.alias("line_no"), F.col("value").alias("line_text"))
+        return materialize(lines.withMetadata("file_name", {}), "lines")
 
     def fingerprints(self) -> DataFrame:
         """``files`` with a ``fingerprint``: the SHA-256 of the first 64 MiB."""
         return transfer.fingerprint_files(self.files(), Location(self.spark, self.path).qualified())
 
     def copy_to(self, target: Location) -> None:
+        """Copy the files byte for byte into a folder that doesn't hold them yet."""
         target.make_folder()
         transfer.copy_files(self.files(), Location(self.spark, self.path).qualified(), target.qualified())
 
-    def _lines(self) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in self.sizes]
-        lines = self.spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-        return lines.withColumn("block", F.struct("split_start", _block_of("line_no").alias("part")))
-
 
 @dataclass(frozen=True)
 class LineTable:
-    """Files packed as rows of ``file_name``, ``line_no`` and ``line_text``, one row per line."""
+    """Files packed as one row per line. A file is its lines in order, each followed by a line feed."""
 
     spark: SparkSession
     path: str
-    lines: DataFrame
+    rows: DataFrame
 
     def files(self) -> DataFrame:
         """``file_name`` and ``size_bytes`` of every file."""
-        return self.lines.groupBy("file_name").agg(_bytes_of_lines().alias("size_bytes"))
+        return self.rows.groupBy("file_name").agg(_bytes_of_lines().alias("size_bytes"))
 
     def where(self, condition: Column) -> LineTable:
-        """The files whose ``file_name`` meets the condition."""
-        return replace(self, lines=self.lines.where(condition))
+        """The files whose ``file_name`` meets the condition, which is tested once per file, not per line."""
+        names = self.rows.select("file_name").distinct()
+        listing = report_frame(self.spark, names.collect(), names.schema)
+        return self.only([file.file_name for file in listing.where(condition).collect()])
 
     def only(self, names: Collection[str]) -> LineTable:
-        return self.where(F.col("file_name").isin(list(names)))
-
-    def blocks(self) -> DataFrame:
-        return _gather(self._lines())
+        """The files of these names."""
+        return replace(self, rows=self.rows.where(F.col("file_name").isin(list(names))))
 
-    def leading_blocks(self) -> DataFrame:
-        """Enough blocks to hold every file's header."""
-        filled = self._lines().where(~F.col("line_text").isin("", "\r"))
-        first = materialize(filled.groupBy("file_name").agg(F.min("block").alias("block")), "first-blocks")
-        return _gather(self._lines().join(first, BLOCK_KEY, "left_semi"))
+    def lines(self) -> DataFrame:
+        """Every line."""
+        return self.rows
 
     def fingerprints(self) -> DataFrame:
-        """``files`` with a ``fingerprint``: the SHA-256 of the first 64 MiB."""
+        """``files`` with a ``fingerprint``: the SHA-256 of the first 64 MiB, which is all that a task gathers."""
         extents = materialize(self._extents(), "block-extents")
         covered = extents.where(F.col("offset") < transfer.FINGERPRINT_BYTES)
-        blocks = _gather(self._lines().join(covered, BLOCK_KEY, "left_semi"))
-        covered_bytes = joined_in_order(["block"], "text", "").cast("binary").substr(1, transfer.FINGERPRINT_BYTES)
+        blocks = _block_texts(with_blocks(self.rows).join(covered, BLOCK_KEY, "left_semi"))
+        covered_bytes = joined_in_order("block", "text").cast("binary").substr(1, transfer.FINGERPRINT_BYTES)
         digests = blocks.groupBy("file_name").agg(F.sha2(covered_bytes, 256).alias("fingerprint"))
         return extents.groupBy("file_name").agg(F.sum("size_bytes").alias("size_bytes")).join(digests, "file_name")
 
     def copy_to(self, target: Location) -> None:
+        """Unpack the files into a folder that doesn't hold them yet."""
         target.make_folder()
-        pieces = self.blocks().join(self._extents(), BLOCK_KEY)
+        pieces = _block_texts(with_blocks(self.rows)).join(self._extents(), BLOCK_KEY)
         data = F.col("text").cast("binary").alias("data")
         transfer.write_pieces(pieces.select("file_name", "offset", data), target.qualified())
 
-    def _lines(self) -> DataFrame:
-        return self.lines.withColumn("block", _block_of("line_no"))
-
     def _extents(self) -> DataFrame:
-        sizes = self._lines().groupBy(BLOCK_KEY).agg(_bytes_of_lines().alias("size_bytes"))
+        sizes = with_blocks(self.rows).groupBy(BLOCK_KEY).agg(_bytes_of_lines().alias("size_bytes"))
         end = F.sum("size_bytes").over(Window.partitionBy("file_name").orderBy("block"))
         return sizes.withColumn("offset", end - F.col("size_bytes"))
 
@@ -132,19 +125,20 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
     return FileFolder(spark, path, {entry.name: entry.size_bytes for entry in entries if not entry.is_folder})
 
 
-def joined_in_order(order: list[str], text: str, separator: str = "") -> Column:
-    """Aggregate: the texts of a bounded group, joined in the given order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
+def with_blocks(lines: DataFrame) -> DataFrame:
+    """Add ``block``, which rises with ``line_no`` and is shared by at most ``BLOCK_LINES`` lines of a file."""
+    return lines.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
 
 
-def _block_of(line_no: str) -> Column:
-    return F.expr(f"{line_no} div {BLOCK_LINES}")
+def joined_in_order(order: str, text: str, separator: str = "") -> Column:
+    """Aggregate: the texts of a bounded group, joined in the given order."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)
 
 
 def _bytes_of_lines() -> Column:
     return F.sum(F.octet_length("line_text") + 1)
 
 
-def _gather(lines: DataFrame) -> DataFrame:
-    text = F.concat(joined_in_order(["line_no"], "line_text", "\n"), F.lit("\n"))
-    return lines.groupBy(BLOCK_KEY).agg(F.count("*").alias("lines"), text.alias("text"))
+def _block_texts(lines: DataFrame) -> DataFrame:
+    text = F.concat(joined_in_order("line_no", "line_text", "\n"), F.lit("\n"))
+    return lines.groupBy(BLOCK_KEY).agg(text.alias("text"))

@@ -1,80 +1,81 @@
-"""The fields of comma-separated records, read by each file's own header.
+"""The fields of comma-separated records, each file read by its own header.
 
-Spark spreads the chunks of a file over the cluster, and each task hands its chunks to Arrow's CSV
-parser, which also gives up the exact text of a record that doesn't fit. The rules:
+``spark.read.csv`` would read all files by the first one's header and mix up the columns of the
+others, so records go through ``from_csv`` and are then matched to their header by name. The rules:
 
-* A file's first record is its header. Names match in lower case; a repeated name counts once.
-* A record is corrupt if it has more or fewer fields than the header, or a quote left open.
+* A file's first non-empty line is its header. Names match in lower case; a repeated name counts once.
+* A record is corrupt if it has more or fewer fields than the header, or a quote that is never closed.
 * An empty field, quoted or not, is null, as is a column that the header lacks.
-* Padding and backslashes belong to the value. Empty lines are not records.
+* A doubled quote within quotes stands for one. Padding and backslashes belong to the value.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import csv
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.sources.chunks import record_chunks
+from tallyhouse.operators.joins import footprint, sized
+from tallyhouse.sources.delimited import QUOTING
+from tallyhouse.sources.multiline import is_filled, whole_records
+from tallyhouse.workspace import materialize_and_measure, together
 
-CORRUPT_RECORD = "_corrupt_record"
+_NAME_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
+_BYTE_ORDER_MARK = "﻿"
 
-# The task functions below travel with the job, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def read_records(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per record after the header: ``file_name``, ``record_text``, ``is_corrupt`` and ``fields``.
 
-def read_records(blocks: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per record after the header: its ``file_name`` and the values of ``columns`` as text.
-
-    A corrupt record has no values. Instead, ``CORRUPT_RECORD`` holds it exactly as it stands in
-    the file, but for the final line feed.
+    ``record_text`` is exactly as in the file but for the final line feed. ``fields`` is a struct of
+    the named ``columns`` as text, all null for a corrupt record.
     """
-    chunks = record_chunks(blocks).select("file_name", "header", "starts_file", F.make_valid_utf8("text").alias("text"))
-    schema = StructType([StructField(name, StringType()) for name in ("file_name", CORRUPT_RECORD, *columns)])
-    return chunks.mapInArrow(partial(_parse_task, schema.names), schema)
-
-
-def _parse_task(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_name, header, starts_file, text in zip(*batch.columns, strict=True):
-            sound, corrupt = _parse(text, header.as_py(), names)
-            for records in (sound.slice(1 if starts_file.as_py() else 0), corrupt):
-                values = dict(zip(records.column_names, records.columns, strict=True))
-                values["file_name"] = pa.repeat(file_name, len(records))
-                nulls = pa.nulls(len(records), pa.string())
-                yield from pa.table({name: values.get(name, nulls) for name in names}).to_batches()
-
-
-def _parse(text: pa.StringScalar, header: list[str] | None, wanted: Sequence[str]) -> tuple[pa.Table, pa.Table]:
-    """The ``wanted`` columns of the records that fit the header, and the texts of those that don't."""
-    sound, corrupt = pa.table({}), []
-
-    def set_aside(record: csv.InvalidRow) -> str:
-        corrupt.append(record.text)
-        return "skip"
-
-    data = text.as_buffer()
-    if header and data.size:
-        names = [name if header.index(name) == at else f"Repeated {at}" for at, name in enumerate(header)]
-        kept = [name for name in names if name in wanted] or names[:1]
-        sound = csv.read_csv(
-            data,
-            csv.ReadOptions(column_names=names, block_size=data.size, use_threads=False),
-            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-            csv.ConvertOptions(
-                include_columns=kept,
-                column_types=dict.fromkeys(kept, pa.string()),
-                null_values=[""],
-                strings_can_be_null=True,
-            ),
-        )
-    elif text.as_py().strip("\r\n"):
-        corrupt.append(text.as_py().removesuffix("\n"))
-    return sound, pa.table({CORRUPT_RECORD: pa.array(corrupt, pa.string())})
+    records, (layouts, widest) = together(
+        lines.sparkSession, lambda: whole_records(lines), lambda: _layouts(lines, columns)
+    )
+    body = records.join(layouts, "file_name").where(F.col("line_no") > F.col("header_line_no"))
+
+    # Padding makes every sound record as wide as the widest header, so that one schema fits all files.
+    slots = [f"_{place}" for place in range(widest)]
+    padded = F.concat(F.rtrim("record_text", F.lit("\r")), F.repeat(F.lit(","), widest - F.col("width")))
+    schema = ", ".join(f"{name} string" for name in (*slots, "_misfit"))
+    values = F.from_csv(padded, schema, {**QUOTING, "columnNameOfCorruptRecord": "_misfit"})
+
+    # Behind a generator the record is parsed once, however many later filters look at its fields.
+    parsed = body.select("*", F.inline(F.array(values)))
+    judged = parsed.withColumn("is_corrupt", F.col("left_open") | F.col("_misfit").isNotNull())
+    fields = [F.expr(f"get(slots, places[{at}])").alias(name) for at, name in enumerate(columns)]
+    return judged.withColumn("slots", F.when(~F.col("is_corrupt"), F.array(*slots))).select(
+        "file_name", "record_text", "is_corrupt", F.struct(*fields).alias("fields")
+    )
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``header_line_no`` and ``header``, the array of the file's lower-cased column names."""
+    first = F.min(F.struct("line_no", "line_text"))
+    return (
+        lines.where(is_filled())
+        .groupBy("file_name")
+        .agg(first["line_no"].alias("header_line_no"), _column_names(first["line_text"]).alias("header"))
+    )
+
+
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Per file, the ``width`` of its header and the ``places`` of the columns in it; and the greatest width."""
+    wanted = F.lit(list(columns)).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = file_headers(lines).select(
+        "file_name", "header_line_no", F.array_size("header").alias("width"), places.alias("places")
+    )
+    stored, measured = materialize_and_measure(layouts, "layouts", size=footprint(layouts), widest=F.max("width"))
+    return sized(stored, measured["size"]), measured["widest"] or 1
+
+
+def _column_names(header: Column) -> Column:
+    def unquoted(name: Column) -> Column:
+        return F.replace(F.regexp_replace(name, r'\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+
+    bare = F.rtrim(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)), F.lit("\r"))
+    names = F.regexp_extract_all(F.concat(F.lit(","), F.lower(bare)), F.lit(_NAME_AFTER_COMMA), 1)
+    return F.transform(names, unquoted)

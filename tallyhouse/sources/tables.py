@@ -5,7 +5,7 @@ Here every write goes to a new folder, and a small pointer file then names the f
 make up the table::
 
     payments/_versions/00000002.json
-    payments/_data/write=5f0c.../program_year=2024/part-00000-....parquet
+    payments/_data/write=5f0c.../_section=main/program_year=2024/part-00000-....parquet
 
 Nothing is ever deleted; ``Table.unused_folders`` tells a retention job what it may remove.
 One application at a time may write to a table.
@@ -26,8 +26,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.journal import Journal
 
-# Withheld rows are stored with a table, in folders of their own, but left out of ordinary reads.
-_WITHHELD = "_withheld"
+# A write may keep rows in separate files by giving them different sections. Those of the
+# withheld section are stored with the table but left out of ordinary reads.
+_SECTION = "_section"
+_MAIN = "main"
+WITHHELD = "withheld"
 
 # Text that can't name a folder is filed under one stand-in and kept exactly in an extra column.
 _FOLDER_SAFE_TEXT = r"\A[\w .-]{1,64}\z"
@@ -54,10 +57,10 @@ class Content:
         return replace(self, folders=tuple(folders))
 
     def visible(self) -> Content:
-        return self.only(folder for folder in self.folders if f"/{_WITHHELD}=true" not in folder)
+        return self.only(folder for folder in self.folders if f"/{_SECTION}={WITHHELD}" not in folder)
 
     def withheld(self) -> Content:
-        return self.only(folder for folder in self.folders if f"/{_WITHHELD}=true" in folder)
+        return self.only(folder for folder in self.folders if f"/{_SECTION}={WITHHELD}" in folder)
 
     def in_partitions(self, partitions: Iterable[Sequence]) -> Content:
         """The folders with these values of ``partition_by``, which are numbers, dates, plain words or None."""
@@ -140,29 +143,33 @@ class Table:
         self,
         frame: DataFrame,
         partition_by: Sequence[str] = (),
-        withhold: Column | None = None,
+        section: Column | None = None,
         metrics: Sequence[Column] = (),
     ) -> Draft:
         """Write ``frame`` to a new folder, counting rows and taking ``metrics`` in the same pass.
 
-        Partition columns that the frame lacks are ignored. Rows that meet ``withhold`` are withheld.
+        Partition columns that the frame lacks are ignored. ``section`` is a plain word, or null for the main one.
         """
         schema = frame.schema
         partition_by = tuple(name for name in partition_by if name in schema.names)
-        layout = {_WITHHELD: F.lit(False) if withhold is None else withhold.eqNullSafe(True)}
+        layout = {_SECTION: F.coalesce(F.lit(section), F.lit(_MAIN))}
         for name in partition_by:
             if isinstance(schema[name].dataType, StringType):
                 irregular = ~F.col(name).rlike(_FOLDER_SAFE_TEXT)
                 layout[f"_exact_{name}"] = F.when(irregular, F.col(name))
                 layout[name] = F.when(irregular, _IRREGULAR).otherwise(F.col(name))
 
-        seen = Observation()
-        counts = [F.count_if(~F.col(_WITHHELD)).alias("rows"), F.count_if(_WITHHELD).alias("withheld_rows")]
-        folders = [f"write={uuid.uuid4().hex}"]
-        frame.withColumns(layout).observe(seen, *counts, *metrics).write.save(
-            f"{self._data_path}/{folders[0]}", self.file_format, partitionBy=[_WITHHELD, *partition_by]
-        )
-        for _ in (_WITHHELD, *partition_by):
+        seen, is_withheld = Observation(), F.col(_SECTION) == WITHHELD
+        counts = [F.count_if(~is_withheld).alias("rows"), F.count_if(is_withheld).alias("withheld_rows")]
+        rows = frame.withColumns(layout).observe(seen, *counts, *metrics)
+        root, levels = f"write={uuid.uuid4().hex}", [_SECTION, *partition_by]
+        if section is None:
+            # Naming the only section in the path spares Spark from sorting by it.
+            rows, root, levels = rows.drop(_SECTION), f"{root}/{_SECTION}={_MAIN}", levels[1:]
+        rows.write.save(f"{self._data_path}/{root}", self.file_format, partitionBy=levels)
+
+        folders = [root]
+        for _ in levels:
             folders = [child for folder in folders for child in self._subfolders(folder)]
         observed = dict(seen.get)
         content = Content(schema, partition_by, tuple(folders))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import operator
 import shutil
 import tempfile
 import uuid
@@ -35,8 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses. All of one application share a parent, which can expire as a whole."""
+    return f"{shared_root(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -63,3 +64,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Like ``side_by_side``, for jobs that have nothing in common."""
+    return side_by_side(spark, operator.call, jobs)
