@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import INVESTIGATOR_COLUMNS, PAYER_NAME
+from tallyhouse.datasets import INVESTIGATOR_COLUMNS
 from tallyhouse.functions.keys import person_key
 from tallyhouse.functions.money import as_total, total
-from tallyhouse.functions.parsing import parse_money, parse_whole_number
 from tallyhouse.functions.payments import (
     has_known_recipient,
     has_positive_amount,
-    is_deletion,
     is_high_scrutiny,
     is_month_end,
     is_round_sum,
 )
-from tallyhouse.functions.text import blank_to_null, normalize_company
-from tallyhouse.operators.joins import having_keys, lookup, stack, with_group_totals
+from tallyhouse.operators.joins import lookup, stack, with_group_totals
 from tallyhouse.operators.ordered import with_previous_row, with_running_sums
 from tallyhouse.plans.star import manufacturer_key
 from tallyhouse.workspace import side_by_side
@@ -110,20 +107,6 @@ def spend_bursts(payments: DataFrame, period_days: int = 30) -> DataFrame:
     return best.select(*RELATIONSHIP, "heaviest.*", "total_usd")
 
 
-def current_interests(ownership_bronze: DataFrame) -> DataFrame:
-    """The cleansed ownership interests of each id's last load, deletions left out."""
-    version = ["record_id", "_ingest_timestamp"]
-    identified = ownership_bronze.dropna(subset=["record_id"])
-    last_loads = identified.groupBy("record_id").agg(F.max("_ingest_timestamp").alias("_ingest_timestamp"))
-    return having_keys(identified.where(~is_deletion()), last_loads, version).select(
-        "record_id",
-        person_key(blank_to_null("physician_profile_id")).alias("recipient_key"),
-        normalize_company(PAYER_NAME).alias("manufacturer_key"),
-        parse_whole_number(F.col("program_year")).alias("program_year"),
-        parse_money(F.col("value_of_interest")).alias("value_usd"),
-    )
-
-
 def paid_owners(payments: DataFrame, interests: DataFrame) -> DataFrame:
     """People paid by a manufacturer in which they hold an interest that year. Both sides are summed before they meet."""
     key = [*RELATIONSHIP, "program_year"]

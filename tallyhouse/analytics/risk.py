@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.payments import (
     has_known_recipient,
     has_positive_amount,
@@ -25,7 +25,9 @@ from tallyhouse.functions.payments import (
 )
 from tallyhouse.functions.text import yes_no
 from tallyhouse.operators.joins import lookup, with_group_totals
+from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.tables import Table
+from tallyhouse.workspace import materialize
 
 # The columns that scoring reads. Both silver and the payments of a stored star have them.
 RISK_INPUTS = (
@@ -53,7 +55,7 @@ class RiskPolicy:
     high_from: int = 40
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[\w.-]{1,64}", self.version, re.ASCII):
+        if not re.fullmatch(r"(?!_)[\w.-]{1,64}", self.version, re.ASCII):
             raise ValueError(f"A version names a folder, so it must be a plain word, not {self.version!r}")
 
 
@@ -82,12 +84,17 @@ def rules(policy: RiskPolicy) -> list[Rule]:
     ]
 
 
+def scoring_inputs(payments: DataFrame) -> DataFrame:
+    """The ``RISK_INPUTS``, stored, for payments that are costly to work out. Scoring reads them four times."""
+    return materialize(payments.select(*RISK_INPUTS), "payments")
+
+
 def score_payments(payments: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """One row per payment with its star keys, score, band, tripped rules and their evidence as JSON."""
     applied = rules(policy)
     score = sum(F.when(rule.trips, rule.points).otherwise(0) for rule in applied)
     points = F.col("risk_score")
-    band = F.when(points >= policy.high_from, "high").when(points >= policy.medium_from, "medium").when(points > 0, "low")
+    band = F.when(points >= policy.high_from, "high").when(points >= policy.medium_from, "medium")
     evidence = F.struct(*[F.when(rule.trips, F.struct(*rule.evidence)).alias(rule.name) for rule in applied])
     return (
         _with_context(payments, policy)
@@ -100,7 +107,7 @@ def score_payments(payments: DataFrame, policy: RiskPolicy = RiskPolicy()) -> Da
             "amount_usd",
             F.lit(policy.version).alias("rules_version"),
             "risk_score",
-            band.otherwise("none").alias("risk_band"),
+            band.when(points > 0, "low").otherwise("none").alias("risk_band"),
             F.concat_ws(",", *[F.when(rule.trips, rule.name) for rule in applied]).alias("rules_tripped"),
             F.when(points > 0, F.to_json(evidence, {"ignoreNullFields": "true"})).alias("evidence"),
         )
@@ -110,12 +117,50 @@ def score_payments(payments: DataFrame, policy: RiskPolicy = RiskPolicy()) -> Da
 def store_risk_scores(payments: DataFrame, target_path: str, run_id: str, policy: RiskPolicy = RiskPolicy()) -> int:
     """Replace the scores of the policy's version, leave those of other versions, and return the rows."""
     table = Table(payments.sparkSession, target_path)
-    draft = table.draft(score_payments(payments, policy).withColumn("run_id", F.lit(run_id)), ["rules_version"])
+    scores = score_payments(payments, policy).withColumn("run_id", F.lit(run_id))
+    draft = table.draft(scores, ["rules_version"])
     earlier = table.content().in_partitions([[policy.version]]).folders if table.exists() else ()
     table.append(draft.content, label=run_id, instead_of=earlier)
     return draft.rows
 
 
+def rank_manufacturers(scores: DataFrame, manufacturers: DataFrame) -> DataFrame:
+    """Each year's manufacturers by ``exposure_usd``: their dollars, each weighted with its score in percent.
+
+    ``scores`` are those of one version; ``manufacturers`` has a ``manufacturer_key`` for each ``manufacturer_sk``.
+    """
+    measures = {
+        "payments": F.count("*"),
+        "flagged_payments": F.count_if(F.col("risk_score") > 0),
+        "high_risk_payments": F.count_if(F.col("risk_band") == "high"),
+        "total_usd": total(),
+        "exposure_usd": as_total(F.sum(F.abs("amount_usd") * F.col("risk_score")) / 100),
+    }
+    totals = scores.groupBy("manufacturer_sk", "program_year").agg(*[it.alias(name) for name, it in measures.items()])
+    named = lookup(totals, manufacturers.select("manufacturer_sk", "manufacturer_key"), ["manufacturer_sk"])
+    order = [F.desc("exposure_usd"), "manufacturer_key"]
+    ranked = with_running_sums(named, ["program_year"], order, {"rows": F.lit(1)})
+    return ranked.select("program_year", F.col("rows_so_far").alias("risk_rank"), "manufacturer_key", *measures)
+
+
+def band_migration(scores: DataFrame, old_version: str, new_version: str) -> DataFrame:
+    """How many payments and dollars two stored versions put in each pair of bands; null where one lacks a payment."""
+
+    def band_in(version: str) -> Column:
+        return F.max(F.when(F.col("rules_version") == version, F.col("risk_band")))
+
+    payments = (
+        scores.where(F.col("rules_version").isin(old_version, new_version))
+        .groupBy("payment_id")
+        .agg(
+            band_in(old_version).alias("old_band"),
+            band_in(new_version).alias("new_band"),
+            F.max_by("amount_usd", F.col("rules_version") == new_version).alias("amount_usd"),
+        )
+    )
+    return payments.groupBy("old_band", "new_band").agg(F.count("*").alias("payments"), total().alias("total_usd"))
+
+
 def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
     """Add what the rules need to know about other payments. Only groups that trip a rule are joined back."""
     relationship = ["recipient_key", "manufacturer_name_norm"]

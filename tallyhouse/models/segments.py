@@ -42,12 +42,13 @@ def segment_recipients(behaviour: DataFrame, model_path: str, segments: int = SE
         "log_manufacturers": F.log1p("manufacturers"),
         "high_scrutiny_share": F.col("high_scrutiny_share"),
     }
-    moments = {name: F.array(F.avg(trait), F.stddev_pop(trait)) for name, trait in traits.items()}
-    recipients, measured = materialize_and_measure(behaviour, "behaviour", recipients=F.count("*"), **moments)
+    moments = {name: F.array(F.avg(trait), F.round(F.stddev_pop(trait), 12)) for name, trait in traits.items()}
+    variety = F.approx_count_distinct(F.array(*traits.values()))
+    recipients, measured = materialize_and_measure(behaviour, "behaviour", variety=variety, **moments)
     point = [_standardized(trait, *measured[name]) for name, trait in traits.items()]
     located = recipients.withColumn("point", F.array(*point))
 
-    centres = _learn_centres(located, segments) if measured["recipients"] else [[0.0] * len(traits)]
+    centres = _learn_centres(located, segments, measured["variety"]) or [[0.0] * len(traits)]
     assigned = located.withColumn("segment", _nearest(centres))
     description = assigned.groupBy("segment").agg(
         F.count("*").alias("recipients"),
@@ -62,7 +63,12 @@ def _standardized(trait: Column, mean: float | None, deviation: float | None) ->
     return (trait - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _learn_centres(located: DataFrame, segments: int) -> list[list[float]]:
+def _learn_centres(located: DataFrame, segments: int, variety: int) -> list[list[float]]:
+    """Fewer distinct points than segments are their own centres; Spark's k-means can fail on so few."""
+    if variety <= 2 * segments:
+        points = sorted(row.point for row in located.select("point").distinct().head(segments + 1))
+        if len(points) <= segments:
+            return points
     features = located.select(array_to_vector("point").alias("features"))
 
     def fit(seed: int):

@@ -204,6 +204,6 @@ def header_drift(files: Folder) -> DataFrame:
 
 
 def _all_columns(lines: DataFrame, dataset: Dataset) -> list[str]:
-    """The declared columns, and then by name the others that any header has."""
+    """The declared columns, then all others of any header. Names with a leading underscore are reserved."""
     found = {row[0] for row in file_headers(lines).select(F.explode("header")).distinct().collect()}
-    return [*dataset.columns, *sorted(found - {"", *dataset.columns})]
+    return [*dataset.columns, *sorted(name for name in found - {"", *dataset.columns} if not name.startswith("_"))]

@@ -132,11 +132,16 @@ def land(
             manifest[extract.file_name].update(
                 extract_path=f"{extracts_path}/{extract.extract_name}", extract_bytes=extract.size_bytes
             )
-    manifest_path = Journal(spark, f"{landing_path}/_manifest/{run_id}").write(list(manifest.values()))
+    manifest_path = _manifests(spark, landing_path, run_id).write(list(manifest.values()))
     out_of_scope = [file.file_name for file in listed if file.status == "out_of_scope"]
     return Landing(run_id, manifest_path, len(sizes), sum(sizes.values()), rejected, out_of_scope)
 
 
+def manifest_of(spark: SparkSession, landing_path: str, run_id: str) -> str | None:
+    """The path of a run's manifest; None if the run hasn't finished a landing."""
+    return _manifests(spark, landing_path, run_id).current_path()
+
+
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     """One row per landed file."""
     return spark.read.json(manifest_path, schema=MANIFEST_SCHEMA, multiLine=True)
@@ -195,6 +200,10 @@ def cut_head_extracts(folder: Folder, target_path: str, limits: Sequence[int] =
     return report_frame(folder.spark, extracts, described.schema)
 
 
+def _manifests(spark: SparkSession, landing_path: str, run_id: str) -> Journal:
+    return Journal(spark, f"{landing_path}/_manifest/{run_id}")
+
+
 def _action(bytes_before: int | None, size_bytes: int) -> str:
     if bytes_before is None:
         return "copied"

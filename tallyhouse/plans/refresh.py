@@ -19,7 +19,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.datasets import PAYMENT_DATASETS
+from tallyhouse.datasets import GENERAL, PAYMENT_DATASETS, RESEARCH
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.bronze import landed_files, load_bronze, time_after, utc_now
 from tallyhouse.plans.gold import build_star, serve_star
@@ -31,6 +32,7 @@ from tallyhouse.quality.expectations import GATES
 from tallyhouse.quality.gate import run_gate
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.reports import report_frame
+from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -49,40 +51,6 @@ STAGES = (
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 
 
-@dataclass(frozen=True)
-class Lakehouse:
-    """Where each layer is kept."""
-
-    landing: str
-    bronze: str
-    quarantine: str
-    silver: str
-    gold: str
-    ops: str
-
-    @classmethod
-    def under(cls, root: str) -> Lakehouse:
-        """One folder per layer, all below ``root``."""
-        return cls(*(f"{root}/{layer}" for layer in ("landing", "bronze", "quarantine", "silver", "gold", "ops")))
-
-    @property
-    def silver_payments(self) -> str:
-        return f"{self.silver}/payments"
-
-    @property
-    def check_results(self) -> str:
-        return f"{self.ops}/dq_results"
-
-    def star(self, run_id: str) -> str:
-        return f"{self.gold}/builds/{run_id}"
-
-    def stage_record(self, run_id: str, stage: str) -> str:
-        return f"{self.ops}/runs/{run_id}/{stage}"
-
-    def failure_notice(self, run_id: str) -> str:
-        return f"{self.ops}/failure_notices/{run_id}"
-
-
 @dataclass(frozen=True)
 class RefreshOptions:
     """How a run departs from a full, enforced refresh.
@@ -97,6 +65,7 @@ class RefreshOptions:
     scope: Scope = Scope()
     land_in_place: bool = False
     head_records: int | None = None
+    keep_undeclared_columns: bool = False
     peers: DataFrame | None = None
     restrict_to_peers: bool = True
     earlier_bronze: Sequence[BronzeSource] = ()
@@ -156,6 +125,16 @@ def refresh(
     return _Run(spark, source_path, lakehouse, run_id, options or RefreshOptions(), on_progress).execute()
 
 
+def gated_tables(lakehouse: Lakehouse, run_id: str) -> dict[str, str]:
+    """The path of the table that each gate of a run checks."""
+    return {
+        "gate_bronze_general": lakehouse.bronze_table(GENERAL),
+        "gate_bronze_research": lakehouse.bronze_table(RESEARCH),
+        "gate_silver_payments": lakehouse.silver_payments,
+        "gate_gold_fact": f"{lakehouse.star(run_id)}/{FACT}",
+    }
+
+
 @dataclass
 class _Run:
     spark: SparkSession
@@ -167,14 +146,15 @@ class _Run:
     outcomes: dict[str, StageOutcome] = field(default_factory=dict)
 
     def execute(self) -> RefreshReport:
+        log.info("Starting run %s", self.run_id)
         self._once("landing", self._land)
         side_by_side(self.spark, self._load_and_gate, bronze_sources(self.lakehouse.bronze))
         if not self._failed_gates():
             self._once("silver_payments", self._build_silver)
-            self._gate("gate_silver_payments", self.lakehouse.silver_payments)
+            self._gate("gate_silver_payments")
         if not self._failed_gates():
             self._once("gold_star_schema", self._build_gold)
-            self._gate("gate_gold_fact", f"{self.lakehouse.star(self.run_id)}/{FACT}")
+            self._gate("gate_gold_fact")
         self._once("conclusion", self._give_notice if self._failed_gates() else self._serve)
         return RefreshReport(self.run_id, {stage: self.outcomes.get(stage, StageOutcome(SKIPPED)) for stage in STAGES})
 
@@ -211,8 +191,8 @@ class _Run:
     def _load_and_gate(self, target: BronzeSource) -> None:
         name = target.category.lower()
         self._once(f"bronze_{name}_load", lambda: self._load(target))
-        earlier = [source for source in self.options.earlier_bronze if source.category == target.category]
-        self._gate(f"gate_bronze_{name}", stack(read_sources(self.spark, [*earlier, target]).values()))
+        earlier = [source.path for source in self.options.earlier_bronze if source.category == target.category]
+        self._gate(f"gate_bronze_{name}", *earlier)
 
     def _load(self, target: BronzeSource) -> StageOutcome:
         dataset, landing = PAYMENT_DATASETS[target.category], self.outcomes["landing"].details
@@ -224,6 +204,7 @@ class _Run:
             self.run_id,
             loaded_at=datetime.fromisoformat(landing["loaded_at"]),
             peers=self.options.peers if self.options.restrict_to_peers else None,
+            keep_undeclared=self.options.keep_undeclared_columns,
         )
         if load.peers_only:
             log.warning("Run %s covers only the peer group's rows of %s", self.run_id, dataset.table)
@@ -248,12 +229,13 @@ class _Run:
         fact, details = builds[-1], {build.entity: build.rows_written for build in builds}
         return StageOutcome(row_count=fact.rows_written, total_usd=str(fact.total_usd), details=details)
 
-    def _gate(self, gate: str, table: str | DataFrame) -> None:
+    def _gate(self, gate: str, *earlier_tables: str) -> None:
         def check() -> StageOutcome:
+            paths = [*earlier_tables, gated_tables(self.lakehouse, self.run_id)[gate]]
             report = run_gate(
                 self.spark,
                 gate,
-                table,
+                stack(Table(self.spark, path).read() for path in paths),
                 self.options.gates[gate],
                 self.lakehouse.check_results,
                 self.run_id,

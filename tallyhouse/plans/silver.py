@@ -116,9 +116,9 @@ class SilverBuild:
     total_usd: Decimal
 
 
-def bronze_sources(bronze_path: str, suffix: str = "") -> list[BronzeSource]:
+def bronze_sources(bronze_path: str) -> list[BronzeSource]:
     """The general and the research table of a bronze folder."""
-    return [BronzeSource(f"{bronze_path}/{each.table}{suffix}", name) for name, each in PAYMENT_DATASETS.items()]
+    return [BronzeSource(f"{bronze_path}/{each.table}", name) for name, each in PAYMENT_DATASETS.items()]
 
 
 def read_sources(spark: SparkSession, sources: Sequence[BronzeSource]) -> dict[BronzeSource, DataFrame]:

@@ -15,6 +15,10 @@ from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.payments import is_deletion
 from tallyhouse.operators.latest import latest_rows
 from tallyhouse.plans.silver import PAYMENT_KEY, VERSION_ORDER, version_rank, with_keys
+from tallyhouse.plans.star import manufacturer_key
+
+# The month and day, in the following year, by which a program year is published.
+PUBLICATION_DAY = (6, 30)
 
 
 def reconcile(versions: DataFrame) -> DataFrame:
@@ -118,6 +122,30 @@ def roll_forward(versions: DataFrame) -> DataFrame:
     )
 
 
+def timeliness(versions: DataFrame) -> DataFrame:
+    """Per manufacturer and year: current payments that missed their year's publication or are dated outside it."""
+    payments = (
+        versions.select(*PAYMENT_KEY, load_day().alias("load_day"), version_rank(versions).alias("version"))
+        .groupBy(*PAYMENT_KEY)
+        .agg(F.max("version").alias("latest"), F.min("load_day").alias("first_loaded"))
+        .select("latest.*", "first_loaded")
+        .where(~is_deletion())
+    )
+    year = F.col("program_year")
+    published = F.when(year.between(1, 9998), F.make_date(year + 1, *map(F.lit, PUBLICATION_DAY)))
+    days_late = F.datediff("first_loaded", published)
+    is_late, is_out_of_year = days_late > 0, F.year("payment_date") != year
+    groups = with_keys(payments).groupBy(manufacturer_key(), "program_year")
+    return groups.agg(
+        F.count("*").alias("payments"),
+        F.count_if(is_late).alias("late_payments"),
+        total(where=is_late).alias("late_usd"),
+        F.max(F.when(is_late, days_late)).alias("longest_delay_days"),
+        F.count_if(is_out_of_year).alias("out_of_year_payments"),
+        total(where=is_out_of_year).alias("out_of_year_usd"),
+    )
+
+
 def load_day() -> Column:
     """The calendar day on which a bronze row was loaded."""
     return F.col("_ingest_timestamp").cast("date")

@@ -26,7 +26,9 @@ from tallyhouse.sources.tables import Table
 
 ERROR = "error"
 WARN = "warn"
-RESULT_FIELDS = "check_no int, check_type string, columns string, severity string, passed boolean, observed bigint, detail string"
+RESULT_FIELDS = (
+    "check_no int, check_type string, columns string, severity string, passed boolean, observed bigint, detail string"
+)
 
 Expectation = Mapping[str, Any]
 
@@ -157,6 +159,9 @@ def _prepare(
     unknown = {expectation["type"] for expectation in expectations} - check_types.keys()
     if unknown:
         raise ValueError(f"No check type is called {sorted(unknown)}; there are {sorted(check_types)}")
+    severities = {expectation.get("severity") or ERROR for expectation in expectations} - {ERROR, WARN}
+    if severities:
+        raise ValueError(f"A check of severity {sorted(severities)} would never be enforced; use {ERROR} or {WARN}")
     measures = [check_types[expectation["type"]](expectation) for expectation in expectations]
     for measure in measures:
         frame = measure.prepare(frame) if measure.prepare else frame

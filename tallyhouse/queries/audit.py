@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import audit
+from tallyhouse.analytics import audit, digits, sampling
 from tallyhouse.datasets import INVESTIGATOR_COLUMNS, OWNERSHIP
+from tallyhouse.plans.ownership import current_interests
 from tallyhouse.plans.silver import is_research, payments_with_study
 from tallyhouse.plans.star import current_attributes
 from tallyhouse.queries import inputs
 from tallyhouse.workspace import materialize
 
+SAMPLE_UNITS = 60
+
 _TESTED_COLUMNS = (
     "payment_id",
     "payment_category",
@@ -64,5 +67,15 @@ def recipient_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.review_ranking(payments, specialties, payments.where(is_research()), _interests(spark, data_dir))
 
 
+def first_digit_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the first digits of each manufacturer's amounts follow Benford's law."""
+    return digits.first_digit_test(inputs.payments(spark, data_dir))
+
+
+def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of each year's payments to vouch, drawn in proportion to their amounts."""
+    return sampling.draw_monetary_units(inputs.payments(spark, data_dir), SAMPLE_UNITS, seed=inputs.RUN_ID)
+
+
 def _interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.current_interests(inputs.table(spark, data_dir, OWNERSHIP.table))
+    return current_interests(inputs.table(spark, data_dir, OWNERSHIP.table))

@@ -19,12 +19,13 @@ from tallyhouse.queries import (
     landing,
     models,
     quality,
+    risk,
     silver,
     spend,
     streams,
 )
 
-_MODULES = (landing, bronze, silver, gold, quality, flows, incremental, streams, spend, audit, entities, models)
+_MODULES = (landing, bronze, silver, gold, quality, flows, incremental, streams, spend, audit, risk, entities, models)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

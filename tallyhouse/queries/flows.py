@@ -27,14 +27,14 @@ class _PlannedStop(Exception):
 
 def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow from source files to the star with all gates enforced, and report every stage."""
-    return refresh(spark, inputs.source_path(data_dir), inputs.new_lakehouse(spark), inputs.RUN_ID).to_frame(spark)
+    return refresh(spark, inputs.source_path(spark, data_dir), inputs.new_lakehouse(spark), inputs.RUN_ID).to_frame(spark)
 
 
 def peer_group_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow for the peer manufacturers only, and sum up the star that it serves."""
     lakehouse = inputs.new_lakehouse(spark)
     options = RefreshOptions(enforce=False, peers=inputs.table(spark, data_dir, "peer_manufacturers"))
-    refresh(spark, inputs.source_path(data_dir), lakehouse, inputs.RUN_ID, options)
+    refresh(spark, inputs.source_path(spark, data_dir), lakehouse, inputs.RUN_ID, options)
 
     star = gold.served_star(spark, lakehouse.gold).tables
     groups = star[FACT].groupBy("manufacturer_sk", "program_year", "payment_category")
@@ -47,7 +47,7 @@ def peer_group_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after two dimensions, start it again under the same id, and count what is then stored."""
     lakehouse = inputs.new_lakehouse(spark)
-    run = (spark, inputs.source_path(data_dir), lakehouse, inputs.RUN_ID, RefreshOptions(enforce=False))
+    run = (spark, inputs.source_path(spark, data_dir), lakehouse, inputs.RUN_ID, RefreshOptions(enforce=False))
 
     def stop_in_gold(finished_step: str) -> None:
         if finished_step == "dim_manufacturer":
@@ -74,12 +74,9 @@ def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_load_keeps_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve a star, add the source files in a second, enforced run, and show its gates and what is served then."""
-    lakehouse = inputs.lakehouse_with_silver(spark, data_dir)
-    gold.build_star(spark, lakehouse.silver_payments, lakehouse.star(inputs.RUN_ID), inputs.RUN_ID)
-    gold.serve_star(spark, lakehouse.gold, lakehouse.star(inputs.RUN_ID), inputs.RUN_ID)
-
-    options = RefreshOptions(earlier_bronze=inputs.bronze_sources(data_dir))
-    stages = refresh(spark, inputs.source_path(data_dir), lakehouse, "run-2", options).stages
+    lakehouse = inputs.lakehouse_with_star(spark, data_dir)
+    options = RefreshOptions(earlier_bronze=inputs.bronze_sources(spark, data_dir))
+    stages = refresh(spark, inputs.source_path(spark, data_dir), lakehouse, "run-2", options).stages
 
     served = gold.served_star(spark, lakehouse.gold)
     fact_rows, total_usd = served.tables[FACT].agg(F.count("*"), total()).first()

@@ -47,7 +47,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load the source files, merge them into stored silver, and log what they did to each payment."""
     lakehouse, run_id = inputs.lakehouse_with_silver(spark, data_dir), "run-2"
-    manifest_path = land(spark, inputs.source_path(data_dir), lakehouse.landing, run_id).manifest_path
+    manifest_path = land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id).manifest_path
     loaded_at = bronze.time_after(inputs.bronze(spark, data_dir).values())
 
     def load(target: silver.BronzeSource) -> None:

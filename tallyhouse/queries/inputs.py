@@ -1,42 +1,60 @@
-"""The tables of a data folder, each ``<name>.parquet``, and the payment layers that follow from them."""
+"""What the queries read from a data folder.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. It may also be the
+root of a lakehouse. Then its bronze tables are used, and reports scan just the columns they need of
+its stored silver table instead of choosing every payment's latest version again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import silver
-from tallyhouse.plans.refresh import Lakehouse
+from tallyhouse.datasets import PAYMENT_DATASETS
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.plans import gold, silver
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import Folder, open_folder
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import scratch_folder
 
 RUN_ID = "run-1"
-_SUFFIX = ".parquet"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}{_SUFFIX}"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the folder keeps a table."""
+    in_lakehouse = Location(spark, Lakehouse.under(data_dir).bronze) / name
+    return in_lakehouse.path if in_lakehouse.exists() else f"{data_dir}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Table(spark, table_path(data_dir, name)).read()
+    """The rows of a table."""
+    return Table(spark, table_path(spark, data_dir, name)).read()
 
 
-def source_path(data_dir: str) -> str:
+def source_path(spark: SparkSession, data_dir: str) -> str:
     """Where the next publication lies, packed as a line table."""
-    return table_path(data_dir, "source_lines")
+    return table_path(spark, data_dir, "source_lines")
 
 
 def source_folder(spark: SparkSession, data_dir: str) -> Folder:
-    return open_folder(spark, source_path(data_dir))
+    """The files of the next publication."""
+    return open_folder(spark, source_path(spark, data_dir))
+
+
+def landed_folder(spark: SparkSession, data_dir: str) -> Folder:
+    """The files that an earlier landing left, packed as a line table."""
+    return open_folder(spark, table_path(spark, data_dir, "landed_lines"))
 
 
-def bronze_sources(data_dir: str) -> list[silver.BronzeSource]:
-    return silver.bronze_sources(data_dir, _SUFFIX)
+def bronze_sources(spark: SparkSession, data_dir: str) -> list[silver.BronzeSource]:
+    """The general and the research table."""
+    paths = {category: table_path(spark, data_dir, dataset.table) for category, dataset in PAYMENT_DATASETS.items()}
+    return [silver.BronzeSource(path, category) for category, path in paths.items()]
 
 
 def bronze(spark: SparkSession, data_dir: str) -> dict[silver.BronzeSource, DataFrame]:
-    return silver.read_sources(spark, bronze_sources(data_dir))
+    """The rows of the general and the research table."""
+    return silver.read_sources(spark, bronze_sources(spark, data_dir))
 
 
 def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +68,9 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows, worked out from bronze without being stored."""
-    return silver.current_payments(versions(spark, data_dir))
+    """The silver rows: as stored if the folder is a lakehouse, else worked out from bronze."""
+    stored = Table(spark, Lakehouse.under(data_dir).silver_payments)
+    return stored.read() if stored.versions.latest() else silver.current_payments(versions(spark, data_dir))
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -62,5 +81,13 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
 def lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse whose silver table is built from the folder's bronze tables."""
     lakehouse = new_lakehouse(spark)
-    silver.build_silver(spark, bronze_sources(data_dir), lakehouse.silver_payments, RUN_ID)
+    silver.build_silver(spark, bronze_sources(spark, data_dir), lakehouse.silver_payments, RUN_ID)
+    return lakehouse
+
+
+def lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse that also serves the star of that silver table."""
+    lakehouse = lakehouse_with_silver(spark, data_dir)
+    gold.build_star(spark, lakehouse.silver_payments, lakehouse.star(RUN_ID), RUN_ID, compact_tables=False)
+    gold.serve_star(spark, lakehouse.gold, lakehouse.star(RUN_ID), RUN_ID)
     return lakehouse

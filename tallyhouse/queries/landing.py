@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import landing
 from tallyhouse.queries import inputs
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.folders import open_folder
 from tallyhouse.workspace import scratch_folder
 
 AUDITED_SCOPE = landing.Scope(program_years=(2024, 2025))
@@ -23,7 +22,7 @@ def source_file_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the conforming source files untouched, and return the manifest of what arrived."""
-    landed = landing.land(spark, inputs.source_path(data_dir), scratch_folder(spark, "landing"), inputs.RUN_ID)
+    landed = landing.land(spark, inputs.source_path(spark, data_dir), scratch_folder(spark, "landing"), inputs.RUN_ID)
     manifest = landing.read_manifest(spark, landed.manifest_path)
     return manifest.select("file_name", *landing.NAME_PARTS, "size_bytes", "content_fingerprint", "run_id")
 
@@ -31,7 +30,7 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the source files, and sum up the stored manifest in one row."""
     landed = landing.land(
-        spark, inputs.source_path(data_dir), scratch_folder(spark, "landing"), inputs.RUN_ID, allow_empty=True
+        spark, inputs.source_path(spark, data_dir), scratch_folder(spark, "landing"), inputs.RUN_ID, allow_empty=True
     )
     summary = landing.summarize_manifest(landing.read_manifest(spark, landed.manifest_path))
     rejected = F.lit(len(landed.rejected)).cast("bigint")
@@ -40,15 +39,15 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, republished and withdrawn extracts, by the sizes and fingerprints of source and landed files."""
-    landed = open_folder(spark, inputs.table_path(data_dir, "landed_lines"))
+    landed = inputs.landed_folder(spark, data_dir)
     return landing.detect_changes(inputs.source_folder(spark, data_dir), landed)
 
 
 def landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the landing that a stopped run left behind, copying only what is absent or of another size."""
     folder = Location(spark, scratch_folder(spark, "landing"))
-    open_folder(spark, inputs.table_path(data_dir, "landed_lines")).copy_to(folder)
-    landed = landing.land(spark, inputs.source_path(data_dir), folder.path, inputs.RUN_ID)
+    inputs.landed_folder(spark, data_dir).copy_to(folder)
+    landed = landing.land(spark, inputs.source_path(spark, data_dir), folder.path, inputs.RUN_ID)
     return landing.read_manifest(spark, landed.manifest_path).selectExpr(
         "file_name", "size_bytes", "landed_bytes_before", "action", "content_fingerprint as landed_fingerprint"
     )

@@ -21,12 +21,12 @@ BRONZE_GATES = {"gate_bronze_general": GENERAL.table, "gate_bronze_research": RE
 
 def gate_bronze_general(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the bronze general payments, and return the stored results."""
-    return _stored_results(spark, "gate_bronze_general", inputs.table_path(data_dir, GENERAL.table))
+    return _stored_results(spark, "gate_bronze_general", inputs.table_path(spark, data_dir, GENERAL.table))
 
 
 def gate_bronze_research(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the bronze research payments, and return the stored results."""
-    return _stored_results(spark, "gate_bronze_research", inputs.table_path(data_dir, RESEARCH.table))
+    return _stored_results(spark, "gate_bronze_research", inputs.table_path(spark, data_dir, RESEARCH.table))
 
 
 def gate_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def dq_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = inputs.new_lakehouse(spark).check_results
 
     def check(gate: str) -> int:
-        return gate_each_load(spark, gate, inputs.table_path(data_dir, BRONZE_GATES[gate]), GATES[gate], path)
+        return gate_each_load(spark, gate, inputs.table_path(spark, data_dir, BRONZE_GATES[gate]), GATES[gate], path)
 
     side_by_side(spark, check, BRONZE_GATES)
     history = with_failing_streaks(read_results(spark, path)).replace(BRONZE_GATES, subset=["gate"])
@@ -71,7 +71,7 @@ def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_custom_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same gate on order tables, with a composite key, a parent check and a check type of one's own."""
-    orders = inputs.table_path(data_dir, "orders")
+    orders = inputs.table_path(spark, data_dir, "orders")
     declared = {
         "lineitem": [
             {"type": "unique", "columns": ["l_orderkey", "l_linenumber"]},
@@ -86,7 +86,7 @@ def dq_custom_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     path, check_types = inputs.new_lakehouse(spark).check_results, {**CHECK_TYPES, "in_range": _in_range}
 
     def check(name: str) -> None:
-        table = inputs.table_path(data_dir, name)
+        table = inputs.table_path(spark, data_dir, name)
         run_gate(spark, name, table, declared[name], path, inputs.RUN_ID, enforce=False, check_types=check_types)
 
     side_by_side(spark, check, declared)

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import entities
+from tallyhouse.datasets import OWNERSHIP
 from tallyhouse.operators.peers import only_peers
-from tallyhouse.plans import silver, versions
+from tallyhouse.plans import ownership, silver, versions
 from tallyhouse.quality.diagnostics import typing_outcomes
 from tallyhouse.queries import inputs
 from tallyhouse.sources.tables import Table
@@ -68,11 +69,18 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_study_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the study and investigator attributes of current research payments."""
-    satellite = Table(spark, f"{inputs.new_lakehouse(spark).silver}/research_studies")
-    silver.build_study_satellite(spark, inputs.bronze_sources(data_dir), satellite.path)
+    satellite = Table(spark, inputs.new_lakehouse(spark).research_studies)
+    silver.build_study_satellite(spark, inputs.bronze_sources(spark, data_dir), satellite.path)
     return satellite.read()
 
 
+def silver_ownership_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the current ownership interests, typed and keyed so that they join with payments."""
+    interests = Table(spark, inputs.new_lakehouse(spark).ownership_interests)
+    ownership.build_interests(spark, inputs.table_path(spark, data_dir, OWNERSHIP.table), interests.path)
+    return interests.read()
+
+
 def fact_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each current payment to its file and load, and to the amount first reported."""
     return versions.lineage(inputs.versions(spark, data_dir))
@@ -86,3 +94,8 @@ def silver_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments added, restated and removed by each day's loads, and the effect in dollars."""
     return versions.roll_forward(inputs.versions(spark, data_dir))
+
+
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manufacturer's payments that were first reported too late, or under another year than their date's."""
+    return versions.timeliness(inputs.versions(spark, data_dir))

@@ -1,22 +1,16 @@
 FROM (
     SELECT
-        'PHYS:' || nullif(trim(physician_profile_id, ' '), '') AS recipient_key,
-        {{normalized_company}} AS manufacturer_key,
-        try_cast(regexp_extract(program_year, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) AS program_year,
+        recipient_key,
+        manufacturer_key,
+        program_year,
         count(DISTINCT record_id) AS interests,
-        max(try_cast(
-            regexp_extract(value_of_interest, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DECIMAL(18, 2)
-        )) AS largest_interest_usd
-    FROM (
-        SELECT *, applicable_manufacturer_or_applicable_gpo_making_payment_name AS manufacturer_name
-        FROM ownrshp_interests
-        QUALIFY _ingest_timestamp = max(_ingest_timestamp) OVER (PARTITION BY record_id)
-    )
-    WHERE record_id IS NOT NULL AND upper(change_type) IS DISTINCT FROM 'DELETE'
-    GROUP BY 1, 2, 3
+        max(value_usd) AS largest_interest_usd
+    FROM {{silver_ownership_interests}}
+    GROUP BY ALL
 )
 JOIN (
-    SELECT recipient_key, manufacturer_key, program_year, count(*) AS payments, coalesce(sum(amount_usd), 0) AS total_usd
+    SELECT
+        recipient_key, manufacturer_key, program_year, count(*) AS payments, coalesce(sum(amount_usd), 0) AS total_usd
     FROM {{described_payments}}
     GROUP BY ALL
 ) USING (recipient_key, manufacturer_key, program_year)

@@ -23,7 +23,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the source files in two deliveries, restarting the stream in between, and count each file's rows."""
     lakehouse, checkpoint = inputs.new_lakehouse(spark), scratch_folder(spark, "stream")
     for number, scope in enumerate(DELIVERIES, start=1):
-        land(spark, inputs.source_path(data_dir), lakehouse.landing, f"delivery-{number}", scope, allow_empty=True)
+        land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, f"delivery-{number}", scope, allow_empty=True)
         stream_into_bronze(spark, lakehouse.landing, lakehouse.bronze, lakehouse.quarantine, checkpoint)
     tables = [Table(spark, source.path) for source in bronze_sources(lakehouse.bronze)]
     return count_by_file([table.read() for table in tables if table.exists()], read_quarantine(spark, lakehouse.quarantine))
@@ -32,20 +32,20 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables into silver, and return the current payments."""
     silver = Table(spark, inputs.new_lakehouse(spark).silver_payments)
-    stream_into_silver(spark, inputs.bronze_sources(data_dir), silver.path, scratch_folder(spark, "stream"))
+    stream_into_silver(spark, inputs.bronze_sources(spark, data_dir), silver.path, scratch_folder(spark, "stream"))
     return silver.read().select(*PAYMENT_OVERVIEW)
 
 
 def stream_high_scrutiny_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables into running totals of speaking and consulting spend."""
     lakehouse, checkpoint = inputs.new_lakehouse(spark), scratch_folder(spark, "stream")
-    totals = Table(spark, f"{lakehouse.gold}/high_scrutiny_spend")
-    stream_high_scrutiny_totals(spark, inputs.bronze_sources(data_dir), lakehouse.silver_payments, totals.path, checkpoint)
+    totals = Table(spark, lakehouse.high_scrutiny_totals)
+    stream_high_scrutiny_totals(spark, inputs.bronze_sources(spark, data_dir), lakehouse.silver_payments, totals.path, checkpoint)
     return totals.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze general payments through the bronze checks, with one result per load day."""
-    results = Table(spark, f"{inputs.new_lakehouse(spark).ops}/bronze_monitor")
-    monitor_bronze(spark, inputs.table_path(data_dir, GENERAL.table), results.path, scratch_folder(spark, "stream"))
+    results = Table(spark, inputs.new_lakehouse(spark).bronze_monitor)
+    monitor_bronze(spark, inputs.table_path(spark, data_dir, GENERAL.table), results.path, scratch_folder(spark, "stream"))
     return results.read()

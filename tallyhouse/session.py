@@ -11,10 +11,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The stages share most of their generated code, but produce more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written takes longer than planning these wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session(master: str | None = None, settings: Mapping[str, str | int | bool] | None = None) -> SparkSession:
     """Return the running session or start one; without ``master``, spark-submit decides where."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

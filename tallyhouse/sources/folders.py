@@ -101,9 +101,10 @@ class LineTable:
         return extents.groupBy("file_name").agg(F.sum("size_bytes").alias("size_bytes")).join(digests, "file_name")
 
     def copy_to(self, target: Location) -> None:
-        """Unpack the files into a folder that doesn't hold them yet."""
+        """Unpack the files into a folder that doesn't hold them yet. A path is no file name, and is left out."""
         target.make_folder()
-        pieces = _block_texts(with_blocks(self.rows)).join(self._extents(), BLOCK_KEY)
+        is_path = F.col("file_name").contains("/") | F.col("file_name").isin("", ".", "..")
+        pieces = _block_texts(with_blocks(self.rows)).join(self._extents(), BLOCK_KEY).where(~is_path)
         data = F.col("text").cast("binary").alias("data")
         transfer.write_pieces(pieces.select("file_name", "offset", data), target.qualified())
 

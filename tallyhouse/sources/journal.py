@@ -28,6 +28,11 @@ class Journal:
         matches = (_EDITION_NAME.fullmatch(entry.name) for entry in self.folder.entries())
         return max((int(match[1]) for match in matches if match), default=0)
 
+    def current_path(self) -> str | None:
+        """The file of the current edition; None before the first."""
+        edition = self.latest()
+        return self._file(edition).path if edition else None
+
     def read(self, edition: int | None = None) -> Any:
         """The content of an edition, by default the current one; None before the first."""
         edition = edition or self.latest()

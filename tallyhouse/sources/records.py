@@ -12,6 +12,8 @@ others, so records go through ``from_csv`` and are then matched to their header
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from tallyhouse.sources.delimited import QUOTING
 from tallyhouse.sources.multiline import is_filled, whole_records
 from tallyhouse.workspace import materialize_and_measure, together
 
-_NAME_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
-_BYTE_ORDER_MARK = "﻿"
+_FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
+_BYTE_ORDER_MARK = "\ufeff"
+
+# ``from_csv`` fails the job on more than about this many fields, and bends values with these characters.
+_PARSER_FIELD_LIMIT = 20_000
+_PARSER_MARKERS = ("\0", "\uffff")
 
 
 def read_records(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -34,19 +40,10 @@ def read_records(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     records, (layouts, widest) = together(
         lines.sparkSession, lambda: whole_records(lines), lambda: _layouts(lines, columns)
     )
-    body = records.join(layouts, "file_name").where(F.col("line_no") > F.col("header_line_no"))
-
-    # Padding makes every sound record as wide as the widest header, so that one schema fits all files.
-    slots = [f"_{place}" for place in range(widest)]
-    padded = F.concat(F.rtrim("record_text", F.lit("\r")), F.repeat(F.lit(","), widest - F.col("width")))
-    schema = ", ".join(f"{name} string" for name in (*slots, "_misfit"))
-    values = F.from_csv(padded, schema, {**QUOTING, "columnNameOfCorruptRecord": "_misfit"})
-
-    # Behind a generator the record is parsed once, however many later filters look at its fields.
-    parsed = body.select("*", F.inline(F.array(values)))
-    judged = parsed.withColumn("is_corrupt", F.col("left_open") | F.col("_misfit").isNotNull())
-    fields = [F.expr(f"get(slots, places[{at}])").alias(name) for at, name in enumerate(columns)]
-    return judged.withColumn("slots", F.when(~F.col("is_corrupt"), F.array(*slots))).select(
+    body = _with_values(records.join(layouts, "file_name").where("line_no > header_line_no"), widest)
+    judged = body.withColumn("is_corrupt", F.col("left_open") | ~F.col("fits"))
+    fields = [F.expr(f"get(values, places[{at}])").alias(name) for at, name in enumerate(columns)]
+    return judged.withColumn("values", F.when(~F.col("is_corrupt"), F.col("values"))).select(
         "file_name", "record_text", "is_corrupt", F.struct(*fields).alias("fields")
     )
 
@@ -72,10 +69,37 @@ def _layouts(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
     return sized(stored, measured["size"]), measured["widest"] or 1
 
 
-def _column_names(header: Column) -> Column:
-    def unquoted(name: Column) -> Column:
-        return F.replace(F.regexp_replace(name, r'\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+def _with_values(records: DataFrame, widest: int) -> DataFrame:
+    """Add each record's ``values`` in file order, and whether their number ``fits`` its header's ``width``."""
+    text = F.rtrim("record_text", F.lit("\r"))
+    is_beyond_parser = reduce(or_, map(text.contains, _PARSER_MARKERS), F.octet_length(text) > _PARSER_FIELD_LIMIT)
+    split = records.withColumn("split", F.when(is_beyond_parser, _split_by_pattern(text)))
 
+    # Padding makes every sound record as wide as the widest header, so that one schema fits all files.
+    slots = [f"_{place}" for place in range(widest)]
+    padded = F.when(F.col("split").isNull(), F.concat(text, F.repeat(F.lit(","), widest - F.col("width"))))
+    schema = ", ".join(f"{name} string" for name in (*slots, "_misfit"))
+    row = F.from_csv(padded, schema, {**QUOTING, "columnNameOfCorruptRecord": "_misfit"})
+
+    # Behind a generator the record is parsed once, however many later filters look at its fields.
+    return split.select("*", F.inline(F.array(row))).withColumns(
+        {
+            "values": F.coalesce("split", F.array(*slots)),
+            "fits": F.nvl2("split", F.array_size("split") == F.col("width"), F.isnull("_misfit")),
+        }
+    )
+
+
+def _split_by_pattern(record: Column) -> Column:
+    """The values of a record of any width and content, at a third of the speed of ``from_csv``."""
+
+    def value(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1), value)
+
+
+def _column_names(header: Column) -> Column:
     bare = F.rtrim(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)), F.lit("\r"))
-    names = F.regexp_extract_all(F.concat(F.lit(","), F.lower(bare)), F.lit(_NAME_AFTER_COMMA), 1)
-    return F.transform(names, unquoted)
+    return F.transform(_split_by_pattern(F.lower(bare)), lambda name: F.coalesce(name, F.lit("")))

@@ -33,9 +33,9 @@ _MAIN = "main"
 WITHHELD = "withheld"
 
 # Text that can't name a folder is filed under one stand-in and kept exactly in an extra column.
-_FOLDER_SAFE_TEXT = r"\A[\w .-]{1,64}\z"
 _IRREGULAR = "_irregular"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_SAFE_TEXT = r"\A(?!_)[\w .-]{1,64}\z"
 
 _pointer_lock = threading.Lock()
 
@@ -137,7 +137,7 @@ class Table:
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self._data_path)
         if irregular:
             rows = rows.withColumns({name: F.coalesce(f"_exact_{name}", name) for name in irregular})
-        return rows.selectExpr(*(f"`{name}`" for name in content.schema.names))
+        return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in content.schema.names))
 
     def draft(
         self,
@@ -150,6 +150,8 @@ class Table:
 
         Partition columns that the frame lacks are ignored. ``section`` is a plain word, or null for the main one.
         """
+        if not self.versions.latest() and self._foreign_format():
+            raise FileExistsError(f"{self.path} holds a table that another tool wrote; it can only be read")
         schema = frame.schema
         partition_by = tuple(name for name in partition_by if name in schema.names)
         layout = {_SECTION: F.coalesce(F.lit(section), F.lit(_MAIN))}
@@ -221,8 +223,6 @@ class Table:
 
     def _point_to(self, content: Content, added: Sequence[str]) -> int:
         version = self.versions.latest() + 1
-        if version == 1 and self._foreign_format():
-            raise FileExistsError(f"{self.path} holds a table that another tool wrote; it can only be read")
         pointer = {**vars(content), "schema": content.schema.jsonValue(), "added": added}
         self.versions.write(pointer, version)
         return version
