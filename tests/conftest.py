@@ -1,10 +1,14 @@
+"""The Spark session and the sample data that all tests share."""
+
 import os
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.session import open_session
 from tallyhouse.workspace import CHECKPOINT_SETTING
+from tests import made_up
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -17,28 +21,45 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Three data folders: the sample data, made-up dirty rows, and next to nothing."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": made_up.write_data_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),
+        "bare": made_up.write_data_folder(tmp_path_factory.mktemp("bare"), **made_up.bare_tables()),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "bare"])
+def any_folder(request, folders) -> str:
+    return folders[request.param]
 
 
 @pytest.fixture
-def settings(spark):
+def lakehouse(tmp_path) -> Lakehouse:
+    return Lakehouse.under(str(tmp_path / "lakehouse"))
+
+
+@pytest.fixture
+def configure(spark):
     """Change SQL settings of the session for one test."""
     before = {}
 
     def change(values):
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

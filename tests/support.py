@@ -2,17 +2,19 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.queries.catalog import sql_for
+from tallyhouse.sources.reports import report_frame
 
 
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return connection
@@ -24,14 +26,20 @@ def sql_rows(data_dir, name: str) -> list[dict]:
     return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of the given tuples."""
+    return report_frame(spark, rows, schema)
+
+
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """The rows, or just the named columns, without their order."""
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
-def assert_matches_sql(frame: DataFrame, data_dir, name: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir, name: str, columns: Sequence[str] = ()) -> None:
     """The frame has the statement's columns and rows; only doubles may differ, in their last digits."""
     expected = duck(data_dir).sql(sql_for(name))
+    expected = expected.select(*columns) if columns else expected
     assert frame.columns == expected.columns
     is_double = [kind == "double" for _, kind in frame.dtypes]
 
