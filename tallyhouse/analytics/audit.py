@@ -102,13 +102,14 @@ def spend_bursts(payments: DataFrame, period_days: int = 30) -> DataFrame:
             "period_usd": F.sum("day_usd").over(period),
         }
     )
-    heaviest = F.min_by(F.struct("period_end", "period_payments", "period_usd"), F.struct(-F.col("period_usd"), "period_end"))
+    heaviest_first = F.struct(-F.col("period_usd"), "period_end")
+    heaviest = F.min_by(F.struct("period_end", "period_payments", "period_usd"), heaviest_first)
     best = periods.groupBy(RELATIONSHIP).agg(heaviest.alias("heaviest"), total("day_usd").alias("total_usd"))
     return best.select(*RELATIONSHIP, "heaviest.*", "total_usd")
 
 
 def paid_owners(payments: DataFrame, interests: DataFrame) -> DataFrame:
-    """People paid by a manufacturer in which they hold an interest that year. Both sides are summed before they meet."""
+    """People paid by a manufacturer in which they hold an interest that year. Both sides are summed first."""
     key = [*RELATIONSHIP, "program_year"]
     held = interests.groupBy(key).agg(
         F.count_distinct("record_id").alias("interests"), F.max("value_usd").alias("largest_interest_usd")
@@ -137,7 +138,8 @@ def investigator_fees(payments: DataFrame, studies: DataFrame, within_days: int
         stack([funding, fees.select(relationship_day)])
         .dropna(subset=relationship_day)
         .groupBy(relationship_day)
-        .agg(F.count("is_funding").alias("funded"), total().alias("funded_usd"), F.unix_date("payment_date").alias("day"))
+        .agg(F.count("is_funding").alias("funded"), total().alias("funded_usd"))
+        .withColumn("day", F.unix_date("payment_date"))
     )
 
     in_time = Window.partitionBy(RELATIONSHIP).orderBy("day")
@@ -175,5 +177,6 @@ def review_ranking(payments: DataFrame, recipients: DataFrame, studies: DataFram
         .withColumn("signals", signals)
         .where(has_known_recipient() & (F.col("signals") > 0))
     )
-    ranked = with_running_sums(flagged, [], [F.desc("signals"), F.desc("total_usd"), "recipient_key"], {"rows": F.lit(1)})
+    most_urgent_first = [F.desc("signals"), F.desc("total_usd"), "recipient_key"]
+    ranked = with_running_sums(flagged, [], most_urgent_first, {"rows": F.lit(1)})
     return ranked.select("recipient_key", F.col("rows_so_far").alias("review_rank"), "signals", *tests, "total_usd")

@@ -32,7 +32,9 @@ def name_spellings(versions: DataFrame) -> DataFrame:
 def parent_links(crosswalk: DataFrame) -> DataFrame:
     """One link from ``node`` to ``parent`` per normalised name; the last complete entry decides."""
     entries = crosswalk.select(
-        normalize_company("manufacturer_name").alias("node"), normalize_company("parent_name").alias("parent"), "entry_id"
+        normalize_company("manufacturer_name").alias("node"),
+        normalize_company("parent_name").alias("parent"),
+        "entry_id",
     )
     return entries.dropna().groupBy("node").agg(F.max_by("parent", "entry_id").alias("parent"))
 
@@ -77,12 +79,14 @@ def mistyped_names(payments: DataFrame) -> DataFrame:
     sharing = having_keys(ids_of_a, ids.toDF("name_b", "id"), ["name_b", "id"]).select("name_a", "name_b").distinct()
     for side in ("a", "b"):
         pairs = lookup(pairs, names.toDF(f"name_{side}", f"payments_{side}"), [f"name_{side}"])
-    return lookup(pairs, sharing.withColumn("shares_id", F.lit(True)), ["name_a", "name_b"]).fillna({"shares_id": False})
+    marked = lookup(pairs, sharing.withColumn("shares_id", F.lit(True)), ["name_a", "name_b"])
+    return marked.fillna({"shares_id": False})
 
 
 def manufacturer_entities(payments: DataFrame) -> DataFrame:
     """Manufacturer names grouped through the ids they share; an entity goes by its most used name."""
-    uses = materialize(_name_uses(payments.withColumn("manufacturer_id", blank_to_null("manufacturer_id"))), "name-uses")
+    trimmed = payments.withColumn("manufacturer_id", blank_to_null("manufacturer_id"))
+    uses = materialize(_name_uses(trimmed), "name-uses")
     grouped = _with_groups(uses, "manufacturer_key", "manufacturer_id")
     names = grouped.groupBy("group", "manufacturer_key").agg(F.sum("payments").alias("payments"))
     most_used = F.min_by("manufacturer_key", F.struct(-F.col("payments"), "manufacturer_key"))
@@ -114,5 +118,5 @@ def _name_uses(payments: DataFrame) -> DataFrame:
 
 def _with_groups(uses: DataFrame, member: str, link: str) -> DataFrame:
     """Add ``group``; a member that is linked to no other forms its own."""
-    groups = linked_groups(uses.select(member, link), member, link)
+    groups = materialize(linked_groups(uses.select(member, link), member, link), "groups")
     return lookup(uses, groups, [member]).withColumn("group", F.coalesce("group", member))

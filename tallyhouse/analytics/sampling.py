@@ -1,4 +1,4 @@
-"""Monetary unit sampling: which payments to vouch against contracts and receipts.
+"""Monetary unit sampling: which payments to vouch against agreements and receipts.
 
 A year's payments are laid end to end in a shuffled order, and evenly spaced dollars are picked from
 that line. So a payment's chance is in proportion to its amount, and one of at least the spacing is

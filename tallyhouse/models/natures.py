@@ -52,7 +52,8 @@ def with_predicted_natures(payments: DataFrame, rules: DataFrame) -> DataFrame:
     for ignored in range(len(FEATURES)):
         used = FEATURES[: len(FEATURES) - ignored]
         verdicts.append(f"_verdict_{ignored}")
-        matched = lookup(matched, rules.where(F.col("ignored") == ignored).select(*used, verdict.alias(verdicts[-1])), used)
+        level = rules.where(F.col("ignored") == ignored).select(*used, verdict.alias(verdicts[-1]))
+        matched = lookup(matched, level, used)
 
     last_resort = rules.where(F.col("ignored") == len(FEATURES)).first()
     return matched.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def _learn_centres(located: DataFrame, segments: int, variety: int) -> list[list
             return points
     features = located.select(array_to_vector("point").alias("features"))
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT).fit(features)
 
     best = min(side_by_side(located.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
@@ -82,5 +82,5 @@ def _nearest(centres: list[list[float]]) -> Column:
     def squared_distance(centre: list[float]) -> Column:
         return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
-    options = [F.struct(squared_distance(centre), F.lit(number).alias("segment")) for number, centre in enumerate(centres)]
+    options = [F.struct(squared_distance(centre), F.lit(at).alias("segment")) for at, centre in enumerate(centres)]
     return F.array_min(F.array(*options))["segment"]

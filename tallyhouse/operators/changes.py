@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import footprint, lacking_keys, sized, stack
+from tallyhouse.operators.joins import can_broadcast, footprint, having_keys, lacking_keys, sized, stack
 from tallyhouse.operators.latest import ranked_row
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize_and_measure
@@ -70,3 +70,33 @@ def apply_changes(table: Table, changes: Changes, section: Column | None = None)
     outdated = sized(changes.rows("old").select(*changes.keys), changes.key_bytes)
     rows = lacking_keys(table.scan(touched), outdated, changes.keys).unionByName(changes.rows("new"))
     table.append(table.draft(rows, content.partition_by, section).content, instead_of=touched.folders)
+
+
+def upsert_latest(
+    table: Table, arriving: DataFrame, keys: Sequence[str], order: Sequence[str], section: Column | None = None
+) -> Changes:
+    """Merge rows into a table that keeps the greatest row of each key by ``order``, and return what changed.
+
+    If the arriving keys are few enough to broadcast, only the stored rows with those keys are
+    shuffled. Otherwise the table is shuffled once and rewritten, where joins would shuffle it twice.
+    """
+    content, arriving_keys = table.content(), arriving.select(*keys)
+    key_bytes = arriving_keys.agg(footprint(arriving_keys)).first()[0]
+    new_wins = F.col("old").isNull() | (F.col("new") > F.col("old"))
+
+    if can_broadcast(table.spark, key_bytes):
+        rivals = having_keys(table.scan(content), sized(arriving_keys.distinct(), key_bytes), keys)
+        changes = record_changes(pair_up(rivals, arriving, keys, order).where(new_wins), keys, content.partition_by)
+        apply_changes(table, changes, section)
+        return changes
+
+    # Each winner takes the row that it replaces along into the files, outside the table's schema.
+    pairs = pair_up(table.scan(content), arriving, keys, order).withColumn("kept", F.greatest("old", "new"))
+    merged = pairs.select(*keys, "kept.*", F.when(new_wins, F.struct("old")).alias("_replaces"))
+    written = table.draft(merged, content.partition_by, section).content
+    winners = table.scan(written).where(F.col("_replaces").isNotNull())
+    new = ranked_row(arriving, keys, order).alias("new")
+    changes = record_changes(winners.select(*keys, "_replaces.old", new), keys, content.partition_by)
+    if changes.total:
+        table.append(replace(written, schema=content.schema), instead_of=content.folders)
+    return changes

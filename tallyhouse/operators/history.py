@@ -24,7 +24,7 @@ def daily_values(frame: DataFrame, keys: Sequence[str], day: str, value: str, ti
 
     in_time = Window.partitionBy(*keys).orderBy(day)
 
-    def last_reported(up_to: int):
+    def last_reported(up_to: int) -> Column:
         return F.last("_reported", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, up_to))
 
     marked = days.select(

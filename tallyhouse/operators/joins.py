@@ -10,7 +10,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.workspace import materialize_and_measure
@@ -25,13 +25,17 @@ def footprint(frame: DataFrame) -> Column:
     return F.zeroifnull(F.sum(reduce(operator.add, values)))
 
 
+def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether the session allows a broadcast of this size."""
+    return size_bytes <= spark._jconf.autoBroadcastJoinThreshold()
+
+
 def sized(frame: DataFrame, size_bytes: int) -> DataFrame:
     """A join side of no more than ``size_bytes``: broadcast if that is small, else certain to be shuffled.
 
     Spark's own estimate for a well compressed table, or for one of its columns, is often far too low.
     """
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame.hint("broadcast" if size_bytes <= threshold else "merge")
+    return frame.hint("broadcast" if can_broadcast(frame.sparkSession, size_bytes) else "merge")
 
 
 def stored_and_sized(frame: DataFrame, purpose: str) -> DataFrame:
@@ -49,9 +53,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give every row the columns of its match in ``table``, which has one row per key.
 
-    A null-safe join gets an exchange of its own on both sides, even where ``table`` has just been
-    grouped by the same keys. That is the shape in which adaptive execution can spread the rows of
-    a hot key over many tasks.
+    A null-safe join shares no partitioning with a grouping before or after it, even one by the same
+    keys. Only then can adaptive execution spread the rows of a hot key over many tasks.
     """
     return _null_safe_join(rows, table, keys, how)
 

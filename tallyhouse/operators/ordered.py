@@ -1,6 +1,6 @@
 """Running sums and neighbours in groups of any size.
 
-A window sorts each group in a single task. These operators first cut the sorted rows into even
+A window sorts each group in a single task. These operators first cut the sorted rows into bounded
 slices, work within each slice, and pass only a summary from one slice to the next. The slices are
 stored, because their bounds come from a sample and must be the same for every reader.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
+SLICE_ROWS = 2**16
+
 _SLICE = "_slice"
 
 
@@ -60,4 +62,5 @@ def with_previous_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return materialize(frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+    in_order = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(in_order.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}")), "slices")

@@ -24,7 +24,8 @@ def mark_peers(rows: DataFrame, peers: DataFrame, name_column: str) -> DataFrame
         return rows.withColumn("is_peer", F.lit(True))
     if len(listed) <= INLINE_NAMES:
         return rows.withColumn("is_peer", fold_case(name_column).isin(listed).eqNullSafe(True))
-    matched = lookup(rows.withColumn("_name", fold_case(name_column)), names.withColumn("is_peer", F.lit(True)), ["_name"])
+    folded = rows.withColumn("_name", fold_case(name_column))
+    matched = lookup(folded, names.withColumn("is_peer", F.lit(True)), ["_name"])
     return matched.fillna({"is_peer": False}).drop("_name")
 
 

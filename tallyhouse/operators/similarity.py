@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +64,7 @@ def shared_members(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, alignments) -> DataFrame:
+def _signatures(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
     """Hashes of what a text would share with a partner ``extra`` shorter, outside segments ``i`` and ``j``."""
     segment_pairs = ", ".join(f"struct({i} as i, {j} as j)" for i, j in combinations(range(SEGMENTS), 2))
     ways = ", ".join(f"struct({extra} as extra, {shift} as shift)" for extra, shift in alignments)

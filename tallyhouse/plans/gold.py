@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import unknown_member_key
 from tallyhouse.functions.money import total
+from tallyhouse.functions.payments import is_deletion
 from tallyhouse.operators.changes import Changes, apply_changes, pair_up, record_changes
-from tallyhouse.operators.joins import having_keys, stack, stored_and_sized
+from tallyhouse.operators.joins import can_broadcast, footprint, having_keys, sized, stack
 from tallyhouse.plans.star import DIMENSIONS, ENTITIES, FACT
 from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import Content, MissingTableError, Table
-from tallyhouse.workspace import side_by_side
+from tallyhouse.workspace import materialize_and_measure, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -99,20 +100,31 @@ def build_star(
 def update_star(spark: SparkSession, silver_path: str, silver_changes: Changes, star_path: str) -> list[EntityUpdate]:
     """Carry the changes of a merge into silver over to the stored star, the dimensions first.
 
-    Only rows whose key a changed payment had or has are worked out again. Members left without
-    payments go, so the result equals a full rebuild without unknown members.
+    Only rows whose key a changed payment had or has are worked out again, unless a dimension has too
+    many of them to broadcast. Members left without payments go, so the result equals a full rebuild
+    without unknown members.
     """
     payments = Table(spark, silver_path).read()
     changed_payments = stack(silver_changes.rows(side) for side in ("old", "new"))
     tables = {name: Table(spark, f"{star_path}/{name}") for name in ENTITIES}
 
+    def affected(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may be out of date, and the payments from which they follow now."""
+        entity = ENTITIES[name]
+        if name == FACT:
+            ids = sized(silver_changes.pairs.select(entity.key), silver_changes.key_bytes)
+            return having_keys(stored, ids, [entity.key]), silver_changes.rows("new").where(~is_deletion())
+        if entity.rows_are_independent:
+            distinct = changed_payments.select(entity.silver_key).distinct()
+            keys, measured = materialize_and_measure(distinct, "changed-keys", size=footprint(distinct))
+            if can_broadcast(spark, measured["size"]):
+                members = having_keys(stored, F.broadcast(keys.toDF(entity.key)), [entity.key])
+                return members, having_keys(payments, F.broadcast(keys), [entity.silver_key])
+        return stored, payments
+
     def compare(name: str) -> tuple[int, Changes]:
         entity, stored = ENTITIES[name], tables[name].read()
-        before, relevant = stored, payments
-        if entity.rows_are_independent:
-            keys = stored_and_sized(changed_payments.select(entity.silver_key).distinct(), "changed-keys")
-            before = having_keys(stored, keys.toDF(entity.key), [entity.key])
-            relevant = having_keys(payments, keys, [entity.silver_key])
+        before, relevant = affected(name, stored)
         pairs = pair_up(before, entity.build(relevant), [entity.key])
         return stored.count(), record_changes(pairs, [entity.key], entity.partition_by)
 

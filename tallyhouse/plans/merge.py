@@ -6,17 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_deletion
-from tallyhouse.operators.changes import Changes, apply_changes, pair_up, record_changes
-from tallyhouse.operators.joins import footprint, having_keys, sized
-from tallyhouse.plans.silver import (
-    PARTITION_BY,
-    PAYMENT_KEY,
-    VERSION_ORDER,
-    cleanse,
-    deletions_withheld,
-    store_silver,
-    with_keys,
-)
+from tallyhouse.operators.changes import Changes, upsert_latest
+from tallyhouse.plans.silver import PAYMENT_KEY, VERSION_ORDER, cleanse, deletions_withheld, store_silver, with_keys
 from tallyhouse.sources.tables import Table
 
 
@@ -24,17 +15,10 @@ def merge_into_silver(conformed: DataFrame, silver_path: str) -> Changes:
     """Merge conformed bronze rows into an existing silver table, and return what changed.
 
     A row wins only if it outranks the stored version, which may be a remembered deletion. So the
-    order of merges doesn't matter, and merging the same rows again writes nothing.
+    order of merges doesn't matter, and merging the same rows again changes nothing.
     """
     table = Table(conformed.sparkSession, silver_path)
-    ids = conformed.select(*PAYMENT_KEY)
-    arriving_ids = sized(ids.distinct(), ids.agg(footprint(ids)).first()[0])
-    rivals = having_keys(table.scan(table.content()), arriving_ids, PAYMENT_KEY)
-    pairs = pair_up(rivals, with_keys(cleanse(conformed)), PAYMENT_KEY, VERSION_ORDER)
-    winners = pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-    changes = record_changes(winners, PAYMENT_KEY, PARTITION_BY)
-    apply_changes(table, changes, deletions_withheld())
-    return changes
+    return upsert_latest(table, with_keys(cleanse(conformed)), PAYMENT_KEY, VERSION_ORDER, deletions_withheld())
 
 
 def merge_or_create(conformed: DataFrame, silver_path: str) -> Changes | None:

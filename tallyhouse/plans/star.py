@@ -70,8 +70,8 @@ def dim_manufacturer(payments: DataFrame) -> DataFrame:
 
 def dim_nature(payments: DataFrame) -> DataFrame:
     """One row per reported nature of payment, flagged if it is speaking or consulting."""
-    members = payments.select("nature_of_payment").dropna().distinct().withColumn("is_high_scrutiny", is_high_scrutiny())
-    return _keyed(members, "nature_sk", "nature_of_payment")
+    members = payments.select("nature_of_payment").dropna().distinct()
+    return _keyed(members.withColumn("is_high_scrutiny", is_high_scrutiny()), "nature_sk", "nature_of_payment")
 
 
 def dim_date(payments: DataFrame) -> DataFrame:

@@ -65,32 +65,26 @@ def typing_outcomes(frame: DataFrame, parsers: Mapping[str, Callable[[Column], C
 
 def text_profile(frame: DataFrame) -> DataFrame:
     """One row per text column: its nulls, blanks, padded values, greatest length and estimated variety."""
-
-    def profile(value: Column) -> list[Column]:
-        trimmed = F.trim(value)
-        return [
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            F.count_if(trimmed == "").alias("blank_rows"),
-            F.count_if((trimmed != "") & (trimmed != value)).alias("padded_rows"),
-            F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
-        ]
-
-    return _per_text_column(frame, profile)
+    value, trimmed = F.col("value"), F.trim("value")
+    return _per_text_column(
+        frame,
+        F.count("is_cell").alias("row_count"),
+        (F.count("is_cell") - F.count(value)).alias("null_rows"),
+        F.count_if(trimmed == "").alias("blank_rows"),
+        F.count_if((trimmed != "") & (trimmed != value)).alias("padded_rows"),
+        F.max(F.length(value)).alias("max_length"),
+        F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+    )
 
 
 def text_fill(frame: DataFrame) -> DataFrame:
     """One row per text column: the table's rows, those with a value, and the length of all values."""
-
-    def fill(value: Column) -> list[Column]:
-        return [
-            F.count("*").alias("table_rows"),
-            F.count(value).alias("filled_rows"),
-            F.coalesce(F.sum(F.length(value)), F.lit(0)).alias("total_length"),
-        ]
-
-    return _per_text_column(frame, fill)
+    return _per_text_column(
+        frame,
+        F.count("is_cell").alias("table_rows"),
+        F.count("value").alias("filled_rows"),
+        F.zeroifnull(F.sum(F.length("value"))).alias("total_length"),
+    )
 
 
 def key_coverage(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
@@ -130,7 +124,10 @@ def key_coverage(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
     )
 
 
-def _per_text_column(frame: DataFrame, aggregates: Callable[[Column], list[Column]]) -> DataFrame:
+def _per_text_column(frame: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate each text column's ``value``. One extra row per column, without ``is_cell``, keeps it in the result."""
     names = [name for name, kind in frame.dtypes if kind == "string"]
-    rows = [F.struct(F.lit(name).alias("column_name"), *aggregates(F.col(name))) for name in names]
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    cells = frame.select(F.posexplode(F.array(*names)).alias("place", "value"), F.lit(True).alias("is_cell"))
+    every_column = frame.sparkSession.range(0, len(names), numPartitions=1).selectExpr("cast(id as int) as place")
+    column_name = F.get(F.lit(names), "place").alias("column_name")
+    return stack([cells, every_column]).groupBy("place").agg(column_name, *aggregates).drop("place")

@@ -27,7 +27,8 @@ class _PlannedStop(Exception):
 
 def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow from source files to the star with all gates enforced, and report every stage."""
-    return refresh(spark, inputs.source_path(spark, data_dir), inputs.new_lakehouse(spark), inputs.RUN_ID).to_frame(spark)
+    report = refresh(spark, inputs.source_path(spark, data_dir), inputs.new_lakehouse(spark), inputs.RUN_ID)
+    return report.to_frame(spark)
 
 
 def peer_group_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.queries import inputs
 from tallyhouse.sources.compaction import compact
 from tallyhouse.sources.reports import report_frame
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import materialize_and_measure, scratch_folder, side_by_side
+from tallyhouse.workspace import scratch_folder, side_by_side, together
 
 PAYMENT_OVERVIEW = (
     "payment_id",
@@ -46,13 +46,18 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load the source files, merge them into stored silver, and log what they did to each payment."""
-    lakehouse, run_id = inputs.lakehouse_with_silver(spark, data_dir), "run-2"
-    manifest_path = land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id).manifest_path
-    loaded_at = bronze.time_after(inputs.bronze(spark, data_dir).values())
+    lakehouse, run_id = inputs.new_lakehouse(spark), "run-2"
+    earlier = inputs.bronze(spark, data_dir)
+    _, landed, loaded_at = together(
+        spark,
+        lambda: silver.store_silver(silver.conform_all(earlier), lakehouse.silver_payments),
+        lambda: land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id),
+        lambda: bronze.time_after(earlier.values()),
+    )
 
     def load(target: silver.BronzeSource) -> None:
         dataset = PAYMENT_DATASETS[target.category]
-        files = bronze.landed_files(spark, dataset, lakehouse.landing, manifest_path)
+        files = bronze.landed_files(spark, dataset, lakehouse.landing, landed.manifest_path)
         bronze.load_bronze(files, dataset, target.path, lakehouse.quarantine, run_id, loaded_at)
 
     publication = silver.bronze_sources(lakehouse.bronze)
@@ -70,27 +75,27 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.store_silver(conformed.where(~is_newest), silver_path)
     gold.build_star(spark, silver_path, star_path, inputs.RUN_ID, compact_tables=False)
 
-    updates = gold.update_star(spark, silver_path, merge_into_silver(conformed.where(is_newest), silver_path), star_path)
+    changes = merge_into_silver(conformed.where(is_newest), silver_path)
+    updates = gold.update_star(spark, silver_path, changes, star_path)
     counts = ("rows_before", "inserted", "updated", "deleted", "unchanged", "rows_after")
     rows = [(update.entity, *(getattr(update, name) for name in counts)) for update in updates]
     return report_frame(spark, rows, ", ".join(["entity string", *(f"{name} bigint" for name in counts)]))
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the fact load by load, compact the many small files, and describe each year's partition."""
-    fact, seen = materialize_and_measure(
-        fact_payment(inputs.payments(spark, data_dir)), "fact", loads=F.collect_set("_ingest_run_id")
-    )
+    """Store the fact in separate files for each load, compact them, and describe each year's partition."""
     table = Table(spark, scratch_folder(spark, "fact"))
-    loads = [fact.where(F.col("_ingest_run_id") == load) for load in seen["loads"]] or [fact]
-    side_by_side(spark, lambda load: table.write(load, ["program_year"], mode="append"), loads)
+    by_load = F.concat(F.lit("load-"), F.md5("_ingest_run_id"))
+    table.replace(table.draft(fact_payment(inputs.payments(spark, data_dir)), ["program_year"], by_load).content)
     compact(table)
 
-    years = table.read().groupBy("program_year").agg(F.count("*"), total(), F.count_distinct("_ingest_run_id"))
-    content = table.content()
-    rows = [(*year, len(table.file_sizes(content.in_partitions([year[:1]]).folders))) for year in years.collect()]
-    return report_frame(
-        spark, rows, "program_year int, fact_rows bigint, total_usd decimal(38,2), loads bigint, data_files bigint"
+    pieces = table.read().withColumn("file", F.input_file_name()).groupBy("program_year", "_ingest_run_id", "file")
+    summed = pieces.agg(F.count("*").alias("rows"), total().alias("amount_usd"))
+    return summed.groupBy("program_year").agg(
+        F.sum("rows").alias("fact_rows"),
+        total().alias("total_usd"),
+        F.count_distinct("_ingest_run_id").alias("loads"),
+        F.count_distinct("file").alias("data_files"),
     )
 
 

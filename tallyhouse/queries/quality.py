@@ -13,7 +13,6 @@ from tallyhouse.quality.checks import CHECK_TYPES, Expectation, Measure, evaluat
 from tallyhouse.quality.expectations import GATES, MINIMUM_ROWS, SILVER_PAYMENTS
 from tallyhouse.quality.gate import gate_each_load, read_results, run_gate, summarize_gates, with_failing_streaks
 from tallyhouse.queries import inputs
-from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import side_by_side
 
 BRONZE_GATES = {"gate_bronze_general": GENERAL.table, "gate_bronze_research": RESEARCH.table}

@@ -3,7 +3,8 @@ SELECT
     if(check_type = 'row_count_min', observed >= 1000, observed = 0) AS passed,
     observed
 FROM (
-    SELECT 1, 'lineitem', 'unique', 'l_orderkey,l_linenumber', 'error', count(*) - count(DISTINCT (l_orderkey, l_linenumber))
+    SELECT 1, 'lineitem', 'unique', 'l_orderkey,l_linenumber', 'error',
+        count(*) - count(DISTINCT (l_orderkey, l_linenumber))
     FROM lineitem
     UNION ALL
     SELECT 2, 'lineitem', 'not_null', 'l_partkey,l_suppkey', 'error', count(*)

@@ -11,7 +11,9 @@ results AS (
 SELECT
     *,
     list_position(
-        list_append(list_reverse(list(passed) OVER (PARTITION BY table_name, check_no ORDER BY loaded_at, run_id)), true),
+        list_append(
+            list_reverse(list(passed) OVER (PARTITION BY table_name, check_no ORDER BY loaded_at, run_id)), true
+        ),
         true
     )::BIGINT - 1 AS failing_streak
 FROM results

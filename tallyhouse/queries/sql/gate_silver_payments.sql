@@ -24,6 +24,7 @@ FROM counts, LATERAL (
             4, 'accepted_values', 'payment_category', 'error', strays = 0, strays,
             strays || ' rows in payment_category outside accepted values'
         ),
-        (5, 'not_null', 'payment_date', 'warn', undated = 0, undated, undated || ' rows with NULL in [''payment_date'']'),
+        (5, 'not_null', 'payment_date', 'warn', undated = 0, undated,
+            undated || ' rows with NULL in [''payment_date'']'),
         (6, 'row_count_min', '-', 'error', n >= 1000, n, printf('row count %d vs minimum 1000', n))
 ) AS checks (check_no, check_type, "columns", severity, passed, observed, detail)

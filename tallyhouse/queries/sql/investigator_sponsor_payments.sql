@@ -2,7 +2,9 @@ WITH payments AS MATERIALIZED {{described_payments}},
 funding AS (
     SELECT
         'PHYS:' || unnest(list_distinct([
-            principal_investigator_1_profile_id, principal_investigator_2_profile_id, principal_investigator_3_profile_id
+            principal_investigator_1_profile_id,
+            principal_investigator_2_profile_id,
+            principal_investigator_3_profile_id
         ])) AS recipient_key,
         manufacturer_key,
         payment_date AS funded_on,

@@ -7,45 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.datasets import GENERAL, OWNERSHIP, RESEARCH
 from tallyhouse.plans.bronze import count_by_file, read_quarantine
 from tallyhouse.plans.landing import Scope, land
-from tallyhouse.plans.silver import bronze_sources
 from tallyhouse.queries import inputs
 from tallyhouse.queries.incremental import PAYMENT_OVERVIEW
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.ingest import stream_into_bronze
 from tallyhouse.streaming.monitor import monitor_bronze
 from tallyhouse.streaming.upsert import stream_high_scrutiny_totals, stream_into_silver
-from tallyhouse.workspace import scratch_folder
 
 DELIVERIES = (Scope([GENERAL.code]), Scope([RESEARCH.code, OWNERSHIP.code]))
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the source files in two deliveries, restarting the stream in between, and count each file's rows."""
-    lakehouse, checkpoint = inputs.new_lakehouse(spark), scratch_folder(spark, "stream")
+    lakehouse, source = inputs.new_lakehouse(spark), inputs.source_path(spark, data_dir)
+    checkpoint = lakehouse.stream_checkpoint("bronze")
     for number, scope in enumerate(DELIVERIES, start=1):
-        land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, f"delivery-{number}", scope, allow_empty=True)
+        land(spark, source, lakehouse.landing, f"delivery-{number}", scope, allow_empty=True)
         stream_into_bronze(spark, lakehouse.landing, lakehouse.bronze, lakehouse.quarantine, checkpoint)
-    tables = [Table(spark, source.path) for source in bronze_sources(lakehouse.bronze)]
-    return count_by_file([table.read() for table in tables if table.exists()], read_quarantine(spark, lakehouse.quarantine))
+    tables = [Table(spark, lakehouse.bronze_table(dataset)) for dataset in (GENERAL, RESEARCH)]
+    loaded = [table.read() for table in tables if table.exists()]
+    return count_by_file(loaded, read_quarantine(spark, lakehouse.quarantine))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables into silver, and return the current payments."""
-    silver = Table(spark, inputs.new_lakehouse(spark).silver_payments)
-    stream_into_silver(spark, inputs.bronze_sources(spark, data_dir), silver.path, scratch_folder(spark, "stream"))
-    return silver.read().select(*PAYMENT_OVERVIEW)
+    lakehouse, sources = inputs.new_lakehouse(spark), inputs.bronze_sources(spark, data_dir)
+    stream_into_silver(spark, sources, lakehouse.silver_payments, lakehouse.stream_checkpoint("silver"))
+    return Table(spark, lakehouse.silver_payments).read().select(*PAYMENT_OVERVIEW)
 
 
 def stream_high_scrutiny_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both bronze tables into running totals of speaking and consulting spend."""
-    lakehouse, checkpoint = inputs.new_lakehouse(spark), scratch_folder(spark, "stream")
-    totals = Table(spark, lakehouse.high_scrutiny_totals)
-    stream_high_scrutiny_totals(spark, inputs.bronze_sources(spark, data_dir), lakehouse.silver_payments, totals.path, checkpoint)
+    lakehouse, sources = inputs.new_lakehouse(spark), inputs.bronze_sources(spark, data_dir)
+    totals, checkpoint = Table(spark, lakehouse.high_scrutiny_totals), lakehouse.stream_checkpoint("silver")
+    stream_high_scrutiny_totals(spark, sources, lakehouse.silver_payments, totals.path, checkpoint)
     return totals.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze general payments through the bronze checks, with one result per load day."""
-    results = Table(spark, inputs.new_lakehouse(spark).bronze_monitor)
-    monitor_bronze(spark, inputs.table_path(spark, data_dir, GENERAL.table), results.path, scratch_folder(spark, "stream"))
-    return results.read()
+    lakehouse, bronze_path = inputs.new_lakehouse(spark), inputs.table_path(spark, data_dir, GENERAL.table)
+    monitor_bronze(spark, bronze_path, lakehouse.bronze_monitor, lakehouse.stream_checkpoint("quality"))
+    return Table(spark, lakehouse.bronze_monitor).read()

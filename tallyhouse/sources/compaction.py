@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 from tallyhouse.sources.tables import Table
@@ -26,9 +25,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     a shuffle. Readers see the old files until all new ones are complete.
     """
     content = table.content()
-    folders_by_partition = defaultdict(list)
-    for folder in content.visible().folders:
-        folders_by_partition[folder.partition("/")[2]].append(folder)
 
     def measure(folders: list[str]) -> _Partition:
         sizes = table.file_sizes(folders)
@@ -38,7 +34,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         rows = table.scan(content.only(partition.folders)).coalesce(partition.files_wanted)
         return table.draft(rows, content.partition_by).content.folders
 
-    partitions = map(measure, folders_by_partition.values())
+    partitions = map(measure, content.visible().folders_by_partition())
     fragmented = [partition for partition in partitions if partition.files >= 2 * partition.files_wanted]
     if fragmented:
         rewritten = side_by_side(table.spark, rewrite, fragmented)

@@ -63,7 +63,8 @@ def _spans(lines: DataFrame) -> DataFrame:
         return F.when(is_open | turn["can_open"], F.array_append(bounds, turn["line_no"])).otherwise(bounds)
 
     # The bounds of a block are the lines that open and close its spans, in turn.
-    blocks = _with_open_record(_turns_by_block(lines))
+    turns = _turns_by_block(lines)
+    blocks = turns.select(*BLOCK_KEY, "turns").join(_open_records(turns), BLOCK_KEY)
     bounded = blocks.withColumn("bounds", F.aggregate("turns", F.array_compact(F.array("open_since")), take))
     openers = bounded.select("*", F.posexplode("bounds").alias("at", "first_line")).where(F.col("at") % 2 == 0)
     never_closed = F.when(F.col("first_line") == F.col("last_turn_of_file"), F.col("first_line"))
@@ -85,23 +86,29 @@ def _turns_by_block(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_open_record(blocks: DataFrame) -> DataFrame:
-    """Add ``open_since``, the first line of the record that is unfinished as the block begins, if any.
+def _open_records(blocks: DataFrame) -> DataFrame:
+    """Per block, ``open_since``: the first line of the record that is unfinished as it begins, if any.
 
-    No record is open after a turn that can't open one. From there on, turns open and close by turns.
+    No record is open after a turn that can't open one; from there on, turns open and close
+    alternately. So a few numbers sum up a block, and only those go through the file's window.
     """
+    late_turns = F.aggregate("turns", F.lit(0), lambda count, turn: F.when(turn["can_open"], count + 1).otherwise(0))
+    summaries = blocks.select(
+        *BLOCK_KEY,
+        "last_line_of_block",
+        F.array_contains("turns.can_open", False).alias("settles"),
+        late_turns.alias("flips"),
+        F.array_max("turns.line_no").alias("last_turn"),
+    )
     in_file = Window.partitionBy("file_name").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flips = F.aggregate("turns", F.lit(0), lambda count, turn: F.when(turn["can_open"], count + 1).otherwise(0))
-    last_turn = F.array_max("turns.line_no")
-    counted = blocks.withColumns(
-        {
-            "flips_before": F.zeroifnull(F.sum(flips).over(earlier)),
-            "previous_turn": F.max(last_turn).over(earlier),
-            "last_turn_of_file": F.max(last_turn).over(whole_file),
-        }
+    counted = summaries.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
+    flips_settled = F.zeroifnull(F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier))
+    is_open = (F.col("flips_before") - flips_settled) % 2 == 1
+    return counted.select(
+        *BLOCK_KEY,
+        "last_line_of_block",
+        F.when(is_open, F.max("last_turn").over(earlier)).alias("open_since"),
+        F.max("last_turn").over(whole_file).alias("last_turn_of_file"),
     )
-    flips_settled = F.max(F.when(F.array_contains("turns.can_open", False), F.col("flips_before"))).over(earlier)
-    is_open = (F.col("flips_before") - F.zeroifnull(flips_settled)) % 2 == 1
-    return counted.withColumn("open_since", F.when(is_open, F.col("previous_turn")))

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import footprint, sized
+from tallyhouse.operators.joins import footprint, lookup, sized
 from tallyhouse.sources.delimited import QUOTING
 from tallyhouse.sources.multiline import is_filled, whole_records
 from tallyhouse.workspace import materialize_and_measure, together
@@ -40,7 +40,7 @@ def read_records(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     records, (layouts, widest) = together(
         lines.sparkSession, lambda: whole_records(lines), lambda: _layouts(lines, columns)
     )
-    body = _with_values(records.join(layouts, "file_name").where("line_no > header_line_no"), widest)
+    body = _with_values(lookup(records, layouts, ["file_name"], "inner").where("line_no > header_line_no"), widest)
     judged = body.withColumn("is_corrupt", F.col("left_open") | ~F.col("fits"))
     fields = [F.expr(f"get(values, places[{at}])").alias(name) for at, name in enumerate(columns)]
     return judged.withColumn("values", F.when(~F.col("is_corrupt"), F.col("values"))).select(
@@ -91,7 +91,7 @@ def _with_values(records: DataFrame, widest: int) -> DataFrame:
 
 
 def _split_by_pattern(record: Column) -> Column:
-    """The values of a record of any width and content, at a third of the speed of ``from_csv``."""
+    """The values of a record of any width and content, much more slowly than by ``from_csv``."""
 
     def value(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

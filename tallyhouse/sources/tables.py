@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -62,6 +63,14 @@ class Content:
     def withheld(self) -> Content:
         return self.only(folder for folder in self.folders if f"/{_SECTION}={WITHHELD}" in folder)
 
+    def folders_by_partition(self) -> list[list[str]]:
+        """The folders of each partition, whichever write and section they belong to."""
+        partitions = defaultdict(list)
+        for folder in self.folders:
+            _write, _section, *partition = folder.split("/")
+            partitions[tuple(partition)].append(folder)
+        return list(partitions.values())
+
     def in_partitions(self, partitions: Iterable[Sequence]) -> Content:
         """The folders with these values of ``partition_by``, which are numbers, dates, plain words or None."""
         endings = tuple(

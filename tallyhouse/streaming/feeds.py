@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.filesystem import Location
@@ -73,9 +74,9 @@ def follow_table(
     return _start(_file_stream(spark, "parquet", table.read().schema, pattern, pace), checkpoint_path, handle, pace)
 
 
-def _file_stream(spark: SparkSession, file_format: str, schema, path: str, pace: Pace) -> DataFrame:
+def _file_stream(spark: SparkSession, kind: str, schema: StructType | str, path: str, pace: Pace) -> DataFrame:
     options = {"maxFilesPerTrigger": pace.max_files_per_batch, "maxFileAge": _NEVER_TOO_OLD}
-    return spark.readStream.load(path, file_format, schema, **options)
+    return spark.readStream.load(path, kind, schema, **options)
 
 
 def _start(

@@ -44,10 +44,11 @@ def stream_into_silver(
         with one_at_a_time:
             after_merge(merge_or_create(conform(rows, source.category), silver_path))
 
-    return [
-        follow_table(spark, source.path, f"{checkpoint_path}/{_stream_name(source)}", partial(merge_batch, source), pace)
-        for source in sources
-    ]
+    def follow(source: BronzeSource) -> StreamingQuery:
+        own_checkpoint = f"{checkpoint_path}/{_stream_name(source)}"
+        return follow_table(spark, source.path, own_checkpoint, partial(merge_batch, source), pace)
+
+    return [follow(source) for source in sources]
 
 
 def stream_high_scrutiny_totals(

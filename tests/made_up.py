@@ -255,6 +255,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     links = [("Zorvex", "Gone"), ("zorvex inc", "Quill LP"), ("Quill", "H1"), ("Quill", " "), (None, "H1")]
     links += [(f"H{level}", f"H{level + 1}") for level in range(1, 12)]
     links += [("A", "Quil"), ("Quil", "Zrovex"), ("Zrovex", "M"), ("M", "Quil"), ("B", "B Ltd")]
+    peers = (" ZORVEX inc. ", "Quill LP", "Quill LP", "", None)
     items = [(1, 1, 1, 1, "A", 0.08), (1, 1, None, 1, "R", float("nan")), *[(9, None, 1, 1, None, None)] * 2]
     return {
         GENERAL.table: awkward_rows(1200, seed),
@@ -266,7 +267,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"entry_id": number, "manufacturer_name": name, "parent_name": parent}
             for number, (name, parent) in enumerate(links)
         ],
-        "peer_manufacturers": [{"manufacturer_name": name} for name in (" ZORVEX inc. ", "Quill LP", "Quill LP", "", None)],
+        "peer_manufacturers": [{"manufacturer_name": name} for name in peers],
         "lineitem": [dict(zip(_SCHEMAS["lineitem"].names, item, strict=True)) for item in items],
         "orders": [{"o_orderkey": 1}],
         "customer": [{"c_acctbal": balance} for balance in (-1.0, float("nan"), None, 0.0)],

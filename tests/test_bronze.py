@@ -24,7 +24,8 @@ def table(spark, lakehouse):
 def load(spark, lakehouse, table, tmp_path_factory):
     def run(run_id, *texts, **options):
         files = {extract_name(GENERAL, edition=number): text for number, text in enumerate(texts)}
-        folder = made_up.write_files(tmp_path_factory.mktemp("landed"), {**files, extract_name(RESEARCH): "Record_ID\n9\n"})
+        files[extract_name(RESEARCH)] = "Record_ID\n9\n"
+        folder = made_up.write_files(tmp_path_factory.mktemp("landed"), files)
         landed = bronze.landed_files(spark, GENERAL, folder)
         return bronze.load_bronze(landed, GENERAL, table.path, lakehouse.quarantine, run_id, **options)
 
@@ -71,7 +72,8 @@ def test_peers_restrict_the_table_but_not_the_quarantine(spark, table, load):
 
 
 def test_undeclared_columns_can_be_kept(table, load):
-    load("r1", 'Record_ID,"Drug no. 1",,_ingest_run_id\n1,Zorvexol,x,y\n', "Record_ID,Venue\n2,Hall\n", keep_undeclared=True)
+    texts = ['Record_ID,"Drug no. 1",,_ingest_run_id\n1,Zorvexol,x,y\n', "Record_ID,Venue\n2,Hall\n"]
+    load("r1", *texts, keep_undeclared=True)
     assert bag(table.read(), "record_id", "`drug no. 1`", "venue", "_ingest_run_id") == {
         ("1", "Zorvexol", None, "r1"): 1,
         ("2", None, "Hall", "r1"): 1,

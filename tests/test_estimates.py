@@ -2,8 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
-
 from tallyhouse.queries.catalog import QUERIES
 from tests.support import duck, sql_rows
 

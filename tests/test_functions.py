@@ -45,7 +45,8 @@ def test_whole_numbers_lose_their_fraction(spark):
 @pytest.mark.usefixtures("either_mode")
 def test_dates_must_be_real_and_written_in_full(spark):
     expected = {"02/29/2024": date(2024, 2, 29), "12/31/9999": date(9999, 12, 31), "01/02/0024": date(24, 1, 2)}
-    expected |= dict.fromkeys(["02/29/2023", "13/01/2024", "2/3/2024", "2024-02-03", " 02/03/2024", "02/03/2024\n", None])
+    expected |= dict.fromkeys(["02/29/2023", "13/01/2024", "2/3/2024", "2024-02-03"])
+    expected |= dict.fromkeys([" 02/03/2024", "02/03/2024\n", None])
     assert applied(spark, parse_date, expected) == expected
 
 

@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import peers, similarity
+from tallyhouse.operators import ordered, peers, similarity
 from tallyhouse.operators.graphs import connected_components, hierarchy_roots
 from tallyhouse.operators.joins import having_keys, lacking_keys, lookup, stack
 from tallyhouse.operators.latest import last_known_values
@@ -17,9 +17,10 @@ from tests.support import bag, frame_of
 
 
 @pytest.fixture
-def keyed_rows(spark, configure):
+def keyed_rows(spark, configure, monkeypatch):
     """Sorted rows of a key, a distinct position and a value; and the same as a frame that is cut into many slices."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 16)
     chance = random.Random(3)
     rows = [(chance.choice(["hot"] * 5 + ["a", "z", None]), at, chance.randint(-5, 9)) for at in range(400)]
     frame = frame_of(spark, chance.sample(rows, len(rows)), "key string, at int, value int")
@@ -121,7 +122,8 @@ def test_no_near_match_is_missed(spark):
         texts |= {word, *(mistyped(word) for _ in range(5)), *(mistyped(mistyped(word)) for _ in range(12))}
     candidates = [(a, b) for a, b in itertools.combinations(sorted(texts), 2) if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, edit_distance(a, b)) for a, b in candidates if edit_distance(a, b) <= 2]
-    assert bag(similarity.near_matches(frame_of(spark, [(text,) for text in texts], "text string"))) == Counter(expected)
+    matches = similarity.near_matches(frame_of(spark, [(text,) for text in texts], "text string"))
+    assert bag(matches) == Counter(expected)
 
 
 def test_shared_members_are_counted_once_however_they_are_tiled(spark, monkeypatch):

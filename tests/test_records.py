@@ -41,8 +41,8 @@ def random_records(chance: random.Random, header: list[str], count: int) -> list
         return "".join(chance.choices(pieces, k=chance.randrange(4)))
 
     def written(fields):
-        text = io.StringIO()
-        csv.writer(text, lineterminator="\n", quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        text, quoting = io.StringIO(), chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator="\n", quoting=quoting).writerow(fields)
         return fields, text.getvalue()[:-1]
 
     widths = [len(header) + chance.choice([0, 0, 0, 0, -1, 1, 2]) for _ in range(count)]
@@ -55,8 +55,8 @@ def as_file(records) -> str:
 
 def test_records_read_back_as_they_were_written(lines_of):
     chance = random.Random(1)
-    headers = {"same": ["A", "b", "C"], "moved": ["c", "x", "a", "y", "b"], "narrow": ["b", "a"], "twice": ["a", "A", "c"]}
-    files = {name: random_records(chance, header, 300) for name, header in headers.items()}
+    headers = {"same": "A,b,C", "moved": "c,x,a,y,b", "narrow": "b,a", "twice": "a,A,c"}
+    files = {name: random_records(chance, header.split(","), 300) for name, header in headers.items()}
 
     expected = Counter()
     for name, ((header, _), *records) in files.items():

@@ -64,7 +64,8 @@ def test_silver_waits_for_both_bronze_gates(spark, lakehouse, run):
 
 
 def test_a_run_that_keeps_being_stopped_does_every_stage_once(spark, lakehouse, run):
-    stops = {"landing", "bronze_general_load", "gate_bronze_research", "silver_payments", "dim_nature", "gate_gold_fact"}
+    stops = {"landing", "bronze_general_load", "gate_bronze_research"}
+    stops |= {"silver_payments", "dim_nature", "gate_gold_fact"}
     finished, attempts = [], 0
 
     def stop_once(step):

@@ -71,7 +71,8 @@ def test_amounts_kept_just_under_a_limit_fail_the_digit_test(spark):
 def test_a_sample_has_all_its_units_and_every_large_payment(spark):
     small = [record(id=str(n), amount="1") for n in range(500)]
     payments = silver_frame(spark, [*small, record(id="large", amount="500"), record(id="refund", amount="-900")])
-    one, other = (dict(draw_monetary_units(payments, 10, seed).select("payment_id", "units").collect()) for seed in "ab")
+    samples = [draw_monetary_units(payments, 10, seed) for seed in "ab"]
+    one, other = (dict(sample.select("payment_id", "units").collect()) for sample in samples)
     assert one["large"] == other["large"] == 5
     assert sum(one.values()) == sum(other.values()) == 10
     assert one != other

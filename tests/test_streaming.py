@@ -102,7 +102,8 @@ def test_the_monitor_finds_repeats_across_batches_and_counts_no_row_twice(spark,
     deliver_and_stream(3)
 
     results = Table(spark, lakehouse.bronze_monitor).read()
-    assert_matches_sql(results, made_up.write_data_folder(tmp_path / "all", gnrl_payments=rows), "stream_quality_monitor")
+    everything = made_up.write_data_folder(tmp_path / "all", gnrl_payments=rows)
+    assert_matches_sql(results, everything, "stream_quality_monitor")
     assert set(bag(results, "status")) == {("ok",), ("warn",), ("error",)}
 
 

@@ -69,9 +69,9 @@ def test_reads_skip_other_partitions_and_columns(spark, table):
 
 
 def test_compaction_merges_files_and_keeps_all_rows(spark, table):
+    section = F.when(F.col("id") == 0, WITHHELD).when(F.col("id") > 50, "apart")
     for start in (0, 30):
-        draft = table.draft(numbers(spark, start, start + 30, files=3), ["year"], F.when(F.col("id") == 0, WITHHELD))
-        table.append(draft.content)
+        table.append(table.draft(numbers(spark, start, start + 30, files=3), ["year"], section).content)
     fragmented = table.read()
 
     assert compact(table) == 3
