@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import FileFolder, Folder, LineTable, open_folder
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.multiline import first_records
 from tallyhouse.sources.reports import report_frame
+from tallyhouse.sources.transfer import create_empty_files
 from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -182,19 +184,23 @@ def cut_head_extracts(folder: Folder, target_path: str, limits: Sequence[int] =
 
     Records are counted, not lines, so one that spans several lines is never cut.
     """
-    extract_name = F.format_string("%s__dev%d.csv", F.regexp_replace("file_name", r"\.csv\z", ""), "row_limit")
-    kept = (
-        materialize(first_records(folder.lines(), max(limits)), "head-records")
-        .withColumn("row_limit", F.explode(F.lit(sorted(set(limits)))))
-        .where(F.col("record_no") <= F.col("row_limit"))
-    )
-    described = kept.groupBy("file_name", "row_limit").agg(
-        extract_name.alias("extract_name"),
-        F.max("record_no").alias("records"),
-        F.sum(F.octet_length("record_text") + 1).alias("size_bytes"),
+
+    def once_per_limit(rows: DataFrame) -> DataFrame:
+        name = F.format_string("%s__dev%d.csv", F.regexp_replace("file_name", r"\.csv\z", ""), "row_limit")
+        return rows.withColumn("row_limit", F.explode(F.lit(sorted(set(limits))))).withColumn("extract_name", name)
+
+    heads = materialize(first_records(folder.lines(), max(limits)), "head-records")
+    kept = once_per_limit(heads).where(F.col("record_no") <= F.col("row_limit"))
+    described = (
+        stack([kept, once_per_limit(folder.files().select("file_name"))])
+        .groupBy("file_name", "row_limit", "extract_name")
+        .agg(
+            F.zeroifnull(F.max("record_no")).alias("records"),
+            F.zeroifnull(F.sum(F.octet_length("record_text") + 1)).alias("size_bytes"),
+        )
     )
     extracts = described.collect()
-    lines = kept.select(extract_name, "record_no", "record_text").toDF("file_name", "line_no", "line_text")
+    lines = kept.select("extract_name", "record_no", "record_text").toDF("file_name", "line_no", "line_text")
     sizes = {extract.extract_name: extract.size_bytes for extract in extracts}
     _deliver(LineTable(folder.spark, folder.path, lines), sizes, target_path)
     return report_frame(folder.spark, extracts, described.schema)
@@ -221,6 +227,7 @@ def _deliver(source: Folder, sizes: Mapping[str, int], target_path: str) -> None
     attempt = uuid.uuid4().hex
     incoming = target / f"_incoming/{attempt}"
     source.only(sizes).copy_to(incoming)
+    create_empty_files(source.spark, [name for name, size in sizes.items() if not size], incoming.qualified())
     if open_folder(source.spark, incoming.path).sizes != sizes:
         raise OSError(f"The files of {source.path} changed while they were being copied")
     for name in sizes:

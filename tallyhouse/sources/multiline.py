@@ -16,6 +16,9 @@ from tallyhouse.sources.folders import BLOCK_KEY, joined_in_order, with_blocks
 # Only a quote at the start of a field opens it, so a stray one can't derail the rest of a file.
 _NO_FIELD_LEFT_OPEN = r'\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'
 
+# The last line of a span that goes on in the next block.
+_BEYOND_THE_BLOCK = 2**63 - 1
+
 
 def whole_records(lines: DataFrame) -> DataFrame:
     """``file_name``, the ``line_no`` it begins at, and ``record_text`` for every record, headers included.
@@ -56,7 +59,7 @@ def is_filled() -> Column:
 
 
 def _spans(lines: DataFrame) -> DataFrame:
-    """One row per multi-line record and block that it touches: its first line, and its last in that block."""
+    """One row per multi-line record and block that it touches: its first line and its last."""
 
     def take(bounds: Column, turn: Column) -> Column:
         is_open = F.array_size(bounds) % 2 == 1
@@ -64,11 +67,11 @@ def _spans(lines: DataFrame) -> DataFrame:
 
     # The bounds of a block are the lines that open and close its spans, in turn.
     turns = _turns_by_block(lines)
-    blocks = turns.select(*BLOCK_KEY, "turns").join(_open_records(turns), BLOCK_KEY)
+    blocks = turns.join(_open_records(turns), BLOCK_KEY)
     bounded = blocks.withColumn("bounds", F.aggregate("turns", F.array_compact(F.array("open_since")), take))
     openers = bounded.select("*", F.posexplode("bounds").alias("at", "first_line")).where(F.col("at") % 2 == 0)
     never_closed = F.when(F.col("first_line") == F.col("last_turn_of_file"), F.col("first_line"))
-    last_line = F.coalesce(F.get("bounds", F.col("at") + 1), never_closed, "last_line_of_block")
+    last_line = F.coalesce(F.get("bounds", F.col("at") + 1), never_closed, F.lit(_BEYOND_THE_BLOCK))
     return openers.select(*BLOCK_KEY, "first_line", last_line.alias("last_line"))
 
 
@@ -77,13 +80,8 @@ def _turns_by_block(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     turn = F.when(quotes % 2 == 1, F.struct("line_no", (~text.rlike(_NO_FIELD_LEFT_OPEN)).alias("can_open")))
-    return (
-        lines.withColumn("turn", turn)
-        .groupBy(*BLOCK_KEY, "turn")
-        .agg(F.max("line_no").alias("line_no"))
-        .groupBy(BLOCK_KEY)
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("line_no").alias("last_line_of_block"))
-    )
+    distinct = lines.select(*BLOCK_KEY, turn.alias("turn")).distinct()
+    return distinct.groupBy(BLOCK_KEY).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _open_records(blocks: DataFrame) -> DataFrame:
@@ -95,7 +93,6 @@ def _open_records(blocks: DataFrame) -> DataFrame:
     late_turns = F.aggregate("turns", F.lit(0), lambda count, turn: F.when(turn["can_open"], count + 1).otherwise(0))
     summaries = blocks.select(
         *BLOCK_KEY,
-        "last_line_of_block",
         F.array_contains("turns.can_open", False).alias("settles"),
         late_turns.alias("flips"),
         F.array_max("turns.line_no").alias("last_turn"),
@@ -108,7 +105,6 @@ def _open_records(blocks: DataFrame) -> DataFrame:
     is_open = (F.col("flips_before") - flips_settled) % 2 == 1
     return counted.select(
         *BLOCK_KEY,
-        "last_line_of_block",
         F.when(is_open, F.max("last_turn").over(earlier)).alias("open_since"),
         F.max("last_turn").over(whole_file).alias("last_turn_of_file"),
     )

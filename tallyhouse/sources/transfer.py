@@ -21,9 +21,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.reports import report_frame
+
 FINGERPRINT_BYTES = 64 * 1024 * 1024
 COPY_RANGE_BYTES = 32 * 1024 * 1024
 _READ_BYTES = 4 * 1024 * 1024
@@ -43,6 +45,13 @@ def write_pieces(pieces: DataFrame, target_uri: str) -> None:
     _store(pieces, target_uri, itemgetter("data"))
 
 
+def create_empty_files(spark: SparkSession, names: list[str], target_uri: str) -> None:
+    """Create files without content in an existing folder. A table of lines has no row to make them from."""
+    if names:
+        pieces = [(name, 0, b"") for name in names]
+        write_pieces(report_frame(spark, pieces, "file_name string, offset bigint, data binary"), target_uri)
+
+
 def copy_files(files: DataFrame, source_uri: str, target_uri: str) -> None:
     """Copy the files, given by ``file_name`` and ``size_bytes``, range by range to an existing folder."""
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))

@@ -94,8 +94,9 @@ def test_files_in_scope_can_be_left_in_place(spark, tmp_path, lakehouse):
 
 def test_an_empty_file_and_one_without_a_last_line_feed_stay_so(spark, tmp_path, lakehouse):
     files = {LONG: "", SHORT: "id\n1"}
-    landing.land(spark, made_up.write_files(tmp_path / "a source", files), lakehouse.landing, "r1")
+    landing.land(spark, made_up.write_files(tmp_path / "a source", files), lakehouse.landing, "r1", head_records=5)
     assert contents(lakehouse.landing) == files
+    assert sorted(contents(f"{lakehouse.landing}/_extracts/r1").values()) == ["", "id\n1\n"]
 
 
 def test_having_nothing_to_land_is_an_error(spark, tmp_path, lakehouse):
