@@ -1,4 +1,4 @@
-"""The command line. It exits with status 1 if a gate fails, so that a scheduler stops the later stages."""
+"""The command line. It exits with status 1 if a gate fails or an input is missing, so that a scheduler stops."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark_settings = arguments["settings"].spark
     try:
         account = job(open_session(settings=spark_settings), **arguments)
-    except (GateFailedError, commands.RunRejectedError) as failure:
+    except (GateFailedError, commands.RunRejectedError, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     if account is not None:

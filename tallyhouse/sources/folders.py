@@ -127,8 +127,13 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
 
 
 def with_blocks(lines: DataFrame) -> DataFrame:
-    """Add ``block``, which rises with ``line_no`` and is shared by at most ``BLOCK_LINES`` lines of a file."""
-    return lines.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
+    """Add ``block``: the first of the ``BLOCK_LINES`` line numbers among which the line's own lies."""
+    return lines.withColumn("block", F.col("line_no") - F.pmod("line_no", F.lit(BLOCK_LINES)))
+
+
+def end_of_block() -> Column:
+    """The last line number that belongs to the ``block``."""
+    return F.col("block") + (BLOCK_LINES - 1)
 
 
 def joined_in_order(order: str, text: str, separator: str = "") -> Column:

@@ -1,8 +1,8 @@
 """Putting records that span several lines back together, with many tasks at work on one file.
 
 Quoted fields may hold line feeds, which is why ``spark.read.csv`` gives a whole file to one task.
-But only a line with an odd number of quotes can begin or end such a record, and those lines are
-rare. One pass pairs them up into spans, and only the lines within a span are ever shuffled.
+But only a line with an odd number of quotes, a *turn*, can begin or end such a record, and turns are
+rare. One pass pairs them up into spans, and only the lines within a span have to be regrouped.
 """
 
 from __future__ import annotations
@@ -11,36 +11,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stored_and_sized
-from tallyhouse.sources.folders import BLOCK_KEY, joined_in_order, with_blocks
+from tallyhouse.sources.folders import BLOCK_KEY, end_of_block, joined_in_order, with_blocks
 
-# Only a quote at the start of a field opens it, so a stray one can't derail the rest of a file.
-_NO_FIELD_LEFT_OPEN = r'\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'
-
-# The last line of a span that goes on in the next block.
-_BEYOND_THE_BLOCK = 2**63 - 1
+# Only a quote at the start of a field opens it and only one at its end closes it, so neither a stray
+# quote nor a record that was cut short can derail the rest of a file.
+_UP_TO_A_SINGLE_QUOTE = r'(?:[^"]++|"")*+"'
+_LEAVES_NO_FIELD_OPEN = rf'\A(?:[^"]++|(?<![^,])"{_UP_TO_A_SINGLE_QUOTE}|(?<=[^,])")*+\z'
+_CLOSES_A_FIELD = rf"\A{_UP_TO_A_SINGLE_QUOTE}(?:,|\r?\z)"
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
     """``file_name``, the ``line_no`` it begins at, and ``record_text`` for every record, headers included.
 
-    Empty lines between records are left out. A line with a quote that the file never closes stands
-    for itself, marked as ``left_open``.
+    Empty lines between records are left out. A line that opens a field which the next turn doesn't
+    close stands for itself, marked as ``left_open``.
     """
-    lines = with_blocks(lines)
-    spans = stored_and_sized(_spans(lines), "spans").toDF("span_file", "span_block", "first_line", "last_line")
-    within_span = [
-        F.col("file_name") == F.col("span_file"),
-        F.col("block") == F.col("span_block"),
-        F.col("line_no").between(F.col("first_line"), F.col("last_line")),
-    ]
-    single = lines.where(is_filled()).join(spans, within_span, "left_anti")
+    line = ["file_name", "line_no"]
+    in_spans = stored_and_sized(_lines_in_spans(lines), "spans")
+    single = lines.where(is_filled()).join(in_spans, line, "left_anti")
     spanning = (
-        lines.join(spans, within_span)
+        lines.join(in_spans, line)
         .groupBy("file_name", "first_line")
         .agg(joined_in_order("line_no", "line_text", "\n"), F.count("*") == 1)
     )
-    records = single.select("file_name", "line_no", "line_text", F.lit(False)).union(spanning)
-    return records.toDF("file_name", "line_no", "record_text", "left_open")
+    records = single.select(*line, "line_text", F.lit(False)).union(spanning)
+    return records.toDF(*line, "record_text", "left_open")
 
 
 def first_records(lines: DataFrame, count: int) -> DataFrame:
@@ -58,53 +53,63 @@ def is_filled() -> Column:
     return ~F.col("line_text").isin("", "\r")
 
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """One row per multi-line record and block that it touches: its first line and its last."""
+def _lines_in_spans(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_no`` of every line of a multi-line record, with that record's ``first_line``."""
 
     def take(bounds: Column, turn: Column) -> Column:
         is_open = F.array_size(bounds) % 2 == 1
-        return F.when(is_open | turn["can_open"], F.array_append(bounds, turn["line_no"])).otherwise(bounds)
+        closes = is_open & turn["can_close"]
+        end = F.when(closes, turn["line_no"]).when(is_open, F.array_max(bounds))
+        beginning = F.when(~closes & turn["can_open"], turn["line_no"])
+        return F.concat(bounds, F.array_compact(F.array(end, beginning)))
 
-    # The bounds of a block are the lines that open and close its spans, in turn.
-    turns = _turns_by_block(lines)
+    # Stating what the join implies makes its two sides alike, so that they share one scan.
+    turns = _turns_by_block(with_blocks(lines)).where("file_name is not null and block is not null")
     blocks = turns.join(_open_records(turns), BLOCK_KEY)
+
+    # The bounds of a block are the lines that begin and end its spans, alternately.
     bounded = blocks.withColumn("bounds", F.aggregate("turns", F.array_compact(F.array("open_since")), take))
     openers = bounded.select("*", F.posexplode("bounds").alias("at", "first_line")).where(F.col("at") % 2 == 0)
-    never_closed = F.when(F.col("first_line") == F.col("last_turn_of_file"), F.col("first_line"))
-    last_line = F.coalesce(F.get("bounds", F.col("at") + 1), never_closed, F.lit(_BEYOND_THE_BLOCK))
-    return openers.select(*BLOCK_KEY, "first_line", last_line.alias("last_line"))
+    start = F.greatest("first_line", "block")
+    end = F.coalesce(F.get("bounds", F.col("at") + 1), F.when(F.col("closed_later"), end_of_block()), "first_line")
+    line_no = F.explode(F.when(start <= end, F.sequence(start, end)))
+    return openers.select("file_name", line_no.alias("line_no"), "first_line")
 
 
 def _turns_by_block(lines: DataFrame) -> DataFrame:
-    """Each block's ``turns``: its lines with an odd number of quotes, and whether each could open a record."""
+    """Each block's ``turns`` in order, and whether each could open a record and could close one."""
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    turn = F.when(quotes % 2 == 1, F.struct("line_no", (~text.rlike(_NO_FIELD_LEFT_OPEN)).alias("can_open")))
+    can_open, can_close = ~text.rlike(_LEAVES_NO_FIELD_OPEN), text.rlike(_CLOSES_A_FIELD)
+    turn = F.when(quotes % 2 == 1, F.struct("line_no", can_open.alias("can_open"), can_close.alias("can_close")))
     distinct = lines.select(*BLOCK_KEY, turn.alias("turn")).distinct()
     return distinct.groupBy(BLOCK_KEY).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _open_records(blocks: DataFrame) -> DataFrame:
-    """Per block, ``open_since``: the first line of the record that is unfinished as it begins, if any.
+    """Per block: since which line a record is open as it begins, and whether the next turn after it can close one.
 
-    No record is open after a turn that can't open one; from there on, turns open and close
-    alternately. So a few numbers sum up a block, and only those go through the file's window.
+    A turn that could both open and close flips the state; any other settles it, whatever came before.
+    So a few values sum up a block, and only those go through the file's windows.
     """
-    late_turns = F.aggregate("turns", F.lit(0), lambda count, turn: F.when(turn["can_open"], count + 1).otherwise(0))
+
+    def open_after(was_open: Column, turn: Column) -> Column:
+        return turn["can_open"] & ~(was_open & turn["can_close"])
+
     summaries = blocks.select(
         *BLOCK_KEY,
-        F.array_contains("turns.can_open", False).alias("settles"),
-        late_turns.alias("flips"),
+        F.exists("turns", lambda turn: ~(turn["can_open"] & turn["can_close"])).alias("settles"),
+        F.aggregate("turns", F.lit(False), open_after).cast("int").alias("flips"),
         F.array_max("turns.line_no").alias("last_turn"),
+        F.get("turns.can_close", 0).alias("first_turn_closes"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_file = Window.partitionBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = in_file.orderBy("block"), in_file.orderBy(F.desc("block"))
     counted = summaries.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
     flips_settled = F.zeroifnull(F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier))
     is_open = (F.col("flips_before") - flips_settled) % 2 == 1
     return counted.select(
         *BLOCK_KEY,
         F.when(is_open, F.max("last_turn").over(earlier)).alias("open_since"),
-        F.max("last_turn").over(whole_file).alias("last_turn_of_file"),
+        F.last("first_turn_closes", ignorenulls=True).over(later).alias("closed_later"),
     )

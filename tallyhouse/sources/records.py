@@ -71,7 +71,8 @@ def _layouts(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
 
 def _with_values(records: DataFrame, widest: int) -> DataFrame:
     """Add each record's ``values`` in file order, and whether their number ``fits`` its header's ``width``."""
-    text = F.rtrim("record_text", F.lit("\r"))
+    whole = F.col("record_text")
+    text = F.when(whole.endswith("\r"), F.left(whole, F.length(whole) - 1)).otherwise(whole)
     is_beyond_parser = reduce(or_, map(text.contains, _PARSER_MARKERS), F.octet_length(text) > _PARSER_FIELD_LIMIT)
     split = records.withColumn("split", F.when(is_beyond_parser, _split_by_pattern(text)))
 
@@ -101,5 +102,5 @@ def _split_by_pattern(record: Column) -> Column:
 
 
 def _column_names(header: Column) -> Column:
-    bare = F.rtrim(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)), F.lit("\r"))
+    bare = F.regexp_replace(header, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
     return F.transform(_split_by_pattern(F.lower(bare)), lambda name: F.coalesce(name, F.lit("")))

@@ -47,6 +47,11 @@ def test_a_rejected_refresh_fails_the_command(command, caplog):
     assert "Run r1 was rejected" in caplog.text
 
 
+def test_a_stage_without_its_input_fails_the_command(command, caplog):
+    assert command("gold --run-id r1") is None
+    assert "No table has been stored" in caplog.text
+
+
 def test_a_scheduler_can_run_the_stages_one_by_one(spark, command, tmp_path, lakehouse):
     interests = extract_text(OWNERSHIP.columns, [record(id="1")])
     made_up.write_files(tmp_path / "source", {extract_name(OWNERSHIP): interests})

@@ -87,6 +87,13 @@ def test_bad_quoting_costs_only_its_own_record(lines_of):
     }
 
 
+def test_records_cut_short_swallow_none_of_their_neighbours(lines_of):
+    kinds = {'cut,"short': True, "plain,x": False, 'long,"first\n\nlast"': False, 'stray,5" disk': False}
+    texts = random.Random(3).choices(list(kinds), weights=[2, 5, 2, 1], k=600)
+    records = read_records(lines_of({"file": "a,b\n" + "".join(f"{text}\n" for text in texts)}))
+    assert bag(records, "record_text", "is_corrupt") == Counter((text, kinds[text]) for text in texts)
+
+
 def test_a_very_long_field_stays_whole_and_a_very_wide_record_is_only_corrupt(spark, tmp_path):
     essay, commas = "word " * 100_000 + "\n" * 10_000 + "end", "," * 30_000
     path = made_up.write_files(tmp_path, {"file": f'a,b\n1,"{essay}"\n{commas}\n'})
