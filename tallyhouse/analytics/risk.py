@@ -24,10 +24,10 @@ from tallyhouse.functions.payments import (
     is_round_sum,
 )
 from tallyhouse.functions.text import yes_no
-from tallyhouse.operators.joins import lookup, with_group_totals
+from tallyhouse.operators.joins import lookup, stored_and_sized
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, side_by_side
 
 # The columns that scoring reads. Both silver and the payments of a stored star have them.
 RISK_INPUTS = (
@@ -162,7 +162,10 @@ def band_migration(scores: DataFrame, old_version: str, new_version: str) -> Dat
 
 
 def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
-    """Add what the rules need to know about other payments. Only groups that trip a rule are joined back."""
+    """Add what the rules need to know about other payments.
+
+    Only groups that trip a rule are joined back, so the payments are seldom shuffled for it.
+    """
     relationship = ["recipient_key", "manufacturer_name_norm"]
     attributed = payments.where(has_known_recipient() & has_positive_amount()).dropna(subset=relationship)
 
@@ -172,18 +175,20 @@ def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
     fees = attributed.where(is_high_scrutiny()).groupBy(same_year).agg(total().alias("yearly_fees_usd")).dropna()
 
     # Amounts have a long tail, so they are compared on a logarithmic scale.
-    log_amount = F.log("amount_usd")
-    compared = with_group_totals(
-        payments,
-        ["nature_of_payment", "program_year"],
+    log_amount, same_nature = F.log("amount_usd"), ["nature_of_payment", "program_year"]
+    norms = payments.groupBy(same_nature).agg(
         F.count(log_amount).alias("comparable_payments"),
         F.avg(log_amount).alias("log_mean"),
-        F.stddev_pop(log_amount).alias("log_deviation"),
-    ).withColumns(
-        {
-            "typical_usd": F.round(F.exp("log_mean"), 2),
-            "deviations": F.round(F.try_divide(log_amount - F.col("log_mean"), F.round("log_deviation", 9)), 2),
-        }
+        F.round(F.stddev_pop(log_amount), 9).alias("log_deviation"),
+        F.round(F.exp(F.avg(log_amount)), 2).alias("typical_usd"),
     )
-    with_copies = lookup(compared, copies.where(F.col("same_day_copies") > 1), same_payment)
-    return lookup(with_copies, fees.where(F.col("yearly_fees_usd") >= policy.heavy_yearly_fees_usd), same_year)
+
+    groups = [
+        norms,
+        copies.where(F.col("same_day_copies") > 1),
+        fees.where(F.col("yearly_fees_usd") >= policy.heavy_yearly_fees_usd),
+    ]
+    stored = side_by_side(payments.sparkSession, lambda each: stored_and_sized(each, "risk-context"), groups)
+    for each, keys in zip(stored, (same_nature, same_payment, same_year), strict=True):
+        payments = lookup(payments, each, keys)
+    return payments.withColumn("deviations", F.round(F.try_divide(log_amount - F.col("log_mean"), "log_deviation"), 2))

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
 SLICE_ROWS = 2**16
@@ -27,24 +26,22 @@ def with_running_sums(
 
     The summed values must not be null. Summing 1 numbers the rows; without keys, all rows are one group.
     """
-    sliced = _sliced(frame.withColumns({f"{name}_so_far": value for name, value in sums.items()}), keys, order)
+    values = {f"_{name}": value for name, value in sums.items()}
+    piece = F.struct(_SLICE, *keys).alias("_piece")
+    sliced = _sliced(frame.withColumns(values), keys, order)
+
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    subtotals = sliced.groupBy(_SLICE, *keys).agg(*[F.sum(f"{name}_so_far").alias(f"_{name}") for name in sums])
+    subtotals = sliced.groupBy(_SLICE, *keys).agg(*[F.sum(name).alias(name) for name in values])
     carried = subtotals.select(
-        _SLICE,
-        *keys,
-        *[F.coalesce(F.sum(f"_{name}").over(earlier_slices), F.lit(0)).alias(f"_{name}_before") for name in sums],
+        piece,
+        *[F.zeroifnull(F.sum(f"_{name}").over(earlier_slices)).alias(f"{name}_so_far") for name in sums],
         *[F.sum(f"_{name}").over(group).alias(f"{name}_in_group") for name in sums],
     )
-    local = sliced.withColumns({f"{name}_so_far": F.sum(f"{name}_so_far").over(in_slice) for name in sums})
-    return (
-        lookup(local, carried, [_SLICE, *keys])
-        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_{name}_before") for name in sums})
-        .drop(_SLICE, *[f"_{name}_before" for name in sums])
-    )
+
+    in_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(f"_{name}").over(in_piece) for name in sums}
+    return sliced.select("*", piece).join(carried, "_piece").withColumns(running).drop("_piece", _SLICE, *values)
 
 
 def with_previous_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,12 +50,11 @@ def with_previous_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str
     position = F.struct(*keys, *order)
     slice_ends = sliced.groupBy(_SLICE).agg(F.max(position).alias("_end"))
     carried = slice_ends.select(_SLICE, F.lag("_end").over(Window.orderBy(_SLICE)).alias("_carried"))
-    local = sliced.withColumn("previous", F.lag(position).over(Window.partitionBy(_SLICE).orderBy(*keys, *order)))
 
-    neighbour = F.coalesce("previous", "_carried")
-    in_same_group = F.struct(*[neighbour[key].alias(key) for key in keys]).eqNullSafe(F.struct(*keys))
-    joined = lookup(local, carried, [_SLICE])
-    return joined.withColumn("previous", F.when(in_same_group, neighbour)).drop(_SLICE, "_carried")
+    in_slice = Window.partitionBy(_SLICE).orderBy(*keys, *order)
+    joined = sliced.join(carried, _SLICE).withColumn("previous", F.coalesce(F.lag(position).over(in_slice), "_carried"))
+    in_same_group = F.struct(*[F.col("previous")[key].alias(key) for key in keys]) == F.struct(*keys)
+    return joined.withColumn("previous", F.when(in_same_group, F.col("previous"))).drop(_SLICE, "_carried")
 
 
 def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -7,14 +7,17 @@ its stored silver table instead of choosing every payment's latest version again
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.datasets import PAYMENT_DATASETS
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans import gold, silver
+from tallyhouse.plans.star import ENTITIES
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import Folder, open_folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import MissingTableError, Table
 from tallyhouse.workspace import scratch_folder
 
 RUN_ID = "run-1"
@@ -73,6 +76,15 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read() if stored.versions.latest() else silver.current_payments(versions(spark, data_dir))
 
 
+def star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    """The tables of the star: as served if the folder is a lakehouse, else worked out from the payments."""
+    try:
+        return gold.served_star(spark, Lakehouse.under(data_dir).gold).tables
+    except MissingTableError:
+        current = payments(spark, data_dir)
+        return {name: entity.build(current) for name, entity in ENTITIES.items()}
+
+
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
     """An empty lakehouse in the shared scratch folder."""
     return Lakehouse.under(scratch_folder(spark, "lakehouse"))

@@ -61,8 +61,7 @@ def dq_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension: facts whose key finds no member, and members that no fact uses."""
-    payments = inputs.payments(spark, data_dir)
-    tables = {name: entity.build(payments) for name, entity in star.ENTITIES.items()}
+    tables = inputs.star(spark, data_dir)
     coverage = diagnostics.key_coverage(tables[star.FACT], star.member_keys(tables))
     shown = coverage.select("dimension", "key_column", "orphan_rows", "orphan_keys", "orphan_usd", "unused_members")
     return shown.withColumn("passed", F.col("orphan_rows") == 0)

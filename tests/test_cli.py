@@ -32,7 +32,7 @@ def command(spark, tmp_path, capsys):
     return run
 
 
-def test_a_refresh_makes_a_lakehouse_on_which_reports_read_only_silver(spark, command, tmp_path):
+def test_a_refresh_makes_a_lakehouse_whose_stored_layers_the_reports_read(spark, command, tmp_path):
     assert command("refresh")["stages"]["gate_gold_fact"]["checks_passed"] == 3
 
     root, output = str(tmp_path / "lakehouse"), str(tmp_path / "report")
@@ -40,6 +40,9 @@ def test_a_refresh_makes_a_lakehouse_on_which_reports_read_only_silver(spark, co
     assert bag(spark.read.parquet(output)) == {("ZORVEX", 2024, 2000, 20_000, 1000, 10_000, 0.5): 1}
     assert "ReadSchema: struct<nature_of_payment:string>" in final_plan(QUERIES["gold_dim_nature"](spark, root))
     assert bag(QUERIES["silver_reconciliation"](spark, root), "rows_in") == {(1000,): 2}
+    coverage = QUERIES["dq_referential"](spark, root)
+    assert all("/gold/builds/" in path for path in coverage.inputFiles())
+    assert bag(coverage, "passed") == {(True,): 4}
 
 
 def test_a_rejected_refresh_fails_the_command(command, caplog):

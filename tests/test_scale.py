@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import workspace
 from tallyhouse.operators.joins import lookup, stored_and_sized, with_group_totals
+from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans import star
 from tallyhouse.queries import inputs
 from tallyhouse.queries.catalog import QUERIES
@@ -61,6 +62,13 @@ def test_the_rows_of_a_hot_key_get_their_totals_in_many_tasks(spark, configure):
     assert max(tasks.values()) < 9000
 
 
+def test_slices_meet_their_subtotals_and_are_summed_in_the_same_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).withColumn("key", F.col("id") % 2)
+    plan = final_plan(with_running_sums(rows, ["key"], ["id"], {"rows": F.lit(1)}))
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
 @pytest.mark.parametrize(("length", "join"), [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
 def test_a_side_is_broadcast_by_its_size_in_memory_not_on_disk(spark, configure, length, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
