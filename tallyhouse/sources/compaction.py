@@ -27,8 +27,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     content = table.content()
 
     def measure(folders: list[str]) -> _Partition:
-        sizes = table.file_sizes(folders)
-        return _Partition(folders, len(sizes), max(1, math.ceil(sum(sizes) / target_bytes)))
+        files, size_bytes = table.measure(folders)
+        return _Partition(folders, files, max(1, math.ceil(size_bytes / target_bytes)))
 
     def rewrite(partition: _Partition) -> tuple[str, ...]:
         rows = table.scan(content.only(partition.folders)).coalesce(partition.files_wanted)

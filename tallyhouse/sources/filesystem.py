@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -49,9 +50,18 @@ class Location:
         found = [Entry(status.getPath().getName(), status.getLen(), status.isDirectory()) for status in statuses]
         return sorted(found, key=lambda entry: entry.name)
 
-    def has_visible_entries(self) -> bool:
-        """Whether this folder holds anything that Spark would read as data."""
-        return bool(self._filesystem.globStatus((self / "[^_.]*")._hadoop_path))
+    def count_matches(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def size_bytes(self) -> int:
+        """The size of everything in this folder."""
+        return self._filesystem.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
         stream = self._filesystem.open(self._hadoop_path)
@@ -75,3 +85,7 @@ class Location:
         self._filesystem.mkdirs(target._hadoop_path.getParent())
         if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        """The matches by name. They stay in the JVM, since fetching a long listing entry by entry is slow."""
+        return self._filesystem.globStatus((self / pattern)._hadoop_path) or ()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from typing import Any
 
@@ -11,8 +10,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.sources.filesystem import Location
 
-_EDITION_NAME = re.compile(r"(\d+)\.json")
-
 
 class Journal:
     """A folder of numbered JSON files, of which the highest is current.
@@ -25,8 +22,8 @@ class Journal:
 
     def latest(self) -> int:
         """The current edition's number, 0 before the first."""
-        matches = (_EDITION_NAME.fullmatch(entry.name) for entry in self.folder.entries())
-        return max((int(match[1]) for match in matches if match), default=0)
+        name = self.folder.last_match("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def current_path(self) -> str | None:
         """The file of the current edition; None before the first."""

@@ -217,10 +217,10 @@ class Table:
         publish(draft.content)
         return draft
 
-    def file_sizes(self, folders: Iterable[str]) -> list[int]:
-        """The sizes of the data files in these folders."""
-        listings = (Location(self.spark, f"{self._data_path}/{folder}").entries() for folder in folders)
-        return [entry.size_bytes for listing in listings for entry in listing if entry.name.startswith("part-")]
+    def measure(self, folders: Iterable[str]) -> tuple[int, int]:
+        """The number of data files in these folders, and their bytes."""
+        locations = [Location(self.spark, f"{self._data_path}/{folder}") for folder in folders]
+        return sum(each.count_matches("part-*") for each in locations), sum(each.size_bytes() for each in locations)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Paths of the writes that none of the last versions uses. Ask only while no job is writing."""
@@ -246,7 +246,7 @@ class Table:
             return self.file_format
         if (root / "_delta_log").exists():
             return "delta"
-        return self.file_format if root.has_visible_entries() else None
+        return self.file_format if root.count_matches("[^_.]*") else None
 
 
 def _widen(stored: StructType, arriving: StructType) -> StructType:

@@ -4,16 +4,17 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.datasets import GENERAL
+from tallyhouse.datasets import GENERAL, RESEARCH
 from tallyhouse.plans.gold import served_star
 from tallyhouse.plans.refresh import STAGES, RefreshOptions, refresh
 from tallyhouse.quality.expectations import GATES
 from tallyhouse.quality.gate import read_results
+from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import MissingTableError, Table
 from tests import made_up
 from tests.made_up import sound_publication
-from tests.support import bag, frame_of
+from tests.support import assert_matches_sql, bag, frame_of
 
 
 @pytest.fixture
@@ -91,3 +92,13 @@ def test_a_trial_run_says_that_it_covers_a_subset(run):
     assert report.covers_subset
     assert report.stages["gold_star_schema"].row_count == 10
     assert report.stages["gate_gold_fact"].checks_failed == 1
+
+
+@pytest.mark.parametrize(("payer", "served_run"), [("Quill LP", "run-2"), (" ", "run-1")], ids=["sound", "nameless"])
+def test_a_publication_on_top_of_earlier_loads_is_served_only_if_it_is_sound(spark, tmp_path, payer, served_run):
+    earlier = {dataset.table: [made_up.record(id=f"earlier {dataset.code}")] for dataset in (GENERAL, RESEARCH)}
+    lines = made_up.as_lines(sound_publication(payer=payer))
+    folder = made_up.write_data_folder(tmp_path, source_lines=lines, **earlier)
+    gates = QUERIES["rejected_load_keeps_gold"](spark, folder)
+    assert bag(gates, "served_run_id") == {(served_run,): 4}
+    assert_matches_sql(gates, folder, "rejected_load_keeps_gold")

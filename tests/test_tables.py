@@ -83,7 +83,9 @@ def test_compaction_merges_files_and_keeps_all_rows(spark, table):
 
 def test_compaction_aims_at_the_target_size(spark, table):
     table.write(numbers(spark, 0, 8000, files=8))
-    compact(table, target_bytes=sum(table.file_sizes(table.content().folders)) // 2 + 1)
+    files, size_bytes = table.measure(table.content().folders)
+    assert files == 8
+    compact(table, target_bytes=size_bytes // 2 + 1)
     assert len(table.read().inputFiles()) == 2
 
 
@@ -108,3 +110,10 @@ def test_of_two_writers_of_one_edition_the_second_fails(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.write({"by": "second"}, edition=1)
     assert journal.read() == {"by": "first"}
+
+
+def test_the_highest_edition_is_current(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for edition in (7, 120, 9, 30, 1):
+        journal.write(f"edition {edition}", edition)
+    assert (journal.latest(), journal.read()) == (120, "edition 120")
