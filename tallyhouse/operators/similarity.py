@@ -26,7 +26,7 @@ def near_matches(texts: DataFrame) -> DataFrame:
     agrees on everything outside some two segments, and only texts that do so are compared. No pair
     is missed, and the work per text is the same at any length.
     """
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+    spread = _spread(texts, "text")
     shorter = _signatures(spread, [(0, 0)]).toDF("shorter", "signature")
     longer = _signatures(spread, _ALIGNMENTS).toDF("longer", "signature")
     return (
@@ -56,7 +56,8 @@ def shared_members(memberships: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("members"))
     )
     return (
-        tile_pairs.withColumn("one", F.explode("left"))
+        _spread(tile_pairs, "left", "right")
+        .withColumn("one", F.explode("left"))
         .withColumn("other", F.explode("right"))
         .where(~F.col("same_tile") | (F.col("one") < F.col("other")))
         .groupBy(F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b"))
@@ -64,6 +65,11 @@ def shared_members(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Use all cores for rows that are about to multiply; by their present size, Spark would give them to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def _signatures(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
     """Hashes of what a text would share with a partner ``extra`` shorter, outside segments ``i`` and ``j``."""
     segment_pairs = ", ".join(f"struct({i} as i, {j} as j)" for i, j in combinations(range(SEGMENTS), 2))

@@ -51,7 +51,7 @@ def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, landed, loaded_at = together(
         spark,
         lambda: silver.store_silver(silver.conform_all(earlier), lakehouse.silver_payments),
-        lambda: land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id),
+        lambda: land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id, allow_empty=True),
         lambda: bronze.time_after(earlier.values()),
     )
 

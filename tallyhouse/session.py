@@ -13,7 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # The stages share most of their generated code, but produce more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording where each column expression was written takes longer than planning these wide tables.
+    # Recording where each column expression was written costs calls into the JVM, which add up on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

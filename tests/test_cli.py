@@ -80,6 +80,19 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, command, tmp_path, lak
     assert bag(Table(spark, lakehouse.high_scrutiny_totals).read()) == {("ZORVEX", 2024, 999, 9990): 1}
 
 
+def test_streams_load_and_watch_landed_files_and_compaction_tidies_up(spark, command, tmp_path, lakehouse, capsys):
+    for edition in (2, 3):
+        late = extract_text(GENERAL.columns, [record(id=f"late {edition}")])
+        made_up.write_files(tmp_path / "source", {extract_name(GENERAL, edition=edition): late})
+        assert command(f"land --run-id r{edition}")
+        assert command("stream bronze")
+
+    assert main(["compact", lakehouse.bronze_table(GENERAL)]) == 0
+    assert json.loads(capsys.readouterr().out)["partitions_compacted"] == 1
+    assert command("stream quality")
+    assert sum(day.row_count for day in Table(spark, lakehouse.bronze_monitor).read().collect()) == 1002
+
+
 def test_the_queries_can_be_listed(capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
