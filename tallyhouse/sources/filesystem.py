@@ -71,10 +71,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create the file; fail if it exists."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; fail if it exists."""
         stream = self._filesystem.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
