@@ -8,10 +8,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.operators.joins import lookup, stored_and_sized, with_group_totals
 
 MAX_EDITS = 2
 SEGMENTS = 10
+CROWD_TEXTS = 32
 TILE_SETS = 128
 
 # For a text that is longer by the first number, the second is how far one edit may have shifted
@@ -26,11 +27,10 @@ def near_matches(texts: DataFrame) -> DataFrame:
     agrees on everything outside some two segments, and only texts that do so are compared. No pair
     is missed, and the work per text is the same at any length.
     """
-    spread = _spread(texts, "text")
-    shorter = _signatures(spread, [(0, 0)]).toDF("shorter", "signature")
-    longer = _signatures(spread, _ALIGNMENTS).toDF("longer", "signature")
+    shorter, longer = match_keys(texts)
     return (
-        shorter.join(longer.hint("shuffle_hash"), "signature")
+        shorter.toDF("shorter", "key")
+        .join(longer.toDF("longer", "key").hint("shuffle_hash"), "key")
         .where(F.struct(F.length("shorter"), "shorter") < F.struct(F.length("longer"), "longer"))
         .select(F.least("shorter", "longer").alias("text_a"), F.greatest("shorter", "longer").alias("text_b"))
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
@@ -39,6 +39,31 @@ def near_matches(texts: DataFrame) -> DataFrame:
     )
 
 
+def match_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``key``s of each ``text`` as the shorter of a pair and as the longer; near matches share one.
+
+    Names with a long common part all agree outside the segments in which they differ. Such a crowded
+    signature is split by what remains of those segments after deleting up to two characters.
+    """
+    spread = _spread(texts, "text")
+    sides = _signatures(spread, [(0, 0)]), _signatures(spread, _ALIGNMENTS)
+    crowds = sides[0].groupBy("signature").count().where(F.col("count") > CROWD_TEXTS)
+    crowds = stored_and_sized(crowds, "crowded-signatures")
+
+    def after_a_deletion(variants: Column) -> Column:
+        def shortened(text: Column) -> Column:
+            places = F.sequence(F.lit(1), F.length(text) + 1)
+            return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+        return F.array_distinct(F.flatten(F.transform(variants, shortened)))
+
+    variants = after_a_deletion(after_a_deletion(F.array("ignored")))
+    remains = F.explode(F.when(F.col("count").isNotNull(), variants).otherwise(F.lit([""])))
+    split = (lookup(side, crowds, ["signature"]).withColumn("remains", remains) for side in sides)
+    shorter, longer = (side.select("text", F.xxhash64("signature", "remains").alias("key")) for side in split)
+    return shorter, longer
+
+
 def shared_members(memberships: DataFrame) -> DataFrame:
     """``set_a`` < ``set_b`` and ``shared`` for sets with common members, from distinct ``set`` and ``member``.
 
@@ -71,7 +96,7 @@ def _spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    """Hashes of what a text would share with a partner ``extra`` shorter, outside segments ``i`` and ``j``."""
+    """Hashes of what a text would share with a partner ``extra`` shorter, outside two ``ignored`` segments."""
     segment_pairs = ", ".join(f"struct({i} as i, {j} as j)" for i, j in combinations(range(SEGMENTS), 2))
     ways = ", ".join(f"struct({extra} as extra, {shift} as shift)" for extra, shift in alignments)
     variants = (
@@ -81,12 +106,14 @@ def _signatures(texts: DataFrame, alignments: Sequence[tuple[int, int]]) -> Data
         .selectExpr("*", f"inline(array({segment_pairs}))")
     )
 
-    def segments(first: Column, end: Column, moved_by: Column) -> Column:
+    def segments(first: Column, end: Column, start_moved: Column, end_moved: Column) -> Column:
         start, stop = (F.floor(bound * F.col("length") / SEGMENTS).cast("int") for bound in (first, end))
-        return F.substr("text", start + moved_by + 1, stop - start)
-
-    i, j = F.col("i"), F.col("j")
-    before = segments(F.lit(0), i, F.lit(0))
-    between = segments(i + 1, j, F.col("shift"))
-    after = segments(j + 1, F.lit(SEGMENTS), F.col("extra"))
-    return variants.select("text", F.xxhash64("length", i, j, before, between, after))
+        return F.substr("text", start + start_moved + 1, stop + end_moved - start - start_moved)
+
+    i, j, shift, extra = map(F.col, ("i", "j", "shift", "extra"))
+    before = segments(F.lit(0), i, F.lit(0), F.lit(0))
+    between = segments(i + 1, j, shift, shift)
+    after = segments(j + 1, F.lit(SEGMENTS), extra, extra)
+    ignored = F.concat(segments(i, i + 1, F.lit(0), shift), segments(j, j + 1, shift, extra))
+    signature = F.xxhash64("length", i, j, before, between, after)
+    return variants.select("text", signature.alias("signature"), ignored.alias("ignored"))

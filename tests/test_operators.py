@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -13,6 +14,7 @@ from tallyhouse.operators.graphs import connected_components, hierarchy_roots
 from tallyhouse.operators.joins import having_keys, lacking_keys, lookup, stack
 from tallyhouse.operators.latest import last_known_values
 from tallyhouse.operators.ordered import with_previous_row, with_running_sums
+from tallyhouse.operators.sieve import sieved
 from tests.support import bag, frame_of
 
 
@@ -109,7 +111,9 @@ def edit_distance(a: str, b: str) -> int:
     return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-def test_no_near_match_is_missed(spark):
+@pytest.mark.parametrize("crowd_texts", [32, 1], ids=["whole signatures", "split signatures"])
+def test_no_near_match_is_missed(spark, monkeypatch, crowd_texts):
+    monkeypatch.setattr(similarity, "CROWD_TEXTS", crowd_texts)
     chance = random.Random(6)
 
     def mistyped(text):
@@ -126,6 +130,23 @@ def test_no_near_match_is_missed(spark):
     assert bag(matches) == Counter(expected)
 
 
+def test_names_with_a_long_common_part_share_no_crowded_key(spark):
+    chance = random.Random(8)
+    names = {"REGIONAL MEDICAL SUPPLY " + "".join(chance.choices(string.ascii_uppercase, k=6)) for _ in range(4000)}
+    keys, _ = similarity.match_keys(frame_of(spark, [(name,) for name in names], "text string"))
+    assert keys.groupBy("key").count().agg({"count": "max"}).first()[0] <= similarity.CROWD_TEXTS
+
+
+@pytest.mark.parametrize(("threshold", "most_passing"), [("10m", 1200), ("4k", 6000), ("-1", 20_001)])
+def test_a_sieve_loses_no_key_and_lets_more_through_the_smaller_it_must_be(spark, configure, threshold, most_passing):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = spark.range(-1, 20_000).selectExpr("nullif(id, -1) as id")
+    keys = rows.where("id is null or id % 20 = 0")
+    passing = bag(sieved(rows, keys, 1001))
+    assert bag(keys) <= passing
+    assert passing.total() <= most_passing
+
+
 def test_shared_members_are_counted_once_however_they_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SETS", 4)
     chance = random.Random(7)
