@@ -9,7 +9,7 @@ from tallyhouse.functions.keys import PERSON_PREFIX, PROVIDER_PREFIX, recipient_
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import blank_to_null, normalize_company
 from tallyhouse.operators.graphs import hierarchy_roots, linked_groups
-from tallyhouse.operators.joins import having_keys, lookup, with_group_totals
+from tallyhouse.operators.joins import having_keys, lookup, stored_and_sized, with_group_totals
 from tallyhouse.operators.similarity import near_matches
 from tallyhouse.plans.star import manufacturer_key
 from tallyhouse.workspace import materialize
@@ -118,5 +118,5 @@ def _name_uses(payments: DataFrame) -> DataFrame:
 
 def _with_groups(uses: DataFrame, member: str, link: str) -> DataFrame:
     """Add ``group``; a member that is linked to no other forms its own."""
-    groups = materialize(linked_groups(uses.select(member, link), member, link), "groups")
+    groups = stored_and_sized(linked_groups(uses.select(member, link), member, link), "groups")
     return lookup(uses, groups, [member]).withColumn("group", F.coalesce("group", member))

@@ -6,11 +6,13 @@ stored in the shared folder, so a lost executor costs at most part of one pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, with_group_totals
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.operators.joins import footprint, lookup, sized, with_group_totals
+from tallyhouse.workspace import materialize_and_measure
 
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -33,16 +35,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, edge_count = _proper_edges(edges)
     while edge_count:
-        leaders = materialize(_first_neighbours(edges, len(merges)), "leaders")
+        chosen = _first_neighbours(edges, len(merges))
+        leaders, measured = materialize_and_measure(chosen, "leaders", size=footprint(chosen))
         for end in ("a", "b"):
-            edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
+            led = lookup(edges, sized(leaders.toDF(end, "leader"), measured["size"]), [end])
+            edges = led.withColumn(end, F.col("leader")).drop("leader")
         edges, edge_count = _proper_edges(edges)
-        merges.append(leaders)
+        merges.append((leaders, measured["size"]))
 
-    labels = merges.pop() if merges else edges.toDF("node", "leader")
-    for leaders in reversed(merges):
-        followed = lookup(leaders, labels.toDF("leader", "final"), ["leader"])
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    labels, label_bytes = merges.pop() if merges else (edges.toDF("node", "leader"), 0)
+    for leaders, size_bytes in reversed(merges):
+        followed = lookup(leaders, sized(labels.toDF("leader", "final"), label_bytes), ["leader"])
+        labels, label_bytes = followed.select("node", F.coalesce("final", "leader").alias("leader")), size_bytes
     return labels
 
 
@@ -103,9 +107,11 @@ def _climb(links: DataFrame) -> DataFrame:
         "cycle": cycle,
         "arrived": F.col("next").isNull() | F.col("next.arrived") | cycle.isNotNull(),
     }
+    measured = {"size": math.inf}
     while True:
         onward = state.select(F.col("node").alias("ancestor"), F.struct(*jump).alias("next"))
-        jumped = lookup(state, onward, ["ancestor"]).withColumns(jump).drop("next")
-        state, measured = materialize_and_measure(jumped, "jumps", under_way=F.count_if(~F.col("arrived")))
+        jumped = lookup(state, sized(onward, measured["size"]), ["ancestor"]).withColumns(jump).drop("next")
+        under_way = F.count_if(~F.col("arrived"))
+        state, measured = materialize_and_measure(jumped, "jumps", under_way=under_way, size=footprint(jumped))
         if not measured["under_way"]:
             return state

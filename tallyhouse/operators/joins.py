@@ -25,12 +25,12 @@ def footprint(frame: DataFrame) -> Column:
     return F.zeroifnull(F.sum(reduce(operator.add, values)))
 
 
-def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def can_broadcast(spark: SparkSession, size_bytes: float) -> bool:
     """Whether the session allows a broadcast of this size."""
     return size_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
-def sized(frame: DataFrame, size_bytes: int) -> DataFrame:
+def sized(frame: DataFrame, size_bytes: float) -> DataFrame:
     """A join side of no more than ``size_bytes``: broadcast if that is small, else certain to be shuffled.
 
     Spark's own estimate for a well compressed table, or for one of its columns, is often far too low.
@@ -44,6 +44,11 @@ def stored_and_sized(frame: DataFrame, purpose: str) -> DataFrame:
     return sized(stored, measured["size"])
 
 
+def measured_and_sized(frame: DataFrame) -> DataFrame:
+    """Like ``stored_and_sized``, for a side that is cheap to read twice."""
+    return sized(frame, frame.agg(footprint(frame)).first()[0])
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
