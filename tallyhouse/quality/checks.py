@@ -98,6 +98,9 @@ def unique(expectation: Expectation) -> Measure:
     """No two rows agree in all ``columns``, null being a value. It observes the rows too many."""
     columns = list(expectation["columns"])
     rows, keys = F.count("*"), F.count_distinct(F.struct(*columns))
+    if len(columns) == 1:
+        # Counted bare, the column lets Spark use a partitioning that the rows already have.
+        keys = F.count_distinct(*columns) + (F.count(*columns) < rows).cast("bigint")
     template = "%d surplus rows on key %s (%d total, %d distinct)"
     return Measure(rows - keys, rows == keys, F.format_string(template, rows - keys, F.lit(str(columns)), rows, keys))
 

@@ -10,6 +10,8 @@ from tallyhouse import workspace
 from tallyhouse.operators.joins import lookup, stored_and_sized, with_group_totals
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans import star
+from tallyhouse.quality.checks import evaluate
+from tallyhouse.quality.expectations import SILVER_PAYMENTS
 from tallyhouse.queries import inputs
 from tallyhouse.queries.catalog import QUERIES
 from tests.support import bag, final_plan
@@ -32,6 +34,11 @@ def test_the_fact_costs_one_shuffle_with_one_row_per_payment_and_task(spark, fol
     assert not re.search("Join|Window|Python", plan)
 
 
+def test_the_silver_gate_reuses_the_shuffle_by_payment_id(spark, folders):
+    plan = final_plan(evaluate(inputs.payments(spark, folders["awkward"]), SILVER_PAYMENTS))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", SELF_JOINING_REPORTS)
 def test_reports_scan_bronze_once_and_never_compare_all_rows(spark, folders, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
