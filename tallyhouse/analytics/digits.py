@@ -14,32 +14,43 @@ EXPECTED_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 # Upper bounds of the mean absolute deviation for each verdict (Nigrini, "Benford's Law", 2012).
 VERDICTS = {"close": 0.006, "acceptable": 0.012, "marginal": 0.015}
 
-# Smaller amounts are customarily left out, and with fewer payments chance alone passes those bounds.
-MIN_AMOUNT_USD = 10
-MIN_PAYMENTS = 1000
 
+def first_digit_test(payments: DataFrame, significance: float = 0.01) -> DataFrame:
+    """Per manufacturer: how far the first significant digits of all its positive amounts are from the expected shares.
 
-def first_digit_test(payments: DataFrame, min_payments: int = MIN_PAYMENTS) -> DataFrame:
-    """Per manufacturer: how far its first digits are from the expected shares, and which is most in excess."""
-    first_digit = F.col("amount_usd").cast("string").substr(1, 1)
+    Few payments deviate widely by chance, so ``p_value``, from a G-test, tells how often chance alone would
+    do as much. A deviation beyond the customary bounds is ``nonconforming`` if that is below ``significance``
+    and else ``within_chance``. ``untested_payments`` have no amount above zero; with only such, the figures are null.
+    """
+    first_digit = F.when(F.col("amount_usd") > 0, F.regexp_substr(F.col("amount_usd").cast("string"), F.lit("[1-9]")))
     counted = (
-        payments.where(F.col("amount_usd") >= MIN_AMOUNT_USD)
+        payments.withColumn("digit", first_digit)
         .groupBy(manufacturer_key())
         .agg(
-            F.count("*").alias("payments"),
-            *[F.count_if(first_digit == str(digit)).alias(f"digit_{digit}") for digit in EXPECTED_SHARES],
+            F.count("digit").alias("payments"),
+            F.count_if(F.isnull("digit")).alias("untested_payments"),
+            *[F.count_if(F.col("digit") == str(digit)).alias(f"digit_{digit}") for digit in EXPECTED_SHARES],
         )
     )
-    excess = {digit: F.col(f"digit_{digit}") / F.col("payments") - share for digit, share in EXPECTED_SHARES.items()}
+    shares = {digit: F.try_divide(f"digit_{digit}", "payments") for digit in EXPECTED_SHARES}
+    excess = {digit: shares[digit] - expected for digit, expected in EXPECTED_SHARES.items()}
     most = F.greatest(*[F.struct(over.alias("share"), F.lit(digit).alias("digit")) for digit, over in excess.items()])
-    measured = counted.select(
+    half_g = sum(
+        F.zeroifnull(F.col(f"digit_{digit}") * F.log(shares[digit] / expected))
+        for digit, expected in EXPECTED_SHARES.items()
+    )
+    # The tail of the chi-squared distribution, which has a closed form for eight degrees of freedom.
+    tail = F.exp(-F.col("half_g")) * sum(F.pow("half_g", power) / math.factorial(power) for power in range(4))
+    is_tested = F.col("payments") > 0
+    measured = counted.withColumn("half_g", F.when(is_tested, half_g)).select(
         "manufacturer_key",
         "payments",
+        "untested_payments",
         (sum(map(F.abs, excess.values())) / len(excess)).alias("mean_deviation"),
-        most["digit"].alias("excess_digit"),
+        tail.alias("p_value"),
+        F.when(is_tested, most["digit"]).alias("excess_digit"),
         most["share"].alias("excess_share"),
     )
-    verdict = F.when(F.col("payments") < min_payments, "too_few")
-    for name, bound in VERDICTS.items():
-        verdict = verdict.when(F.col("mean_deviation") <= bound, name)
-    return measured.withColumn("conformity", verdict.otherwise("nonconforming"))
+    verdicts = [F.when(F.col("mean_deviation") <= bound, name) for name, bound in VERDICTS.items()]
+    beyond = F.when(F.col("p_value") < significance, "nonconforming").when(is_tested, "within_chance")
+    return measured.withColumn("conformity", F.coalesce(*verdicts, beyond))

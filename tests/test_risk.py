@@ -61,11 +61,19 @@ def test_a_version_is_rebuilt_without_touching_the_others(spark, payments, lakeh
 def test_amounts_kept_just_under_a_limit_fail_the_digit_test(spark):
     natural = [f"{10 ** (1 + n / 500):.2f}" for n in range(1000)]
     amounts = {"Natural": natural, "Steered": natural + ["499"] * 200, "Small": ["499", "9.99"]}
+    amounts |= {"Cents": ["0.07"] * 20 + ["0", "-5"], "Refunds": ["-1", None]}
     rows = [record(id=f"{name} {n}", payer=name, amount=it) for name in amounts for n, it in enumerate(amounts[name])]
     results = {row.manufacturer_key: row for row in first_digit_test(silver_frame(spark, rows)).collect()}
     verdicts = {name: (row.payments, row.conformity) for name, row in results.items()}
-    assert verdicts == {"NATURAL": (1000, "close"), "STEERED": (1200, "nonconforming"), "SMALL": (1, "too_few")}
-    assert results["STEERED"].excess_digit == 4
+    assert verdicts == {
+        "NATURAL": (1000, "close"),
+        "STEERED": (1200, "nonconforming"),
+        "SMALL": (2, "within_chance"),
+        "CENTS": (20, "nonconforming"),
+        "REFUNDS": (0, None),
+    }
+    assert (results["STEERED"].excess_digit, results["CENTS"].excess_digit) == (4, 7)
+    assert sum(row.payments + row.untested_payments for row in results.values()) == len(rows)
 
 
 def test_a_sample_has_all_its_units_and_every_large_payment(spark):
