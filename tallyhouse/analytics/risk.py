@@ -24,7 +24,7 @@ from tallyhouse.functions.payments import (
     is_round_sum,
 )
 from tallyhouse.functions.text import yes_no
-from tallyhouse.operators.joins import lookup, stored_and_sized
+from tallyhouse.operators.joins import lookup, stack, stored_and_sized
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize, side_by_side
@@ -78,14 +78,14 @@ def rules(policy: RiskPolicy) -> list[Rule]:
     return [
         Rule("unusual_amount", 30, is_unusual, ("typical_usd", "deviations", "comparable_payments")),
         Rule("repeated_payment", 25, F.col("same_day_copies").isNotNull(), ("same_day_copies", "payment_date")),
-        Rule("heavy_fees", 20, is_high_scrutiny() & F.col("yearly_fees_usd").isNotNull(), ("yearly_fees_usd",)),
+        Rule("heavy_fees", 20, F.col("yearly_fees_usd").isNotNull(), ("yearly_fees_usd",)),
         Rule("round_at_period_end", 15, is_round_sum() & is_month_end(), ("amount_usd", "payment_date")),
         Rule("disputed_or_delayed", 10, is_contested, ("dispute_indicator", "delay_in_publication")),
     ]
 
 
 def scoring_inputs(payments: DataFrame) -> DataFrame:
-    """The ``RISK_INPUTS``, stored, for payments that are costly to work out. Scoring reads them four times."""
+    """The ``RISK_INPUTS``, stored, for payments that are costly to work out. Scoring reads them repeatedly."""
     return materialize(payments.select(*RISK_INPUTS), "payments")
 
 
@@ -119,8 +119,7 @@ def store_risk_scores(payments: DataFrame, target_path: str, run_id: str, policy
     table = Table(payments.sparkSession, target_path)
     scores = score_payments(payments, policy).withColumn("run_id", F.lit(run_id))
     draft = table.draft(scores, ["rules_version"])
-    earlier = table.content().in_partitions([[policy.version]]).folders if table.exists() else ()
-    table.append(draft.content, label=run_id, instead_of=earlier)
+    table.append(draft, instead_of=[f"rules_version={policy.version}"])
     return draft.rows
 
 
@@ -188,7 +187,9 @@ def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
         copies.where(F.col("same_day_copies") > 1),
         fees.where(F.col("yearly_fees_usd") >= policy.heavy_yearly_fees_usd),
     ]
-    stored = side_by_side(payments.sparkSession, lambda each: stored_and_sized(each, "risk-context"), groups)
-    for each, keys in zip(stored, (same_nature, same_payment, same_year), strict=True):
-        payments = lookup(payments, each, keys)
+    norms, copies, fees = side_by_side(payments.sparkSession, lambda it: stored_and_sized(it, "risk-context"), groups)
+    # Only fees can trip the rule on fees, so the other payments, which are most, stay out of that join.
+    with_fees = lookup(payments.where(is_high_scrutiny()), fees, same_year)
+    payments = stack([with_fees, payments.where(~is_high_scrutiny())])
+    payments = lookup(lookup(payments, norms, same_nature), copies, same_payment)
     return payments.withColumn("deviations", F.round(F.try_divide(log_amount - F.col("log_mean"), "log_deviation"), 2))

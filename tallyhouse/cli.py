@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tallyhouse import commands
 from tallyhouse.datasets import DATASETS
 from tallyhouse.plans.bronze import utc_now
+from tallyhouse.plans.runs import RunRejectedError
 from tallyhouse.plans.star import ENTITIES
 from tallyhouse.quality.gate import GateFailedError
 from tallyhouse.queries.catalog import QUERIES
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark_settings = arguments["settings"].spark
     try:
         account = job(open_session(settings=spark_settings), **arguments)
-    except (GateFailedError, commands.RunRejectedError, FileNotFoundError) as failure:
+    except (GateFailedError, RunRejectedError, FileNotFoundError, FileExistsError) as failure:
         log.error("%s", failure)
         return 1
     if account is not None:
@@ -98,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("dataset", choices=DATASETS)
     bronze.add_argument("--append", action="store_true", help="add to the table instead of replacing it")
     stage("silver", commands.build_silver)
-    stage("merge", commands.merge_silver)
+    stage("merge", commands.merge_load)
     stage("satellites", commands.build_satellites)
     gate = stage("gate", commands.check_table)
     gate.add_argument("gate", help="a built-in gate, or one that the settings declare")
@@ -106,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     stage("gold", commands.build_gold).add_argument("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))
     stage("serve", commands.serve_gold)
     stage("score", commands.score_risk)
+    stage("replay", commands.replay_run).add_argument("target", help="the root of the rebuilt tables")
 
     stream = deployed("stream", commands.run_stream)
     stream.add_argument("stream", choices=commands.STREAMS)

@@ -11,10 +11,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.analytics.risk import RiskPolicy, scoring_inputs, store_risk_scores
-from tallyhouse.datasets import DATASETS, GENERAL, OWNERSHIP
-from tallyhouse.plans import bronze, gold, landing, merge, ownership, refresh, silver, star
-from tallyhouse.quality.gate import run_gate
+from tallyhouse.analytics.risk import RiskPolicy, store_risk_scores
+from tallyhouse.datasets import GENERAL, OWNERSHIP
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.plans import gold, ownership, silver, star
+from tallyhouse.plans.refresh import Run, refresh
+from tallyhouse.plans.replay import replay
+from tallyhouse.plans.runs import RunRejectedError
+from tallyhouse.quality.gate import GateFailedError, run_gate
 from tallyhouse.settings import Settings
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import ingest, monitor, upsert
@@ -25,13 +29,9 @@ STREAMS = ("bronze", "silver", "quality")
 Account = dict[str, Any]
 
 
-class RunRejectedError(RuntimeError):
-    """A gate stopped the refresh; the served star is still that of the last good run."""
-
-
 def refresh_all(spark: SparkSession, settings: Settings, run_id: str) -> Account:
     """Run every stage from the source files to the served star, or resume a run that stopped."""
-    report = refresh.refresh(spark, settings.source, settings.lakehouse, run_id, settings.refresh_options(spark))
+    report = refresh(spark, settings.source, settings.lakehouse, run_id, settings.refresh_options(spark))
     if not report.accepted:
         raise RunRejectedError(f"Run {run_id} was rejected; see {settings.lakehouse.failure_notice(run_id)}")
     return {**asdict(report), "covers_subset": report.covers_subset}
@@ -39,47 +39,29 @@ def refresh_all(spark: SparkSession, settings: Settings, run_id: str) -> Account
 
 def land_files(spark: SparkSession, settings: Settings, run_id: str) -> Account:
     """Land the conforming source files and write the run's manifest."""
-    how = {"scope": settings.scope, "in_place": settings.land_in_place, "head_records": settings.head_records}
-    return asdict(landing.land(spark, settings.source, settings.lakehouse.landing, run_id, **how))
+    return _run(spark, settings, run_id).land(settings.source).details
 
 
 def load_bronze(spark: SparkSession, settings: Settings, run_id: str, dataset: str, append: bool = False) -> Account:
     """Load a dataset's files from the run's manifest or, if the run has none, from the landing folder."""
-    lakehouse, declared = settings.lakehouse, DATASETS[dataset]
-    manifest_path = landing.manifest_of(spark, lakehouse.landing, run_id)
-    load = bronze.load_bronze(
-        bronze.landed_files(spark, declared, lakehouse.landing, manifest_path),
-        declared,
-        lakehouse.bronze_table(declared),
-        lakehouse.quarantine,
-        run_id,
-        peers=settings.peer_group(spark),
-        append=append,
-        keep_undeclared=settings.keep_undeclared_columns,
-    )
-    return asdict(load)
+    return _run(spark, settings, run_id).load(settings.dataset(dataset), append).details
 
 
 def build_silver(spark: SparkSession, settings: Settings, run_id: str) -> Account:
-    """Rebuild the silver payments from the bronze tables."""
-    lakehouse = settings.lakehouse
-    sources = silver.bronze_sources(lakehouse.bronze)
-    return asdict(silver.build_silver(spark, sources, lakehouse.silver_payments, run_id))
+    """Build the run's silver payments from the bronze tables, without serving them yet."""
+    return _run(spark, settings, run_id).build_silver().details
 
 
-def merge_silver(spark: SparkSession, settings: Settings, run_id: str) -> Account:
-    """Merge the bronze rows that this run loaded into the stored silver payments."""
-    lakehouse = settings.lakehouse
-    rows = silver.conform_all(silver.read_sources(spark, silver.bronze_sources(lakehouse.bronze)))
-    changes = merge.merge_into_silver(rows.where(rows["_ingest_run_id"] == run_id), lakehouse.silver_payments)
-    return {"run_id": run_id, "payments": dict(merge.change_log(changes).groupBy("action").count().collect())}
+def merge_load(spark: SparkSession, settings: Settings, run_id: str) -> Account:
+    """Merge the bronze rows that this run loaded into the served silver payments and star, if they pass the gates."""
+    return {"run_id": run_id, **_run(spark, settings, run_id).merge().details}
 
 
 def build_satellites(spark: SparkSession, settings: Settings, run_id: str) -> Account:
     """Rebuild the silver tables of research studies and, if they have been loaded, ownership interests."""
     lakehouse = settings.lakehouse
-    sources, interests = silver.bronze_sources(lakehouse.bronze), lakehouse.bronze_table(OWNERSHIP)
-    rows = {"research_studies": silver.build_study_satellite(spark, sources, lakehouse.research_studies)}
+    interests = lakehouse.bronze_table(settings.dataset(OWNERSHIP.code))
+    rows = {"research_studies": silver.build_study_satellite(spark, _sources(settings), lakehouse.research_studies)}
     if Table(spark, interests).exists():
         rows["ownership_interests"] = ownership.build_interests(spark, interests, lakehouse.ownership_interests)
     return {"run_id": run_id, "rows_written": rows}
@@ -87,36 +69,43 @@ def build_satellites(spark: SparkSession, settings: Settings, run_id: str) -> Ac
 
 def check_table(spark: SparkSession, settings: Settings, run_id: str, gate: str, table: str | None = None) -> Account:
     """Run a gate on its own table or on another, store the results, and then enforce them."""
-    table = table or refresh.gated_tables(settings.lakehouse, run_id).get(gate)
-    if gate not in settings.all_gates or table is None:
+    run = _run(spark, settings, run_id)
+    if gate not in (settings.all_gates if table else run.gates):
         raise ValueError(f"Name one of the gates {list(settings.all_gates)}, and a table if the gate is your own")
-    checks, results_path = settings.all_gates[gate], settings.lakehouse.check_results
-    report = run_gate(spark, gate, table, checks, results_path, run_id, settings.enforce)
-    return {"run_id": run_id, "table": table, "summary": report.summary, "checks": [r.asDict() for r in report.results]}
+    if table and gate in run.gates:
+        # What another table does says nothing about the run's own, so it isn't recorded as that gate's outcome.
+        report = run_gate(spark, gate, table, settings.all_gates[gate], settings.lakehouse.check_results, run_id, False)
+    else:
+        report = run.gate(gate, Table(spark, table).read() if table else None)
+        if gate in run.log.failed_gates:
+            run.give_notice()
+    if settings.enforce and report.errors:
+        raise GateFailedError(report)
+    return {"run_id": run_id, "gate": gate, "summary": report.summary, "checks": [r.asDict() for r in report.results]}
 
 
 def build_gold(
     spark: SparkSession, settings: Settings, run_id: str, entities: Sequence[str] = tuple(star.ENTITIES)
 ) -> Account:
-    """Build the run's star from the stored silver payments, without serving it yet."""
-    lakehouse = settings.lakehouse
-    builds = gold.build_star(
-        spark, lakehouse.silver_payments, lakehouse.star(run_id), run_id, entities, settings.compact_tables
-    )
-    return {"run_id": run_id, "rows_written": {build.entity: build.rows_written for build in builds}}
+    """Build the run's star from its silver payments, without serving it yet."""
+    return {"run_id": run_id, "rows_written": _run(spark, settings, run_id).build_gold(entities).details}
 
 
 def serve_gold(spark: SparkSession, settings: Settings, run_id: str) -> Account:
-    """Switch readers to the run's star. Naming an earlier run rolls back to it."""
-    gold.serve_star(spark, settings.lakehouse.gold, settings.lakehouse.star(run_id), run_id)
-    return {"run_id": run_id, "served": settings.lakehouse.star(run_id)}
+    """Switch readers to a run that has passed its gates. Naming an earlier run rolls back to it."""
+    return {"run_id": run_id, **_run(spark, settings, run_id).serve().details}
+
+
+def replay_run(spark: SparkSession, settings: Settings, run_id: str, target: str) -> Account:
+    """Rebuild an earlier run's bronze and silver tables in another folder, from the files that it landed."""
+    datasets = list(map(settings.dataset, settings.silver_sources))
+    return asdict(replay(spark, settings.lakehouse, run_id, Lakehouse.under(target), datasets, settings.silver_sources))
 
 
 def score_risk(spark: SparkSession, settings: Settings, run_id: str) -> Account:
-    """Score the payments of the served star by the risk rules, leaving the star as it is."""
+    """Score the served payments by the risk rules, leaving the star as it is."""
     served, policy = gold.served_star(spark, settings.lakehouse.gold), RiskPolicy(**settings.risk)
-    payments = scoring_inputs(star.star_payments(served.tables))
-    rows = store_risk_scores(payments, settings.lakehouse.risk_scores, run_id, policy)
+    rows = store_risk_scores(served.payments, settings.lakehouse.risk_scores, run_id, policy)
     return {"run_id": run_id, "star_of_run": served.run_id, "rules_version": policy.version, "rows_written": rows}
 
 
@@ -125,14 +114,25 @@ def run_stream(spark: SparkSession, settings: Settings, stream: str, interval: s
     lakehouse, pace = settings.lakehouse, Pace(interval)
     checkpoint = lakehouse.stream_checkpoint(stream)
     if stream == "bronze":
-        ingest.stream_into_bronze(spark, lakehouse.landing, lakehouse.bronze, lakehouse.quarantine, checkpoint, pace)
+        folders = lakehouse.landing, lakehouse.bronze, lakehouse.quarantine, checkpoint
+        ingest.stream_into_bronze(spark, *folders, pace, list(map(settings.dataset, settings.silver_sources)))
     elif stream == "silver":
-        sources, totals = silver.bronze_sources(lakehouse.bronze), lakehouse.high_scrutiny_totals
-        upsert.stream_high_scrutiny_totals(spark, sources, lakehouse.silver_payments, totals, checkpoint, pace)
+        tables = lakehouse.silver_payments, lakehouse.high_scrutiny_totals
+        upsert.stream_high_scrutiny_totals(spark, _sources(settings), *tables, checkpoint, pace)
     elif stream == "quality":
-        monitor.monitor_bronze(spark, lakehouse.bronze_table(GENERAL), lakehouse.bronze_monitor, checkpoint, pace)
+        general = lakehouse.bronze_table(settings.dataset(GENERAL.code))
+        monitor.monitor_bronze(spark, general, lakehouse.bronze_monitor, checkpoint, pace)
     else:
         raise ValueError(f"No stream is called {stream!r}; there are {STREAMS}")
     if interval:
         spark.streams.awaitAnyTermination()
     return {"stream": stream, "checkpoint": checkpoint}
+
+
+def _run(spark: SparkSession, settings: Settings, run_id: str) -> Run:
+    return Run(spark, settings.lakehouse, run_id, settings.refresh_options(spark))
+
+
+def _sources(settings: Settings) -> list[silver.BronzeSource]:
+    datasets = map(settings.dataset, settings.silver_sources)
+    return silver.bronze_sources(settings.lakehouse.bronze, datasets, settings.silver_sources)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
+
+from tallyhouse.sources.dialect import Dialect
 
 PAYER_ID = "applicable_manufacturer_or_applicable_gpo_making_payment_id"
 PAYER_NAME = "applicable_manufacturer_or_applicable_gpo_making_payment_name"
 PAYER_STATE = "applicable_manufacturer_or_applicable_gpo_making_payment_st"
 
+# The other name under which a header may have a declared column.
+OTHER_NAMES = {PAYER_STATE: "applicable_manufacturer_or_applicable_gpo_making_payment_state"}
+
 # Published columns that general and research payments share, in file order.
 _PAYMENT_HEAD = ("record_id", "program_year", "date_of_payment", "total_amount_of_payment_usdollars")
 _PAYMENT_BODY = (
@@ -36,16 +43,32 @@ STUDY_COLUMNS = ("study_id", "name_of_study", "context_of_research", *INVESTIGAT
 
 @dataclass(frozen=True)
 class Dataset:
-    """One kind of extract. ``code`` stands in its file names; ``amount_column`` feeds control totals."""
+    """One kind of extract. ``code`` stands in its file names; ``amount_column`` feeds control totals.
+
+    Columns are text unless ``types`` has them. Files without a header have exactly the ``columns``.
+    """
 
     code: str
+    name: str
     table: str
     columns: tuple[str, ...]
     amount_column: str
+    dialect: Dialect = Dialect()
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def as_sent(self, table: str | None = None, schema: Mapping[str, str] | None = None, **options: Any) -> Dataset:
+        """The dataset as another sender has it: with options of ``Dialect``, a type for each column, a table."""
+        own = replace(self, table=table or self.table, dialect=replace(self.dialect, **options))
+        if schema is None:
+            return own
+        kinds = {name.lower(): kind for name, kind in schema.items()}
+        types = {name: kind for name, kind in kinds.items() if kind != "string"}
+        return replace(own, columns=tuple(kinds), types=types)
 
 
 GENERAL = Dataset(
     code="GNRL",
+    name="general",
     table="gnrl_payments",
     columns=(
         *_PAYMENT_HEAD,
@@ -57,12 +80,14 @@ GENERAL = Dataset(
 )
 RESEARCH = Dataset(
     code="RSRCH",
+    name="research",
     table="rsrch_payments",
     columns=(*_PAYMENT_HEAD, *_PAYMENT_BODY, *STUDY_COLUMNS),
     amount_column="total_amount_of_payment_usdollars",
 )
 OWNERSHIP = Dataset(
     code="OWNRSHP",
+    name="ownership",
     table="ownrshp_interests",
     columns=(
         "record_id",

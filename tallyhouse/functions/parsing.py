@@ -27,6 +27,12 @@ def parse_money(text: Column) -> Column:
     )
 
 
+def parse_as(text: Column, kind: str) -> Column:
+    """A value of any Spark SQL type: by the published format where there is one, else as Spark casts it."""
+    parse = {MONEY: parse_money, "int": parse_whole_number, "date": parse_date}.get(kind.lower().replace(" ", ""))
+    return parse(text) if parse else text.try_cast(kind)
+
+
 def parse_whole_number(text: Column) -> Column:
     """Digits with an optional sign; a fraction is cut off."""
     return F.regexp_extract(text, _WHOLE_PART, 1).try_cast("int")

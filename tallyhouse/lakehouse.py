@@ -28,8 +28,13 @@ class Lakehouse:
 
     @property
     def silver_payments(self) -> str:
+        """The silver table of jobs that are no gated run, such as the streams."""
         return f"{self.silver}/payments"
 
+    def silver_of(self, run_id: str) -> str:
+        """Where a run builds its silver table, apart from the one that is being served."""
+        return f"{self.silver}/builds/{run_id}/payments"
+
     @property
     def research_studies(self) -> str:
         return f"{self.silver}/research_studies"
@@ -61,8 +66,12 @@ class Lakehouse:
     def stream_checkpoint(self, stream: str) -> str:
         return f"{self.ops}/streams/{stream}"
 
-    def stage_record(self, run_id: str, stage: str) -> str:
-        return f"{self.ops}/runs/{run_id}/{stage}"
+    def run_log(self, run_id: str) -> str:
+        return f"{self.ops}/runs/{run_id}"
+
+    @property
+    def failure_notices(self) -> str:
+        return f"{self.ops}/failure_notices"
 
     def failure_notice(self, run_id: str) -> str:
-        return f"{self.ops}/failure_notices/{run_id}"
+        return f"{self.failure_notices}/{run_id}"

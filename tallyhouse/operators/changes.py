@@ -1,16 +1,20 @@
-"""Finding the rows by which two states of a table differ, and applying them to a stored table."""
+"""Finding the rows by which two states of a table differ, and applying them to a stored table.
+
+Apart from one scan of the key columns, the work grows with the change and the files that it touches,
+not with the table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import can_broadcast, footprint, having_keys, lacking_keys, sized, stack
+from tallyhouse.operators.joins import footprint, having_keys, lacking_keys, sized, stack, stored_and_sized
 from tallyhouse.operators.latest import ranked_row
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import FILE, Draft, Table
 from tallyhouse.workspace import materialize_and_measure
 
 
@@ -24,7 +28,7 @@ class Changes:
     updated: int
     deleted: int
     key_bytes: int
-    old_partitions: list[Sequence]
+    old_files: list[str]
 
     @property
     def total(self) -> int:
@@ -34,18 +38,54 @@ class Changes:
         """The ``old`` or the ``new`` rows."""
         return self.pairs.where(F.col(side).isNotNull()).select(*self.keys, f"{side}.*")
 
+    def changed_keys(self) -> DataFrame:
+        """The keys, as a join side of known size."""
+        return sized(self.pairs.select(*self.keys), self.key_bytes)
+
+
+@dataclass(frozen=True)
+class Revision:
+    """Changes whose files are written, so that their outcome can be checked before the table takes them."""
+
+    table: Table
+    changes: Changes
+    draft: Draft | None = None
+    outdated_files: Sequence[str] = ()
+
+    def preview(self) -> DataFrame:
+        """The rows that the table would have. The frame is good until the revision is published."""
+        if self.draft is None:
+            return self.table.read()
+        return self.table.read(sorted(self.table.files().keys() - self.outdated_files)).unionByName(self.draft.read())
+
+    def publish(self) -> Changes:
+        if self.draft is not None:
+            self.table.append(self.draft, instead_of=self.outdated_files)
+        return self.changes
 
-def pair_up(before: DataFrame, after: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+
+def clustered(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Arrange rows so that each file of a partition gets one range of keys, and neighbouring keys share a file."""
+    order = [*(name for name in partition_by if name in rows.columns), *keys]
+    return rows.repartitionByRange(*[tasks] * bool(tasks), *order).sortWithinPartitions(*order)
+
+
+def rows_with_keys(table: Table, keys: DataFrame) -> DataFrame:
+    """The table's rows, with their ``FILE``, that have one of the keys. Only files that hold such are read in full."""
+    touched = having_keys(table.read_files(), keys, keys.columns).select(FILE).distinct().collect()
+    return having_keys(table.read_files(table.files_at([row[0] for row in touched])), keys, keys.columns)
+
+
+def pair_up(stored: DataFrame, after: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key with its greatest row on either side, as structs ``old`` and ``new`` that compare by ``order``."""
     row = ranked_row(after, keys, order)
-    sides = stack([before.select(*keys, row.alias("old")), after.select(*keys, row.alias("new"))])
-    return sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    sides = stack([stored.select(*keys, row.alias("old"), FILE), after.select(*keys, row.alias("new"))])
+    return sides.groupBy(*keys).agg(*[F.max(name).alias(name) for name in ("old", "new", FILE)])
 
 
-def record_changes(pairs: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> Changes:
-    """Store the pairs that differ, and note which partitions their old rows lie in."""
+def record_changes(pairs: DataFrame, keys: Sequence[str]) -> Changes:
+    """Store the pairs that differ, and note which files their old rows lie in."""
     had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
-    partition = F.array(*[F.col(f"old.{name}").cast("string") for name in partition_by]).cast("array<string>")
     stored, measured = materialize_and_measure(
         pairs.where(~F.col("old").eqNullSafe(F.col("new"))),
         "changes",
@@ -53,50 +93,25 @@ def record_changes(pairs: DataFrame, keys: Sequence[str], partition_by: Sequence
         updated=F.count_if(had & has),
         deleted=F.count_if(~has),
         key_bytes=footprint(pairs.select(*keys)),
-        old_partitions=F.collect_set(F.when(had, partition)),
+        old_files=F.collect_set(FILE),
     )
     return Changes(keys, stored, **measured)
 
 
-def apply_changes(table: Table, changes: Changes, section: Column | None = None) -> None:
-    """Put the new rows in place of the old in one step.
-
-    Only partitions that hold an old row are rewritten, and without a shuffle if the changes are few.
-    """
+def revise(table: Table, changes: Changes, section: Column | None = None) -> Revision:
+    """Write the new rows together with what remains of the files that hold an old one. No change writes nothing."""
     if not changes.total:
-        return
-    content = table.content()
-    touched = content.in_partitions(changes.old_partitions)
-    outdated = sized(changes.rows("old").select(*changes.keys), changes.key_bytes)
-    rows = lacking_keys(table.scan(touched), outdated, changes.keys).unionByName(changes.rows("new"))
-    table.append(table.draft(rows, content.partition_by, section).content, instead_of=touched.folders)
+        return Revision(table, changes)
+    partition_by, outdated = table.layout().partition_by, table.files_at(changes.old_files)
+    remaining = lacking_keys(table.read_files(outdated).drop(FILE), changes.changed_keys(), changes.keys)
+    rows = clustered(remaining.unionByName(changes.rows("new")), partition_by, changes.keys)
+    return Revision(table, changes, table.draft(rows, partition_by, section), outdated)
 
 
 def upsert_latest(
     table: Table, arriving: DataFrame, keys: Sequence[str], order: Sequence[str], section: Column | None = None
-) -> Changes:
-    """Merge rows into a table that keeps the greatest row of each key by ``order``, and return what changed.
-
-    If the arriving keys are few enough to broadcast, only the stored rows with those keys are
-    shuffled. Otherwise the table is shuffled once and rewritten, where joins would shuffle it twice.
-    """
-    content, arriving_keys = table.content(), arriving.select(*keys)
-    key_bytes = arriving_keys.agg(footprint(arriving_keys)).first()[0]
+) -> Revision:
+    """Prepare the merge of rows into a table that keeps the greatest row of each key by ``order``."""
+    rivals = rows_with_keys(table, stored_and_sized(arriving.select(*keys).distinct(), "arriving-keys"))
     new_wins = F.col("old").isNull() | (F.col("new") > F.col("old"))
-
-    if can_broadcast(table.spark, key_bytes):
-        rivals = having_keys(table.scan(content), sized(arriving_keys.distinct(), key_bytes), keys)
-        changes = record_changes(pair_up(rivals, arriving, keys, order).where(new_wins), keys, content.partition_by)
-        apply_changes(table, changes, section)
-        return changes
-
-    # Each winner takes the row that it replaces along into the files, outside the table's schema.
-    pairs = pair_up(table.scan(content), arriving, keys, order).withColumn("kept", F.greatest("old", "new"))
-    merged = pairs.select(*keys, "kept.*", F.when(new_wins, F.struct("old")).alias("_replaces"))
-    written = table.draft(merged, content.partition_by, section).content
-    winners = table.scan(written).where(F.col("_replaces").isNotNull())
-    new = ranked_row(arriving, keys, order).alias("new")
-    changes = record_changes(winners.select(*keys, "_replaces.old", new), keys, content.partition_by)
-    if changes.total:
-        table.append(replace(written, schema=content.schema), instead_of=content.folders)
-    return changes
+    return revise(table, record_changes(pair_up(rivals, arriving, keys, order).where(new_wins), keys), section)

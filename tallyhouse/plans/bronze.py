@@ -6,42 +6,56 @@ finding in themselves.
 
 from __future__ import annotations
 
-import json
 import logging
-import posixpath
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType
 
-from tallyhouse.datasets import DATASETS, PAYER_NAME, Dataset
-from tallyhouse.functions.money import as_total
+from tallyhouse.datasets import DATASETS, OTHER_NAMES, PAYER_NAME, Dataset
+from tallyhouse.functions.money import TOTAL, as_total
 from tallyhouse.functions.parsing import parse_money
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.peers import mark_peers
-from tallyhouse.plans.landing import Scope, name_part
+from tallyhouse.plans.landing import Scope, files_of_manifest, name_part
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.folders import FileFolder, Folder, open_folder
-from tallyhouse.sources.records import file_headers, read_records
+from tallyhouse.sources.folders import Folder, open_folder
+from tallyhouse.sources.records import RecordReader, file_headers, read_records
 from tallyhouse.sources.reports import report_frame
-from tallyhouse.sources.tables import WITHHELD, Table
+from tallyhouse.sources.tables import RESERVED_PREFIXES, WITHHELD, Draft, Table, quoted
+from tallyhouse.workspace import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "dataset string, file_name string, record_text string, run_id string"
+PARTITION_BY = ("program_year",)
+
+# A record of more lines than this is more likely several that a lost quote has fused.
+SUSPICIOUS_RECORD_LINES = 100
+
+_LOAD_PREFIX = "load-"
 
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """What a load did. ``peers_only`` tells that the rows are a subset of the population."""
+    """What a load did.
+
+    ``peers_only`` tells that the rows are a subset of the population. ``missing_columns`` are the declared
+    ones that some header lacks, and that are null in that file's rows.
+    """
 
     run_id: str
     table: str
     rows_written: int
     rows_quarantined: int
     peers_only: bool
+    missing_columns: list[str]
+    longest_record_lines: int
 
 
 def utc_now() -> datetime:
@@ -60,14 +74,10 @@ def landed_files(spark: SparkSession, dataset: Dataset, landing_path: str, manif
     """The dataset's files that the manifest lists; without a manifest, those in the landing folder."""
     if manifest_path is None:
         return open_folder(spark, landing_path).where(Scope([dataset.code]).covers())
-    entries = [e for e in json.loads(Location(spark, manifest_path).read_text()) if e["dataset"] == dataset.code]
-    extracts = {entry["extract_path"]: entry["extract_bytes"] for entry in entries if "extract_path" in entry}
-    sizes = extracts or {entry["landed_path"]: entry["size_bytes"] for entry in entries}
-    if not sizes:
+    files = files_of_manifest(spark, manifest_path, dataset.code)
+    if not files.sizes:
         log.warning("%s lists no %s file", manifest_path, dataset.code)
-        return FileFolder(spark, landing_path, {})
-    folder = posixpath.dirname(next(iter(sizes)))
-    return FileFolder(spark, folder, {posixpath.basename(path): size for path, size in sizes.items()})
+    return files
 
 
 def load_bronze(
@@ -79,64 +89,136 @@ def load_bronze(
     loaded_at: datetime | None = None,
     peers: DataFrame | None = None,
     append: bool = False,
-    keep_undeclared: bool = False,
+    keep_undeclared: bool = True,
+    partition_by: Sequence[str] = PARTITION_BY,
 ) -> BronzeLoad:
-    """Load the files into a bronze table partitioned by program year, and quarantine corrupt records.
+    """Load the files into a bronze table, and quarantine corrupt records. The text is read twice and never copied.
 
     ``peers`` restricts the table, but not the quarantine, to the manufacturers it names. The load
     replaces the table unless ``append`` is set; a run id is appended only once. The table has the
-    dataset's declared columns and, with ``keep_undeclared``, every other that a header names.
+    dataset's declared columns and, unless ``keep_undeclared`` is off, every other that a header names.
     """
-    lines = files.lines()
-    records = read_records(lines, _all_columns(lines, dataset) if keep_undeclared else dataset.columns)
-    if peers is not None:
-        records = mark_peers(records, peers, f"fields.{PAYER_NAME}").where(F.col("is_peer") | F.col("is_corrupt"))
-    rows = records.select(
-        "fields.*",
+    table = Table(files.spark, target_path)
+    lineage = [
         F.lit((loaded_at or utc_now()).isoformat()).cast("timestamp_ntz").alias("_ingest_timestamp"),
         F.concat(F.lit(f"{files.path}/"), "file_name").alias("_ingest_source_file"),
         F.lit(run_id).alias("_ingest_run_id"),
-        F.when(F.col("is_corrupt"), F.struct("file_name", "record_text")).alias("_corrupt"),
-    )
-
-    # One pass over the files stores both kinds of row, in separate folders.
-    table = Table(files.spark, target_path)
-    draft = table.draft(rows, ["program_year"], F.when(F.col("_corrupt").isNotNull(), WITHHELD))
-    corrupt = table.scan(draft.content.withheld()).select("_corrupt.*")
-    quarantine(corrupt, dataset, quarantine_path, run_id)
-
-    loaded = replace(draft.content.visible(), schema=rows.drop("_corrupt").schema)
+    ]
+    with short_lived_scratch(files.spark):
+        reader = RecordReader(files.lines(), dataset.dialect, dataset.columns)
+        undeclared = {name for header in reader.headers for name in header} - {"", *dataset.columns}
+        columns = [*dataset.columns, *sorted(undeclared if keep_undeclared else ())]
+
+        def stage(records: DataFrame) -> Draft:
+            """One pass writes the sound records, and withholds all else with its text."""
+            parsed = reader.parse(records, columns, dataset.types)
+            if peers is not None:
+                parsed = mark_peers(parsed, peers, f"fields.{PAYER_NAME}").where("is_peer or is_corrupt")
+            values = [F.expr(f"fields.{quoted(name)} as {quoted(stored_name(name))}") for name in columns]
+            as_read = F.when(F.col("is_corrupt"), F.struct(*records.columns)).alias("_withheld_record")
+            section = F.when(F.col("_withheld_record").isNotNull(), WITHHELD)
+            return table.draft(parsed.select(*values, *lineage, as_read), partition_by, section)
+
+        drafts, corrupt, longest_record = _stage_records(reader, stage)
+
+    rows_quarantined = quarantine(corrupt, dataset, quarantine_path, run_id)
+    loaded = [draft.without_withheld() for draft in drafts]
     if not append:
-        table.replace(loaded, label=run_id)
+        table.replace(*loaded, label=run_id)
     elif not table.has_label(run_id):
-        table.append(loaded, label=run_id)
-    if draft.withheld_rows:
-        log.warning("Quarantined %d corrupt %s record(s) of run %s", draft.withheld_rows, dataset.code, run_id)
-    return BronzeLoad(run_id, dataset.table, draft.rows, draft.withheld_rows, peers is not None)
+        table.append(*loaded, label=run_id)
+    _announce(table, run_id)
 
+    missing = _missing_columns(reader.headers, dataset)
+    rows_written = sum(draft.rows for draft in drafts)
+    load = BronzeLoad(run_id, dataset.table, rows_written, rows_quarantined, peers is not None, missing, longest_record)
+    _warn_of_findings(load)
+    return load
 
-def quarantine(corrupt: DataFrame, dataset: Dataset, quarantine_path: str, run_id: str) -> None:
-    """Keep rows of ``file_name`` and ``record_text`` as JSON, in place of what this run kept before."""
+
+def stored_name(column: str) -> str:
+    """A source column's name in bronze: its own, unless the table needs that for lineage or its layout."""
+    return f"_source{column}" if column.startswith(("_ingest_", "_source", *RESERVED_PREFIXES)) else column
+
+
+def load_notices(table: Table) -> Location:
+    """The folder in which each run leaves one file once its rows are in the bronze table, for streams to follow."""
+    return table.folder / "_loads/finished"
+
+
+def run_of_notice(file_name: str) -> str:
+    return unquote(file_name.removeprefix(_LOAD_PREFIX))
+
+
+def quarantine(corrupt: DataFrame, dataset: Dataset, quarantine_path: str, run_id: str) -> int:
+    """Keep rows of ``file_name`` and ``record_text`` as JSON, in place of what this run kept before; count them."""
     table = Table(corrupt.sparkSession, f"{quarantine_path}/{dataset.table}/{run_id}", "json")
-    if table.exists() or not corrupt.isEmpty():
-        code, run = F.lit(dataset.code).alias("dataset"), F.lit(run_id).alias("run_id")
-        table.write(corrupt.select(code, "file_name", "record_text", run).hint("rebalance"))
+    if not table.exists() and corrupt.isEmpty():
+        return 0
+    code, run = F.lit(dataset.code).alias("dataset"), F.lit(run_id).alias("run_id")
+    return table.write(corrupt.select(code, "file_name", "record_text", run).hint("rebalance")).rows
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The corrupt records of all tables and runs."""
-    tables = [
-        Table(spark, f"{quarantine_path}/{dataset.table}/{run.name}", "json")
-        for dataset in DATASETS.values()
-        for run in Location(spark, f"{quarantine_path}/{dataset.table}").entries()
-    ]
+    root = Location(spark, quarantine_path)
+    folders = [root / table.name for table in root.entries()]
+    tables = [Table(spark, f"{folder.path}/{run.name}", "json") for folder in folders for run in folder.entries()]
     return stack([report_frame(spark, [], QUARANTINE_SCHEMA), *(table.read() for table in tables if table.exists())])
 
 
+def source_file_name() -> Column:
+    """The ``file_name``, without its folder, from which a row was loaded."""
+    return F.substring_index("_ingest_source_file", "/", -1).alias("file_name")
+
+
+def describe_columns(files: Folder, dataset: Dataset, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """For each named column of each file: the file's rows, and how many values of what length or sum were stored."""
+    kinds = {it.name: it.dataType for it in stored.schema if not it.name.startswith("_ingest_")}
+    texts = [name for name, kind in kinds.items() if isinstance(kind, StringType)]
+    amounts = [name for name, kind in kinds.items() if isinstance(kind, DecimalType)]
+
+    def fill(name: str) -> Column:
+        value = F.col(quoted(name))
+        return F.struct(
+            F.count(value).alias("rows"),
+            (F.sum(F.length(value)) if name in texts else F.lit(None)).cast("bigint").alias("length"),
+            (F.sum(value) if name in amounts else F.lit(None)).cast(TOTAL).alias("usd"),
+        )
+
+    def as_sent(names: Iterable[str]) -> list[str]:
+        return [name.removeprefix("_source") for name in names]
+
+    fills = F.map_from_arrays(F.lit(as_sent(kinds)), F.array(*map(fill, kinds)))
+    loaded = stored.groupBy(source_file_name()).agg(F.count("*").alias("rows_loaded"), fills.alias("fills"))
+    kept_out = quarantined.groupBy("file_name").agg(F.count("*").alias("rows_quarantined"))
+    if dataset.dialect.header:
+        headers = file_headers(files.lines(), dataset.dialect)
+    else:
+        headers = files.files().withColumn("header", F.lit(list(dataset.columns)))
+
+    name = F.col("column_name")
+    own = F.try_element_at("fills", name)
+    return (
+        headers.join(loaded, "file_name", "left")
+        .join(kept_out, "file_name", "left")
+        .withColumn("column_name", F.explode(F.array_remove(F.array_distinct("header"), "")))
+        .select(
+            F.lit(dataset.code).alias("dataset"),
+            "file_name",
+            name,
+            F.zeroifnull("rows_loaded").alias("rows_loaded"),
+            F.zeroifnull("rows_quarantined").alias("rows_quarantined"),
+            F.zeroifnull(own["rows"]).alias("filled_rows"),
+            F.when(name.isin(as_sent(texts)), F.zeroifnull(own["length"])).alias("total_length"),
+            F.when(name.isin(as_sent(amounts)), as_total(own["usd"])).alias("total_usd"),
+        )
+    )
+
+
 def count_by_file(tables: Iterable[DataFrame], quarantined: DataFrame) -> DataFrame:
     """Per file: its rows in the stored bronze tables and in quarantine, and its distinct record ids."""
-    file_name = F.substring_index("_ingest_source_file", "/", -1).alias("file_name")
-    loaded = [table.select(file_name, "record_id", F.lit(True).alias("is_loaded")) for table in tables]
+    loaded = [table.select(source_file_name(), "record_id", F.lit(True).alias("is_loaded")) for table in tables]
     kept_out = quarantined.selectExpr("file_name", "cast(null as string) as record_id", "false as is_loaded")
     return (
         stack([kept_out, *loaded])
@@ -203,7 +285,44 @@ def header_drift(files: Folder) -> DataFrame:
     return placed.where(~F.col("declared_position").eqNullSafe(F.col("found_position"))).withColumn("drift", drift)
 
 
-def _all_columns(lines: DataFrame, dataset: Dataset) -> list[str]:
-    """The declared columns, then all others of any header. Names with a leading underscore are reserved."""
-    found = {row[0] for row in file_headers(lines).select(F.explode("header")).distinct().collect()}
-    return [*dataset.columns, *sorted(name for name in found - {"", *dataset.columns} if not name.startswith("_"))]
+def _stage_records(reader: RecordReader, stage: Callable[[DataFrame], Draft]) -> tuple[list[Draft], DataFrame, int]:
+    """The drafts of all sound records, the corrupt records, and the most lines that a record has.
+
+    The lines of multi-line records are withheld at first, and put together from there, which spares a scan.
+    """
+
+    def withheld(draft: Draft) -> DataFrame:
+        return draft.read(WITHHELD).select("_withheld_record.*")
+
+    single = stage(reader.pieces)
+    corrupt = withheld(single).where("first_line is null")
+    if not reader.has_spans:
+        return [single], corrupt, 1
+    seen, lines = Observation(), F.regexp_count("record_text", F.lit("\n")) + 1
+    spanning = stage(reader.rejoin(withheld(single)).observe(seen, F.max(lines).alias("lines")))
+    return [single, spanning], stack([corrupt, withheld(spanning)]), seen.get["lines"] or 1
+
+
+def _missing_columns(headers: Sequence[Sequence[str]], dataset: Dataset) -> list[str]:
+    def is_in(name: str, header: Sequence[str]) -> bool:
+        return name in header or OTHER_NAMES.get(name) in header
+
+    return [name for name in dataset.columns if not all(is_in(name, header) for header in headers)]
+
+
+def _announce(table: Table, run_id: str) -> None:
+    notice = load_notices(table) / f"{_LOAD_PREFIX}{quote(run_id, safe='')}"
+    if not notice.exists():
+        unlisted = load_notices(table) / f"_{uuid.uuid4().hex}"
+        unlisted.write_text(run_id)
+        unlisted.move_to(notice)
+
+
+def _warn_of_findings(load: BronzeLoad) -> None:
+    where = f"Run {load.run_id}, table {load.table}"
+    if load.rows_quarantined:
+        log.warning("%s: quarantined %d corrupt record(s)", where, load.rows_quarantined)
+    if load.missing_columns:
+        log.warning("%s: some headers lack the columns %s, which stay null", where, load.missing_columns)
+    if load.longest_record_lines > SUSPICIOUS_RECORD_LINES:
+        log.warning("%s: a record spans %d lines; a lost quote may have fused many", where, load.longest_record_lines)

@@ -1,11 +1,17 @@
-"""Gold: storing the star schema, keeping it up to date, and choosing which star readers get."""
+"""Gold: storing the star schema, keeping it up to date, and choosing which star readers get.
+
+Each table of a star is a plain Parquet folder. The highest-numbered JSON file in ``_served`` names the
+folder of the star that readers are to use, so all five tables switch at once.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +19,23 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import unknown_member_key
 from tallyhouse.functions.money import total
 from tallyhouse.functions.payments import is_deletion
-from tallyhouse.operators.changes import Changes, apply_changes, pair_up, record_changes
-from tallyhouse.operators.joins import can_broadcast, footprint, having_keys, sized, stack
-from tallyhouse.plans.star import DIMENSIONS, ENTITIES, FACT
-from tallyhouse.sources.compaction import compact
+from tallyhouse.operators.changes import Changes, Revision, clustered, pair_up, record_changes, revise, rows_with_keys
+from tallyhouse.operators.joins import having_keys, stack, stored_and_sized
+from tallyhouse.plans.star import ENTITIES, FACT, Entity
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES, compact
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.tables import Content, MissingTableError, Table
-from tallyhouse.workspace import materialize_and_measure, side_by_side
+from tallyhouse.sources.tables import Draft, MissingTableError, Table
+from tallyhouse.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
-# Freshly built tables are compacted only where their files are well below a scan's split size.
-GOLD_FILE_BYTES = 32 * 1024**2
+PARTITION_BY = ("program_year",)
+
+# About what a row of a large table of the star takes in Parquet. Most of it is one key that doesn't compress.
+ROW_BYTES = 100
+
+_HAS_BEEN_SERVED = "_has_been_served"
 
 
 @dataclass(frozen=True)
@@ -58,11 +69,24 @@ class EntityUpdate:
 
 @dataclass(frozen=True)
 class ServedStar:
-    """The five tables that readers get, and the run that built them."""
+    """What readers get: the star of a run, and the silver table that it was built from.
+
+    ``subset`` names the ways in which the run fell short of the whole population; it is empty for a full run.
+    """
 
+    spark: SparkSession
     run_id: str
     path: str
-    tables: Mapping[str, DataFrame]
+    silver_path: str
+    subset: Sequence[str]
+
+    @cached_property
+    def tables(self) -> Mapping[str, DataFrame]:
+        return read_star(self.spark, self.path)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return Table(self.spark, self.silver_path).read()
 
 
 def build_star(
@@ -74,67 +98,75 @@ def build_star(
     compact_tables: bool = True,
     unknown_members: bool = False,
     on_stored: Callable[[str], None] = lambda entity: None,
+    partition_by: Sequence[str] = PARTITION_BY,
+    file_bytes: int = TARGET_FILE_BYTES,
 ) -> list[EntityBuild]:
-    """Replace the listed tables of the star from the stored silver table.
+    """Replace the listed tables of a star that has never been served, from the stored silver table.
 
     Their files are written side by side; then the tables switch over in the listed order, the fact
-    last, so that its keys have their members. With ``unknown_members``, each dimension gets a row
-    for the facts that lack a value. ``on_stored`` hears of each table as it is replaced.
+    last, so that its keys have their members. With ``compact_tables``, each is written in files of about
+    ``file_bytes`` that hold one range of keys, and any that turn out much smaller are merged. With
+    ``unknown_members``, each dimension gets a row for the facts that lack a value. ``partition_by`` is for
+    the fact. ``on_stored`` hears of each table as it is replaced.
     """
     unknown = set(entities) - ENTITIES.keys()
     if unknown:
         raise ValueError(f"The star has no table called {sorted(unknown)}; it has {list(ENTITIES)}")
+    refuse_if_served(spark, star_path)
     payments = Table(spark, silver_path).read()
+    payment_count = payments.count() if compact_tables else None
     tables = {name: Table(spark, f"{star_path}/{name}") for name in sorted(entities, key=lambda name: name == FACT)}
 
-    drafts = side_by_side(spark, lambda name: _draft_entity(name, payments, tables[name], unknown_members), tables)
-    for content, build in drafts:
-        tables[build.entity].replace(content, label=run_id)
+    def write(name: str) -> tuple[list[Draft], EntityBuild]:
+        entity, own_partitions = ENTITIES[name], partition_by if name == FACT else ()
+        rows = entity.build(payments)
+        if compact_tables:
+            files = _files_wanted(entity, payments, payment_count, file_bytes)
+            rows = clustered(rows, own_partitions, [entity.key], files)
+        return _draft_entity(name, rows, tables[name], own_partitions, unknown_members)
+
+    written = side_by_side(spark, write, tables)
+    for drafts, build in written:
+        tables[build.entity].replace(*drafts)
         log.info("Run %s replaced %s", run_id, build)
         on_stored(build.entity)
     if compact_tables:
-        side_by_side(spark, lambda table: compact(table, GOLD_FILE_BYTES), tables.values())
-    return [build for _, build in drafts]
+        side_by_side(spark, lambda table: compact(table, file_bytes), tables.values())
+    return [build for _, build in written]
 
 
-def update_star(spark: SparkSession, silver_path: str, silver_changes: Changes, star_path: str) -> list[EntityUpdate]:
-    """Carry the changes of a merge into silver over to the stored star, the dimensions first.
+def update_star(payments: DataFrame, silver_changes: Changes, star_path: str) -> list[EntityUpdate]:
+    """Carry the changes of a merge over to the stored star, the dimensions first. ``payments`` include them.
 
-    Only rows whose key a changed payment had or has are worked out again, unless a dimension has too
-    many of them to broadcast. Members left without payments go, so the result equals a full rebuild
+    Only rows whose key a changed payment had or has are worked out again, and only files that hold one
+    that differs are rewritten. Members left without payments go, so the result equals a full rebuild
     without unknown members.
     """
-    payments = Table(spark, silver_path).read()
+    spark = payments.sparkSession
     changed_payments = stack(silver_changes.rows(side) for side in ("old", "new"))
-    tables = {name: Table(spark, f"{star_path}/{name}") for name in ENTITIES}
 
-    def affected(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def affected(name: str, table: Table) -> tuple[DataFrame, DataFrame]:
         """The stored rows that may be out of date, and the payments from which they follow now."""
         entity = ENTITIES[name]
         if name == FACT:
-            ids = sized(silver_changes.pairs.select(entity.key), silver_changes.key_bytes)
-            return having_keys(stored, ids, [entity.key]), silver_changes.rows("new").where(~is_deletion())
-        if entity.rows_are_independent:
-            distinct = changed_payments.select(entity.silver_key).distinct()
-            keys, measured = materialize_and_measure(distinct, "changed-keys", size=footprint(distinct))
-            if can_broadcast(spark, measured["size"]):
-                members = having_keys(stored, F.broadcast(keys.toDF(entity.key)), [entity.key])
-                return members, having_keys(payments, F.broadcast(keys), [entity.silver_key])
-        return stored, payments
-
-    def compare(name: str) -> tuple[int, Changes]:
-        entity, stored = ENTITIES[name], tables[name].read()
-        before, relevant = affected(name, stored)
-        pairs = pair_up(before, entity.build(relevant), [entity.key])
-        return stored.count(), record_changes(pairs, [entity.key], entity.partition_by)
-
-    compared = dict(zip(tables, side_by_side(spark, compare, tables), strict=True))
-    for names in (DIMENSIONS, [FACT]):
-        side_by_side(spark, lambda name: apply_changes(tables[name], compared[name][1]), names)
-    return [
-        EntityUpdate(name, rows_before, changes.inserted, changes.updated, changes.deleted)
-        for name, (rows_before, changes) in compared.items()
-    ]
+            current = silver_changes.rows("new").where(~is_deletion())
+            return rows_with_keys(table, silver_changes.changed_keys()), current
+        if not entity.rows_are_independent:
+            return table.read_files(), payments
+        keys = stored_and_sized(changed_payments.select(entity.silver_key).distinct(), "changed-keys")
+        return rows_with_keys(table, keys.toDF(entity.key)), having_keys(payments, keys, keys.columns)
+
+    def prepare(name: str) -> tuple[int, Revision]:
+        entity, table = ENTITIES[name], Table(spark, f"{star_path}/{name}")
+        before, relevant = affected(name, table)
+        changes = record_changes(pair_up(before, entity.build(relevant), [entity.key]), [entity.key])
+        return table.read().count(), revise(table, changes)
+
+    updates = []
+    for name, (rows_before, revision) in zip(ENTITIES, side_by_side(spark, prepare, ENTITIES), strict=True):
+        changes = revision.publish()
+        updates.append(EntityUpdate(name, rows_before, changes.inserted, changes.updated, changes.deleted))
+    return updates
 
 
 def read_star(spark: SparkSession, star_path: str, entities: Sequence[str] = tuple(ENTITIES)) -> dict[str, DataFrame]:
@@ -142,34 +174,55 @@ def read_star(spark: SparkSession, star_path: str, entities: Sequence[str] = tup
     return {name: Table(spark, f"{star_path}/{name}").read() for name in entities}
 
 
-def serve_star(spark: SparkSession, gold_path: str, star_path: str, run_id: str) -> None:
-    """Switch the readers of ``gold_path`` to the star's present tables, all five at once."""
-    versions = {name: Table(spark, f"{star_path}/{name}").versions.latest() for name in ENTITIES}
-    if not all(versions.values()):
+def serve_star(
+    spark: SparkSession, gold_path: str, star_path: str, run_id: str, silver_path: str, subset: Sequence[str] = ()
+) -> None:
+    """Switch the readers of ``gold_path`` to a star and its silver table, all at once."""
+    if not all(Table(spark, f"{star_path}/{name}").exists() for name in ENTITIES):
         raise MissingTableError(f"The star at {star_path} is incomplete and can't be served")
-    Journal(spark, f"{gold_path}/_served").write({"run_id": run_id, "path": star_path, "versions": versions})
+    mark = Location(spark, star_path) / _HAS_BEEN_SERVED
+    if not mark.exists():
+        mark.write_text(run_id)
+    pointer = {"run_id": run_id, "path": star_path, "silver_path": silver_path, "subset": list(subset)}
+    Journal(spark, f"{gold_path}/_served").write(pointer)
+
+
+def refuse_if_served(spark: SparkSession, star_path: str) -> None:
+    """Keep tables that have passed their gates, and that readers may be using, from being built again."""
+    if (Location(spark, star_path) / _HAS_BEEN_SERVED).exists():
+        raise FileExistsError(f"The star at {star_path} has been served; build another under a new run id")
+
+
+def served_star_if_any(spark: SparkSession, gold_path: str) -> ServedStar | None:
+    pointer = Journal(spark, f"{gold_path}/_served").read()
+    return pointer and ServedStar(spark, **pointer)
 
 
 def served_star(spark: SparkSession, gold_path: str) -> ServedStar:
     """The star of the last accepted run."""
-    pointer = Journal(spark, f"{gold_path}/_served").read()
-    if pointer is None:
+    served = served_star_if_any(spark, gold_path)
+    if served is None:
         raise MissingTableError(f"No star is served at {gold_path} yet")
-    path = pointer["path"]
-    tables = {name: Table(spark, f"{path}/{name}").read(version) for name, version in pointer["versions"].items()}
-    return ServedStar(pointer["run_id"], path, tables)
+    return served
+
+
+def _files_wanted(entity: Entity, payments: DataFrame, payment_count: int, file_bytes: int) -> int:
+    rows = payment_count
+    if entity.surrogate_key and rows * ROW_BYTES > file_bytes:
+        rows = payments.agg(F.approx_count_distinct(entity.silver_key)).first()[0]
+    return max(1, math.ceil(rows * ROW_BYTES / file_bytes))
 
 
-def _draft_entity(name: str, payments: DataFrame, table: Table, unknown_member: bool) -> tuple[Content, EntityBuild]:
-    entity = ENTITIES[name]
+def _draft_entity(
+    name: str, rows: DataFrame, table: Table, partition_by: Sequence[str], unknown_member: bool
+) -> tuple[list[Draft], EntityBuild]:
     if name == FACT:
-        draft = table.draft(entity.build(payments), entity.partition_by, metrics=[total().alias("total_usd")])
-        return draft.content, EntityBuild(name, draft.rows, False, draft.metrics["total_usd"])
+        draft = table.draft(rows, partition_by, metrics=[total().alias("total_usd")])
+        return [draft], EntityBuild(name, draft.rows, False, draft.metrics["total_usd"])
 
-    unknown_rows = F.count_if(F.col(entity.surrogate_key) == unknown_member_key()).alias("unknown_rows")
-    draft = table.draft(entity.build(payments), metrics=[unknown_rows])
+    surrogate_key = ENTITIES[name].surrogate_key
+    draft = table.draft(rows, metrics=[F.count_if(F.col(surrogate_key) == unknown_member_key()).alias("unknown_rows")])
     if not unknown_member or draft.metrics["unknown_rows"]:
-        return draft.content, EntityBuild(name, draft.rows, False, None)
-    key_only = table.spark.range(0, 1, numPartitions=1).select(unknown_member_key().alias(entity.surrogate_key))
-    folders = draft.content.folders + table.draft(key_only).content.folders
-    return draft.content.only(folders), EntityBuild(name, draft.rows + 1, True, None)
+        return [draft], EntityBuild(name, draft.rows, False, None)
+    key_only = table.spark.range(0, 1, numPartitions=1).select(unknown_member_key().alias(surrogate_key))
+    return [draft, table.draft(stack([rows.limit(0), key_only]))], EntityBuild(name, draft.rows + 1, True, None)

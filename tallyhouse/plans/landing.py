@@ -2,27 +2,33 @@
 
 The landing folder is the evidence of what the source delivered. Later jobs take their files from
 the manifest, which appears only when every file is in place, so they never see half a delivery.
+When a file is republished, its earlier edition moves to the place that its manifests name for it.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import posixpath
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import DATASETS
+from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.operators.joins import stack
+from tallyhouse.sources import transfer
+from tallyhouse.sources.dialect import Dialect
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import FileFolder, Folder, LineTable, open_folder
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.multiline import first_records
+from tallyhouse.sources.records import first_records
 from tallyhouse.sources.reports import report_frame
-from tallyhouse.sources.transfer import create_empty_files
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +37,14 @@ EXTRACT_NAME = r"\AOP_DTL_(GNRL|RSRCH|OWNRSHP)_PGYR(\d{4})_P(\d{8})_(\d{8})\.csv
 NAME_PARTS = ("dataset", "program_year", "published", "submitted")
 
 DEFAULT_HEAD_RECORDS = 400_000
+# A generous guess at a record's size, from which the search for a file's first records starts.
+_RECORD_BYTES = 2048
 
 MANIFEST_SCHEMA = """
     file_name string, dataset string, program_year string, published string, submitted string,
     size_bytes bigint, content_fingerprint string, run_id string, source_path string, landed_path string,
-    landed_bytes_before bigint, action string, extract_path string, extract_bytes bigint
+    landed_fingerprint string, landed_bytes_before bigint, action string, superseded_path string,
+    extract_path string, extract_bytes bigint
 """
 
 
@@ -76,6 +85,11 @@ def name_part(part: str) -> Column:
     return F.when(conforms(), F.regexp_extract("file_name", EXTRACT_NAME, NAME_PARTS.index(part) + 1))
 
 
+def dataset_of(file_name: str) -> str:
+    """The dataset code in a conforming name."""
+    return re.match(EXTRACT_NAME.removesuffix(r"\z"), file_name)[1]
+
+
 def catalogue(folder: Folder, scope: Scope = Scope()) -> DataFrame:
     """Every file with its size, its name's parts and a status: accepted, out_of_scope or rejected."""
     status = F.when(scope.covers(), "accepted").when(conforms(), "out_of_scope").otherwise("rejected")
@@ -91,13 +105,16 @@ def land(
     in_place: bool = False,
     head_records: int | None = None,
     allow_empty: bool = False,
+    trust_sizes: bool = False,
+    datasets: Collection[Dataset] = (),
 ) -> Landing:
     """Land the conforming files of a source folder or line table, and write the run's manifest.
 
-    A file that is already there at its full size is kept, so a stopped landing resumes where it
-    was. ``in_place`` copies nothing and lets the manifest point at the source folder. With
-    ``head_records``, later jobs of the run read head extracts instead of the full files. Having
-    nothing to land is an error unless ``allow_empty`` is set.
+    A file that has landed before is kept unless the source's has changed, so a stopped landing resumes
+    where it was. With ``trust_sizes`` only another size counts as a change. ``in_place`` copies nothing and
+    lets the manifest point at the source folder. With ``head_records``, later jobs of the run read head
+    extracts, cut by the dialects of ``datasets``, instead of the full files. Having nothing to land is an
+    error unless ``allow_empty`` is set.
     """
     source = open_folder(spark, source_path)
     if in_place and not isinstance(source, FileFolder):
@@ -112,28 +129,36 @@ def land(
 
     sizes = {file.file_name: file.size_bytes for file in accepted}
     before = source if in_place else open_folder(spark, landing_path)
-    _deliver(source, {name: size for name, size in sizes.items() if before.sizes.get(name) != size}, before.path)
+    same_size = [name for name, size in sizes.items() if before.sizes.get(name) == size]
+    source_prints, changed = ({}, ()) if in_place else _compare(source.only(same_size), before.only(same_size))
+    kept = set(same_size).difference(() if trust_sizes else changed)
+    _deliver(source, {name: size for name, size in sizes.items() if name not in kept}, before.path)
     landed = FileFolder(spark, before.path, sizes)
-    fingerprints = {file.file_name: file.fingerprint for file in landed.fingerprints().collect()}
+    landed_prints = _fingerprints(landed)
 
     manifest = {
-        file.file_name: {
+        name: {
             **{column: file[column] for column in ("file_name", *NAME_PARTS, "size_bytes")},
-            "content_fingerprint": fingerprints[file.file_name],
+            "content_fingerprint": source_prints.get(name, landed_prints[name]),
             "run_id": run_id,
-            "source_path": f"{source.path}/{file.file_name}",
-            "landed_path": f"{landed.path}/{file.file_name}",
-            "landed_bytes_before": before.sizes.get(file.file_name),
-            "action": _action(before.sizes.get(file.file_name), file.size_bytes),
+            "source_path": f"{source.path}/{name}",
+            "landed_path": f"{landed.path}/{name}",
+            "landed_fingerprint": landed_prints[name],
+            "landed_bytes_before": before.sizes.get(name),
+            "action": "kept" if name in kept else "replaced" if name in before.sizes else "copied",
+            "superseded_path": _place_when_superseded(Location(spark, landed.path), name).path,
         }
-        for file in accepted
+        for name, file in zip(sizes, accepted, strict=True)
     }
     if head_records:
         extracts_path = f"{landing_path}/_extracts/{run_id}"
-        for extract in cut_head_extracts(landed, extracts_path, [head_records]).collect():
-            manifest[extract.file_name].update(
-                extract_path=f"{extracts_path}/{extract.extract_name}", extract_bytes=extract.size_bytes
-            )
+        dialects = {dataset.code: dataset.dialect for dataset in (*DATASETS.values(), *datasets)}
+        for dialect in {dialects[file.dataset] for file in accepted}:
+            files = landed.only([file.file_name for file in accepted if dialects[file.dataset] == dialect])
+            for extract in cut_head_extracts(files, extracts_path, [head_records], dialect).collect():
+                manifest[extract.file_name].update(
+                    extract_path=f"{extracts_path}/{extract.extract_name}", extract_bytes=extract.size_bytes
+                )
     manifest_path = _manifests(spark, landing_path, run_id).write(list(manifest.values()))
     out_of_scope = [file.file_name for file in listed if file.status == "out_of_scope"]
     return Landing(run_id, manifest_path, len(sizes), sum(sizes.values()), rejected, out_of_scope)
@@ -149,6 +174,29 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     return spark.read.json(manifest_path, schema=MANIFEST_SCHEMA, multiLine=True)
 
 
+def files_of_manifest(spark: SparkSession, manifest_path: str, dataset: str, verify: bool = False) -> FileFolder:
+    """What a run is to load of a dataset: its head extracts, or else the very editions that it landed.
+
+    With ``verify``, it is an error if one of those editions is missing or differs in size or fingerprint.
+    """
+    entries = [entry for entry in json.loads(Location(spark, manifest_path).read_text()) if entry["dataset"] == dataset]
+    folder = posixpath.dirname(entries[0]["landed_path"] if entries else manifest_path)
+
+    def edition(entry: Mapping[str, str]) -> str:
+        is_superseded = Location(spark, entry["superseded_path"]).exists()
+        return entry["superseded_path" if is_superseded else "landed_path"].removeprefix(f"{folder}/")
+
+    editions = {edition(entry): entry for entry in entries}
+    files = FileFolder(spark, folder, {path: entry["size_bytes"] for path, entry in editions.items()})
+    if verify:
+        _verify(files, {path: entry["landed_fingerprint"] for path, entry in editions.items()})
+    extracts = {entry["extract_path"]: entry["extract_bytes"] for entry in entries if "extract_path" in entry}
+    if not extracts:
+        return files
+    sizes = {posixpath.basename(path): size for path, size in extracts.items()}
+    return FileFolder(spark, posixpath.dirname(min(extracts)), sizes)
+
+
 def summarize_manifest(manifest: DataFrame) -> DataFrame:
     """One row: the files and bytes landed, and the years and datasets they cover."""
     return manifest.agg(
@@ -179,7 +227,9 @@ def detect_changes(source: Folder, landed: Folder) -> DataFrame:
     )
 
 
-def cut_head_extracts(folder: Folder, target_path: str, limits: Sequence[int] = (DEFAULT_HEAD_RECORDS,)) -> DataFrame:
+def cut_head_extracts(
+    folder: Folder, target_path: str, limits: Sequence[int] = (DEFAULT_HEAD_RECORDS,), dialect: Dialect = Dialect()
+) -> DataFrame:
     """Write each file's header and first records, once per limit, for trial runs; describe the extracts.
 
     Records are counted, not lines, so one that spans several lines is never cut.
@@ -189,7 +239,7 @@ def cut_head_extracts(folder: Folder, target_path: str, limits: Sequence[int] =
         name = F.format_string("%s__dev%d.csv", F.regexp_replace("file_name", r"\.csv\z", ""), "row_limit")
         return rows.withColumn("row_limit", F.explode(F.lit(sorted(set(limits))))).withColumn("extract_name", name)
 
-    heads = materialize(first_records(folder.lines(), max(limits)), "head-records")
+    heads = _head_records(folder, max(limits), dialect)
     kept = once_per_limit(heads).where(F.col("record_no") <= F.col("row_limit"))
     described = (
         stack([kept, once_per_limit(folder.files().select("file_name"))])
@@ -210,10 +260,59 @@ def _manifests(spark: SparkSession, landing_path: str, run_id: str) -> Journal:
     return Journal(spark, f"{landing_path}/_manifest/{run_id}")
 
 
-def _action(bytes_before: int | None, size_bytes: int) -> str:
-    if bytes_before is None:
-        return "copied"
-    return "kept" if bytes_before == size_bytes else "replaced"
+def _fingerprints(folder: Folder) -> dict[str, str]:
+    return {file.file_name: file.fingerprint for file in folder.fingerprints().collect()}
+
+
+def _compare(source: Folder, landed: FileFolder) -> tuple[dict[str, str], list[str]]:
+    """The source's fingerprints of files that have landed at the same size, and which of them have changed.
+
+    A fingerprint covers only a file's beginning, so a longer file also counts if it was written after its copy.
+    """
+    if not landed.sizes:
+        return {}, []
+    spark = landed.spark
+    new, old = together(spark, lambda: _fingerprints(source), lambda: _fingerprints(landed))
+
+    def may_differ_later(name: str) -> bool:
+        if landed.sizes[name] <= transfer.FINGERPRINT_BYTES:
+            return False
+        original = Location(spark, f"{source.path}/{name}" if isinstance(source, FileFolder) else source.path)
+        return original.modified_at() > Location(spark, f"{landed.path}/{name}").modified_at()
+
+    return new, [name for name in new if new[name] != old[name] or may_differ_later(name)]
+
+
+def _verify(files: FileFolder, fingerprints: Mapping[str, str]) -> None:
+    found = {path: Location(files.spark, f"{files.path}/{path}") for path in files.sizes}
+    if missing := [file.path for file in found.values() if not file.exists()]:
+        raise FileNotFoundError(f"Files that the manifest lists are gone: {missing}")
+    now = {path: (found[path].size_bytes(), fingerprint) for path, fingerprint in _fingerprints(files).items()}
+    if altered := [path for path, size in files.sizes.items() if now[path] != (size, fingerprints[path])]:
+        raise OSError(f"Files in {files.path} are no longer as the manifest describes them: {altered}")
+
+
+def _place_when_superseded(folder: Location, name: str) -> Location:
+    """Where the file's present edition goes once another lands. A name's editions are numbered from 1."""
+    editions = folder / f"_replaced/{name}"
+    return next(place for number in count(1) if not (place := editions / f"{number}/{name}").exists())
+
+
+def _head_records(folder: Folder, records: int, dialect: Dialect) -> DataFrame:
+    """The first records, stored. Of real files, only as much is read as proves to hold them."""
+    size_bytes = _RECORD_BYTES * (records + 2)
+    while True:
+        read = folder.beginnings(size_bytes) if isinstance(folder, FileFolder) else folder
+        heads = materialize(first_records(read.lines(), records + 1, dialect), "head-records")
+        if read is folder:
+            return heads
+        # The records are whole if a further one follows them, and no quote in them waits to be closed.
+        has_more = F.max("record_no") > records
+        is_open = F.bool_or((F.col("record_no") <= records) & dialect.ends_in_quotes(F.col("record_text")))
+        whole = heads.groupBy("file_name").agg((has_more & ~is_open).alias("whole")).where("whole").collect()
+        if {name for name, size in folder.sizes.items() if size > size_bytes} <= {file.file_name for file in whole}:
+            return heads
+        size_bytes *= 8
 
 
 def _deliver(source: Folder, sizes: Mapping[str, int], target_path: str) -> None:
@@ -224,14 +323,15 @@ def _deliver(source: Folder, sizes: Mapping[str, int], target_path: str) -> None
     if not sizes:
         return
     target = Location(source.spark, target_path)
-    attempt = uuid.uuid4().hex
-    incoming = target / f"_incoming/{attempt}"
+    incoming = target / f"_incoming/{uuid.uuid4().hex}"
     source.only(sizes).copy_to(incoming)
-    create_empty_files(source.spark, [name for name, size in sizes.items() if not size], incoming.qualified())
-    if open_folder(source.spark, incoming.path).sizes != sizes:
-        raise OSError(f"The files of {source.path} changed while they were being copied")
+    transfer.create_empty_files(source.spark, [name for name, size in sizes.items() if not size], incoming.qualified())
+    has_grown = isinstance(source, FileFolder) and sizes.items() - open_folder(source.spark, source.path).sizes.items()
+    if has_grown or open_folder(source.spark, incoming.path).sizes != sizes:
+        causes = f"they changed while they were being copied, or not every executor has mounted {target_path}"
+        raise OSError(f"The copies of the files of {source.path} are incomplete: {causes}")
     for name in sizes:
         final = target / name
         if final.exists():
-            final.move_to(target / f"_replaced/{attempt}/{name}")
+            final.move_to(_place_when_superseded(target, name))
         (incoming / name).move_to(final)

@@ -6,26 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_deletion
-from tallyhouse.operators.changes import Changes, upsert_latest
+from tallyhouse.operators.changes import Changes, Revision, upsert_latest
 from tallyhouse.plans.silver import PAYMENT_KEY, VERSION_ORDER, cleanse, deletions_withheld, store_silver, with_keys
 from tallyhouse.sources.tables import Table
 
 
-def merge_into_silver(conformed: DataFrame, silver_path: str) -> Changes:
-    """Merge conformed bronze rows into an existing silver table, and return what changed.
+def prepare_merge(conformed: DataFrame, silver_path: str) -> Revision:
+    """Work out and write, but don't yet publish, what conformed bronze rows change in an existing silver table.
 
     A row wins only if it outranks the stored version, which may be a remembered deletion. So the
-    order of merges doesn't matter, and merging the same rows again changes nothing.
+    order of merges doesn't matter, and merging the same rows again changes and writes nothing.
     """
     table = Table(conformed.sparkSession, silver_path)
     return upsert_latest(table, with_keys(cleanse(conformed)), PAYMENT_KEY, VERSION_ORDER, deletions_withheld())
 
 
+def merge_into_silver(conformed: DataFrame, silver_path: str) -> Changes:
+    """Merge conformed bronze rows into an existing silver table, and return what changed."""
+    return prepare_merge(conformed, silver_path).publish()
+
+
 def merge_or_create(conformed: DataFrame, silver_path: str) -> Changes | None:
     """Like ``merge_into_silver``, but the first rows create the table; there are no changes to report then."""
     if Table(conformed.sparkSession, silver_path).exists():
         return merge_into_silver(conformed, silver_path)
-    store_silver(conformed, silver_path)
+    store_silver(conformed, silver_path, cluster=True)
     return None
 
 

@@ -4,8 +4,8 @@
              └─ research load ─ gate ──┘
 
 Every finished stage leaves a record. Started again under the same run id, a run does only the
-stages without one. It builds its star apart from the served one, and readers are switched over
-only after the last gate.
+stages without one. It builds its silver table and its star apart from the served ones, and readers
+are switched over only after the last gate.
 """
 
 from __future__ import annotations
@@ -15,21 +15,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from decimal import Decimal
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.datasets import GENERAL, PAYMENT_DATASETS, RESEARCH
+from tallyhouse.datasets import PAYMENT_DATASETS, Dataset
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.bronze import landed_files, load_bronze, time_after, utc_now
-from tallyhouse.plans.gold import build_star, serve_star
-from tallyhouse.plans.landing import Scope, land
-from tallyhouse.plans.silver import BronzeSource, bronze_sources, build_silver, read_sources
-from tallyhouse.plans.star import FACT
+from tallyhouse.plans import bronze, gold, landing, merge, silver, star
+from tallyhouse.plans.runs import FAILED, SKIPPED, SUCCEEDED, RunLog, RunRejectedError, StageOutcome
+from tallyhouse.plans.silver import SILVER_SOURCES
 from tallyhouse.quality.checks import Expectation
 from tallyhouse.quality.expectations import GATES
-from tallyhouse.quality.gate import run_gate
+from tallyhouse.quality.gate import GateReport, run_gate
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.reports import report_frame
 from tallyhouse.sources.tables import Table
@@ -48,58 +46,67 @@ STAGES = (
     "gold_star_schema",
     "gate_gold_fact",
 )
-SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The partition columns of bronze, of silver and of the fact. Those that a table lacks are ignored."""
+
+    bronze: Sequence[str] = bronze.PARTITION_BY
+    silver: Sequence[str] = silver.PARTITION_BY
+    gold: Sequence[str] = gold.PARTITION_BY
 
 
 @dataclass(frozen=True)
 class RefreshOptions:
-    """How a run departs from a full, enforced refresh.
+    """How a run departs from a full, enforced refresh of the published extracts.
 
-    ``peers`` restricts both loads to the manufacturers it names, unless ``restrict_to_peers`` is
-    off. ``earlier_bronze`` are tables of earlier loads to which this run's files are added as the
-    newest load; they are gated and refined with it, but not copied.
+    ``datasets`` are loaded into bronze, and ``silver_sources`` gives the payment category for the codes
+    of those that go on to silver. ``peers`` restricts the loads to the manufacturers it names, unless
+    ``restrict_to_peers`` is off. ``earlier_bronze`` are tables of earlier loads to which this run's files
+    are added as the newest load; they are gated and refined with it, but not copied. A run that covers only
+    a subset takes the place of a full one only with ``replace_full_star``.
     """
 
     enforce: bool = True
     gates: Mapping[str, Sequence[Expectation]] = field(default_factory=lambda: GATES)
-    scope: Scope = Scope()
+    scope: landing.Scope = landing.Scope()
     land_in_place: bool = False
     head_records: int | None = None
-    keep_undeclared_columns: bool = False
+    datasets: Sequence[Dataset] = tuple(PAYMENT_DATASETS.values())
+    keep_undeclared_columns: bool = True
     peers: DataFrame | None = None
     restrict_to_peers: bool = True
-    earlier_bronze: Sequence[BronzeSource] = ()
+    earlier_bronze: Sequence[silver.BronzeSource] = ()
+    silver_sources: Mapping[str, str] = field(default_factory=lambda: SILVER_SOURCES)
+    partition_by: Partitioning = Partitioning()
+    cluster_silver: bool = False
     compact_tables: bool = True
+    gold_file_bytes: int = TARGET_FILE_BYTES
+    replace_full_star: bool = False
 
-
-@dataclass(frozen=True)
-class StageOutcome:
-    """The lasting record of a stage. ``total_usd`` is text, so that JSON keeps it exact."""
-
-    status: str = SUCCEEDED
-    row_count: int | None = None
-    checks_passed: int | None = None
-    checks_failed: int | None = None
-    total_usd: str | None = None
-    details: dict[str, Any] = field(default_factory=dict)
+    def __post_init__(self) -> None:
+        if not self.silver_sources or self.silver_sources.keys() - {dataset.code for dataset in self.datasets}:
+            raise ValueError("Silver needs at least one source, and each must be a dataset that is loaded")
 
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The outcome of every stage of a run, in running order."""
+    """The outcome of every stage of a run, in running order, and whether its star was ``served``."""
 
     run_id: str
     stages: Mapping[str, StageOutcome]
+    served: bool
 
     @property
     def accepted(self) -> bool:
-        """No gate stopped the run, so its star is served."""
-        return all(outcome.status == SUCCEEDED for outcome in self.stages.values())
+        """No gate stopped the run."""
+        return all(outcome.status != FAILED for outcome in self.stages.values())
 
     @property
     def covers_subset(self) -> bool:
-        """The run saw only peers or head extracts, so it supports no claim about the whole population."""
-        return any(outcome.details.get("subset") for outcome in self.stages.values())
+        """The run left out files, records or manufacturers, so it supports no claim about the whole population."""
+        return any(outcome.subset for outcome in self.stages.values())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -118,143 +125,217 @@ def refresh(
     options: RefreshOptions | None = None,
     on_progress: Callable[[str], None] = lambda step: None,
 ) -> RefreshReport:
-    """Run or resume the flow. A rejected run leaves a failure notice and the served star as it was.
+    """Run or resume the flow. A rejected run leaves a failure notice and what is served as it was.
 
     ``on_progress`` hears the name of each stage and gold table as it is finished.
     """
-    return _Run(spark, source_path, lakehouse, run_id, options or RefreshOptions(), on_progress).execute()
+    run = Run(spark, lakehouse, run_id, options or RefreshOptions(), on_progress)
+    finished = run.log.outcomes
+    log.info("Starting run %s, which has finished %s so far", run_id, sorted(finished) or "nothing")
+
+    def once(stage: str, job: Callable[[], object]) -> None:
+        if stage not in finished:
+            job()
+
+    def gate_once(gate: str) -> None:
+        if gate in run.gates:
+            once(gate, lambda: run.gate(gate, once_per_run=True))
+
+    def load_and_gate(dataset: Dataset) -> None:
+        once(f"bronze_{dataset.name}_load", lambda: run.load(dataset))
+        gate_once(f"gate_bronze_{dataset.name}")
+
+    once("landing", lambda: run.land(source_path))
+    side_by_side(spark, load_and_gate, run.options.datasets)
+    if not run.log.failed_gates:
+        once("silver_payments", run.build_silver)
+        gate_once("gate_silver_payments")
+    if not run.log.failed_gates:
+        once("gold_star_schema", run.build_gold)
+        gate_once("gate_gold_fact")
+
+    if run.log.failed_gates:
+        once("failure_notice", run.give_notice)
+    elif objection := run.objection_to_serving():
+        log.warning("%s", objection)
+    else:
+        once("serving", run.serve)
+    further = sorted(stage for stage in finished.keys() - set(STAGES) if "bronze" in stage)
+    stages = {stage: finished.get(stage, StageOutcome(SKIPPED)) for stage in (*STAGES, *further)}
+    return RefreshReport(run_id, stages, "serving" in finished)
+
+
+class Run:
+    """The stages of one run, for ``refresh`` or a scheduler to call. Each does its work and records its outcome."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        lakehouse: Lakehouse,
+        run_id: str,
+        options: RefreshOptions,
+        on_progress: Callable[[str], None] = lambda step: None,
+    ):
+        self.spark, self.lakehouse, self.run_id, self.options = spark, lakehouse, run_id, options
+        self.log = RunLog(spark, lakehouse, run_id)
+        self.silver_path, self.star_path = lakehouse.silver_of(run_id), lakehouse.star(run_id)
+        self.sources = silver.bronze_sources(lakehouse.bronze, options.datasets, options.silver_sources)
+        self._on_progress = on_progress
 
-
-def gated_tables(lakehouse: Lakehouse, run_id: str) -> dict[str, str]:
-    """The path of the table that each gate of a run checks."""
-    return {
-        "gate_bronze_general": lakehouse.bronze_table(GENERAL),
-        "gate_bronze_research": lakehouse.bronze_table(RESEARCH),
-        "gate_silver_payments": lakehouse.silver_payments,
-        "gate_gold_fact": f"{lakehouse.star(run_id)}/{FACT}",
-    }
-
-
-@dataclass
-class _Run:
-    spark: SparkSession
-    source_path: str
-    lakehouse: Lakehouse
-    run_id: str
-    options: RefreshOptions
-    on_progress: Callable[[str], None]
-    outcomes: dict[str, StageOutcome] = field(default_factory=dict)
-
-    def execute(self) -> RefreshReport:
-        log.info("Starting run %s", self.run_id)
-        self._once("landing", self._land)
-        side_by_side(self.spark, self._load_and_gate, bronze_sources(self.lakehouse.bronze))
-        if not self._failed_gates():
-            self._once("silver_payments", self._build_silver)
-            self._gate("gate_silver_payments")
-        if not self._failed_gates():
-            self._once("gold_star_schema", self._build_gold)
-            self._gate("gate_gold_fact")
-        self._once("conclusion", self._give_notice if self._failed_gates() else self._serve)
-        return RefreshReport(self.run_id, {stage: self.outcomes.get(stage, StageOutcome(SKIPPED)) for stage in STAGES})
-
-    def _once(self, stage: str, job: Callable[[], StageOutcome]) -> None:
-        record = Journal(self.spark, self.lakehouse.stage_record(self.run_id, stage))
-        finished = record.read()
-        if finished:
-            log.info("Run %s has already finished %s", self.run_id, stage)
-            self.outcomes[stage] = StageOutcome(**finished)
-            return
-        self.outcomes[stage] = job()
-        record.write(asdict(self.outcomes[stage]))
-        self.on_progress(stage)
-
-    def _failed_gates(self) -> list[str]:
-        return [stage for stage in STAGES if stage in self.outcomes and self.outcomes[stage].status == FAILED]
-
-    def _land(self) -> StageOutcome:
+    @property
+    def gates(self) -> dict[str, list[str]]:
+        """The gates that the run has to pass, each with the tables whose rows it checks."""
         options = self.options
-        landing = land(
-            self.spark,
-            self.source_path,
-            self.lakehouse.landing,
-            self.run_id,
-            options.scope,
-            options.land_in_place,
-            options.head_records,
-        )
-        earlier = options.earlier_bronze
-        loaded_at = time_after(read_sources(self.spark, earlier).values()) if earlier else utc_now()
-        details = {**asdict(landing), "loaded_at": loaded_at.isoformat(), "subset": bool(options.head_records)}
-        return StageOutcome(row_count=landing.files_landed, details=details)
-
-    def _load_and_gate(self, target: BronzeSource) -> None:
-        name = target.category.lower()
-        self._once(f"bronze_{name}_load", lambda: self._load(target))
-        earlier = [source.path for source in self.options.earlier_bronze if source.category == target.category]
-        self._gate(f"gate_bronze_{name}", *earlier)
-
-    def _load(self, target: BronzeSource) -> StageOutcome:
-        dataset, landing = PAYMENT_DATASETS[target.category], self.outcomes["landing"].details
-        load = load_bronze(
-            landed_files(self.spark, dataset, self.lakehouse.landing, landing["manifest_path"]),
+        tables = {"gate_silver_payments": [self.silver_path], "gate_gold_fact": [f"{self.star_path}/{star.FACT}"]}
+        for dataset in options.datasets:
+            category = options.silver_sources.get(dataset.code)
+            earlier = [source.path for source in options.earlier_bronze if source.category == category]
+            tables[f"gate_bronze_{dataset.name}"] = [*earlier, self.lakehouse.bronze_table(dataset)]
+        return {gate: tables[gate] for gate in options.gates if gate in tables}
+
+    def land(self, source_path: str) -> StageOutcome:
+        """Land the source files, and fix the load time that all rows of the run will share."""
+        options = self.options
+        how = {"in_place": options.land_in_place, "head_records": options.head_records, "datasets": options.datasets}
+        landed = landing.land(self.spark, source_path, self.lakehouse.landing, self.run_id, options.scope, **how)
+        earlier = silver.read_sources(self.spark, options.earlier_bronze) if options.earlier_bronze else {}
+        loaded_at = bronze.time_after(earlier.values()) if earlier else bronze.utc_now()
+        leaves_out = {
+            "head extracts": options.head_records,
+            "files in scope": any(landing.dataset_of(name) in SILVER_SOURCES for name in landed.out_of_scope),
+        }
+        details = {**asdict(landed), "loaded_at": loaded_at.isoformat()}
+        subset = [way for way, applies in leaves_out.items() if applies]
+        return self._record("landing", row_count=landed.files_landed, details=details, subset=subset)
+
+    def load(self, dataset: Dataset, append: bool = False) -> StageOutcome:
+        """Load a dataset's files from the run's manifest or, if the run has landed nothing, from the landing folder."""
+        options = self.options
+        landed = self.log.outcomes.get("landing", StageOutcome()).details
+        manifest_path = landing.manifest_of(self.spark, self.lakehouse.landing, self.run_id)
+        load = bronze.load_bronze(
+            bronze.landed_files(self.spark, dataset, self.lakehouse.landing, manifest_path),
             dataset,
-            target.path,
+            self.lakehouse.bronze_table(dataset),
             self.lakehouse.quarantine,
             self.run_id,
-            loaded_at=datetime.fromisoformat(landing["loaded_at"]),
-            peers=self.options.peers if self.options.restrict_to_peers else None,
-            keep_undeclared=self.options.keep_undeclared_columns,
+            loaded_at=datetime.fromisoformat(landed["loaded_at"]) if landed else None,
+            peers=options.peers if options.restrict_to_peers else None,
+            append=append,
+            keep_undeclared=options.keep_undeclared_columns,
+            partition_by=options.partition_by.bronze,
+        )
+        stage, subset = f"bronze_{dataset.name}_load", ["peer group"] if load.peers_only else []
+        return self._record(stage, row_count=load.rows_written, details=asdict(load), subset=subset)
+
+    def build_silver(self) -> StageOutcome:
+        """Build the run's silver table from what the bronze tables hold."""
+        options = self.options
+        gold.refuse_if_served(self.spark, self.star_path)
+        sources = [*options.earlier_bronze, *self.sources]
+        build = silver.build_silver(
+            self.spark, sources, self.silver_path, self.run_id, options.partition_by.silver, options.cluster_silver
         )
-        if load.peers_only:
-            log.warning("Run %s covers only the peer group's rows of %s", self.run_id, dataset.table)
-        details = {"rows_quarantined": load.rows_quarantined, "subset": load.peers_only}
-        return StageOutcome(row_count=load.rows_written, details=details)
-
-    def _build_silver(self) -> StageOutcome:
-        sources = [*self.options.earlier_bronze, *bronze_sources(self.lakehouse.bronze)]
-        build = build_silver(self.spark, sources, self.lakehouse.silver_payments, self.run_id)
-        details = {"rows_in": build.rows_in, "rows_removed": build.rows_removed}
-        return StageOutcome(row_count=build.rows_out, total_usd=str(build.total_usd), details=details)
-
-    def _build_gold(self) -> StageOutcome:
-        builds = build_star(
+        return self._record(
+            "silver_payments",
+            row_count=build.rows_out,
+            total_usd=str(build.total_usd),
+            details={**asdict(build), "total_usd": str(build.total_usd)},
+            subset=self._subset_in_bronze(),
+        )
+
+    def build_gold(self, entities: Sequence[str] = tuple(star.ENTITIES)) -> StageOutcome:
+        """Build the run's star from its silver table, without serving it yet."""
+        builds = gold.build_star(
             self.spark,
-            self.lakehouse.silver_payments,
-            self.lakehouse.star(self.run_id),
+            self.silver_path,
+            self.star_path,
             self.run_id,
-            compact_tables=self.options.compact_tables,
-            on_stored=self.on_progress,
+            entities,
+            self.options.compact_tables,
+            on_stored=self._on_progress,
+            partition_by=self.options.partition_by.gold,
+            file_bytes=self.options.gold_file_bytes,
+        )
+        rows, last = {build.entity: build.rows_written for build in builds}, builds[-1]
+        total_usd = None if last.total_usd is None else str(last.total_usd)
+        return self._record("gold_star_schema", row_count=rows.get(star.FACT), total_usd=total_usd, details=rows)
+
+    def gate(self, gate: str, rows: DataFrame | None = None, once_per_run: bool = False) -> GateReport:
+        """Check the gate's tables, or the ``rows`` that they are about to get. A failure is recorded, not raised."""
+        rows = stack(Table(self.spark, path).read() for path in self.gates[gate]) if rows is None else rows
+        checks, results_path = self.options.gates[gate], self.lakehouse.check_results
+        report = run_gate(self.spark, gate, rows, checks, results_path, self.run_id, False, once_per_run=once_per_run)
+        self._record(
+            gate,
+            status=FAILED if report.errors and self.options.enforce else SUCCEEDED,
+            row_count=report.rows_checked,
+            checks_passed=report.checks_passed,
+            checks_failed=report.checks_failed,
+            details={"failed_errors": [error.asDict() for error in report.errors], "message": report.failure_message},
         )
-        fact, details = builds[-1], {build.entity: build.rows_written for build in builds}
-        return StageOutcome(row_count=fact.rows_written, total_usd=str(fact.total_usd), details=details)
-
-    def _gate(self, gate: str, *earlier_tables: str) -> None:
-        def check() -> StageOutcome:
-            paths = [*earlier_tables, gated_tables(self.lakehouse, self.run_id)[gate]]
-            report = run_gate(
-                self.spark,
-                gate,
-                stack(Table(self.spark, path).read() for path in paths),
-                self.options.gates[gate],
-                self.lakehouse.check_results,
-                self.run_id,
-                enforce=False,
-                once_per_run=True,
+        return report
+
+    def objection_to_serving(self) -> str | None:
+        """Why readers may not be switched to this run, if there is a reason."""
+        if self.log.failed_gates:
+            return f"Run {self.run_id} was rejected by {self.log.failed_gates}"
+        unchecked = [gate for gate in self.gates if gate not in self.log.outcomes]
+        if unchecked and self.options.enforce:
+            return f"Run {self.run_id} has yet to pass {unchecked}"
+        served = gold.served_star_if_any(self.spark, self.lakehouse.gold)
+        if self.log.subset and served and not served.subset and not self.options.replace_full_star:
+            return (
+                f"Run {self.run_id} covers only a subset ({', '.join(self.log.subset)}), so the full star of "
+                f"run {served.run_id} stays served; set replace_full_star to serve it all the same"
             )
-            status = FAILED if report.errors and self.options.enforce else SUCCEEDED
-            details = {"failed_errors": [error.asDict() for error in report.errors], "message": report.failure_message}
-            return StageOutcome(status, report.rows_checked, report.checks_passed, report.checks_failed, None, details)
-
-        self._once(gate, check)
-
-    def _serve(self) -> StageOutcome:
-        serve_star(self.spark, self.lakehouse.gold, self.lakehouse.star(self.run_id), self.run_id)
-        return StageOutcome()
-
-    def _give_notice(self) -> StageOutcome:
-        gates = {gate: self.outcomes[gate].details for gate in self._failed_gates()}
+        return None
+
+    def serve(self) -> StageOutcome:
+        """Switch readers to the run's silver table and star, unless there is an objection."""
+        if objection := self.objection_to_serving():
+            raise RunRejectedError(objection)
+        gold.serve_star(self.spark, self.lakehouse.gold, self.star_path, self.run_id, self.silver_path, self.log.subset)
+        return self._record("serving", details={"served": self.star_path})
+
+    def merge(self) -> StageOutcome:
+        """Merge the bronze rows that this run loaded into the served silver table and star, if the outcome passes.
+
+        Silver is changed last, so a merge that was stopped finds the same changes again and completes them.
+        """
+        served = gold.served_star(self.spark, self.lakehouse.gold)
+        rows = silver.conform_all(silver.read_sources(self.spark, self.sources))
+        revision = merge.prepare_merge(rows.where(rows["_ingest_run_id"] == self.run_id), served.silver_path)
+        payments = revision.preview()
+        self.gate("gate_silver_payments", payments)
+        self.gate("gate_gold_fact", star.fact_payment(payments))
+        if self.log.failed_gates:
+            raise RunRejectedError(f"Run {self.run_id} was rejected; see {self.give_notice().details['notice_path']}")
+        updates = gold.update_star(payments, revision.changes, served.path)
+        actions = merge.change_log(revision.publish()).groupBy("action").count().collect()
+        return self._record("merge", details={"payments": dict(actions), "star": list(map(asdict, updates))})
+
+    def give_notice(self) -> StageOutcome:
+        """Write the notice that names the run and each error check that rejected it."""
+        gates = {gate: self.log.outcomes[gate].details for gate in self.log.failed_gates}
         notice = Journal(self.spark, self.lakehouse.failure_notice(self.run_id))
         path = notice.write({"run_id": self.run_id, "failed_gates": gates})
         log.error("Run %s was rejected by %s; the served star is unchanged. See %s", self.run_id, list(gates), path)
-        return StageOutcome(FAILED, details={"notice_path": path})
+        return self._record("failure_notice", details={"notice_path": path})
+
+    def _subset_in_bronze(self) -> list[str]:
+        """How bronze falls short of the population, whichever runs loaded it. One full load makes a table whole."""
+        ways = {"some datasets"} if SILVER_SOURCES.keys() - self.options.silver_sources.keys() else set()
+        for source in self.sources:
+            table = Table(self.spark, source.path)
+            loads = [RunLog(self.spark, self.lakehouse, run).subset for run in table.labels() if run != self.run_id]
+            if not table.exists():
+                ways.add("some datasets")
+            elif all(loads):
+                ways.update(*loads)
+        return sorted(ways)
+
+    def _record(self, stage: str, **outcome) -> StageOutcome:
+        recorded = self.log.record(stage, StageOutcome(**outcome))
+        self._on_progress(stage)
+        return recorded

@@ -8,22 +8,23 @@ Then each payment's latest version wins, unless it is a deletion.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import PAYER_ID, PAYER_NAME, PAYER_STATE, PAYMENT_DATASETS, STUDY_COLUMNS
+from tallyhouse.datasets import OTHER_NAMES, PAYER_ID, PAYER_NAME, PAYER_STATE, PAYMENT_DATASETS, STUDY_COLUMNS, Dataset
 from tallyhouse.functions.keys import recipient_key
 from tallyhouse.functions.money import total
-from tallyhouse.functions.parsing import parse_date, parse_money, parse_whole_number
+from tallyhouse.functions.parsing import DATE_FORMAT, parse_date, parse_money, parse_whole_number
 from tallyhouse.functions.payments import is_deletion
 from tallyhouse.functions.text import blank_to_null, normalize_company
+from tallyhouse.operators.changes import clustered
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.latest import latest_rows, ranked_row
-from tallyhouse.sources.tables import WITHHELD, Draft, MissingTableError, Table
+from tallyhouse.sources.tables import WITHHELD, Draft, MissingTableError, Table, quoted
 from tallyhouse.workspace import side_by_side
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,10 @@ TYPED_COLUMNS = {
 
 PAYMENT_KEY = ["payment_id"]
 VERSION_ORDER = ["_ingest_timestamp", "program_year"]
-PARTITION_BY = ["program_year"]
+PARTITION_BY = ("program_year",)
+
+# The payment category that the rows of each dataset get, by its code.
+SILVER_SOURCES = {dataset.code: category for category, dataset in PAYMENT_DATASETS.items()}
 
 
 @dataclass(frozen=True)
@@ -116,9 +120,13 @@ class SilverBuild:
     total_usd: Decimal
 
 
-def bronze_sources(bronze_path: str) -> list[BronzeSource]:
-    """The general and the research table of a bronze folder."""
-    return [BronzeSource(f"{bronze_path}/{each.table}", name) for name, each in PAYMENT_DATASETS.items()]
+def bronze_sources(
+    bronze_path: str,
+    datasets: Iterable[Dataset] = tuple(PAYMENT_DATASETS.values()),
+    categories: Mapping[str, str] = SILVER_SOURCES,
+) -> list[BronzeSource]:
+    """The tables of a bronze folder that hold payments; by default, the general and the research table."""
+    return [BronzeSource(f"{bronze_path}/{it.table}", categories[it.code]) for it in datasets if it.code in categories]
 
 
 def read_sources(spark: SparkSession, sources: Sequence[BronzeSource]) -> dict[BronzeSource, DataFrame]:
@@ -138,11 +146,28 @@ def read_sources(spark: SparkSession, sources: Sequence[BronzeSource]) -> dict[B
     return present
 
 
+def as_published(bronze: DataFrame) -> DataFrame:
+    """Bronze rows of any sender in the published form: all source columns as text, and under their declared names."""
+    kinds = {name: kind for name, kind in bronze.dtypes if not name.startswith("_ingest_")}
+    typed = {name: F.col(quoted(name)) for name, kind in kinds.items() if kind != "string"}
+    texts = {name: F.date_format(it, DATE_FORMAT) if kinds[name] == "date" else it for name, it in typed.items()}
+    for name, other in OTHER_NAMES.items():
+        if other in kinds:
+            texts[name] = F.coalesce(*[each for each in (name, other) if each in kinds])
+    return bronze.withColumns({name: text.cast("string") for name, text in texts.items()}) if texts else bronze
+
+
 def conform(bronze: DataFrame, category: str, also: Sequence[str] = ()) -> DataFrame:
-    """Bronze rows under the payment columns' names, values untouched, followed by the columns ``also``."""
-    fixed = FIXED_VALUES[category]
-    values = {name: f"'{fixed[name]}'" if name in fixed else origin for name, origin in PAYMENT_COLUMNS.items()}
-    return bronze.selectExpr(*(f"{value} as {name}" for name, value in values.items()), *also)
+    """Bronze rows under the payment columns' names, values untouched, followed by the columns ``also``.
+
+    A column that the bronze table lacks is null.
+    """
+    fixed, published = FIXED_VALUES[category], as_published(bronze)
+    present = set(published.columns)
+    origins = {**PAYMENT_COLUMNS, **{name: name for name in also}}
+    values = {name: origin if origin in present else "cast(null as string)" for name, origin in origins.items()}
+    values |= {name: f"'{value}'" for name, value in fixed.items()}
+    return published.selectExpr(*(f"{value} as {name}" for name, value in values.items()))
 
 
 def conform_all(bronze: Mapping[BronzeSource, DataFrame]) -> DataFrame:
@@ -186,19 +211,31 @@ def deletions_withheld() -> Column:
     return F.when(is_deletion(), WITHHELD)
 
 
-def store_silver(conformed: DataFrame, target_path: str) -> Draft:
-    """Replace the silver table, partitioned by program year, with what the conformed rows amount to."""
-    table = Table(conformed.sparkSession, target_path)
-    kept_usd = total(where=~is_deletion()).alias("total_usd")
-    draft = table.draft(latest_versions(cleanse(conformed)), PARTITION_BY, deletions_withheld(), [kept_usd])
-    table.replace(draft.content)
+def store_silver(
+    conformed: DataFrame, target_path: str, partition_by: Sequence[str] = PARTITION_BY, cluster: bool = False
+) -> Draft:
+    """Replace the silver table with what the conformed rows amount to.
+
+    ``cluster`` gives each file a range of payment ids. That costs a second shuffle, and pays where merges follow.
+    """
+    table, rows = Table(conformed.sparkSession, target_path), latest_versions(cleanse(conformed))
+    rows = clustered(rows, partition_by, PAYMENT_KEY) if cluster else rows
+    draft = table.draft(rows, partition_by, deletions_withheld(), [total(where=~is_deletion()).alias("total_usd")])
+    table.replace(draft)
     return draft
 
 
-def build_silver(spark: SparkSession, sources: Sequence[BronzeSource], target_path: str, run_id: str) -> SilverBuild:
+def build_silver(
+    spark: SparkSession,
+    sources: Sequence[BronzeSource],
+    target_path: str,
+    run_id: str,
+    partition_by: Sequence[str] = PARTITION_BY,
+    cluster: bool = False,
+) -> SilverBuild:
     """Rebuild the silver table from the bronze tables, and account for their rows."""
     bronze = read_sources(spark, sources)
-    draft = store_silver(conform_all(bronze), target_path)
+    draft = store_silver(conform_all(bronze), target_path, partition_by, cluster)
     counts = side_by_side(spark, lambda frame: frame.count(), bronze.values())
     rows_in = {source.path: count for source, count in zip(bronze, counts, strict=True)}
     build = SilverBuild(run_id, rows_in, draft.rows, sum(counts) - draft.rows, draft.metrics["total_usd"])

@@ -16,7 +16,7 @@ from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.money import total
 from tallyhouse.functions.payments import has_known_recipient, holds, is_high_scrutiny, is_month_end
 from tallyhouse.operators.history import daily_values, validity_periods
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured_and_sized
 from tallyhouse.operators.latest import last_known_values, latest_rows
 
 # Each attribute of a recipient, with the silver column that reports it.
@@ -110,7 +110,6 @@ class Entity:
     key: str
     silver_key: str
     surrogate_key: str | None = None
-    partition_by: tuple[str, ...] = ()
     rows_are_independent: bool = True
 
 
@@ -121,7 +120,7 @@ DIMENSIONS = {
     "dim_date": Entity(dim_date, "date", "payment_date", "date_sk", rows_are_independent=False),
 }
 FACT = "fact_payment"
-ENTITIES = {**DIMENSIONS, FACT: Entity(fact_payment, "payment_id", "payment_id", partition_by=("program_year",))}
+ENTITIES = {**DIMENSIONS, FACT: Entity(fact_payment, "payment_id", "payment_id")}
 
 
 def manufacturer_key() -> Column:
@@ -145,7 +144,7 @@ def star_payments(star: Mapping[str, DataFrame]) -> DataFrame:
     for name, dimension in DIMENSIONS.items():
         if dimension.silver_key not in FACT_COLUMNS:
             members = star[name].select(dimension.surrogate_key, F.col(dimension.key).alias(dimension.silver_key))
-            payments = lookup(payments, members, [dimension.surrogate_key])
+            payments = lookup(payments, measured_and_sized(members), [dimension.surrogate_key])
     return payments
 
 

@@ -101,7 +101,7 @@ def run_gate(
     results, label = Table(spark, results_path), f"{run_id}/{gate}"
     if not (once_per_run and results.has_label(label)):
         rows = report_frame(spark, report.results, checked.schema).coalesce(1)
-        results.append(results.draft(_stamped(rows.select(F.lit(run_id).alias("run_id"), "*"), gate)).content, label)
+        results.append(results.draft(_stamped(rows.select(F.lit(run_id).alias("run_id"), "*"), gate)), label=label)
 
     log.info("Gate %s of run %s: %s", gate, run_id, report.summary)
     for failed in (*report.errors, *report.warnings):

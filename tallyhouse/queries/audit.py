@@ -56,13 +56,13 @@ def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investigator_sponsor_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees paid to investigators within 90 days of the same manufacturer's funding of their research."""
-    payments = payments_with_study(inputs.bronze(spark, data_dir))
+    payments = _payments_with_study(spark, data_dir)
     return audit.investigator_fees(payments, payments.where(is_research()))
 
 
 def recipient_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged recipients in the order in which to look at them, with the tests that each one trips."""
-    payments = materialize(payments_with_study(inputs.bronze(spark, data_dir)).select(*_TESTED_COLUMNS), "payments")
+    payments = materialize(_payments_with_study(spark, data_dir).select(*_TESTED_COLUMNS), "payments")
     specialties = current_attributes(payments, ["specialty"])
     return audit.review_ranking(payments, specialties, payments.where(is_research()), _interests(spark, data_dir))
 
@@ -77,5 +77,9 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.draw_monetary_units(inputs.payments(spark, data_dir), SAMPLE_UNITS, seed=inputs.RUN_ID)
 
 
+def _payments_with_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments_with_study(inputs.bronze(spark, inputs.accepted(spark, data_dir)))
+
+
 def _interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_interests(inputs.table(spark, data_dir, OWNERSHIP.table))
+    return current_interests(inputs.table(spark, inputs.accepted(spark, data_dir), OWNERSHIP.table))

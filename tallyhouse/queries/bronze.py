@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import DATASETS, GENERAL, OWNERSHIP, RESEARCH, Dataset
 from tallyhouse.plans import bronze
 from tallyhouse.plans.landing import Scope, conforms
+from tallyhouse.plans.silver import as_published
 from tallyhouse.quality.diagnostics import text_fill
 from tallyhouse.queries import inputs
 from tallyhouse.sources.records import read_records
@@ -16,17 +17,17 @@ from tallyhouse.workspace import materialize, scratch_folder, side_by_side
 
 
 def bronze_general_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the general payment extracts into bronze, and return the stored rows but for their load time."""
+    """Load the general payment extracts into bronze, and return the declared columns of the stored rows."""
     return _loaded(spark, data_dir, GENERAL)
 
 
 def bronze_research_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the research payment extracts into bronze, and return the stored rows but for their load time."""
+    """Load the research payment extracts into bronze, and return the declared columns of the stored rows."""
     return _loaded(spark, data_dir, RESEARCH)
 
 
 def bronze_ownership_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ownership extracts into bronze, and return the stored rows but for their load time."""
+    """Load the ownership extracts into bronze, and return the declared columns of the stored rows."""
     return _loaded(spark, data_dir, OWNERSHIP)
 
 
@@ -61,8 +62,8 @@ def schema_merge_append(spark: SparkSession, data_dir: str) -> DataFrame:
     drafts = side_by_side(spark, lambda name: combined.draft(inputs.table(spark, data_dir, name)), names)
     sources = []
     for name, draft in zip(names, drafts, strict=True):
-        combined.append(draft.content, label=name)
-        sources.append(F.when(F.col("column_name").isin(draft.content.schema.names), name))
+        combined.append(draft)
+        sources.append(F.when(F.col("column_name").isin(draft.layout.schema.names), name))
     columns = text_fill(combined.read()).withColumn("first_source", F.coalesce(*sources))
     return columns.select("column_name", "first_source", "table_rows", "filled_rows", "total_length")
 
@@ -72,5 +73,5 @@ def _loaded(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     files = inputs.source_folder(spark, data_dir).where(Scope([dataset.code]).covers())
     table = Table(spark, f"{lakehouse.bronze}/{dataset.table}")
     bronze.load_bronze(files, dataset, table.path, lakehouse.quarantine, inputs.RUN_ID)
-    file_name = F.substring_index("_ingest_source_file", "/", -1)
-    return table.read().drop("_ingest_timestamp").withColumn("_ingest_source_file", file_name)
+    file_name = bronze.source_file_name().alias("_ingest_source_file")
+    return as_published(table.read()).select(*dataset.columns, file_name, "_ingest_run_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.queries import (
     audit,
     bronze,
+    deliveries,
     entities,
     flows,
     gold,
@@ -25,7 +26,8 @@ from tallyhouse.queries import (
     streams,
 )
 
-_MODULES = (landing, bronze, silver, gold, quality, flows, incremental, streams, spend, audit, risk, entities, models)
+_JOBS = (landing, bronze, silver, gold, quality, flows, deliveries, incremental, streams)
+_MODULES = (*_JOBS, spend, audit, risk, entities, models)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

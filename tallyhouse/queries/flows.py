@@ -1,4 +1,4 @@
-"""Queries that run the whole flow, including drills of what happens when it is stopped or rejected."""
+"""Queries that run the whole flow, including drills of what happens when it is stopped, rejected or repeated."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.plans import gold
-from tallyhouse.plans.bronze import read_quarantine
-from tallyhouse.plans.refresh import SKIPPED, RefreshOptions, refresh
+from tallyhouse.lakehouse import Lakehouse
+from tallyhouse.operators.joins import lookup, measured_and_sized, stack
+from tallyhouse.plans import gold, landing
+from tallyhouse.plans.bronze import read_quarantine, source_file_name
+from tallyhouse.plans.refresh import RefreshOptions, refresh
+from tallyhouse.plans.replay import replay
+from tallyhouse.plans.runs import SKIPPED
 from tallyhouse.plans.silver import bronze_sources
 from tallyhouse.plans.star import FACT
 from tallyhouse.quality.expectations import GATES
@@ -58,11 +61,12 @@ def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         refresh(*run, on_progress=stop_in_gold)
     refresh(*run)
 
+    served = gold.served_star(spark, lakehouse.gold)
     tables = {
         **{f"bronze_{it.category.lower()}": Table(spark, it.path).read() for it in bronze_sources(lakehouse.bronze)},
         "quarantine": read_quarantine(spark, lakehouse.quarantine),
-        "silver_payments": Table(spark, lakehouse.silver_payments).read(),
-        **gold.served_star(spark, lakehouse.gold).tables,
+        "silver_payments": served.payments,
+        **served.tables,
         "dq_results": read_results(spark, lakehouse.check_results),
     }
 
@@ -91,3 +95,45 @@ def rejected_load_keeps_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         """gate string, status string, failed_errors bigint,
         served_run_id string, fact_rows bigint, total_usd decimal(38,2)""",
     )
+
+
+def lakehouse_republication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow before and after the source is republished, and trace each served star to its files' editions."""
+    lakehouse = inputs.new_lakehouse(spark)
+
+    def served_after(run_id: str, source: str, enforce: bool) -> DataFrame:
+        refresh(spark, inputs.table_path(spark, data_dir, source), lakehouse, run_id, RefreshOptions(enforce=enforce))
+        served = gold.served_star(spark, lakehouse.gold)
+        origins = served.payments.select("payment_id", source_file_name()).hint("merge")
+        files = lookup(served.tables[FACT], origins, ["payment_id"]).groupBy("file_name", "program_year")
+        counted = files.agg(F.count("*").alias("fact_rows"), total().alias("total_usd"))
+        return lookup(counted, _editions(spark, lakehouse, served.run_id), ["file_name"]).select(
+            F.lit(run_id).alias("after_run"),
+            F.lit(served.run_id).alias("served_run_id"),
+            *("file_name", "content_fingerprint", "program_year", "fact_rows", "total_usd"),
+        )
+
+    first = served_after("run-1", "landed_lines", enforce=False)
+    return first.union(served_after("run-2", "source_lines", enforce=True))
+
+
+def manifest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land two deliveries, rebuild the first one's payments from what it landed, and tell what became of each file."""
+    lakehouse, target = inputs.new_lakehouse(spark), inputs.new_lakehouse(spark)
+    for run_id, source in (("run-1", "landed_lines"), ("run-2", "source_lines")):
+        landing.land(spark, inputs.table_path(spark, data_dir, source), lakehouse.landing, run_id)
+    replay(spark, lakehouse, "run-1", target)
+
+    edition = F.struct("size_bytes", "content_fingerprint")
+    later = _editions(spark, lakehouse, "run-2").select("file_name", edition.alias("now"))
+    status = F.when(F.col("now").isNull(), "withdrawn").when(F.col("now") == edition, "unchanged").otherwise("changed")
+    files = lookup(_editions(spark, lakehouse, "run-1"), later, ["file_name"])
+    files = files.select("file_name", "content_fingerprint", status.alias("source_now"))
+    shown = "payment_id payment_category program_year payment_date amount_usd recipient_key manufacturer_name_norm"
+    payments = Table(spark, target.silver_payments).read().select(*shown.split(), source_file_name())
+    return lookup(payments, measured_and_sized(files), ["file_name"])
+
+
+def _editions(spark: SparkSession, lakehouse: Lakehouse, run_id: str) -> DataFrame:
+    manifest = landing.read_manifest(spark, landing.manifest_of(spark, lakehouse.landing, run_id))
+    return manifest.select("file_name", "size_bytes", "content_fingerprint")

@@ -41,11 +41,13 @@ def gold_fact_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the four dimensions and the fact, and report each table's rows."""
     lakehouse = inputs.lakehouse_with_silver(spark, data_dir)
-    builds = gold.build_star(spark, lakehouse.silver_payments, lakehouse.star(inputs.RUN_ID), inputs.RUN_ID)
-    rows = [
-        (build.entity, position, build.rows_written, ",".join(star.ENTITIES[build.entity].partition_by) or None)
-        for position, build in enumerate(builds, start=1)
-    ]
+    path = lakehouse.star(inputs.RUN_ID)
+    builds = gold.build_star(spark, lakehouse.silver_payments, path, inputs.RUN_ID)
+
+    def partitioned_by(entity: str) -> str | None:
+        return ",".join(Table(spark, f"{path}/{entity}").layout().partition_by) or None
+
+    rows = [(it.entity, place, it.rows_written, partitioned_by(it.entity)) for place, it in enumerate(builds, start=1)]
     return report_frame(spark, rows, "entity string, build_order int, rows_written bigint, partitioned_by string")
 
 

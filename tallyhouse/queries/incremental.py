@@ -38,7 +38,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     conformed = inputs.conformed(spark, data_dir)
     batch = _batch_by_day(conformed)
     table = Table(spark, inputs.new_lakehouse(spark).silver_payments)
-    silver.store_silver(conformed.where(batch == "initial"), table.path)
+    silver.store_silver(conformed.where(batch == "initial"), table.path, cluster=True)
     for name in ("newest", "late", "newest"):
         merge_into_silver(conformed.where(batch == name), table.path)
     return table.read().select(*PAYMENT_OVERVIEW, batch.alias("batch"))
@@ -50,7 +50,7 @@ def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = inputs.bronze(spark, data_dir)
     _, landed, loaded_at = together(
         spark,
-        lambda: silver.store_silver(silver.conform_all(earlier), lakehouse.silver_payments),
+        lambda: silver.store_silver(silver.conform_all(earlier), lakehouse.silver_payments, cluster=True),
         lambda: land(spark, inputs.source_path(spark, data_dir), lakehouse.landing, run_id, allow_empty=True),
         lambda: bronze.time_after(earlier.values()),
     )
@@ -72,11 +72,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = _batch_by_day(conformed) == "newest"
     lakehouse = inputs.new_lakehouse(spark)
     silver_path, star_path = lakehouse.silver_payments, lakehouse.star(inputs.RUN_ID)
-    silver.store_silver(conformed.where(~is_newest), silver_path)
+    silver.store_silver(conformed.where(~is_newest), silver_path, cluster=True)
     gold.build_star(spark, silver_path, star_path, inputs.RUN_ID, compact_tables=False)
 
     changes = merge_into_silver(conformed.where(is_newest), silver_path)
-    updates = gold.update_star(spark, silver_path, changes, star_path)
+    updates = gold.update_star(Table(spark, silver_path).read(), changes, star_path)
     counts = ("rows_before", "inserted", "updated", "deleted", "unchanged", "rows_after")
     rows = [(update.entity, *(getattr(update, name) for name in counts)) for update in updates]
     return report_frame(spark, rows, ", ".join(["entity string", *(f"{name} bigint" for name in counts)]))
@@ -86,7 +86,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in separate files for each load, compact them, and describe each year's partition."""
     table = Table(spark, scratch_folder(spark, "fact"))
     by_load = F.concat(F.lit("load-"), F.md5("_ingest_run_id"))
-    table.replace(table.draft(fact_payment(inputs.payments(spark, data_dir)), ["program_year"], by_load).content)
+    table.replace(table.draft(fact_payment(inputs.payments(spark, data_dir)), ["program_year"], by_load))
     compact(table)
 
     pieces = table.read().withColumn("file", F.input_file_name()).groupBy("program_year", "_ingest_run_id", "file")

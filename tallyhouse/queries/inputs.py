@@ -1,8 +1,8 @@
 """What the queries read from a data folder.
 
-A data folder holds each table as ``<name>.parquet``, a file or a folder of files. It may also be the
-root of a lakehouse. Then its bronze tables are used, and reports scan just the columns they need of
-its stored silver table instead of choosing every payment's latest version again.
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. It may also be a
+lakehouse, given by its root or its settings file. Then reports scan just the columns they need of the
+served silver table, and so never see a rejected run. Only diagnostics look at whatever bronze holds now.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.datasets import PAYMENT_DATASETS
+from tallyhouse.datasets import DATASETS, PAYMENT_DATASETS
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans import gold, silver
+from tallyhouse.plans.runs import RunLog, RunRejectedError
 from tallyhouse.plans.star import ENTITIES
+from tallyhouse.settings import Settings
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import Folder, open_folder
-from tallyhouse.sources.tables import MissingTableError, Table
+from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import scratch_folder
 
 RUN_ID = "run-1"
@@ -25,7 +27,7 @@ RUN_ID = "run-1"
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the folder keeps a table."""
-    in_lakehouse = Location(spark, Lakehouse.under(data_dir).bronze) / name
+    in_lakehouse = Location(spark, _lakehouse(data_dir).bronze) / name
     return in_lakehouse.path if in_lakehouse.exists() else f"{data_dir}/{name}.parquet"
 
 
@@ -70,19 +72,33 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.cleanse(conformed(spark, data_dir))
 
 
+def accepted(spark: SparkSession, data_dir: str) -> str:
+    """The folder, for a report that needs bronze itself. It is an error if bronze holds a rejected run's rows."""
+    lakehouse = _lakehouse(data_dir)
+    for notice in Location(spark, lakehouse.failure_notices).entries():
+        is_loaded = any(Table(spark, lakehouse.bronze_table(it)).has_label(notice.name) for it in DATASETS.values())
+        if is_loaded and RunLog(spark, lakehouse, notice.name).failed_gates:
+            raise RunRejectedError(f"This report reads bronze, which holds the rows of the rejected run {notice.name}")
+    return data_dir
+
+
+def latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows that bronze amounts to now, whether or not they would pass the gates."""
+    return silver.current_payments(versions(spark, data_dir))
+
+
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows: as stored if the folder is a lakehouse, else worked out from bronze."""
-    stored = Table(spark, Lakehouse.under(data_dir).silver_payments)
-    return stored.read() if stored.versions.latest() else silver.current_payments(versions(spark, data_dir))
+    """The silver rows: as served if the folder is a lakehouse, else worked out from bronze."""
+    served = _served(spark, data_dir)
+    return served.payments if served else latest_payments(spark, data_dir)
 
 
 def star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
-    """The tables of the star: as served if the folder is a lakehouse, else worked out from the payments."""
-    try:
-        return gold.served_star(spark, Lakehouse.under(data_dir).gold).tables
-    except MissingTableError:
-        current = payments(spark, data_dir)
-        return {name: entity.build(current) for name, entity in ENTITIES.items()}
+    """The tables of the star: as served if the folder is a lakehouse, else worked out from bronze."""
+    if served := _served(spark, data_dir):
+        return served.tables
+    current = latest_payments(spark, data_dir)
+    return {name: entity.build(current) for name, entity in ENTITIES.items()}
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -101,5 +117,15 @@ def lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse that also serves the star of that silver table."""
     lakehouse = lakehouse_with_silver(spark, data_dir)
     gold.build_star(spark, lakehouse.silver_payments, lakehouse.star(RUN_ID), RUN_ID, compact_tables=False)
-    gold.serve_star(spark, lakehouse.gold, lakehouse.star(RUN_ID), RUN_ID)
+    gold.serve_star(spark, lakehouse.gold, lakehouse.star(RUN_ID), RUN_ID, lakehouse.silver_payments)
     return lakehouse
+
+
+def _lakehouse(data_dir: str) -> Lakehouse:
+    return Settings.load(data_dir).lakehouse if data_dir.endswith(".toml") else Lakehouse.under(data_dir)
+
+
+def _served(spark: SparkSession, data_dir: str) -> gold.ServedStar | None:
+    """What the folder serves if it is a lakehouse, where it is an error that no run has been accepted yet."""
+    lakehouse = _lakehouse(data_dir)
+    return gold.served_star(spark, lakehouse.gold) if Location(spark, lakehouse.bronze).exists() else None

@@ -47,9 +47,9 @@ def landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the landing that a stopped run left behind, copying only what is absent or of another size."""
     folder = Location(spark, scratch_folder(spark, "landing"))
     inputs.landed_folder(spark, data_dir).copy_to(folder)
-    landed = landing.land(spark, inputs.source_path(spark, data_dir), folder.path, inputs.RUN_ID)
-    return landing.read_manifest(spark, landed.manifest_path).selectExpr(
-        "file_name", "size_bytes", "landed_bytes_before", "action", "content_fingerprint as landed_fingerprint"
+    landed = landing.land(spark, inputs.source_path(spark, data_dir), folder.path, inputs.RUN_ID, trust_sizes=True)
+    return landing.read_manifest(spark, landed.manifest_path).select(
+        "file_name", "size_bytes", "landed_bytes_before", "action", "landed_fingerprint"
     )
 
 

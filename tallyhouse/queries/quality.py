@@ -30,17 +30,17 @@ def gate_bronze_research(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the grain, keys and value ranges of silver, and return the stored results."""
-    return _stored_results(spark, "gate_silver_payments", inputs.payments(spark, data_dir))
+    return _stored_results(spark, "gate_silver_payments", inputs.latest_payments(spark, data_dir))
 
 
 def gate_gold_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys, grain and size of the payment fact, and return the stored results."""
-    return _stored_results(spark, "gate_gold_fact", star.fact_payment(inputs.payments(spark, data_dir)))
+    return _stored_results(spark, "gate_gold_fact", star.fact_payment(inputs.latest_payments(spark, data_dir)))
 
 
 def dq_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each of the four gates, with the message that it would raise."""
-    payments = inputs.payments(spark, data_dir)
+    payments = inputs.latest_payments(spark, data_dir)
     tables = {gate: inputs.table(spark, data_dir, name) for gate, name in BRONZE_GATES.items()}
     tables |= {"gate_silver_payments": payments, "gate_gold_fact": star.fact_payment(payments)}
     return summarize_gates(stack(evaluate(tables[gate], GATES[gate]).withColumn("gate", F.lit(gate)) for gate in GATES))
@@ -100,7 +100,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver payments behind each failed row-level check, with the file they came from."""
-    return violating_rows(inputs.payments(spark, data_dir), SILVER_PAYMENTS).select(
+    return violating_rows(inputs.latest_payments(spark, data_dir), SILVER_PAYMENTS).select(
         "check_no",
         "payment_id",
         "check_type",

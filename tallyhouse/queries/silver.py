@@ -83,19 +83,23 @@ def silver_ownership_interests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each current payment to its file and load, and to the amount first reported."""
-    return versions.lineage(inputs.versions(spark, data_dir))
+    return versions.lineage(_accepted_versions(spark, data_dir))
 
 
 def silver_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments as they stood in the middle of 2026, and what has happened to each since."""
-    return versions.snapshot(inputs.versions(spark, data_dir), SNAPSHOT_CUTOFF)
+    return versions.snapshot(_accepted_versions(spark, data_dir), SNAPSHOT_CUTOFF)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments added, restated and removed by each day's loads, and the effect in dollars."""
-    return versions.roll_forward(inputs.versions(spark, data_dir))
+    return versions.roll_forward(_accepted_versions(spark, data_dir))
 
 
 def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's payments that were first reported too late, or under another year than their date's."""
-    return versions.timeliness(inputs.versions(spark, data_dir))
+    return versions.timeliness(_accepted_versions(spark, data_dir))
+
+
+def _accepted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.versions(spark, inputs.accepted(spark, data_dir))

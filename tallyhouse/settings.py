@@ -9,15 +9,18 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.datasets import DATASETS
+from tallyhouse.datasets import DATASETS, Dataset
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans.landing import Scope
-from tallyhouse.plans.refresh import RefreshOptions
+from tallyhouse.plans.refresh import Partitioning, RefreshOptions
+from tallyhouse.plans.silver import SILVER_SOURCES
 from tallyhouse.quality.checks import Expectation
 from tallyhouse.quality.expectations import GATES
+from tallyhouse.sources.compaction import TARGET_FILE_BYTES
 from tallyhouse.sources.reports import report_frame
 
 
@@ -25,8 +28,10 @@ from tallyhouse.sources.reports import report_frame
 class Settings:
     """Each field is a key of the file.
 
-    ``layers`` moves single layers out of ``root``, ``gates`` replaces or adds gates, and ``risk`` sets
-    fields of the ``RiskPolicy``.
+    ``layers`` moves single layers out of ``root``. ``extracts`` says, by dataset code, how a sender's files
+    depart from the published ones; its keys are those of ``Dataset.as_sent``. ``silver_sources`` gives the
+    payment category by dataset code, and ``partition_by`` the columns for ``bronze``, ``silver`` and ``gold``.
+    ``gates`` replaces or adds gates, and ``risk`` sets fields of the ``RiskPolicy``.
     """
 
     source: str
@@ -36,25 +41,39 @@ class Settings:
     program_years: Sequence[int] = ()
     land_in_place: bool = False
     head_records: int | None = None
-    keep_undeclared_columns: bool = False
+    extracts: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    keep_undeclared_columns: bool = True
     peers: Sequence[str] = ()
     restrict_to_peers: bool = True
+    silver_sources: Mapping[str, str] = field(default_factory=lambda: SILVER_SOURCES)
+    partition_by: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    cluster_silver: bool = False
     enforce: bool = True
     gates: Mapping[str, Sequence[Expectation]] = field(default_factory=dict)
     compact_tables: bool = True
+    gold_file_bytes: int = TARGET_FILE_BYTES
+    replace_full_star: bool = False
     risk: Mapping[str, str | float] = field(default_factory=dict)
     spark: Mapping[str, str | int | bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str | Path) -> Settings:
-        """Read a settings file. A mistyped key or dataset is an error, lest a run quietly do something else."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        unknown = values.keys() - {setting.name for setting in fields(cls)}
-        unknown |= set(values.get("datasets", ())) - DATASETS.keys()
+        """Read a settings file."""
+        return cls.of(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def of(cls, values: Mapping[str, Any]) -> Settings:
+        """Take settings as plain data. A mistyped key or dataset is an error, lest a run quietly do something else."""
+        codes = {code for key in ("datasets", "extracts", "silver_sources") for code in values.get(key, ())}
+        unknown = (values.keys() - {setting.name for setting in fields(cls)}) | (codes - DATASETS.keys())
         if unknown:
-            raise ValueError(f"{path} names unknown settings or datasets: {sorted(unknown)}")
+            raise ValueError(f"There are unknown settings or datasets: {sorted(unknown)}")
         return cls(**values)
 
+    def dataset(self, code: str) -> Dataset:
+        """A dataset as this deployment's sender delivers it."""
+        return DATASETS[code].as_sent(**self.extracts.get(code, {}))
+
     @property
     def lakehouse(self) -> Lakehouse:
         return Lakehouse.under(self.root, **self.layers)
@@ -80,7 +99,13 @@ class Settings:
             scope=self.scope,
             land_in_place=self.land_in_place,
             head_records=self.head_records,
+            datasets=[self.dataset(code) for code in DATASETS if code in (*self.datasets, *self.silver_sources)],
             keep_undeclared_columns=self.keep_undeclared_columns,
             peers=self.peer_group(spark),
+            silver_sources=self.silver_sources,
+            partition_by=Partitioning(**self.partition_by),
+            cluster_silver=self.cluster_silver,
             compact_tables=self.compact_tables,
+            gold_file_bytes=self.gold_file_bytes,
+            replace_full_star=self.replace_full_star,
         )

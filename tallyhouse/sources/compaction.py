@@ -3,43 +3,33 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import posixpath
+from collections import defaultdict
 
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.workspace import side_by_side
 
 TARGET_FILE_BYTES = 1024**3
 
 
-@dataclass(frozen=True)
-class _Partition:
-    folders: list[str]
-    files: int
-    files_wanted: int
-
-
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Compact every partition whose files that would at least halve, and return how many there were.
+    """Merge each partition's files of under half the target size, and return how many partitions had such.
 
     Each new file is the work of one task, which packs about ``target_bytes`` of old files without
     a shuffle. Readers see the old files until all new ones are complete.
     """
-    content = table.content()
-
-    def measure(folders: list[str]) -> _Partition:
-        files, size_bytes = table.measure(folders)
-        return _Partition(folders, files, max(1, math.ceil(size_bytes / target_bytes)))
+    partition_by = table.layout().partition_by
+    small_files: defaultdict[str, dict[str, int]] = defaultdict(dict)
+    for file, size_bytes in table.files().items():
+        if 2 * size_bytes < target_bytes:
+            small_files[posixpath.dirname(file)][file] = size_bytes
 
-    def rewrite(partition: _Partition) -> tuple[str, ...]:
-        rows = table.scan(content.only(partition.folders)).coalesce(partition.files_wanted)
-        return table.draft(rows, content.partition_by).content.folders
+    def rewrite(sizes: dict[str, int]) -> Draft:
+        files_wanted = max(1, math.ceil(sum(sizes.values()) / target_bytes))
+        return table.draft(table.read(sizes).coalesce(files_wanted), partition_by)
 
-    partitions = map(measure, content.visible().folders_by_partition())
-    fragmented = [partition for partition in partitions if partition.files >= 2 * partition.files_wanted]
+    fragmented = [sizes for sizes in small_files.values() if len(sizes) > 1]
     if fragmented:
-        rewritten = side_by_side(table.spark, rewrite, fragmented)
-        table.rearrange(
-            old_folders={folder for partition in fragmented for folder in partition.folders},
-            new_folders=[folder for folders in rewritten for folder in folders],
-        )
+        merged = side_by_side(table.spark, rewrite, fragmented)
+        table.append(*merged, instead_of=[file for sizes in fragmented for file in sizes])
     return len(fragmented)

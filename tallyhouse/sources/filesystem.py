@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ class Entry:
     size_bytes: int
     is_folder: bool
 
+    @property
+    def is_data(self) -> bool:
+        """Whether Spark takes it for part of the table that it lies in."""
+        return not self.name.startswith(("_", ".")) or "=" in self.name
+
 
 class Location:
     """A path, resolved through the session's Hadoop configuration. It can create but never delete."""
@@ -23,11 +29,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._path_class(self.path)
         self._filesystem = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        below = copy(self)
+        below.path = f"{self.path}/{name}"
+        below._hadoop_path = self._path_class(below.path)
+        return below
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
@@ -50,6 +60,16 @@ class Location:
         found = [Entry(status.getPath().getName(), status.getLen(), status.isDirectory()) for status in statuses]
         return sorted(found, key=lambda entry: entry.name)
 
+    def data_files(self) -> dict[str, int]:
+        """The sizes of the files that Spark would read in and below this folder, by their paths within it."""
+        sizes = {}
+        for entry in self.entries():
+            if entry.is_data and entry.is_folder:
+                sizes |= {f"{entry.name}/{path}": size for path, size in (self / entry.name).data_files().items()}
+            elif entry.is_data:
+                sizes[entry.name] = entry.size_bytes
+        return sizes
+
     def count_matches(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
         return len(self._matches(pattern))
@@ -60,9 +80,13 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def size_bytes(self) -> int:
-        """The size of everything in this folder."""
+        """The size of this file, or of everything in this folder."""
         return self._filesystem.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._filesystem.getFileStatus(self._hadoop_path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self._filesystem.open(self._hadoop_path)
         try:

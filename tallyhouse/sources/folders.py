@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 from tallyhouse.sources import transfer
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.reports import report_frame
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_folder
 
-BLOCK_LINES = 4096
+BLOCK_LINES = 8192
 BLOCK_KEY = ["file_name", "block"]
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 # Line numbers reserved for each byte of a file, so that those of one split never reach the next.
 _NUMBERS_PER_BYTE = 1024
 _ROWS_PER_TASK = 2**33
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
 class FileFolder:
-    """Files that lie directly in a folder, with their sizes in bytes."""
+    """Files of different names in a folder, with their sizes in bytes by their paths within it."""
 
     spark: SparkSession
     path: str
@@ -48,12 +49,24 @@ class FileFolder:
         return replace(self, sizes={name: self.sizes[name] for name in names})
 
     def lines(self) -> DataFrame:
-        """Every line. They are stored once, because their numbers depend on how Spark splits the files."""
+        """Every line, numbered by its split and its place there."""
+        # Left alone, the split size follows the number of executors, and two scans might number lines differently.
+        if self.spark.conf.get(_LEAST_SPLITS, None) is None:
+            self.spark.conf.set(_LEAST_SPLITS, self.spark.sparkContext.defaultParallelism)
         text = self.spark.read.text([f"{self.path}/{name}" for name in self.sizes], lineSep="\n")
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-        line_no = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + row_in_task
+        line_no = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + row_in_task + 1
         lines = text.select("_metadata.file_name", line_no.alias("line_no"), F.col("value").alias("line_text"))
-        return materialize(lines.withMetadata("file_name", {}), "lines")
+        return lines.withMetadata("file_name", {})
+
+    def beginnings(self, size_bytes: int) -> FileFolder:
+        """Copies of the files' first bytes in the shared scratch folder; the files themselves if none is longer."""
+        sizes = {name: min(size, size_bytes) for name, size in self.sizes.items()}
+        if sizes == self.sizes:
+            return self
+        target = Location(self.spark, scratch_folder(self.spark, "beginnings"))
+        replace(self, sizes=sizes).copy_to(target)
+        return FileFolder(self.spark, target.path, sizes)
 
     def fingerprints(self) -> DataFrame:
         """``files`` with a ``fingerprint``: the SHA-256 of the first 64 MiB."""
@@ -131,11 +144,6 @@ def with_blocks(lines: DataFrame) -> DataFrame:
     return lines.withColumn("block", F.col("line_no") - F.pmod("line_no", F.lit(BLOCK_LINES)))
 
 
-def end_of_block() -> Column:
-    """The last line number that belongs to the ``block``."""
-    return F.col("block") + (BLOCK_LINES - 1)
-
-
 def joined_in_order(order: str, text: str, separator: str = "") -> Column:
     """Aggregate: the texts of a bounded group, joined in the given order."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)

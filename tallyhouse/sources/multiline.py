@@ -1,8 +1,14 @@
-"""Putting records that span several lines back together, with many tasks at work on one file.
+"""Finding the records that span several lines, with many tasks at work on one file.
 
-Quoted fields may hold line feeds, which is why ``spark.read.csv`` gives a whole file to one task.
-But only a line with an odd number of quotes, a *turn*, can begin or end such a record, and turns are
-rare. One pass pairs them up into spans, and only the lines within a span have to be regrouped.
+Quoted fields may hold line feeds, which is why ``spark.read.csv`` gives a whole file to one task. But
+what a line does can be told from the line alone, for both the case that it starts a record and the
+case that it starts within quotes. One pass notes this as a letter, the line's *turn*. A pattern over
+each block's turns then finds its records, and only a few values pass from one block to the next.
+
+Well-formed records come out as Python's ``csv`` reads them. Unlike there, a field that spans lines
+has to close at a field's end. If the next single quote stands anywhere else, or none follows, the record
+was cut short, and the lines after it are read afresh. A cut-off quote that does meet a later field ending
+in a quote is valid CSV, though, and makes one record of all lines between. A load warns of such records.
 """
 
 from __future__ import annotations
@@ -10,106 +16,137 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stored_and_sized
-from tallyhouse.sources.folders import BLOCK_KEY, end_of_block, joined_in_order, with_blocks
-
-# Only a quote at the start of a field opens it and only one at its end closes it, so neither a stray
-# quote nor a record that was cut short can derail the rest of a file.
-_UP_TO_A_SINGLE_QUOTE = r'(?:[^"]++|"")*+"'
-_LEAVES_NO_FIELD_OPEN = rf'\A(?:[^"]++|(?<![^,])"{_UP_TO_A_SINGLE_QUOTE}|(?<=[^,])")*+\z'
-_CLOSES_A_FIELD = rf"\A{_UP_TO_A_SINGLE_QUOTE}(?:,|\r?\z)"
-
+from tallyhouse.sources.dialect import Dialect
+from tallyhouse.sources.folders import BLOCK_KEY, joined_in_order, with_blocks
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# The turns. At a record's start, "o", "f" and "k" leave a field open. Within quotes, "c" and "f" end
+# the record, "k" keeps it going in another field, and "o" and "x" show that it was cut short.
+_TURNS = "ofkcx"
+# Each turn is followed by its line's place in the block. "i" stands for a record that came in open.
+_RECORD_TURNS = r"(?:i|[ofk]\d+)(?:k\d+)*+(?:[cf]\d+)?"
+
+
+def summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """For each block of lines: its ``turns`` as text, its ``first_filled`` line, and some line numbers."""
+    line_no, turn = F.col("line_no"), F.col("turn")
+    turned = with_blocks(lines).withColumn("turn", _turn(without_mark(F.col("line_text")), dialect))
+    numbers = F.sort_array(F.collect_list(((line_no - F.col("block")) * 8 + turn).cast("int")))
+    written = F.transform(numbers, lambda it: F.concat(F.lit(list(_TURNS))[it % 8], F.shiftright(it, 3)))
+    return turned.groupBy(BLOCK_KEY).agg(
+        # Nearly every line with a quoted field is an "x", and only the first of a run can matter.
+        F.regexp_replace(F.array_join(written, ""), r"(x\d+)[x\d]*", "$1").alias("turns"),
+        F.min(F.when(is_filled(), F.struct("line_no", "line_text"))).alias("first_filled"),
+        F.min(line_no).alias("first_no"),
+        F.max(line_no).alias("last_no"),
+        F.max(F.when(turn.isNotNull(), line_no)).alias("last_turn"),
+        F.max(F.when(is_filled(), line_no)).alias("last_filled"),
+        F.max(F.when(F.col("line_text").contains(dialect.delimiter), line_no)).alias("last_delimited"),
+    )
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """``file_name``, the ``line_no`` it begins at, and ``record_text`` for every record, headers included.
 
-    Empty lines between records are left out. A line that opens a field which the next turn doesn't
-    close stands for itself, marked as ``left_open``.
-    """
-    line = ["file_name", "line_no"]
-    in_spans = stored_and_sized(_lines_in_spans(lines), "spans")
-    single = lines.where(is_filled()).join(in_spans, line, "left_anti")
-    spanning = (
-        lines.join(in_spans, line)
-        .groupBy("file_name", "first_line")
-        .agg(joined_in_order("line_no", "line_text", "\n"), F.count("*") == 1)
+def lines_in_spans(blocks: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_no`` of every line of a record that its first leaves open, with that ``first_line``."""
+    entered = blocks.join(_open_records(blocks).hint("merge"), BLOCK_KEY)
+    entered = entered.withColumn("turns", F.concat(F.nvl2("open_since", F.lit("i"), F.lit("")), "turns"))
+    record = F.col("record")
+    start = F.coalesce(_first_line(record), "first_no")
+    end = F.coalesce(F.when(_stays_open(record, F.col("turns")), F.col("open_until")), _line_at(record, r"(\d+)\z"))
+    return entered.withColumn("record", F.explode(_records(F.col("turns")))).select(
+        "file_name",
+        F.explode(F.when(start <= end, F.sequence(start, end))).alias("line_no"),
+        F.coalesce(_first_line(record), "open_since").alias("first_line"),
     )
-    records = single.select(*line, "line_text", F.lit(False)).union(spanning)
-    return records.toDF(*line, "record_text", "left_open")
 
 
-def first_records(lines: DataFrame, count: int) -> DataFrame:
-    """``file_name``, ``record_no`` and ``record_text`` of each file's header, number 0, and ``count`` more."""
-    records = with_blocks(whole_records(lines))
-    before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
-    blocks = records.groupBy(BLOCK_KEY).count().select(*BLOCK_KEY, before.alias("before"))
-    leading = records.join(stored_and_sized(blocks.where(F.col("before") <= count), "leading-blocks"), BLOCK_KEY)
-    record_no = F.col("before") + F.row_number().over(Window.partitionBy(BLOCK_KEY).orderBy("line_no")) - 1
-    return leading.select("file_name", record_no.alias("record_no"), "record_text").where(F.col("record_no") <= count)
+def rejoined(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+    """``file_name``, ``line_no``, ``record_text`` and ``left_open``, from lines that have a ``first_line``."""
+    text = joined_in_order("line_no", "record_text", "\n")
+    records = pieces.groupBy("file_name", "first_line").agg(text).toDF("file_name", "line_no", "record_text")
+    return records.withColumn("left_open", dialect.ends_in_quotes(without_mark(F.col("record_text"))))
 
 
 def is_filled() -> Column:
     """The line isn't empty, whether lines end in a line feed or also in a carriage return."""
-    return ~F.col("line_text").isin("", "\r")
+    return ~without_mark(F.col("line_text")).isin("", "\r")
+
 
+def without_mark(text: Column) -> Column:
+    """The text at ``line_no`` less the byte order mark with which a file may begin."""
+    is_marked = (F.col("line_no") == 1) & text.startswith(_BYTE_ORDER_MARK)
+    return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
 
-def _lines_in_spans(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_no`` of every line of a multi-line record, with that record's ``first_line``."""
 
-    def take(bounds: Column, turn: Column) -> Column:
-        is_open = F.array_size(bounds) % 2 == 1
-        closes = is_open & turn["can_close"]
-        end = F.when(closes, turn["line_no"]).when(is_open, F.array_max(bounds))
-        beginning = F.when(~closes & turn["can_open"], turn["line_no"])
-        return F.concat(bounds, F.array_compact(F.array(end, beginning)))
+def _turn(line: Column, dialect: Dialect) -> Column:
+    """The place of the line's turn in ``_TURNS``; null if the line changes nothing."""
+    o, f, k, c, x = range(len(_TURNS))
+    opens, ends_record = dialect.ends_in_quotes(line), ~dialect.ends_in_quotes(line, starts_in_quotes=True)
+    if_closing = F.when(ends_record, F.when(opens, f).otherwise(c)).when(opens, k)
+    return (
+        F.when(~line.contains(dialect.quote), None)
+        .when(dialect.closes_quotes(line, at_field_end=True), if_closing)
+        .when(opens, o)
+        .when(dialect.closes_quotes(line, at_field_end=False), x)
+    )
+
+
+def _records(turns: Column) -> Column:
+    return F.regexp_extract_all(turns, F.lit(_RECORD_TURNS), 0)
 
-    # Stating what the join implies makes its two sides alike, so that they share one scan.
-    turns = _turns_by_block(with_blocks(lines)).where("file_name is not null and block is not null")
-    blocks = turns.join(_open_records(turns), BLOCK_KEY)
 
-    # The bounds of a block are the lines that begin and end its spans, alternately.
-    bounded = blocks.withColumn("bounds", F.aggregate("turns", F.array_compact(F.array("open_since")), take))
-    openers = bounded.select("*", F.posexplode("bounds").alias("at", "first_line")).where(F.col("at") % 2 == 0)
-    start = F.greatest("first_line", "block")
-    end = F.coalesce(F.get("bounds", F.col("at") + 1), F.when(F.col("closed_later"), end_of_block()), "first_line")
-    line_no = F.explode(F.when(start <= end, F.sequence(start, end)))
-    return openers.select("file_name", line_no.alias("line_no"), "first_line")
+def _stays_open(record: Column, turns: Column) -> Column:
+    return turns.endswith(record) & ~record.rlike(".[cf]")
 
 
-def _turns_by_block(lines: DataFrame) -> DataFrame:
-    """Each block's ``turns`` in order, and whether each could open a record and could close one."""
-    text = F.col("line_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    can_open, can_close = ~text.rlike(_LEAVES_NO_FIELD_OPEN), text.rlike(_CLOSES_A_FIELD)
-    turn = F.when(quotes % 2 == 1, F.struct("line_no", can_open.alias("can_open"), can_close.alias("can_close")))
-    distinct = lines.select(*BLOCK_KEY, turn.alias("turn")).distinct()
-    return distinct.groupBy(BLOCK_KEY).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+def _line_at(record: Column, pattern: str) -> Column:
+    return F.col("block") + F.regexp_extract(record, pattern, 1).try_cast("bigint")
+
+
+def _first_line(record: Column) -> Column:
+    """Where the record begins; null if that is in an earlier block."""
+    return _line_at(record, r"\A[ofk](\d+)")
 
 
 def _open_records(blocks: DataFrame) -> DataFrame:
-    """Per block: since which line a record is open as it begins, and whether the next turn after it can close one.
+    """Per block: the line since which a record is open as it begins, and up to which one open at its end reaches.
 
-    A turn that could both open and close flips the state; any other settles it, whatever came before.
+    A block either settles whether a record is open after it, or passes the state on, flipped or not.
     So a few values sum up a block, and only those go through the file's windows.
     """
 
-    def open_after(was_open: Column, turn: Column) -> Column:
-        return turn["can_open"] & ~(was_open & turn["can_close"])
+    def outcome(turns: Column) -> Column:
+        last = F.try_element_at(_records(turns), F.lit(-1))
+        return F.struct(_stays_open(last, turns).eqNullSafe(True).alias("open"), _first_line(last).alias("since"))
 
-    summaries = blocks.select(
-        *BLOCK_KEY,
-        F.exists("turns", lambda turn: ~(turn["can_open"] & turn["can_close"])).alias("settles"),
-        F.aggregate("turns", F.lit(False), open_after).cast("int").alias("flips"),
-        F.array_max("turns.line_no").alias("last_turn"),
-        F.get("turns.can_close", 0).alias("first_turn_closes"),
+    summaries = blocks.withColumns(
+        {
+            "from_closed": outcome(F.col("turns")),
+            "from_open": outcome(F.concat(F.lit("i"), "turns")),
+            "first_turn_closes": F.when(F.col("turns") != "", F.col("turns").rlike(r"\A[cfk]")),
+        }
     )
-    in_file = Window.partitionBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    earlier, later = in_file.orderBy("block"), in_file.orderBy(F.desc("block"))
-    counted = summaries.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
-    flips_settled = F.zeroifnull(F.max(F.when(F.col("settles"), F.col("flips_before"))).over(earlier))
+    file = Window.partitionBy("file_name")
+    before = file.rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = before.orderBy("block"), before.orderBy(F.desc("block"))
+
+    flips_before = F.zeroifnull(F.sum(F.col("from_closed.open").cast("int")).over(earlier))
+    settles = F.col("from_closed.open") == F.col("from_open.open")
+    flips_settled = F.zeroifnull(F.max(F.when(settles, F.col("flips_before"))).over(earlier))
     is_open = (F.col("flips_before") - flips_settled) % 2 == 1
-    return counted.select(
-        *BLOCK_KEY,
-        F.when(is_open, F.max("last_turn").over(earlier)).alias("open_since"),
-        F.last("first_turn_closes", ignorenulls=True).over(later).alias("closed_later"),
+    last_begun = F.max(F.when(F.col("is_open"), F.col("from_open.since")).otherwise(F.col("from_closed.since")))
+
+    # Where a file ends within quotes, lines without a delimiter can't be records, and go with the open one.
+    closed_later = F.last("first_turn_closes", ignorenulls=True).over(later)
+    last_delimited = F.zeroifnull(F.max("last_delimited").over(file))
+    is_cut_off = closed_later.isNull() & (last_delimited <= F.max("last_turn").over(file))
+    file_end = F.least("last_no", F.max("last_filled").over(file))
+    return (
+        summaries.withColumn("flips_before", flips_before)
+        .withColumn("is_open", is_open)
+        .select(
+            *BLOCK_KEY,
+            F.when(F.col("is_open"), last_begun.over(earlier)).alias("open_since"),
+            F.when(closed_later, F.col("last_no")).when(is_cut_off, file_end).alias("open_until"),
+        )
     )

@@ -1,106 +1,128 @@
-"""The fields of comma-separated records, each file read by its own header.
+"""The fields of delimited records, each file read by its own header.
 
 ``spark.read.csv`` would read all files by the first one's header and mix up the columns of the
-others, so records go through ``from_csv`` and are then matched to their header by name. The rules:
+others, so records are split first and then matched to their header by name. The rules:
 
 * A file's first non-empty line is its header. Names match in lower case; a repeated name counts once.
-* A record is corrupt if it has more or fewer fields than the header, or a quote that is never closed.
+* A record is corrupt if it has more or fewer fields than the header, a quote that is never closed, or
+  a value that doesn't fit its declared type.
 * An empty field, quoted or not, is null, as is a column that the header lacks.
-* A doubled quote within quotes stands for one. Padding and backslashes belong to the value.
+* A doubled quote within quotes stands for one. Padding and backslashes belong to the value. A byte order
+  mark before a file and a carriage return after a record don't.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import footprint, lookup, sized
-from tallyhouse.sources.delimited import QUOTING
-from tallyhouse.sources.multiline import is_filled, whole_records
-from tallyhouse.workspace import materialize_and_measure, together
+from tallyhouse.functions.parsing import parse_as
+from tallyhouse.operators.joins import footprint, lookup, sized, stored_and_sized
+from tallyhouse.sources.dialect import Dialect
+from tallyhouse.sources.folders import BLOCK_KEY, with_blocks
+from tallyhouse.sources.multiline import is_filled, lines_in_spans, rejoined, summarize_blocks, without_mark
+from tallyhouse.workspace import materialize, materialize_and_measure, together
 
-_FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
-_BYTE_ORDER_MARK = "\ufeff"
 
-# ``from_csv`` fails the job on more than about this many fields, and bends values with these characters.
-_PARSER_FIELD_LIMIT = 20_000
-_PARSER_MARKERS = ("\0", "\uffff")
+class RecordReader:
+    """Reads the lines of some files once, to learn their headers and where records span lines.
 
+    ``headers`` are the distinct ones; files of a dialect without headers have the ``declared`` columns.
+    ``pieces`` reads the lines again, as ``file_name``, ``line_no`` and ``record_text``. A piece is a whole
+    record unless it has a ``first_line``; then it counts as ``left_open`` until it is rejoined.
+    """
 
-def read_records(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    def __init__(self, lines: DataFrame, dialect: Dialect = Dialect(), declared: Sequence[str] = ()):
+        self._dialect = dialect
+        lines = lines.withColumn("line_text", dialect.decoded(F.col("line_text")))
+        blocks = materialize(summarize_blocks(lines, dialect), "blocks")
+        layouts = _layouts(blocks.select("file_name", "first_filled.*").dropna(), dialect, declared)
+        spanning = lines_in_spans(blocks)
+        (spans, of_spans), (self._layouts, of_layouts) = together(
+            lines.sparkSession,
+            lambda: materialize_and_measure(spanning, "spans", size=footprint(spanning)),
+            lambda: materialize_and_measure(layouts, "layouts", size=footprint(layouts), all=F.collect_set("header")),
+        )
+        self.headers: list[list[str]] = sorted(of_layouts["all"])
+        self.has_spans = of_spans["size"] > 0
+        self._layout_bytes = of_layouts["size"]
+
+        in_span = F.col("first_line").isNotNull()
+        marked = lines.join(sized(spans, of_spans["size"]), ["file_name", "line_no"], "left")
+        marked = marked.where(is_filled() | in_span).withColumnRenamed("line_text", "record_text")
+        self.pieces = marked.withColumn("left_open", in_span)
+
+    def rejoin(self, pieces: DataFrame) -> DataFrame:
+        """The records made of those pieces that are no record by themselves."""
+        return rejoined(pieces.where("first_line is not null"), self._dialect)
+
+    def whole_records(self) -> DataFrame:
+        """Every record, headers included, at the ``line_no`` where it begins."""
+        return self.pieces.where("first_line is null").drop("first_line").unionByName(self.rejoin(self.pieces))
+
+    def parse(self, records: DataFrame, columns: Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
+        """The records after the header, with ``is_corrupt`` and ``fields``.
+
+        ``fields`` is a struct of the named ``columns``, as text unless they have ``types``, all null if corrupt.
+        """
+        wanted = F.lit(list(columns)).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        layouts = self._layouts.withColumns({"width": F.array_size("header"), "places": places}).drop("header")
+        body = lookup(records, sized(layouts, self._layout_bytes), ["file_name"], "inner")
+        # Behind a generator the record is split once, however many later filters look at its fields.
+        values = F.explode(F.array(self._dialect.values(_bare(F.col("record_text")))))
+        split = body.where("line_no > header_line_no").withColumn("values", values)
+
+        fields = {name: F.expr(f"nullif(get(values, places[{at}]), '')") for at, name in enumerate(columns)}
+        is_corrupt = F.col("left_open") | (F.array_size("values") != F.col("width"))
+        for name, kind in (types or {}).items():
+            text, fields[name] = fields[name], parse_as(fields[name], kind)
+            is_corrupt |= text.isNotNull() & fields[name].isNull()
+        judged = split.withColumn("is_corrupt", is_corrupt)
+        return judged.withColumn("values", F.when(~F.col("is_corrupt"), F.col("values"))).select(
+            *records.columns, "is_corrupt", F.struct(*[it.alias(name) for name, it in fields.items()]).alias("fields")
+        )
+
+
+def read_records(lines: DataFrame, columns: Sequence[str] = (), dialect: Dialect = Dialect()) -> DataFrame:
     """One row per record after the header: ``file_name``, ``record_text``, ``is_corrupt`` and ``fields``.
 
-    ``record_text`` is exactly as in the file but for the final line feed. ``fields`` is a struct of
-    the named ``columns`` as text, all null for a corrupt record.
+    ``record_text`` is exactly as in the file but for the final line feed.
     """
-    records, (layouts, widest) = together(
-        lines.sparkSession, lambda: whole_records(lines), lambda: _layouts(lines, columns)
-    )
-    body = _with_values(lookup(records, layouts, ["file_name"], "inner").where("line_no > header_line_no"), widest)
-    judged = body.withColumn("is_corrupt", F.col("left_open") | ~F.col("fits"))
-    fields = [F.expr(f"get(values, places[{at}])").alias(name) for at, name in enumerate(columns)]
-    return judged.withColumn("values", F.when(~F.col("is_corrupt"), F.col("values"))).select(
-        "file_name", "record_text", "is_corrupt", F.struct(*fields).alias("fields")
+    reader = RecordReader(lines, dialect, columns)
+    return reader.parse(reader.whole_records(), columns).select("file_name", "record_text", "is_corrupt", "fields")
+
+
+def first_records(lines: DataFrame, count: int, dialect: Dialect = Dialect()) -> DataFrame:
+    """Each file's header, with ``record_no`` 0, and its first ``count`` records, with their bytes unchanged."""
+    records = with_blocks(RecordReader(lines, dialect).whole_records())
+    before = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
+    blocks = records.groupBy(BLOCK_KEY).count().select(*BLOCK_KEY, before.alias("before"))
+    leading = records.join(stored_and_sized(blocks.where(F.col("before") <= count), "leading-blocks"), BLOCK_KEY)
+    in_block = F.row_number().over(Window.partitionBy(BLOCK_KEY).orderBy("line_no"))
+    numbered = leading.select(
+        "file_name",
+        (F.col("before") + in_block - int(dialect.header)).alias("record_no"),
+        dialect.encoded(F.col("record_text")).alias("record_text"),
     )
+    return numbered.where(F.col("record_no") <= count)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """``file_name``, ``header_line_no`` and ``header``, the array of the file's lower-cased column names."""
-    first = F.min(F.struct("line_no", "line_text"))
-    return (
-        lines.where(is_filled())
-        .groupBy("file_name")
-        .agg(first["line_no"].alias("header_line_no"), _column_names(first["line_text"]).alias("header"))
-    )
+    return _layouts(lines.withColumn("line_text", dialect.decoded(F.col("line_text"))).where(is_filled()), dialect, ())
 
 
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """Per file, the ``width`` of its header and the ``places`` of the columns in it; and the greatest width."""
-    wanted = F.lit(list(columns)).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    layouts = file_headers(lines).select(
-        "file_name", "header_line_no", F.array_size("header").alias("width"), places.alias("places")
-    )
-    stored, measured = materialize_and_measure(layouts, "layouts", size=footprint(layouts), widest=F.max("width"))
-    return sized(stored, measured["size"]), measured["widest"] or 1
-
-
-def _with_values(records: DataFrame, widest: int) -> DataFrame:
-    """Add each record's ``values`` in file order, and whether their number ``fits`` its header's ``width``."""
-    whole = F.col("record_text")
-    text = F.when(whole.endswith("\r"), F.left(whole, F.length(whole) - 1)).otherwise(whole)
-    is_beyond_parser = reduce(or_, map(text.contains, _PARSER_MARKERS), F.octet_length(text) > _PARSER_FIELD_LIMIT)
-    split = records.withColumn("split", F.when(is_beyond_parser, _split_by_pattern(text)))
-
-    # Padding makes every sound record as wide as the widest header, so that one schema fits all files.
-    slots = [f"_{place}" for place in range(widest)]
-    padded = F.when(F.col("split").isNull(), F.concat(text, F.repeat(F.lit(","), widest - F.col("width"))))
-    schema = ", ".join(f"{name} string" for name in (*slots, "_misfit"))
-    row = F.from_csv(padded, schema, {**QUOTING, "columnNameOfCorruptRecord": "_misfit"})
-
-    # Behind a generator the record is parsed once, however many later filters look at its fields.
-    return split.select("*", F.inline(F.array(row))).withColumns(
-        {
-            "values": F.coalesce("split", F.array(*slots)),
-            "fits": F.nvl2("split", F.array_size("split") == F.col("width"), F.isnull("_misfit")),
-        }
+def _layouts(filled_lines: DataFrame, dialect: Dialect, declared: Sequence[str]) -> DataFrame:
+    first = filled_lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+    names = dialect.values(F.lower(_bare(F.col("line_text"))))
+    line_no, header = (F.col("line_no"), names) if dialect.header else (F.col("line_no") - 1, F.lit(list(declared)))
+    return first.select("file_name", "first.*").select(
+        "file_name", line_no.alias("header_line_no"), header.cast("array<string>").alias("header")
     )
 
 
-def _split_by_pattern(record: Column) -> Column:
-    """The values of a record of any width and content, much more slowly than by ``from_csv``."""
-
-    def value(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1), value)
-
-
-def _column_names(header: Column) -> Column:
-    bare = F.regexp_replace(header, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-    return F.transform(_split_by_pattern(F.lower(bare)), lambda name: F.coalesce(name, F.lit("")))
+def _bare(record: Column) -> Column:
+    return without_mark(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))

@@ -1,44 +1,52 @@
-"""Stored tables that can be replaced or extended while they are being read.
+"""Tables as plain partitioned folders, which any tool can read, changed without ever deleting a file.
 
-Spark's own overwrite deletes the old files first, so a job that stops leaves no table at all.
-Here every write goes to a new folder, and a small pointer file then names the folders that
-make up the table::
+Spark's own overwrite deletes the old files first, so a job that stops leaves no table at all. Here
+Spark writes to ``_staged`` inside the table's folder, where readers don't look. Only when all files are
+complete are they renamed into place, and those that they replace into ``_replaced``.
 
-    payments/_versions/00000002.json
-    payments/_data/write=5f0c.../_section=main/program_year=2024/part-00000-....parquet
-
-Nothing is ever deleted; ``Table.unused_folders`` tells a retention job what it may remove.
-One application at a time may write to a table.
+One application at a time may write to a table. As with any Parquet folder, a frame must be read anew
+once files of its table have been replaced.
 """
 
 from __future__ import annotations
 
-import threading
+import json
+import posixpath
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.switch import settled, switch
+
+# The column in which ``Table.read_files`` tells each row's file.
+FILE = "_file"
 
-# A write may keep rows in separate files by giving them different sections. Those of the
-# withheld section are stored with the table but left out of ordinary reads.
+# A write keeps rows in separate files by giving them different sections. Those of the
+# withheld section are stored beside the table, and are no part of it for its readers.
 _SECTION = "_section"
 _MAIN = "main"
 WITHHELD = "withheld"
 
+# What a table's folder holds besides its data.
+_LAYOUT = "_layout.json"
+_LABELS = "_labels"
+_STAGED = "_staged"
+_REPLACED = "_replaced"
+_WITHHELD_ROWS = "_withheld/rows"
+
 # Text that can't name a folder is filed under one stand-in and kept exactly in an extra column.
 _IRREGULAR = "_irregular"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_SAFE_TEXT = r"\A(?!_)[\w .-]{1,64}\z"
 
-_pointer_lock = threading.Lock()
+# How the columns begin that files may have besides the table's own.
+RESERVED_PREFIXES = (_SECTION, "_exact_", "_withheld_")
 
 
 class MissingTableError(FileNotFoundError):
@@ -46,107 +54,112 @@ class MissingTableError(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class Content:
-    """Data folders and how to read them. ``labels`` name the steps whose effect they hold."""
+class Layout:
+    """What the files don't tell: the types of the partition columns, and where they stand among the others.
+
+    ``widened`` says that some files have further columns. ``write_id`` is new after every change.
+    """
 
     schema: StructType
-    partition_by: tuple[str, ...]
-    folders: tuple[str, ...]
-    labels: tuple[str, ...] = ()
-
-    def only(self, folders: Iterable[str]) -> Content:
-        return replace(self, folders=tuple(folders))
-
-    def visible(self) -> Content:
-        return self.only(folder for folder in self.folders if f"/{_SECTION}={WITHHELD}" not in folder)
-
-    def withheld(self) -> Content:
-        return self.only(folder for folder in self.folders if f"/{_SECTION}={WITHHELD}" in folder)
-
-    def folders_by_partition(self) -> list[list[str]]:
-        """The folders of each partition, whichever write and section they belong to."""
-        partitions = defaultdict(list)
-        for folder in self.folders:
-            _write, _section, *partition = folder.split("/")
-            partitions[tuple(partition)].append(folder)
-        return list(partitions.values())
-
-    def in_partitions(self, partitions: Iterable[Sequence]) -> Content:
-        """The folders with these values of ``partition_by``, which are numbers, dates, plain words or None."""
-        endings = tuple(
-            "".join(
-                f"/{column}={_NULL_PARTITION if value is None else value}"
-                for column, value in zip(self.partition_by, values, strict=True)
-            )
-            for values in partitions
-        )
-        return self.only(folder for folder in self.folders if folder.endswith(endings))
+    partition_by: Sequence[str]
+    file_format: str
+    write_id: str
+    widened: bool = False
+
+    def read(self, folder: Location, files: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The rows of a folder, which may be absent, or of some of its files."""
+        if not (folder.exists() if files is None else files):
+            fields = [*self.schema, *[StructField(FILE, StringType())] * with_file]
+            return folder.spark.range(0).select([F.lit(None).cast(it.dataType).alias(it.name) for it in fields])
+        irregular = [
+            name
+            for depth, name in enumerate(self.partition_by)
+            if folder.count_matches(f"{'*/' * depth}{name}={_IRREGULAR}")
+        ]
+        schema = StructType([*self.schema, *(StructField(f"_exact_{name}", StringType()) for name in irregular)])
+        paths = [folder.path] if files is None else [f"{folder.path}/{file}" for file in files]
+        exact = {name: f"coalesce({quoted(f'_exact_{name}')}, {quoted(name)}) as {quoted(name)}" for name in irregular}
+        columns = [exact.get(name, quoted(name)) for name in self.schema.names]
+        rows = folder.spark.read.load(paths, self.file_format, schema, basePath=folder.path)
+        return rows.selectExpr(*columns, *[f"_metadata.file_path as {FILE}"] * with_file)
 
 
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of the table, with what was counted on the way."""
 
-    content: Content
+    folder: Location
+    layout: Layout
     rows: int
     withheld_rows: int
     metrics: dict[str, Any]
 
+    def read(self, section: str = _MAIN) -> DataFrame:
+        return self.layout.read(self.folder / f"{_SECTION}={section}")
+
+    def without_withheld(self) -> Draft:
+        """The draft less its withheld rows, and less the reserved columns that only these needed."""
+        return replace(self, layout=replace(self.layout, schema=_own_fields(self.layout.schema)), withheld_rows=0)
+
 
 class Table:
-    """A table at a path. Tables that other tools wrote, as plain files or Delta, can be read too."""
+    """A table at a path. Tables that other tools wrote, as plain files or Delta, can be read but not changed."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.folder = Location(spark, path)
+        self.path = self.folder.path
         self.file_format = file_format
-        self.versions = Journal(spark, f"{self.path}/_versions")
-        self._data_path = f"{self.path}/_data"
 
     def exists(self) -> bool:
-        return bool(self.versions.latest()) or self._foreign_format() is not None
+        return bool(self._layout() or self._foreign_format())
 
-    def content(self, version: int | None = None) -> Content:
-        """What the table holds now, or held at an earlier version."""
-        pointer = self.versions.read(version)
-        if pointer is None:
+    def layout(self) -> Layout:
+        """The table's columns and partition columns. Those of a widened table come from Spark's ``mergeSchema``."""
+        layout = self._layout()
+        if layout is None:
             raise MissingTableError(f"No table has been stored at {self.path}")
-        return Content(
-            StructType.fromJson(pointer["schema"]),
-            tuple(pointer["partition_by"]),
-            tuple(pointer["folders"]),
-            tuple(pointer["labels"]),
-        )
-
-    def added_in(self, version: int) -> Content:
-        """The folders with which a version brought new rows."""
-        return self.content(version).only(self.versions.read(version)["added"])
+        if not layout.widened:
+            return layout
+        merged = self.spark.read.load(self.path, layout.file_format, mergeSchema=True).schema
+        further = [field for field in _own_fields(merged) if field.name not in layout.schema.names]
+        return replace(layout, schema=StructType([*layout.schema, *further]))
 
     def has_label(self, label: str) -> bool:
-        """Whether a step of this name is already in the table, so that a retry can skip it."""
-        return bool(self.versions.latest()) and label in self.content().labels
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows. The frame goes on showing this version whatever is written later."""
-        version = version or self.versions.latest()
-        foreign_format = None if version else self._foreign_format()
-        if foreign_format:
-            return self.spark.read.format(foreign_format).load(self.path)
-        return self.scan(self.content(version).visible())
-
-    def scan(self, content: Content) -> DataFrame:
-        """All rows of the given folders, withheld ones included."""
-        if not content.folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in content.schema])
-        irregular = [
-            name for name in content.partition_by if any(f"/{name}={_IRREGULAR}" in path for path in content.folders)
-        ]
-        schema = StructType([*content.schema, *(StructField(f"_exact_{name}", StringType()) for name in irregular)])
-        paths = [f"{self._data_path}/{folder}" for folder in content.folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self._data_path)
-        if irregular:
-            rows = rows.withColumns({name: F.coalesce(f"_exact_{name}", name) for name in irregular})
-        return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in content.schema.names))
+        """Whether the table holds the effect of a step of this name, so that a retry can skip it."""
+        with settled(self.folder):
+            return (self.folder / _label_path(label)).exists()
+
+    def labels(self) -> list[str]:
+        """The names of all such steps."""
+        with settled(self.folder):
+            return [unquote(entry.name) for entry in (self.folder / _LABELS).entries()]
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its ``files``."""
+        with settled(self.folder):
+            foreign_format = None if (self.folder / _LAYOUT).exists() else self._foreign_format()
+            if foreign_format:
+                return self.spark.read.format(foreign_format).load(self.path)
+            return self.layout().read(self.folder, files)
+
+    def read_files(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some files, withheld ones included, each with the URI of its ``FILE``."""
+        layout, prefix = self.layout(), f"{_WITHHELD_ROWS}/"
+        own = files and [file for file in files if not file.startswith(prefix)]
+        withheld = files and [file.removeprefix(prefix) for file in files if file.startswith(prefix)]
+        rows = layout.read(self.folder, own, with_file=True)
+        return rows.union(layout.read(self.folder / _WITHHELD_ROWS, withheld, with_file=True))
+
+    def files(self) -> dict[str, int]:
+        """The size of each data file, by its path within the table's folder."""
+        return self.folder.data_files()
+
+    def files_at(self, uris: Collection[str]) -> list[str]:
+        """The paths within the table's folder for values of ``FILE``."""
+        depth = len(self.layout().partition_by) + 1
+        parts = (unquote(uri).rsplit("/", depth) for uri in sorted(uris))
+        return ["/".join([_WITHHELD_ROWS] * base.endswith(f"/{_WITHHELD_ROWS}") + names) for base, *names in parts]
 
     def draft(
         self,
@@ -155,102 +168,133 @@ class Table:
         section: Column | None = None,
         metrics: Sequence[Column] = (),
     ) -> Draft:
-        """Write ``frame`` to a new folder, counting rows and taking ``metrics`` in the same pass.
+        """Stage ``frame``, counting rows and taking ``metrics`` in the same pass.
 
         Partition columns that the frame lacks are ignored. ``section`` is a plain word, or null for the main one.
         """
-        if not self.versions.latest() and self._foreign_format():
-            raise FileExistsError(f"{self.path} holds a table that another tool wrote; it can only be read")
+        with settled(self.folder):
+            if not (self.folder / _LAYOUT).exists() and self._foreign_format():
+                raise FileExistsError(f"{self.path} holds a table that another tool wrote; it can only be read")
         schema = frame.schema
-        partition_by = tuple(name for name in partition_by if name in schema.names)
-        layout = {_SECTION: F.coalesce(F.lit(section), F.lit(_MAIN))}
+        partition_by = [name for name in partition_by if name in schema.names]
+        layout = Layout(schema, partition_by, self.file_format, uuid.uuid4().hex)
+        filing = {_SECTION: F.coalesce(F.lit(section), F.lit(_MAIN))}
         for name in partition_by:
             if isinstance(schema[name].dataType, StringType):
                 irregular = ~F.col(name).rlike(_FOLDER_SAFE_TEXT)
-                layout[f"_exact_{name}"] = F.when(irregular, F.col(name))
-                layout[name] = F.when(irregular, _IRREGULAR).otherwise(F.col(name))
+                filing[f"_exact_{name}"] = F.when(irregular, F.col(name))
+                filing[name] = F.when(irregular, _IRREGULAR).otherwise(F.col(name))
 
         seen, is_withheld = Observation(), F.col(_SECTION) == WITHHELD
         counts = [F.count_if(~is_withheld).alias("rows"), F.count_if(is_withheld).alias("withheld_rows")]
-        rows = frame.withColumns(layout).observe(seen, *counts, *metrics)
-        root, levels = f"write={uuid.uuid4().hex}", [_SECTION, *partition_by]
+        rows = frame.withColumns(filing).observe(seen, *counts, *metrics)
+        folder = self.folder / f"{_STAGED}/{layout.write_id}"
+        main = f"{folder.path}/{_SECTION}={_MAIN}"
         if section is None:
             # Naming the only section in the path spares Spark from sorting by it.
-            rows, root, levels = rows.drop(_SECTION), f"{root}/{_SECTION}={_MAIN}", levels[1:]
-        rows.write.save(f"{self._data_path}/{root}", self.file_format, partitionBy=levels)
-
-        folders = [root]
-        for _ in levels:
-            folders = [child for folder in folders for child in self._subfolders(folder)]
+            rows.drop(_SECTION).write.save(main, self.file_format, partitionBy=partition_by)
+        else:
+            rows.write.save(folder.path, self.file_format, partitionBy=[_SECTION, *partition_by])
         observed = dict(seen.get)
-        content = Content(schema, partition_by, tuple(folders))
-        return Draft(content, observed.pop("rows"), observed.pop("withheld_rows"), observed)
-
-    def replace(self, content: Content, label: str | None = None) -> int:
-        """Make ``content`` the whole table, schema included, and return the new version."""
-        with _pointer_lock:
-            return self._point_to(replace(content, labels=(label,) if label else ()), content.folders)
-
-    def append(self, content: Content, label: str | None = None, instead_of: Collection[str] = ()) -> int:
-        """Add ``content``, in place of the folders ``instead_of``. New columns widen the schema."""
-        labels = (label,) if label else ()
-        with _pointer_lock:
-            current = self.content() if self.versions.latest() else content.only([])
-            if current.partition_by != content.partition_by:
-                raise ValueError(f"{self.path} is partitioned by {current.partition_by}, not {content.partition_by}")
-            folders = (*(folder for folder in current.folders if folder not in instead_of), *content.folders)
-            schema = _widen(current.schema, content.schema)
-            combined = Content(schema, current.partition_by, folders, current.labels + labels)
-            return self._point_to(combined, content.folders)
-
-    def rearrange(self, old_folders: Collection[str], new_folders: Sequence[str]) -> int:
-        """Swap folders for others that hold the very same rows."""
-        with _pointer_lock:
-            current = self.content()
-            kept = [folder for folder in current.folders if folder not in old_folders]
-            return self._point_to(current.only([*kept, *new_folders]), added=())
+        return Draft(folder, layout, observed.pop("rows"), observed.pop("withheld_rows"), observed)
+
+    def replace(self, *drafts: Draft, label: str | None = None) -> None:
+        """Make the drafts the whole table, with the columns of the first."""
+        with settled(self.folder):
+            old = [entry.name for entry in self.folder.entries() if entry.is_data]
+            self._publish(drafts, drafts[0].layout, label, [*old, _WITHHELD_ROWS, _LABELS], needs_file=True)
+
+    def append(self, *drafts: Draft, label: str | None = None, instead_of: Collection[str] = ()) -> None:
+        """Add the drafts, in place of the files or partition folders ``instead_of``. They may bring new columns."""
+        with settled(self.folder):
+            stored, arriving = self._layout(), drafts[0].layout
+            if stored is None:
+                self.replace(*drafts, label=label)
+                return
+            if stored.partition_by != arriving.partition_by:
+                raise ValueError(f"{self.path} is partitioned by {stored.partition_by}, not {arriving.partition_by}")
+            widens = _brings_columns(arriving.schema, (self.layout() if stored.widened else stored).schema)
+            layout = replace(stored, write_id=arriving.write_id, widened=stored.widened or widens)
+            self._publish(drafts, layout, label, instead_of, needs_file=widens)
 
     def write(self, frame: DataFrame, partition_by: Sequence[str] = (), mode: str = "overwrite") -> Draft:
         """Store ``frame`` in one step; ``mode`` is ``overwrite`` or ``append``."""
         publish = {"overwrite": self.replace, "append": self.append}[mode]
         draft = self.draft(frame, partition_by)
-        publish(draft.content)
+        publish(draft)
         return draft
 
-    def measure(self, folders: Iterable[str]) -> tuple[int, int]:
-        """The number of data files in these folders, and their bytes."""
-        locations = [Location(self.spark, f"{self._data_path}/{folder}") for folder in folders]
-        return sum(each.count_matches("part-*") for each in locations), sum(each.size_bytes() for each in locations)
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Paths of the writes that none of the last versions uses. Ask only while no job is writing."""
-        latest = self.versions.latest()
-        recent = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {folder.split("/")[0] for version in recent for folder in self.content(version).folders}
-        writes = Location(self.spark, self._data_path).entries()
-        return [f"{self._data_path}/{entry.name}" for entry in writes if entry.name not in used]
-
-    def _point_to(self, content: Content, added: Sequence[str]) -> int:
-        version = self.versions.latest() + 1
-        pointer = {**vars(content), "schema": content.schema.jsonValue(), "added": added}
-        self.versions.write(pointer, version)
-        return version
-
-    def _subfolders(self, folder: str) -> list[str]:
-        entries = Location(self.spark, f"{self._data_path}/{folder}").entries()
-        return [f"{folder}/{entry.name}" for entry in entries if entry.is_folder and "=" in entry.name]
+    def unused_folders(self) -> list[str]:
+        """What a retention job may remove while no job is writing."""
+        return [folder.path for folder in (self.folder / _REPLACED, self.folder / _STAGED) if folder.exists()]
+
+    def _publish(
+        self, drafts: Sequence[Draft], layout: Layout, label: str | None, old: Collection[str], needs_file: bool
+    ) -> None:
+        if needs_file and layout.partition_by and not any(draft.rows for draft in drafts):
+            _write_empty_file(drafts[0])
+        staged = f"{_STAGED}/{layout.write_id}"
+        notes = {_LAYOUT: json.dumps({**vars(layout), "schema": layout.schema.jsonValue()})}
+        notes |= {_label_path(label): label} if label else {}
+        for path, text in notes.items():
+            (self.folder / f"{staged}/{path}").write_text(text)
+
+        leaving = [path for path in (*old, _LAYOUT) if (self.folder / path).exists()]
+        arriving = {f"{staged}/{path}": path for path in notes}
+        for draft in drafts:
+            arriving |= _places(draft)
+        steps = [{path: f"{_REPLACED}/{layout.write_id}/{path}" for path in leaving}, arriving]
+        switch(self.folder, steps, f"{staged}/switch.json")
+
+    def _layout(self) -> Layout | None:
+        with settled(self.folder):
+            file = self.folder / _LAYOUT
+            stored = json.loads(file.read_text()) if file.exists() else None
+        return stored and Layout(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _foreign_format(self) -> str | None:
-        root = Location(self.spark, self.path)
-        if root.is_file():
+        if self.folder.is_file():
             return self.file_format
-        if (root / "_delta_log").exists():
+        if (self.folder / "_delta_log").exists():
             return "delta"
-        return self.file_format if root.count_matches("[^_.]*") else None
+        return self.file_format if self.folder.count_matches("[^_.]*") else None
+
+
+def quoted(name: str) -> str:
+    """Any column name as Spark SQL takes it."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def _own_fields(schema: StructType) -> StructType:
+    return StructType([field for field in schema if not field.name.startswith(RESERVED_PREFIXES)])
+
+
+def _label_path(label: str) -> str:
+    return f"{_LABELS}/{quote(label, safe='')}"
+
+
+def _places(draft: Draft) -> dict[str, str]:
+    """For each staged file, its place in the table. Files of different sections may have the same name."""
+    places = {}
+    for path in draft.folder.data_files():
+        section, *partition, name = path.removeprefix(f"{_SECTION}=").split("/")
+        if section != WITHHELD or draft.withheld_rows:
+            base = _WITHHELD_ROWS if section == WITHHELD else ""
+            target = posixpath.join(base, *partition, name if section == _MAIN else f"{section}-{name}")
+            places[f"{_STAGED}/{draft.layout.write_id}/{path}"] = target
+    return places
+
+
+def _write_empty_file(draft: Draft) -> None:
+    """Spark writes nothing for a partitioned table without rows, and other readers would find no columns."""
+    layout = draft.layout
+    partition = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in layout.partition_by)
+    no_rows = layout.read(draft.folder, files=()).drop(*layout.partition_by)
+    no_rows.write.save(f"{draft.folder.path}/{_SECTION}={_MAIN}/{partition}", layout.file_format)
 
 
-def _widen(stored: StructType, arriving: StructType) -> StructType:
+def _brings_columns(arriving: StructType, stored: StructType) -> bool:
     for field in arriving:
         if field.name in stored.names and stored[field.name].simpleString() != field.simpleString():
             raise TypeError(f"Cannot append {field.simpleString()} to {stored[field.name].simpleString()}")
-    return StructType([*stored, *(field for field in arriving if field.name not in stored.names)])
+    return not set(arriving.names) <= set(stored.names)

@@ -53,10 +53,11 @@ def create_empty_files(spark: SparkSession, names: list[str], target_uri: str) -
 
 
 def copy_files(files: DataFrame, source_uri: str, target_uri: str) -> None:
-    """Copy the files, given by ``file_name`` and ``size_bytes``, range by range to an existing folder."""
+    """Copy the first ``size_bytes`` of each ``file_name``, range by range, to an existing folder."""
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     offsets = F.sequence(F.lit(0).cast("bigint"), last_byte, F.lit(COPY_RANGE_BYTES))
-    ranges = files.select("file_name", F.explode(offsets).alias("offset"), F.lit(COPY_RANGE_BYTES).alias("length"))
+    length = F.least(F.col("size_bytes") - F.col("offset"), F.lit(COPY_RANGE_BYTES))
+    ranges = files.withColumn("offset", F.explode(offsets)).select("file_name", "offset", length.alias("length"))
     tasks = files.sparkSession.sparkContext.defaultParallelism
     _store(ranges.repartition(tasks, "file_name", "offset"), target_uri, partial(_read_range, source_uri))
 

@@ -1,4 +1,4 @@
-"""Feeding new files and new table rows to a batch job, exactly once across restarts.
+"""Feeding new files and new bronze rows to a batch job, exactly once across restarts.
 
 Spark's checkpoint fixes which input belongs to which batch. After a stop, the unfinished batch
 comes again under the same name, so a handler has only to recognise names that it has seen.
@@ -12,13 +12,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import stack
+from tallyhouse.plans.bronze import load_notices, run_of_notice
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.folders import FileFolder
 from tallyhouse.sources.tables import Table
+from tallyhouse.workspace import short_lived_scratch
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -51,22 +53,21 @@ def follow_folder(
     return _start(listings, checkpoint_path, handle_listing, pace)
 
 
-def follow_table(
+def follow_bronze(
     spark: SparkSession, path: str, checkpoint_path: str, handle: Callable[[DataFrame, str], None], pace: Pace
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of new rows and the batch's name.
+    """Call ``handle`` with each batch of new bronze rows and the batch's name.
 
-    A table of this library is followed by its versions, so that unfinished writes and compaction
-    go unnoticed. Any other path is followed as plain Parquet files.
+    A table that this library loads is followed run by run, so that neither a repeated load nor a compaction
+    brings rows again. Any other path is followed as plain Parquet files.
     """
     table = Table(spark, path)
 
-    def handle_versions(pointers: FileFolder, batch_name: str) -> None:
-        versions = [int(name.removesuffix(".json")) for name in pointers.sizes]
-        handle(stack(table.scan(table.added_in(version).visible()) for version in versions), batch_name)
+    def handle_loads(notices: FileFolder, batch_name: str) -> None:
+        handle(table.read().where(F.col("_ingest_run_id").isin(*map(run_of_notice, notices.sizes))), batch_name)
 
-    if table.versions.latest():
-        return follow_folder(spark, table.versions.folder.path, checkpoint_path, handle_versions, pace)
+    if load_notices(table).exists():
+        return follow_folder(spark, load_notices(table).path, checkpoint_path, handle_loads, pace)
 
     # A file source takes a single file only in the form of a pattern.
     folder, name = posixpath.split(table.path)
@@ -86,7 +87,8 @@ def _start(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(metadata.read_text())["id"]
-        handle(batch, f"{stream_id[:8]}-{batch_id}")
+        with short_lived_scratch(batch.sparkSession):
+            handle(batch, f"{stream_id[:8]}-{batch_id}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger).start(checkpointLocation=checkpoint_path)

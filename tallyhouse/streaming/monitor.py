@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans.versions import load_day
 from tallyhouse.quality.expectations import MINIMUM_ROWS
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.feeds import Pace, follow_table
+from tallyhouse.streaming.feeds import Pace, follow_bronze
 
 COUNTS = ("row_count", "null_id_rows", "surplus_rows", "incomplete_rows")
 
@@ -26,25 +26,27 @@ def monitor_bronze(
     found however late it comes and a batch reads only the days it touches.
     """
     seen_ids, results = Table(spark, f"{checkpoint_path}/seen_ids"), Table(spark, results_path)
-    return follow_table(spark, bronze_path, f"{checkpoint_path}/stream", partial(count_batch, seen_ids, results), pace)
+    return follow_bronze(spark, bronze_path, f"{checkpoint_path}/stream", partial(count_batch, seen_ids, results), pace)
 
 
 def count_batch(seen_ids: Table, results: Table, rows: DataFrame, batch_name: str) -> None:
     """Add a batch to both tables. Each takes it once, wherever an earlier attempt stopped."""
+    on_same_days = F.col("load_day").isin([row[0] for row in rows.select(load_day()).distinct().collect()])
     if not seen_ids.has_label(batch_name):
-        seen_ids.append(seen_ids.draft(_tally_ids(rows, seen_ids), ["load_day"]).content, batch_name)
+        tallies = _tally_ids(rows, seen_ids, on_same_days).withColumn("batch", F.lit(batch_name))
+        seen_ids.append(seen_ids.draft(tallies, ["load_day"]), label=batch_name)
     if results.has_label(batch_name):
         return
 
-    added = seen_ids.scan(seen_ids.added_in(seen_ids.versions.latest()))
+    added = seen_ids.read().where(on_same_days & (F.col("batch") == batch_name))
     parts = [added, results.read()] if results.exists() else [added]
     days = stack(parts).groupBy("load_day").agg(*[F.sum(name).alias(name) for name in COUNTS])
     has_error = (F.col("null_id_rows") > 0) | (F.col("surplus_rows") > 0) | (F.col("row_count") < MINIMUM_ROWS)
     status = F.when(has_error, "error").when(F.col("incomplete_rows") > 0, "warn").otherwise("ok")
-    results.replace(results.draft(days.withColumn("status", status)).content, batch_name)
+    results.replace(results.draft(days.withColumn("status", status)), label=batch_name)
 
 
-def _tally_ids(rows: DataFrame, seen_ids: Table) -> DataFrame:
+def _tally_ids(rows: DataFrame, seen_ids: Table, on_same_days: Column) -> DataFrame:
     """The batch's share of the ``COUNTS``, per day and id. ``is_first`` marks ids new to their day."""
     key = ["load_day", "record_id"]
     dated = rows.withColumn("load_day", load_day())
@@ -52,9 +54,8 @@ def _tally_ids(rows: DataFrame, seen_ids: Table) -> DataFrame:
     ids = dated.groupBy(key).agg(F.count("*").alias("row_count"), F.count_if(is_incomplete).alias("incomplete_rows"))
 
     if seen_ids.exists():
-        same_days = seen_ids.content().in_partitions(dated.select("load_day").distinct().collect())
-        known = seen_ids.scan(same_days).where("is_first").select(*key, F.lit(False).alias("is_first"))
-        ids = lookup(ids, known, key).fillna({"is_first": True})
+        known = seen_ids.read().where(on_same_days & F.col("is_first")).select(*key, F.lit(False).alias("is_first"))
+        ids = lookup(ids, known.hint("merge"), key).fillna({"is_first": True})
     else:
         ids = ids.withColumn("is_first", F.lit(True))
     return ids.withColumns(

@@ -17,13 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.payments import is_deletion, is_high_scrutiny
-from tallyhouse.operators.changes import Changes
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.merge import merge_or_create
 from tallyhouse.plans.silver import BronzeSource, conform
 from tallyhouse.plans.star import manufacturer_key
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.feeds import Pace, follow_table
+from tallyhouse.streaming.feeds import Pace, follow_bronze
 
 
 def stream_into_silver(
@@ -32,7 +31,7 @@ def stream_into_silver(
     silver_path: str,
     checkpoint_path: str,
     pace: Pace = Pace(),
-    after_merge: Callable[[Changes | None], None] = lambda changes: None,
+    merge: Callable[[DataFrame, str], object] = merge_or_create,
 ) -> list[StreamingQuery]:
     """Merge each source's new rows into silver, one stream per source and one merge at a time.
 
@@ -42,11 +41,11 @@ def stream_into_silver(
 
     def merge_batch(source: BronzeSource, rows: DataFrame, _batch_name: str) -> None:
         with one_at_a_time:
-            after_merge(merge_or_create(conform(rows, source.category), silver_path))
+            merge(conform(rows, source.category), silver_path)
 
     def follow(source: BronzeSource) -> StreamingQuery:
         own_checkpoint = f"{checkpoint_path}/{_stream_name(source)}"
-        return follow_table(spark, source.path, own_checkpoint, partial(merge_batch, source), pace)
+        return follow_bronze(spark, source.path, own_checkpoint, partial(merge_batch, source), pace)
 
     return [follow(source) for source in sources]
 
@@ -60,26 +59,28 @@ def stream_high_scrutiny_totals(
     pace: Pace = Pace(),
 ) -> list[StreamingQuery]:
     """Keep silver current, and with it each manufacturer's high-scrutiny spend per program year."""
-    update = partial(update_high_scrutiny_totals, Table(spark, silver_path), Table(spark, totals_path))
-    return stream_into_silver(spark, sources, silver_path, checkpoint_path, pace, update)
+    merge = partial(_merge_and_total, Table(spark, totals_path))
+    return stream_into_silver(spark, sources, silver_path, checkpoint_path, pace, merge)
 
 
-def update_high_scrutiny_totals(silver: Table, totals: Table, changes: Changes | None) -> None:
-    """Take back what the changed payments used to add to the totals, and add what they add now.
+def _merge_and_total(totals: Table, conformed: DataFrame, silver_path: str) -> None:
+    """Merge a batch, take back what the changed payments used to add to the totals, and add what they add now.
 
-    The totals are labelled with the silver version that they reflect. If a stop has left them
+    The totals are labelled with the last write to silver that they reflect. If a stop has left them
     behind, the changes at hand don't bridge the gap and they are summed from silver afresh.
     """
-    version = silver.versions.latest()
-    if totals.has_label(f"silver-{version}"):
-        return
-    if changes is not None and changes.total and totals.has_label(f"silver-{version - 1}"):
+    silver = Table(totals.spark, silver_path)
+    were_current = silver.exists() and totals.has_label(silver.layout().write_id)
+    changes = merge_or_create(conformed, silver_path)
+    if not were_current:
+        parts = [_contributions(silver.read(), 1)]
+    elif changes.total:
         parts = [totals.read(), _contributions(changes.rows("old"), -1), _contributions(changes.rows("new"), 1)]
     else:
-        parts = [_contributions(silver.read(), 1)]
+        return
     groups = stack(parts).groupBy("manufacturer_key", "program_year")
     summed = groups.agg(F.sum("payments").alias("payments"), total("total_usd").alias("total_usd"))
-    totals.replace(totals.draft(summed.where(F.col("payments") > 0)).content, label=f"silver-{version}")
+    totals.replace(totals.draft(summed.where(F.col("payments") > 0)), label=silver.layout().write_id)
 
 
 def _contributions(payments: DataFrame, sign: int) -> DataFrame:

@@ -7,8 +7,10 @@ import operator
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_short_lived_tables: ContextVar[list[str] | None] = ContextVar("short_lived_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -49,6 +53,8 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path)
+    if (made := _short_lived_tables.get()) is not None:
+        made.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -59,10 +65,23 @@ def materialize_and_measure(frame: DataFrame, purpose: str, **metrics: Column) -
     return stored, seen.get
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables that ``materialize`` writes within the block. No frame may outlive it."""
+    made: list[str] = []
+    outer = _short_lived_tables.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_tables.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item concurrently; return the results in order once all have ended."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 

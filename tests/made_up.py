@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.datasets import (
     GENERAL,
     INVESTIGATOR_COLUMNS,
+    OTHER_NAMES,
     OWNERSHIP,
     PAYER_ID,
     PAYER_NAME,
@@ -61,6 +62,7 @@ _SCHEMAS = {
     },
     "source_lines": pa.schema({"file_name": "string", "line_no": "int64", "line_text": "string"}),
     "landed_lines": pa.schema({"file_name": "string", "line_no": "int64", "line_text": "string"}),
+    "delivery_lines": pa.schema({"file_name": "string", "line_no": "int64", "line_text": "string"}),
     "manufacturer_crosswalk": pa.schema({"entry_id": "int64", "manufacturer_name": "string", "parent_name": "string"}),
     "peer_manufacturers": pa.schema({"manufacturer_name": "string"}),
     "lineitem": pa.schema(
@@ -154,8 +156,9 @@ def sound_publication(first_id: int = 0, **values) -> dict[str, str]:
 
 
 def bare_tables() -> dict[str, list[dict]]:
-    """Nothing but one source file without records."""
-    return {"source_lines": as_lines({extract_name(GENERAL): extract_text(GENERAL.columns, [])})}
+    """Nothing but one file without records in each folder."""
+    lines = as_lines({extract_name(GENERAL): extract_text(GENERAL.columns, [])})
+    return dict.fromkeys(["source_lines", "landed_lines", "delivery_lines"], lines)
 
 
 # Few values per column, so that ties and coincidences are everywhere.
@@ -192,6 +195,7 @@ _AWKWARD_VALUES = {
     "recipient_state": ("TX", "tx", " TX", None),
     "hospital": (None, None, None, "1", " "),
     "teaching_hospital_name": (None, "General, North"),
+    "payer": _PAYERS,
     PAYER_ID: (*map(str, range(60)), " 1", "", *[None] * 600),
     PAYER_STATE: ("PA", "", None),
     "related_product_indicator": _FLAGS,
@@ -252,6 +256,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         extract_name(RESEARCH, 2020): "withdrawn\n",
         "other [1].txt": "left alone\n",
     }
+    renamed = general.replace(PAYER_STATE.title(), OTHER_NAMES[PAYER_STATE], 1)
+    badly_quoted = 'Record_ID,Size,Note,,size,_ingest_run_id\n7,5" é,"a\n8,b,c,,,\nd",,,x\n9,"cut,\nof\n'
+    delivery = {
+        extract_name(GENERAL): "\ufeff" + renamed.replace("\n", "\r\n") + "\r\n",
+        extract_name(GENERAL, 2025): badly_quoted,
+        extract_name(RESEARCH): f'Record_ID|{PAYER_STATE}|{PAYER_NAME}\n1|"P|A"|"Big "Al" Ltd"\n2,PA,Quill\n',
+        extract_name(OWNERSHIP): "\ufeff" + source[extract_name(OWNERSHIP)].partition("\n")[2] + "too,few\n",
+        extract_name(OWNERSHIP, 2025): "\n",
+    }
     links = [("Zorvex", "Gone"), ("zorvex inc", "Quill LP"), ("Quill", "H1"), ("Quill", " "), (None, "H1")]
     links += [(f"H{level}", f"H{level + 1}") for level in range(1, 12)]
     links += [("A", "Quil"), ("Quil", "Zrovex"), ("Zrovex", "M"), ("M", "Quil"), ("B", "B Ltd")]
@@ -263,6 +276,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         OWNERSHIP.table: awkward_rows(150, seed + 2, ids=60),
         "source_lines": as_lines(source),
         "landed_lines": as_lines(landed),
+        "delivery_lines": as_lines(delivery),
         "manufacturer_crosswalk": [
             {"entry_id": number, "manufacturer_name": name, "parent_name": parent}
             for number, (name, parent) in enumerate(links)

@@ -4,9 +4,13 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.datasets import GENERAL, PAYER_NAME, RESEARCH
+from tallyhouse import workspace
+from tallyhouse.datasets import GENERAL, OTHER_NAMES, PAYER_NAME, PAYER_STATE, RESEARCH
 from tallyhouse.plans import bronze
+from tallyhouse.plans.silver import conform
+from tallyhouse.sources.folders import FileFolder
 from tallyhouse.sources.tables import Table
 from tests import made_up
 from tests.made_up import extract_name
@@ -71,13 +75,43 @@ def test_peers_restrict_the_table_but_not_the_quarantine(spark, table, load):
     assert bag(table.read(), "record_id") == {("1",): 1}
 
 
-def test_undeclared_columns_can_be_kept(table, load):
+def test_undeclared_columns_are_kept_unless_that_is_switched_off(table, load):
     texts = ['Record_ID,"Drug no. 1",,_ingest_run_id\n1,Zorvexol,x,y\n', "Record_ID,Venue\n2,Hall\n"]
-    load("r1", *texts, keep_undeclared=True)
-    assert bag(table.read(), "record_id", "`drug no. 1`", "venue", "_ingest_run_id") == {
-        ("1", "Zorvexol", None, "r1"): 1,
-        ("2", None, "Hall", "r1"): 1,
+    load("r1", *texts)
+    assert bag(table.read(), "record_id", "`drug no. 1`", "venue", "_ingest_run_id", "_source_ingest_run_id") == {
+        ("1", "Zorvexol", None, "r1", "y"): 1,
+        ("2", None, "Hall", "r1", None): 1,
     }
+    load("r2", *texts, keep_undeclared=False)
+    assert "venue" not in table.read().columns
+    load("r3", *texts, append=True)
+    assert bag(table.read(), "venue") == {("Hall",): 1, (None,): 3}
+
+
+def test_the_payers_state_goes_by_either_name_and_absent_columns_are_reported(table, load, caplog):
+    others = [name for name in GENERAL.columns if name not in (PAYER_STATE, "recipient_city")]
+    names = (PAYER_STATE, OTHER_NAMES[PAYER_STATE])
+    result = load("r1", *(made_up.extract_text([*others, name], [{name: "PA"}]) for name in names))
+    assert bag(conform(table.read(), "GENERAL"), "manufacturer_state") == {("PA",): 2}
+    assert result.missing_columns == ["recipient_city"]
+    assert "recipient_city" in caplog.text
+
+
+def test_records_that_a_lost_quote_has_fused_are_loaded_with_a_warning(load, caplog):
+    result = load("r1", HEADER + '1,2024,"cut\n' + "2,2024,A\n" * 200 + '3,2024,5"\n')
+    assert (result.rows_written, result.longest_record_lines) == (1, 202)
+    assert "spans 202 lines" in caplog.text
+
+
+def test_a_load_reads_each_line_twice_and_leaves_nothing_in_scratch(spark, load, tmp_path, monkeypatch):
+    reads, lines = spark.sparkContext.accumulator(0), FileFolder.lines
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(FileFolder, "lines", lambda folder: lines(folder).where(counted("line_no")))
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "scratch"))
+
+    result = load("r1", HEADER + '1,2024,"two\nlines"\n2,2024,A\ncorrupt\n')
+    assert (result.rows_written, result.rows_quarantined, reads.value) == (2, 1, 2 * 5)
+    assert [path.is_dir() for path in (tmp_path / "scratch").rglob("*")] == [True]
 
 
 def test_a_new_load_is_later_than_one_whose_clock_ran_ahead(spark):

@@ -8,6 +8,8 @@ import pytest
 from tallyhouse.analytics.risk import RiskPolicy
 from tallyhouse.cli import main
 from tallyhouse.datasets import GENERAL, OWNERSHIP
+from tallyhouse.plans.gold import served_star
+from tallyhouse.quality.expectations import GATES
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.settings import Settings
 from tallyhouse.sources.tables import Table
@@ -65,17 +67,33 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, command, tmp_path, lak
     assert command("satellites --run-id r1")["rows_written"] == {"research_studies": 1000, "ownership_interests": 1}
     assert command("gold --run-id r1")["rows_written"]["dim_nature"] == 2
     assert command("gate gate_gold_fact --run-id r1")["summary"] == "3/3 checks passed"
+    assert command("serve --run-id r1") is None
+    assert all(command(f"gate {gate} --run-id r1") for gate in list(GATES)[:-1])
+    demanding = "[[gates.gate_gold_fact]]\ntype = 'row_count_min'\nvalue = 5000"
+    assert command("gate gate_gold_fact --run-id r1", demanding) is None
+    assert command("serve --run-id r1", "enforce = false") is None
+    assert command("gate gate_gold_fact --run-id r1")
     assert command("serve --run-id r1")
+    assert command("silver --run-id r1") is None
     assert command("score --run-id r1")["rows_written"] == 2000
 
     own_gate = "[[gates.payers]]\ntype = 'unique'\ncolumns = ['manufacturer_name']"
-    assert command(f"gate payers --table {lakehouse.silver_payments} --run-id r1", own_gate) is None
+    assert command(f"gate payers --table {lakehouse.silver_of('r1')} --run-id other", own_gate) is None
 
     correction = extract_text(GENERAL.columns, [record(id="GNRL-0", change="DELETE"), record(id="new")])
     made_up.write_files(tmp_path / "source", {extract_name(GENERAL, 2025): correction})
     assert command("land --run-id r2", "program_years = [2025]")["files_landed"] == 1
     assert command("bronze GNRL --append --run-id r2")["rows_written"] == 2
+
+    def served_ids():
+        star = served_star(spark, lakehouse.gold)
+        tables = (star.payments, star.tables["fact_payment"])
+        return [set(bag(rows.where("payment_id in ('GNRL-0', 'new')"), "payment_id")) for rows in tables]
+
+    assert command("merge --run-id r2", demanding) is None
+    assert served_ids() == [{("GNRL-0",)}] * 2
     assert command("merge --run-id r2")["payments"] == {"deleted": 1, "inserted": 1}
+    assert served_ids() == [{("new",)}] * 2
     assert command("stream silver")
     assert bag(Table(spark, lakehouse.high_scrutiny_totals).read()) == {("ZORVEX", 2024, 999, 9990): 1}
 
@@ -109,6 +127,11 @@ def test_mistyped_settings_are_refused(command, mistake):
         command("refresh", mistake)
 
 
+def test_settings_without_a_silver_source_are_refused(command):
+    with pytest.raises(ValueError, match="at least one source"):
+        command("refresh", "silver_sources = {}")
+
+
 @pytest.mark.parametrize("path", EXAMPLES, ids=lambda path: path.stem)
 def test_the_example_settings_are_valid(spark, path):
     settings = Settings.load(path)

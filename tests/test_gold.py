@@ -37,16 +37,29 @@ def test_the_fact_is_stored_last_and_only_a_whole_star_is_served(spark, lakehous
     build("r1", [record(id="1")], entities=["fact_payment", "dim_date"], on_stored=stored.append)
     assert stored == ["dim_date", "fact_payment"]
     with pytest.raises(MissingTableError, match="incomplete"):
-        gold.serve_star(spark, lakehouse.gold, lakehouse.star("r1"), "r1")
+        gold.serve_star(spark, lakehouse.gold, lakehouse.star("r1"), "r1", lakehouse.silver_payments)
 
 
-def test_readers_keep_the_served_tables_while_they_are_rebuilt(spark, lakehouse, build):
+def test_readers_keep_the_served_tables_whatever_is_built(spark, lakehouse, build):
     build("r1", [record(id="first")])
-    gold.serve_star(spark, lakehouse.gold, lakehouse.star("r1"), "r1")
-    build("r1", [record(id="second")], entities=["fact_payment"])
+    gold.serve_star(spark, lakehouse.gold, lakehouse.star("r1"), "r1", lakehouse.silver_payments)
+    build("r2", [record(id="second")], entities=["fact_payment"])
+    with pytest.raises(FileExistsError, match="has been served"):
+        build("r1", entities=["fact_payment"])
     assert bag(gold.served_star(spark, lakehouse.gold).tables[star.FACT], "payment_id") == {("first",): 1}
 
 
+@pytest.mark.parametrize("file_bytes", [400_000, 1024**3])
+def test_files_are_written_at_about_the_target_size(spark, lakehouse, build, file_bytes):
+    rows = [record(id=f"{number:010}", person=str(number), amount=str(number)) for number in range(20_000)]
+    build("r1", rows, entities=["dim_recipient", "fact_payment"], file_bytes=file_bytes)
+    for name in ("dim_recipient", "fact_payment"):
+        table = Table(spark, f"{lakehouse.star('r1')}/{name}")
+        sizes = list(table.files().values())
+        assert len(sizes) == 1 if sum(sizes) < file_bytes else all(0.5 < size / file_bytes < 1.5 for size in sizes)
+        assert not (table.folder / "_replaced").exists()
+
+
 def test_with_unknown_members_no_fact_drops_out_of_a_report(spark, lakehouse, build):
     build("r1", awkward_rows(300, seed=3), unknown_members=True)
     tables = gold.read_star(spark, lakehouse.star("r1"))
@@ -61,7 +74,7 @@ def test_an_update_equals_a_rebuild(spark, lakehouse, build):
     build("updated", [*rows[:300], record(1, **lone)])
     arriving = conformed_frame(spark, [*rows[300:], record(2, **lone, change="DELETE")])
     changes = merge_into_silver(arriving, lakehouse.silver_payments)
-    updates = gold.update_star(spark, lakehouse.silver_payments, changes, lakehouse.star("updated"))
+    updates = gold.update_star(Table(spark, lakehouse.silver_payments).read(), changes, lakehouse.star("updated"))
 
     rebuilds = build("rebuilt")
     assert contents(spark, lakehouse.star("updated")) == contents(spark, lakehouse.star("rebuilt"))

@@ -58,7 +58,8 @@ def test_a_resumed_landing_copies_only_what_is_missing_or_cut_short(spark, sourc
     made_up.write_files(Path(lakehouse.landing), left_behind)
 
     def actions():
-        manifest = landing.read_manifest(spark, landing.land(spark, source, lakehouse.landing, "r1").manifest_path)
+        landed = landing.land(spark, source, lakehouse.landing, "r1", trust_sizes=True)
+        manifest = landing.read_manifest(spark, landed.manifest_path)
         return dict(manifest.select("file_name", "action").collect())
 
     assert actions() == {LONG: "replaced", SHORT: "kept", OLD: "copied"}
@@ -66,6 +67,29 @@ def test_a_resumed_landing_copies_only_what_is_missing_or_cut_short(spark, sourc
     assert set(actions().values()) == {"kept"}
 
 
+def test_every_run_finds_the_editions_that_it_landed(spark, tmp_path, lakehouse, monkeypatch):
+    monkeypatch.setattr(transfer, "FINGERPRINT_BYTES", 5)
+    editions = {"r1": "id\n1\nA\n", "r2": "id\n2\nA\n", "changed past the fingerprint": "id\n2\nB\n"}
+    source = made_up.write_files(tmp_path / "source", {LONG: EXTRACTS[LONG]})
+    for run_id, text in editions.items():
+        made_up.write_files(tmp_path / "source", {SHORT: text})
+        manifest = landing.read_manifest(spark, landing.land(spark, source, lakehouse.landing, run_id).manifest_path)
+    assert dict(manifest.select("file_name", "action").collect()) == {LONG: "kept", SHORT: "replaced"}
+
+    for run_id, text in editions.items():
+        files = landing.files_of_manifest(spark, landing.manifest_of(spark, lakehouse.landing, run_id), "RSRCH", True)
+        assert [Path(files.path, name).read_text() for name in files.sizes] == [text]
+
+
+def test_a_head_extract_reads_only_as_much_as_holds_its_records(spark, tmp_path, monkeypatch):
+    head, sizes_read, lines = 'id,text\n1,"' + "a,line\n" * 2000 + '"\n', [], FileFolder.lines
+    source = made_up.write_files(tmp_path / "source", {LONG: head + "2,more\n" * 100_000, SHORT: "id\n"})
+    monkeypatch.setattr(FileFolder, "lines", lambda folder: sizes_read.append(folder.sizes[LONG]) or lines(folder))
+    landing.cut_head_extracts(open_folder(spark, source), str(tmp_path / "heads"), [1])
+    assert sorted(contents(tmp_path / "heads").values()) == ["id\n", head]
+    assert max(sizes_read) < 8 * len(head)
+
+
 def test_changes_show_in_size_or_in_the_leading_bytes(spark, source, tmp_path):
     gone = extract_name(GENERAL, 2020)
     landed = {LONG: EXTRACTS[LONG].replace("99", "00"), SHORT: "id\n2\n", gone: "id\n"}

@@ -4,14 +4,16 @@ import csv
 import io
 import random
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse.sources import folders
 from tallyhouse.sources.delimited import read_delimited, write_delimited
+from tallyhouse.sources.dialect import Dialect
 from tallyhouse.sources.folders import open_folder
-from tallyhouse.sources.multiline import first_records
-from tallyhouse.sources.records import file_headers, read_records
+from tallyhouse.sources.records import RecordReader, file_headers, first_records, read_records
 from tests import made_up
 from tests.support import bag, final_plan, frame_of
 
@@ -69,6 +71,47 @@ def test_records_read_back_as_they_were_written(lines_of):
     assert bag(records, "file_name", "record_text", "is_corrupt", "fields.*") == expected
 
 
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("|", "'")], ids=["published", "another"])
+def test_stray_quotes_beside_multi_line_fields_read_as_in_python(lines_of, dialect):
+    fields = ['5" disk', 'a"b"', 'ends"', "", "plain", '""', '"Big "Al" Smith"', '"ab" ', '",x"', '"lone\rreturn"']
+    fields += ['"two\nlines, more, words"', '"\nwrapped\n"', '"a\n\n""b""\n1,2,3\nc"', '"x\r\ny"']
+    chance = random.Random(4)
+    body = "".join(",".join(chance.choices(fields, k=3)) + chance.choice(["\n", "\r\n"]) for _ in range(1000))
+    text = f"a,b,c\n{body}".replace(",", dialect.delimiter).replace('"', dialect.quote)
+    _, *expected = csv.reader(io.StringIO(text, newline=""), delimiter=dialect.delimiter, quotechar=dialect.quote)
+    records = read_records(lines_of({"file": text}), COLUMNS, dialect)
+    assert bag(records, "fields.*") == Counter(tuple(value or None for value in row) for row in expected)
+
+
+def test_a_badly_quoted_field_reads_the_same_in_a_short_and_a_long_record(lines_of):
+    text = "a,b,c\n" + "".join(f'"Big "Al" Smith","ab" ,{"x" * length}\n' for length in (1, 30_000))
+    records = read_records(lines_of({"file": text}), COLUMNS)
+    assert bag(records, "fields.a", "fields.b") == {('Big Al" Smith"', "ab "): 2}
+
+
+def test_a_file_that_breaks_off_within_quotes_ends_in_one_corrupt_record(lines_of):
+    remains = '2,"two visits,\n\n\n\nsecond o'
+    records = read_records(lines_of({"file": f"a,b\n1,fine\n{remains}\n\n"}))
+    assert bag(records, "record_text", "is_corrupt") == {("1,fine", False): 1, (remains, True): 1}
+
+
+def test_files_without_a_header_have_the_declared_columns_and_types(lines_of):
+    text = '\ufeff"a\nb",2.345,01/31/2024\r\nc,,\nd,N/A,\ne,1\n'
+    reader = RecordReader(lines_of({"file": text}), Dialect(header=False), COLUMNS)
+    records = reader.parse(reader.whole_records(), COLUMNS, {"b": "decimal(18, 2)", "c": "date"})
+    assert bag(records, "is_corrupt", "fields.*") == {
+        (False, "a\nb", Decimal("2.35"), date(2024, 1, 31)): 1,
+        (False, "c", None, None): 1,
+        (True, None, None, None): 2,
+    }
+
+
+def test_a_file_may_be_in_latin_1(spark, tmp_path):
+    (tmp_path / "file").write_bytes('Né;b\n"é\nß";2\n'.encode("latin-1"))
+    records = read_records(open_folder(spark, str(tmp_path)).lines(), ["né"], Dialect(";", encoding="ISO-8859-1"))
+    assert bag(records, "fields.*") == {("é\nß",): 1}
+
+
 def test_bad_quoting_costs_only_its_own_record(lines_of):
     files = {
         "stray": 'a,b\n1,5" disk\n2,"two\nlines"\n3,plain\n',
@@ -117,7 +160,7 @@ def test_header_names_are_unquoted_and_lower_cased_but_not_trimmed(lines_of):
 def test_ordinary_lines_are_parsed_once_and_never_shuffled(lines_of):
     records = read_records(lines_of({"file": 'a,b\n1,2\n3,"4\n5"\n'}), ["a", "b"]).where("fields.a != fields.b")
     plan = final_plan(records)
-    assert plan.count("from_csv") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert plan.count("Exchange hashpartitioning") == 1
 
 

@@ -1,12 +1,17 @@
 """The whole flow on made-up publications: accepted, rejected, and stopped midway."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.datasets import GENERAL, RESEARCH
+from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans.gold import served_star
+from tallyhouse.plans.landing import Scope
 from tallyhouse.plans.refresh import STAGES, RefreshOptions, refresh
+from tallyhouse.plans.replay import replay
+from tallyhouse.plans.runs import RunRejectedError
 from tallyhouse.quality.expectations import GATES
 from tallyhouse.quality.gate import read_results
 from tallyhouse.queries.catalog import QUERIES
@@ -16,6 +21,8 @@ from tests import made_up
 from tests.made_up import sound_publication
 from tests.support import assert_matches_sql, bag, frame_of
 
+REPORTS = ("high_scrutiny_spend", "disputed_delayed_spend", "spend_dashboard_cube", "monthly_spend_trend")
+
 
 @pytest.fixture
 def run(spark, lakehouse, tmp_path):
@@ -32,7 +39,9 @@ def statuses(report) -> list[str]:
 
 def served(spark, lakehouse):
     star = served_star(spark, lakehouse.gold)
-    return star.run_id, {name: bag(rows) for name, rows in star.tables.items()}
+    tables = {name: bag(spark.read.parquet(f"{star.path}/{name}"), *rows.columns) for name, rows in star.tables.items()}
+    assert tables == {name: bag(rows) for name, rows in star.tables.items()}
+    return star.run_id, tables, [bag(QUERIES[name](spark, str(Path(lakehouse.gold).parent))) for name in REPORTS]
 
 
 def test_a_good_run_is_served_and_stays_so_when_the_last_gate_rejects_the_next(spark, lakehouse, run):
@@ -53,13 +62,15 @@ def test_a_good_run_is_served_and_stays_so_when_the_last_gate_rejects_the_next(s
     notice = Journal(spark, lakehouse.failure_notice("bad")).read()
     [failed] = notice["failed_gates"]["gate_gold_fact"]["failed_errors"]
     assert (notice["run_id"], failed["detail"]) == ("bad", "row count 2000 vs minimum 5000")
+    with pytest.raises(RunRejectedError, match="rejected run bad"):
+        QUERIES["restatement_impact"](spark, str(Path(lakehouse.gold).parent))
 
 
 def test_silver_waits_for_both_bronze_gates(spark, lakehouse, run):
     files = sound_publication()
     double_load = {**files, made_up.extract_name(GENERAL, edition=2): files[made_up.extract_name(GENERAL)]}
     assert statuses(run("r1", double_load)) == ["succeeded"] * 3 + ["failed", "succeeded"] + ["skipped"] * 4
-    assert not Table(spark, lakehouse.silver_payments).exists()
+    assert not Table(spark, lakehouse.silver_of("r1")).exists()
     with pytest.raises(MissingTableError):
         served_star(spark, lakehouse.gold)
 
@@ -86,12 +97,52 @@ def test_a_run_that_keeps_being_stopped_does_every_stage_once(spark, lakehouse,
     assert served_star(spark, lakehouse.gold).tables["fact_payment"].count() == 2000
 
 
-def test_a_trial_run_says_that_it_covers_a_subset(run):
+def test_a_trial_run_says_that_it_covers_a_subset(spark, lakehouse, run):
     report = run("r1", sound_publication(), head_records=5, land_in_place=True, enforce=False)
-    assert report.accepted
-    assert report.covers_subset
+    assert (report.accepted, report.served, report.covers_subset) == (True, True, True)
     assert report.stages["gold_star_schema"].row_count == 10
     assert report.stages["gate_gold_fact"].checks_failed == 1
+    assert served_star(spark, lakehouse.gold).subset == ["head extracts"]
+
+
+def test_a_subset_replaces_a_full_star_only_on_request(spark, lakehouse, run):
+    later_year = made_up.extract_text(GENERAL.columns, [made_up.record(id="later", payer="Quill")])
+    files = {**sound_publication(), made_up.extract_name(GENERAL, 2025): later_year}
+    assert run("full", files).served
+    subsets = {
+        "head": {"head_records": 5},
+        "peers": {"peers": frame_of(spark, [("Quill",)], "manufacturer_name string")},
+        "year": {"scope": Scope(program_years=[2025])},
+    }
+    for run_id, options in subsets.items():
+        report = run(run_id, files, enforce=False, **options)
+        assert (report.accepted, report.covers_subset, report.served) == (True, True, False)
+        assert served_star(spark, lakehouse.gold).run_id == "full"
+
+    assert run("year", files, enforce=False, replace_full_star=True, **subsets["year"]).served
+    star = served_star(spark, lakehouse.gold)
+    assert (star.run_id, star.subset, star.payments.count()) == ("year", ["files in scope"], 1)
+
+
+def test_a_correction_of_equal_size_reaches_gold_and_the_earlier_run_can_be_replayed(spark, lakehouse, run, tmp_path):
+    assert run("r1", sound_publication(amount="10.00")).served
+    assert run("r2", sound_publication(amount="70.00")).served
+    assert bag(served_star(spark, lakehouse.gold).tables["fact_payment"], "amount_usd") == {(70,): 2000}
+
+    target = Lakehouse.under(str(tmp_path / "replayed"))
+    assert replay(spark, lakehouse, "r1", target).total_usd == 20_000
+    with pytest.raises(ValueError, match="apart from the current tables"):
+        replay(spark, lakehouse, "r1", lakehouse)
+    [evidence] = Path(lakehouse.landing).glob("_replaced/*GNRL*/1/*.csv")
+    evidence.write_text(evidence.read_text().replace("10.00", "99.00"))
+    with pytest.raises(OSError, match="no longer as the manifest describes"):
+        replay(spark, lakehouse, "r1", target)
+    evidence.unlink()
+    with pytest.raises(OSError, match="no longer as the manifest describes"):
+        replay(spark, lakehouse, "r1", target)
+    Path(lakehouse.landing, evidence.name).unlink()
+    with pytest.raises(FileNotFoundError, match="are gone"):
+        replay(spark, lakehouse, "r2", target)
 
 
 @pytest.mark.parametrize(("payer", "served_run"), [("Quill LP", "run-2"), (" ", "run-1")], ids=["sound", "nameless"])

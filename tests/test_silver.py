@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -63,15 +64,25 @@ def test_merges_in_any_order_equal_a_full_build(spark, table, configure, thresho
         merge_or_create(conformed_frame(spark, rows[part::3]), table.path)
     assert bag(table.read()) == bag(silver_frame(spark, rows))
 
-    version = table.versions.latest()
+    written = set(Path(table.path).rglob("*"))
     assert merge_into_silver(conformed_frame(spark, rows), table.path).total == 0
-    assert table.versions.latest() == version
+    assert set(Path(table.path).rglob("*")) == written
+
+
+def test_a_merge_rewrites_only_the_file_of_a_row_that_changes(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [record(1, id=f"{number:04}") for number in range(800)]
+    silver.store_silver(conformed_frame(spark, rows), table.path, cluster=True)
+    before = table.files()
+    assert merge_into_silver(conformed_frame(spark, [*rows, record(2, id="0400", amount="7")]), table.path).total == 1
+    assert (len(before), len(before.keys() - table.files().keys())) == (8, 1)
+    assert bag(table.read(), "amount_usd") == {(10,): 799, (7,): 1}
 
 
 def test_a_merge_logs_its_changes_and_leaves_other_years_alone(spark, table):
     stored = [record(2, id="moved"), record(2, id="gone"), record(2, id="old", year="2020")]
     silver.store_silver(conformed_frame(spark, [*stored, record(2, id="dead", change="DELETE")]), table.path)
-    old_year = table.content().in_partitions([[2020]]).folders
+    [old_year] = [file for file in table.files() if file.startswith("program_year=2020/")]
 
     arriving = [record(3, id="moved", year="2025"), record(3, id="new"), record(1, id="dead")]
     arriving += [record(3, id=name, change="DELETE") for name in ("gone", "never there")]
@@ -84,7 +95,7 @@ def test_a_merge_logs_its_changes_and_leaves_other_years_alone(spark, table):
         ("never there", "ignored", None, None),
     }
     assert bag(table.read(), "payment_id") == {("moved",): 1, ("new",): 1, ("old",): 1}
-    assert table.content().in_partitions([[2020]]).folders == old_year
+    assert old_year in table.files()
 
 
 def test_a_merge_that_stops_leaves_the_table_readable_and_can_be_repeated(spark, table, monkeypatch):

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import workspace
 from tallyhouse.datasets import GENERAL
-from tallyhouse.plans.bronze import read_quarantine
+from tallyhouse.plans.bronze import load_bronze, read_quarantine
 from tallyhouse.plans.silver import BronzeSource
+from tallyhouse.sources import tables
 from tallyhouse.sources.compaction import compact
-from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.folders import open_folder
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.feeds import Pace, follow_table
+from tallyhouse.streaming.feeds import Pace, follow_bronze
 from tallyhouse.streaming.ingest import stream_into_bronze
 from tallyhouse.streaming.monitor import monitor_bronze
 from tallyhouse.streaming.upsert import stream_high_scrutiny_totals
@@ -26,16 +28,15 @@ FILE_BY_FILE = Pace(max_files_per_batch=1)
 @contextmanager
 def stopped_after_a_change_of(table_path):
     """Expect the stream to fail just after the table has changed, before Spark can note the batch as done."""
-    write = Journal.write
+    switch = tables.switch
 
-    def write_and_stop(journal, *arguments):
-        path = write(journal, *arguments)
-        if path.startswith(table_path):
+    def switch_and_stop(folder, *arguments):
+        switch(folder, *arguments)
+        if folder.path.startswith(table_path):
             raise InterruptedError("planned stop")
-        return path
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned stop"):
-        patch.setattr(Journal, "write", write_and_stop)
+        patch.setattr(tables, "switch", switch_and_stop)
         yield
 
 
@@ -65,7 +66,8 @@ def test_each_file_is_loaded_exactly_once(spark, lakehouse):
     assert bag(read_quarantine(spark, lakehouse.quarantine), "record_text") == {("bad 1",): 1, ("bad 2",): 1}
 
 
-def test_silver_and_its_totals_end_up_as_in_a_full_build(spark, lakehouse, arrive, tmp_path):
+def test_silver_and_its_totals_end_up_as_in_a_full_build(spark, lakehouse, arrive, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "scratch"))
     fee = {"id": "fee", "payer": "Lone Ltd", "nature": "Honoraria"}
     rows = awkward_rows(450, seed=5, ids=150)
     batches = [[*rows[0::3], record(2, **fee)], [*rows[1::3], record(3, **fee, change="DELETE")]]
@@ -84,6 +86,7 @@ def test_silver_and_its_totals_end_up_as_in_a_full_build(spark, lakehouse, arriv
     everything = made_up.write_data_folder(tmp_path / "all", gnrl_payments=[row for batch in batches for row in batch])
     assert_matches_sql(Table(spark, lakehouse.silver_payments).read(), everything, "silver_payments")
     assert_matches_sql(Table(spark, lakehouse.high_scrutiny_totals).read(), everything, "stream_high_scrutiny_spend")
+    assert [path.is_dir() for path in (tmp_path / "scratch").rglob("*")] == [True]
 
 
 def test_the_monitor_finds_repeats_across_batches_and_counts_no_row_twice(spark, lakehouse, arrive, tmp_path):
@@ -107,19 +110,26 @@ def test_the_monitor_finds_repeats_across_batches_and_counts_no_row_twice(spark,
     assert set(bag(results, "status")) == {("ok",), ("warn",), ("error",)}
 
 
-def test_a_running_stream_sees_appends_but_neither_drafts_nor_compaction(spark, tmp_path):
-    table, seen = Table(spark, str(tmp_path / "table")), []
-    table.write(spark.range(0, 2))
+def test_a_running_stream_sees_each_load_once_and_neither_drafts_nor_compaction(spark, lakehouse, tmp_path):
+    table, seen = Table(spark, lakehouse.bronze_table(GENERAL)), []
+
+    def load(run_id, append):
+        files = made_up.write_files(tmp_path / run_id, {"file": f"Record_ID\n{run_id} a\n{run_id} b\n"})
+        load_bronze(open_folder(spark, files), GENERAL, table.path, lakehouse.quarantine, run_id, append=append)
 
     def note(rows, _batch_name):
-        seen.extend(row.id for row in rows.collect())
+        seen.extend(row.record_id for row in rows.collect())
 
-    query = follow_table(spark, table.path, str(tmp_path / "checkpoint"), note, Pace("100 milliseconds"))
+    load("r1", append=False)
+    query = follow_bronze(spark, table.path, str(tmp_path / "checkpoint"), note, Pace("100 milliseconds"))
     try:
-        table.draft(spark.range(90, 92))
-        table.write(spark.range(2, 4), mode="append")
+        query.processAllAvailable()
+        load("r1", append=False)
+        table.draft(table.read())
+        load("r2", append=True)
+        query.processAllAvailable()
         assert compact(table) == 1
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(seen) == [0, 1, 2, 3]
+    assert sorted(seen) == ["r1 a", "r1 b", "r2 a", "r2 b"]

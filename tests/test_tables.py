@@ -1,13 +1,15 @@
 """Stored tables: replacing, appending, compacting, and what readers see meanwhile."""
 
-import os
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.compaction import compact
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.tables import WITHHELD, MissingTableError, Table
+from tallyhouse.sources.tables import FILE, WITHHELD, MissingTableError, Table
 from tests.support import bag, final_plan, frame_of
 
 
@@ -26,15 +28,41 @@ def test_a_missing_table_is_an_error_but_an_empty_one_is_not(spark, table):
         table.read()
     assert table.write(numbers(spark, 0, 0), ["year"]).rows == 0
     assert table.exists()
-    assert (table.read().columns, table.read().count()) == (["id", "year"], 0)
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert (rows.columns, rows.count()) == (["id", "year"], 0)
 
 
-def test_a_table_can_be_replaced_from_itself_and_keeps_its_versions(spark, table):
+def test_a_table_can_be_replaced_from_itself(spark, table):
     table.write(numbers(spark, 0, 6), ["year", "absent"])
-    before = table.read()
-    table.write(before.where("year is null").select(F.col("id").cast("string").alias("text")))
+    table.write(table.read().where("year is null").select(F.col("id").cast("string").alias("text")))
     assert bag(table.read()) == {("2",): 1, ("5",): 1}
-    assert bag(before) == bag(table.read(version=1)) == bag(numbers(spark, 0, 6))
+
+
+def test_other_tools_see_just_the_published_rows(spark, table):
+    table.write(numbers(spark, 50, 60), ["year"])
+    table.replace(table.draft(numbers(spark, 0, 6), ["year"], F.when(F.col("id") == 0, WITHHELD)), label="a=b/c")
+    table.write(numbers(spark, 6, 9), ["year"], mode="append")
+    table.draft(numbers(spark, 90, 99), ["year"])
+    assert bag(spark.read.parquet(table.path)) == bag(numbers(spark, 1, 9))
+    assert duckdb.sql(f"select count(*) from '{table.path}/year=*/*.parquet'").fetchall() == [(8,)]
+    assert table.labels() == ["a=b/c"]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 3, 6, 10])
+def test_a_switch_that_stops_leaves_the_old_table_or_the_new(spark, table, monkeypatch, renames):
+    table.write(numbers(spark, 0, 3), ["year"])
+    draft, move_to, allowed = table.draft(numbers(spark, 3, 6), ["year"]), Location.move_to, iter(range(renames))
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        table.replace(draft, label="new")
+    assert bag(table.read()) == bag(numbers(spark, 3, 6) if renames else numbers(spark, 0, 3))
+    assert table.has_label("new") == bool(renames)
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
@@ -51,7 +79,8 @@ def test_appends_widen_the_schema_but_may_not_change_types_or_partitions(spark,
         table.write(frame_of(spark, [("3",)], "id string"), mode="append")
     with pytest.raises(ValueError, match="partitioned"):
         table.write(frame_of(spark, [(4, "z")], "id int, old string"), ["id"], mode="append")
-    assert bag(table.read()) == {(1, "x", None): 1, (2, None, "y"): 1}
+    for rows in (table.read(), spark.read.parquet(table.path, mergeSchema=True).select("id", "old", "new")):
+        assert bag(rows) == {(1, "x", None): 1, (2, None, "y"): 1}
 
 
 def test_any_text_survives_as_a_partition_value(spark, table):
@@ -59,6 +88,7 @@ def test_any_text_survives_as_a_partition_value(spark, table):
     rows = frame_of(spark, list(enumerate(years)), "id int, year string")
     table.write(rows, ["year"])
     assert bag(table.read()) == bag(rows)
+    assert set(table.files_at({uri for (uri,) in bag(table.read_files(), FILE)})) == table.files().keys()
 
 
 def test_reads_skip_other_partitions_and_columns(spark, table):
@@ -71,29 +101,28 @@ def test_reads_skip_other_partitions_and_columns(spark, table):
 def test_compaction_merges_files_and_keeps_all_rows(spark, table):
     section = F.when(F.col("id") == 0, WITHHELD).when(F.col("id") > 50, "apart")
     for start in (0, 30):
-        table.append(table.draft(numbers(spark, start, start + 30, files=3), ["year"], section).content)
-    fragmented = table.read()
+        table.append(table.draft(numbers(spark, start, start + 30, files=3), ["year"], section))
+    fragmented = bag(table.read())
 
     assert compact(table) == 3
     assert len(table.read().inputFiles()) == 3
-    assert bag(table.read()) == bag(fragmented) == bag(numbers(spark, 1, 60))
-    assert bag(table.scan(table.content().withheld())) == {(0, 0): 1}
+    assert bag(table.read()) == fragmented == bag(numbers(spark, 1, 60))
+    assert bag(table.read_files().drop(FILE)) == bag(numbers(spark, 0, 60))
     assert compact(table) == 0
 
 
 def test_compaction_aims_at_the_target_size(spark, table):
     table.write(numbers(spark, 0, 8000, files=8))
-    files, size_bytes = table.measure(table.content().folders)
-    assert files == 8
-    compact(table, target_bytes=size_bytes // 2 + 1)
+    assert len(table.files()) == 8
+    compact(table, target_bytes=sum(table.files().values()) // 2 + 1)
     assert len(table.read().inputFiles()) == 2
 
 
-def test_unused_folders_are_listed_but_left_in_place(spark, table):
-    first, *_ = (table.write(numbers(spark, 0, 1)).content for _ in range(3))
-    [unused] = table.unused_folders(keep_versions=2)
-    assert first.folders[0].startswith(os.path.basename(unused))
-    assert os.path.isdir(unused)
+def test_replaced_files_are_listed_but_left_in_place(spark, table):
+    table.write(numbers(spark, 0, 1))
+    [old_file] = table.files()
+    table.write(numbers(spark, 1, 2))
+    assert [path.name for folder in table.unused_folders() for path in Path(folder).rglob("part-*")] == [old_file]
 
 
 def test_a_table_of_another_tool_can_be_read_but_not_replaced(spark, table):
