@@ -17,6 +17,12 @@ from tallyhouse.shipping import ship_library
 # Working arrays take some tens of bytes for each byte of text, so a task works on about this much at a time.
 CHUNK_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over, in the JVM and in each Python worker of a task.
+_BATCH_BYTES = 7 * CHUNK_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A task sums its counts and passes them on whenever they take this much.
+_PENDING_COUNT_BYTES = 16 * CHUNK_BYTES
+
 
 def whole_text(name: str) -> Column:
     """The named column as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -43,7 +49,7 @@ def chunked_udf(
 
     ``function`` returns a value for each row or, where ``returns`` lists fields, such a sequence for each field.
     """
-    ship_library(spark)
+    _prepare(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -65,17 +71,25 @@ def summed_counts(
     """The columns ``keys`` and their ``count`` over all rows.
 
     ``count`` takes the columns of a chunk, and returns key columns and a column of counts. These are
-    summed within each batch before they leave Python.
+    summed over many chunks before they leave Python.
     """
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     spark_schema = DataType.fromDDL(f"{keys}, count long")
     schema, names = to_arrow_schema(spark_schema), spark_schema.names[:-1]
 
+    def summed(counted: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(counted, schema).group_by(names, use_threads=False).aggregate([("count", "sum")])
+        return sums.select([*names, "count_sum"]).rename_columns(schema.names).to_batches()
+
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = [_record_batch(count(*chunk.columns), schema) for chunk in chunks(batch, chunk_bytes)]
-            summed = pa.Table.from_batches(counted).group_by(names, use_threads=False).aggregate([("count", "sum")])
-            yield from summed.select([*names, "count_sum"]).rename_columns(schema.names).to_batches()
+        pending, pending_bytes = [], 0
+        for chunk in (chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
+            pending.append(_record_batch(count(*chunk.columns), schema))
+            pending_bytes += pending[-1].nbytes
+            if pending_bytes >= _PENDING_COUNT_BYTES:
+                yield from summed(pending)
+                pending, pending_bytes = [], 0
+        yield from summed(pending)
 
     return frame.mapInArrow(count_batches, spark_schema).groupBy(*names).agg(F.sum("count").alias("count"))
 
@@ -89,6 +103,13 @@ def chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
         yield from chunks(batch.slice(len(batch) // 2), chunk_bytes)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make the library available to tasks, and have Spark send them small batches unless the session says otherwise."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _array(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
