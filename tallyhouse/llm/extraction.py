@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import chunked_udf, summed_counts, whole_text, with_fields
-from tallyhouse.llm.markup import BLOCK_BREAK, CORE, FURNITURE, LINK, PLAIN, RIM, WORDS, Page, Token, read_page
+from tallyhouse.llm.markup import BLOCK_BREAK, CORE, FURNITURE, LINK, PLAIN, RIM, Feature, Page, Token, read_page
 
 # How likely words, by zone and role, and tags, by zone, are taken to lie in the article before any page is seen.
 _WORD_PRIORS = {(CORE, PLAIN): 0.99, (CORE, LINK): 0.5, (RIM, PLAIN): 0.2, (RIM, LINK): 0.02}
@@ -28,21 +28,23 @@ _PRIOR_TOKENS = 200
 # What a tag that never lies in an article costs, in words that always do.
 _TAG_COST = 8.0
 
+_COUNTED_BY = ("zone string", "role string", "is_tag boolean", "name string", "inside boolean")
+
 
 @dataclass(frozen=True)
 class TokenWeights:
     """By feature, how many labelled tokens lay inside and outside articles. There are a few hundred features."""
 
-    inside: Mapping[tuple[str, str, str], int] = field(default_factory=dict)
-    outside: Mapping[tuple[str, str, str], int] = field(default_factory=dict)
+    inside: Mapping[Feature, int] = field(default_factory=dict)
+    outside: Mapping[Feature, int] = field(default_factory=dict)
 
-    def of(self, feature: tuple[str, str, str]) -> float:
+    def of(self, feature: Feature) -> float:
         """The score of one word, which is positive, or of one tag, which is negative."""
-        zone, role, name = feature
-        prior = _WORD_PRIORS.get((zone, role), _FURNITURE_PRIOR) if name == WORDS else _TAG_PRIORS[zone]
+        zone, role, is_tag, _ = feature
+        prior = _TAG_PRIORS[zone] if is_tag else _WORD_PRIORS.get((zone, role), _FURNITURE_PRIOR)
         inside, outside = self.inside.get(feature, 0), self.outside.get(feature, 0)
         share = (inside + prior * _PRIOR_TOKENS) / (inside + outside + _PRIOR_TOKENS)
-        return share if name == WORDS else _TAG_COST * (share - 1)
+        return _TAG_COST * (share - 1) if is_tag else share
 
 
 def fit_token_weights(pages: DataFrame, html: str = "html", label: str | None = None) -> TokenWeights:
@@ -54,8 +56,9 @@ def fit_token_weights(pages: DataFrame, html: str = "html", label: str | None =
     """
     truth = F.col(label) if label else F.lit(None)
     examples = pages.select(whole_text(html).alias("html"), truth.cast("string").alias("label"))
-    counted = summed_counts(examples, _count_tokens, "zone string, role string, name string, inside boolean").collect()
-    return TokenWeights(*({row[:3]: row["count"] for row in counted if row.inside == side} for side in (True, False)))
+    counted = summed_counts(examples, _count_tokens, ", ".join(_COUNTED_BY)).collect()
+    sides = ({Feature(*feature): count for *feature, inside, count in counted if inside == it} for it in (True, False))
+    return TokenWeights(*sides)
 
 
 def with_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html") -> DataFrame:
@@ -89,30 +92,32 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 
 def _render(tokens: Sequence[Token]) -> str:
-    shown = "".join([text for (_, role, name), _, text in tokens if role != FURNITURE or name != WORDS])
+    shown = "".join([text for feature, _, text in tokens if feature.is_tag or feature.role != FURNITURE])
     return "\n\n".join([" ".join(words) for words in map(str.split, shown.split(BLOCK_BREAK)) if words])
 
 
-def _article_words(page: Page, label: str | None) -> list[int]:
-    """The numbers of the runs of words that belong to the article."""
-    runs = [(number, token) for number, token in enumerate(page.tokens) if token.feature[2] == WORDS and token.size]
+def _truths(page: Page, label: str | None) -> list[bool]:
+    """For each token, whether it belongs to the article. The core's tags do, wherever its text begins and ends."""
+    in_core = [it.zone == CORE and (it.is_tag or it.role != FURNITURE) for it, _, _ in page.tokens]
     if label is None:
-        return [number for number, ((zone, role, _), _, _) in runs if zone == CORE and role != FURNITURE]
-    # A menu entry may happen to occur in the label too, so only the best stretch of such runs counts.
-    truth = " ".join(label.split())
-    occurs = [" ".join(token.text.split()) in truth and token.feature[1] != FURNITURE for _, token in runs]
-    best = best_stretch(token.size * (1 if found else -0.25) for (_, token), found in zip(runs, occurs, strict=True))
-    return [number for (number, _), found in zip(runs[best], occurs[best], strict=True) if found]
+        return in_core
+    article = " ".join(label.split())
+    quoted = [it.role != FURNITURE and " ".join(text.split()) in article for it, _, text in page.tokens]
+    # A menu entry may happen to occur in the label too, so only the best stretch of quoted words counts.
+    words = (0 if token.feature.is_tag else token.size for token in page.tokens)
+    gains = (size if found else -size / 4 for size, found in zip(words, quoted, strict=True))
+    stretch = range(len(quoted))[best_stretch(gains)]
+    return [
+        in_core[number] or number in stretch if token.feature.is_tag else quoted[number] and number in stretch
+        for number, token in enumerate(page.tokens)
+    ]
 
 
 def _count_tokens(htmls: pa.Array, labels: pa.Array) -> list[list]:
-    counts: Counter[tuple[tuple[str, str, str], bool]] = Counter()
+    counts: Counter[tuple[Feature, bool]] = Counter()
     for page, label in zip(map(read_page, htmls.to_pylist()), labels.to_pylist(), strict=True):
-        if label is None and not page.marks_article:
-            continue
-        article = set(_article_words(page, label))
-        region = range(min(article, default=0), max(article, default=0))
-        for number, (feature, size, _) in enumerate(page.tokens):
-            counts[feature, number in (article if feature[2] == WORDS else region)] += size
+        if label is not None or page.marks_article:
+            for token, inside in zip(page.tokens, _truths(page, label), strict=True):
+                counts[token.feature, inside] += token.size
     rows = [(*feature, inside, count) for (feature, inside), count in counts.items()]
-    return [[row[column] for row in rows] for column in range(5)]
+    return [[row[column] for row in rows] for column in range(len(_COUNTED_BY) + 1)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -16,8 +16,7 @@ from typing import NamedTuple
 CORE, RIM = "core", "rim"
 # Roles: furniture is what sites put around and between articles.
 PLAIN, LINK, FURNITURE, ARTICLE = "plain", "link", "furniture", "article"
-# Stands where a tag has its name.
-WORDS = "#words"
+# The text of a tag that separates blocks.
 BLOCK_BREAK = "\0"
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,10 +50,19 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
+class Feature(NamedTuple):
+    """What a token's weight depends on. ``name`` is that of the tag, such as ``/p``, or of the words' block."""
+
+    zone: str
+    role: str
+    is_tag: bool
+    name: str
+
+
 class Token(NamedTuple):
-    """A tag, of size 1, or a run of ``size`` words. ``feature`` is its zone, its role and its name."""
+    """A tag, of size 1, or a run of ``size`` words."""
 
-    feature: tuple[str, str, str]
+    feature: Feature
     size: int
     text: str
 
@@ -82,6 +90,9 @@ class _Element:
     unlinked_words_below: int = 0
 
 
+_feature = cache(Feature)
+
+
 def read_page(html: str) -> Page:
     """Tokenize a page. Comments, scripts, styles and the title give no tokens."""
     elements, pieces = _read_elements(html.replace(BLOCK_BREAK, ""))
@@ -91,15 +102,15 @@ def read_page(html: str) -> Page:
         element.in_core = element is core or (element.parent is not None and element.parent.in_core)
 
     tokens = []
-    for element, name, size, text in pieces:
+    for element, tag, size, text in pieces:
         # The tags of the core itself are its border, and so belong to the rim.
-        in_core = element.in_core and (name == WORDS or element is not core)
-        tokens.append(Token((CORE if in_core else RIM, element.role, name), size, text))
+        zone = CORE if element.in_core and not (tag and element is core) else RIM
+        tokens.append(Token(_feature(zone, element.role, bool(tag), tag or element.block.name), size, text))
     return Page(tokens, core.article is core)
 
 
-def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int, str]]]:
-    """The elements in page order, and each tag or run of words with its element, name, size and text."""
+def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, int, str]]]:
+    """The elements in page order, and for each token its element, its name if it is a tag, its size and its text."""
     current = _Element("", PLAIN, None)
     current.block = current
     elements, pieces, open_counts, done = [current], [], Counter(), 0
@@ -108,11 +119,11 @@ def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str,
         text = unescape(raw)
         size = len(text.split())
         current.own_words += size
-        pieces.append((current, WORDS, size, text))
+        pieces.append((current, None, size, text))
 
-    def add_tag(element: _Element) -> None:
-        if element.name in _BLOCK_TAGS:
-            pieces.append((element, element.name, 1, BLOCK_BREAK))
+    def add_tag(element: _Element, slash: str = "") -> None:
+        if element.block is element:
+            pieces.append((element, slash + element.name, 1, BLOCK_BREAK))
         else:
             pieces.append((element, "inline", 1, " " if element.name == "br" else ""))
 
@@ -122,7 +133,7 @@ def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str,
             closed, current = current, current.parent
             open_counts[closed.name] -= 1
             if closed.name == name:
-                add_tag(closed)
+                add_tag(closed, "/")
                 return
 
     for tag in _MARKUP.finditer(html):
