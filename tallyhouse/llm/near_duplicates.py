@@ -28,7 +28,8 @@ from tallyhouse.llm.ragged import binary_array
 from tallyhouse.llm.verification import WORD_HASH, verified_links
 from tallyhouse.llm.words import LOWER_ALPHANUMERIC, Words
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import footprint, having_keys, lookup, sized, stored_and_sized, with_group_totals
+from tallyhouse.operators.joins import footprint, having_keys, lookup, sized, with_group_totals
+from tallyhouse.operators.sieve import sieved
 from tallyhouse.workspace import materialize, materialize_and_measure
 
 DEFAULT_METHOD = OrderMinHash()
@@ -124,8 +125,9 @@ def _spokes(distinct: DataFrame) -> DataFrame:
 
 def _words_of_candidates(texts: DataFrame, spokes: DataFrame) -> DataFrame:
     ids = spokes.select(F.explode(F.array("text.id", "hub.id")).alias("id")).distinct()
+    ids, measured = materialize_and_measure(ids, "candidates", count=F.count("*"), size=footprint(ids))
+    candidates = having_keys(sieved(texts, ids, measured["count"]), sized(ids, measured["size"]), ["id"])
     pack = chunked_udf(texts.sparkSession, _pack_words, "binary")
-    candidates = having_keys(texts, stored_and_sized(ids, "candidates"), ["id"])
     return candidates.select("id", pack(whole_text("text")).alias("words"))
 
 
