@@ -15,7 +15,9 @@ from typing import NamedTuple
 # Zones: the element that holds most of the page's prose, and everything around it.
 CORE, RIM = "core", "rim"
 # Roles: furniture is what sites put around and between articles.
-PLAIN, LINK, FURNITURE, ARTICLE = "plain", "link", "furniture", "article"
+PLAIN, LINK, FURNITURE = "plain", "link", "furniture"
+# Plain elements that declare themselves the article, and those whose name only suggests it.
+_ARTICLE, _CONTENT = "article", "content"
 # The text of a tag that separates blocks.
 BLOCK_BREAK = "\0"
 
@@ -28,13 +30,15 @@ _BLOCK_TAGS = _CONTAINER_TAGS | frozenset(
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 _MENU_TAGS = frozenset("center div dl ol section table td ul".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
-# Words in a class, id or role by which sites name their furniture.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in a class, id or role by which sites name their furniture, and those that also count within a longer word.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adbox adslot alert complementary consent contentinfo copyright dialog disqus foot gdpr header masthead "
+    "modal nav navbar navigation notice pager pagination popup related replies reply search share sharing side "
+    "signup social subscribe toolbar topbar topnav widget".split()
 )
+_FURNITURE_STEMS = "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|newsletter|promo|sidebar|sponsor"
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Words that turn a name into a remark on the layout, as in "has-sidebar".
 _LAYOUT_REMARKS = frozenset("has no with without category tag".split())
 
@@ -81,6 +85,7 @@ class _Element:
     parent: _Element | None
     block: _Element | None = None
     article: _Element | None = None
+    content: _Element | None = None
     in_core: bool = False
     wraps_article: bool = False
     has_blocks: bool = False
@@ -101,10 +106,10 @@ def read_page(html: str) -> Page:
     for element in elements:
         element.in_core = element is core or (element.parent is not None and element.parent.in_core)
 
-    tokens = []
-    for element, tag, size, text in pieces:
+    tokens, lead_in = [], _lead_in([element for element, *_ in pieces], core)
+    for number, (element, tag, size, text) in enumerate(pieces):
         # The tags of the core itself are its border, and so belong to the rim.
-        zone = CORE if element.in_core and not (tag and element is core) else RIM
+        zone = CORE if number in lead_in or (element.in_core and not (tag and element is core)) else RIM
         tokens.append(Token(_feature(zone, element.role, bool(tag), tag or element.block.name), size, text))
     return Page(tokens, core.article is core)
 
@@ -158,13 +163,17 @@ def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str
 
 
 def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(name, _declared_role(name, attributes), parent, parent.block, parent.article)
+    # In listings, a class such as "comment" only colours the code.
+    role = PLAIN if parent.block.name == "pre" else _declared_role(name, attributes)
+    element = _Element(name, role, parent, parent.block, parent.article, parent.content)
     if name in _BLOCK_TAGS:
         element.block = element
     if name in _BLOCK_TAGS or name == "br":
         parent.block.has_blocks = True
-    if element.role == ARTICLE:
+    if role == _ARTICLE:
         element.role, element.article, element.wraps_article = PLAIN, element, name != "article"
+    elif role == _CONTENT:
+        element.role, element.content = PLAIN, element
     if name == "h1" and element.article:
         element.article.wraps_article = True
     return element
@@ -176,14 +185,20 @@ def _declared_role(name: str, attributes: str) -> str:
     if name in ("html", "body"):
         return PLAIN
     if name == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
-        return ARTICLE
+        return _ARTICLE
     if name in _FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return FURNITURE
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
-        if words & _FURNITURE_NAMES and not words & _LAYOUT_REMARKS:
-            return FURNITURE
-    return ARTICLE if name == "article" else LINK if name == "a" and "href" in values else PLAIN
+    # The names of a heading tell its topic rather than its role.
+    labels = [] if name in _HEADINGS else " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    parts = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)} for label in labels]
+    words = {word for own in parts if not own & _LAYOUT_REMARKS for word in own}
+    if words & _FURNITURE_NAMES or re.search(_FURNITURE_STEMS, " ".join(words)):
+        return FURNITURE
+    if name == "article":
+        return _ARTICLE
+    if name in _CONTAINER_TAGS and words & _CONTENT_NAMES:
+        return _CONTENT
+    return LINK if name == "a" and "href" in values else PLAIN
 
 
 def _settle_roles(elements: list[_Element]) -> None:
@@ -201,15 +216,14 @@ def _settle_roles(elements: list[_Element]) -> None:
             parent.unlinked_words_below += unlinked_words
 
     for element in elements[1:]:
-        parent = element.parent
-        is_headline = element.name == "h1" and parent.name == "header" and parent.parent is element.article
-        inherited = parent.parent.role if is_headline else parent.role
+        # An article's headline belongs to it even where it stands in the article's header.
+        inherited = (element.article if element.name == "h1" and element.article else element.parent).role
         if element.role != FURNITURE and inherited != PLAIN:
             element.role = inherited
 
 
 def _find_core(elements: list[_Element]) -> _Element:
-    """The container whose own paragraphs hold the most plain words, or the article that it is part of."""
+    """The container whose own paragraphs hold the most plain words, or the article or content that it is part of."""
     core, most_prose = elements[0], 0
     for element in reversed(elements):
         prose = element.prose_below + (element.own_words if element.role == PLAIN else 0)
@@ -218,4 +232,14 @@ def _find_core(elements: list[_Element]) -> _Element:
             element.parent.prose_below += prose
         elif prose and (bool(element.article), prose) >= (bool(core.article), most_prose):
             core, most_prose = element, prose
-    return core.article or core
+    return core.article or core.content or core
+
+
+def _lead_in(owners: list[_Element], core: _Element) -> range:
+    """The tokens from a headline to the core, where the core has none and one stands above it in the same wrapper."""
+    if core.parent is None or any(owner.in_core and owner.name == "h1" for owner in owners):
+        return range(0)
+    wrappers = [it for it in (core.parent, core.parent.parent) if it and it.name not in ("", "html", "body")]
+    border = owners.index(core)
+    headlines = (at for at, it in enumerate(owners[:border]) if it.name == "h1" and it.parent in wrappers)
+    return range(next(headlines, border + 1), border + 1)

@@ -33,6 +33,11 @@ LAYOUTS = {
         f'<p class="ad">Buy<p>{SECOND}<form><input value="a>b">Join us</form><div hidden>No</div><p>End.'
         f"<section class='comments'><article><p>{REMARK}</p></article></section></article>"
     ),
+    "headline above": f"<h1>Site</h1><div><h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div></div><div>Print</div>",
+    "in parts": (
+        f'<div class="post"><div><h1 id="social-life">Title</h1><p>{FIRST}</div><div class="adbox">Buy</div>'
+        f'<div><pre><span class="comment">{SECOND}</span></pre><p>End.</div><ol class="commentlist"><li>{REMARK}</div>'
+    ),
     "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{FIRST}<hr>{SECOND.replace(' ', '<br>')}<p>End.</div>",
 }
 
