@@ -103,7 +103,12 @@ def keep_identified(
     min_score: float = 0.6,
     switch_penalty: float = 10.0,
 ) -> DataFrame:
-    """The rows, unchanged, whose score exceeds ``min_score``. Texts that are too mixed, or ``und``, go."""
+    """The rows, unchanged, whose score exceeds ``min_score``. Texts that are too mixed, or have no letter, go.
+
+    A model that has learned nothing has no grounds to reject any but the latter.
+    """
+    if not model.languages:
+        return documents.where(whole_text(text).rlike(r"\p{L}"))
     return documents.where(_identified(documents, model, text, switch_penalty)["lang_score"] > min_score)
 
 

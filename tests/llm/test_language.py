@@ -75,9 +75,11 @@ def test_mixed_foreign_and_empty_texts_are_rejected(spark, model):
     assert bag(keep_identified(documents(spark, texts), model)) == {(0, texts[0], None): 1}
 
 
-def test_a_model_that_learned_nothing_determines_nothing(spark):
-    unlabelled = documents(spark, ["some words"])
-    assert bag(with_language(unlabelled, fit_language_model(unlabelled)), "lang_pred", "lang_score") == {("und", 0): 1}
+def test_a_model_that_learned_nothing_determines_nothing_and_keeps_all_texts_with_letters(spark):
+    unlabelled = documents(spark, ["some words", "123"])
+    blank = fit_language_model(unlabelled)
+    assert bag(with_language(unlabelled, blank), "lang_pred", "lang_score") == {("und", 0): 2}
+    assert bag(keep_identified(unlabelled, blank), "text") == {("some words",): 1}
 
 
 def test_too_many_languages_are_refused(spark):
