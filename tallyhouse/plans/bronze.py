@@ -288,19 +288,20 @@ def header_drift(files: Folder) -> DataFrame:
 def _stage_records(reader: RecordReader, stage: Callable[[DataFrame], Draft]) -> tuple[list[Draft], DataFrame, int]:
     """The drafts of all sound records, the corrupt records, and the most lines that a record has.
 
-    The lines of multi-line records are withheld at first, and put together from there, which spares a scan.
+    Lines that are no sound record by themselves are withheld at first, and put together from there. So the
+    bulk of the text is neither scanned again nor shuffled.
     """
 
     def withheld(draft: Draft) -> DataFrame:
         return draft.read(WITHHELD).select("_withheld_record.*")
 
-    single = stage(reader.pieces)
-    corrupt = withheld(single).where("first_line is null")
-    if not reader.has_spans:
-        return [single], corrupt, 1
+    plain = stage(reader.lines_as_records())
+    if not plain.withheld_rows:
+        return [plain], withheld(plain), 1
+    records = reader.whole_records(withheld(plain).withColumnRenamed("record_text", "line_text"))
     seen, lines = Observation(), F.regexp_count("record_text", F.lit("\n")) + 1
-    spanning = stage(reader.rejoin(withheld(single)).observe(seen, F.max(lines).alias("lines")))
-    return [single, spanning], stack([corrupt, withheld(spanning)]), seen.get["lines"] or 1
+    others = stage(records.observe(seen, F.max(lines).alias("lines")))
+    return [plain, others], withheld(others), seen.get.get("lines") or 1
 
 
 def _missing_columns(headers: Sequence[Sequence[str]], dataset: Dataset) -> list[str]:

@@ -28,42 +28,63 @@ _TURNS = "ofkcx"
 _RECORD_TURNS = r"(?:i|[ofk]\d+)(?:k\d+)*+(?:[cf]\d+)?"
 
 
-def summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """For each block of lines: its ``turns`` as text, its ``first_filled`` line, and some line numbers."""
-    line_no, turn = F.col("line_no"), F.col("turn")
-    turned = with_blocks(lines).withColumn("turn", _turn(without_mark(F.col("line_text")), dialect))
+def summarize_blocks(lines: DataFrame, dialect: Dialect, usual_width: int) -> DataFrame:
+    """For each block of lines: its ``turns`` as text, its ``first_filled`` line, and some line numbers.
+
+    ``narrow`` are the lines that can't have ``usual_width`` fields, with how many they can have.
+    """
+    line_no, text, turn = F.col("line_no"), F.col("line_text"), F.col("turn")
+    delimiters = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(dialect.delimiter)))
+    turned = with_blocks(lines).withColumns({"turn": _turn(without_mark(text), dialect), "fields": delimiters + 1})
     numbers = F.sort_array(F.collect_list(((line_no - F.col("block")) * 8 + turn).cast("int")))
     written = F.transform(numbers, lambda it: F.concat(F.lit(list(_TURNS))[it % 8], F.shiftright(it, 3)))
     return turned.groupBy(BLOCK_KEY).agg(
         # Nearly every line with a quoted field is an "x", and only the first of a run can matter.
         F.regexp_replace(F.array_join(written, ""), r"(x\d+)[x\d]*", "$1").alias("turns"),
+        F.collect_list(F.when(F.col("fields") < usual_width, F.struct("line_no", "fields"))).alias("narrow"),
         F.min(F.when(is_filled(), F.struct("line_no", "line_text"))).alias("first_filled"),
         F.min(line_no).alias("first_no"),
         F.max(line_no).alias("last_no"),
         F.max(F.when(turn.isNotNull(), line_no)).alias("last_turn"),
         F.max(F.when(is_filled(), line_no)).alias("last_filled"),
-        F.max(F.when(F.col("line_text").contains(dialect.delimiter), line_no)).alias("last_delimited"),
+        F.max(F.when(F.col("fields") > 1, line_no)).alias("last_delimited"),
     )
 
 
-def lines_in_spans(blocks: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_no`` of every line of a record that its first leaves open, with that ``first_line``."""
-    entered = blocks.join(_open_records(blocks).hint("merge"), BLOCK_KEY)
+def find_spans(blocks: DataFrame, widths: DataFrame) -> DataFrame:
+    """For blocks that have any, the ``lines`` of records that their first line leaves open, each with ``first_line``.
+
+    ``lookalikes`` are the numbers of those that might pass for a whole record of the file's ``width``.
+    """
+    states = _open_records(blocks).join(widths.hint("merge"), "file_name")
+    entered = blocks.join(states.hint("merge"), BLOCK_KEY)
     entered = entered.withColumn("turns", F.concat(F.nvl2("open_since", F.lit("i"), F.lit("")), "turns"))
-    record = F.col("record")
-    start = F.coalesce(_first_line(record), "first_no")
-    end = F.coalesce(F.when(_stays_open(record, F.col("turns")), F.col("open_until")), _line_at(record, r"(\d+)\z"))
-    return entered.withColumn("record", F.explode(_records(F.col("turns")))).select(
-        "file_name",
-        F.explode(F.when(start <= end, F.sequence(start, end))).alias("line_no"),
-        F.coalesce(_first_line(record), "open_since").alias("first_line"),
-    )
+    turns = F.col("turns")
+
+    def lines_of(record: Column) -> Column:
+        start, first_line = (F.coalesce(_first_line(record), name) for name in ("first_no", "open_since"))
+        end = F.coalesce(F.when(_stays_open(record, turns), F.col("open_until")), _line_at(record, r"(\d+)\z"))
+        numbers = F.when(start <= end, F.sequence(start, end))
+        return F.transform(numbers, lambda number: F.struct(number.alias("line_no"), first_line.alias("first_line")))
+
+    spanned = entered.withColumn("lines", F.flatten(F.array_compact(F.transform(_records(turns), lines_of))))
+    places = F.regexp_extract_all(turns, F.lit(r"[ofkc](\d+)"))
+    turning = F.transform(places, lambda place: F.col("block") + place.cast("int"))
+    too_narrow = F.filter("narrow", lambda line: line["fields"] < F.col("width"))["line_no"]
+    lookalikes = F.array_except("lines.line_no", F.concat(turning, too_narrow)).alias("lookalikes")
+    return spanned.where(turns.rlike("[iofk]")).select("file_name", "lines", lookalikes)
+
+
+def may_turn(line: Column, dialect: Dialect) -> Column:
+    """The line could begin or end a record of several lines."""
+    turns = dialect.closes_quotes(line, at_field_end=True) | dialect.ends_in_quotes(line)
+    return line.contains(dialect.quote) & turns
 
 
-def rejoined(pieces: DataFrame, dialect: Dialect) -> DataFrame:
+def rejoined(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """``file_name``, ``line_no``, ``record_text`` and ``left_open``, from lines that have a ``first_line``."""
-    text = joined_in_order("line_no", "record_text", "\n")
-    records = pieces.groupBy("file_name", "first_line").agg(text).toDF("file_name", "line_no", "record_text")
+    text = joined_in_order("line_no", "line_text", "\n")
+    records = lines.groupBy("file_name", "first_line").agg(text).toDF("file_name", "line_no", "record_text")
     return records.withColumn("left_open", dialect.ends_in_quotes(without_mark(F.col("record_text"))))
 
 

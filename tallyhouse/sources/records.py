@@ -22,45 +22,59 @@ from tallyhouse.functions.parsing import parse_as
 from tallyhouse.operators.joins import footprint, lookup, sized, stored_and_sized
 from tallyhouse.sources.dialect import Dialect
 from tallyhouse.sources.folders import BLOCK_KEY, with_blocks
-from tallyhouse.sources.multiline import is_filled, lines_in_spans, rejoined, summarize_blocks, without_mark
+from tallyhouse.sources.multiline import find_spans, is_filled, may_turn, rejoined, summarize_blocks, without_mark
 from tallyhouse.workspace import materialize, materialize_and_measure, together
 
+# What a line's numbers take in a broadcast, besides its file's name.
+_LINE_KEY_BYTES = 64
+
 
 class RecordReader:
     """Reads the lines of some files once, to learn their headers and where records span lines.
 
     ``headers`` are the distinct ones; files of a dialect without headers have the ``declared`` columns.
-    ``pieces`` reads the lines again, as ``file_name``, ``line_no`` and ``record_text``. A piece is a whole
-    record unless it has a ``first_line``; then it counts as ``left_open`` until it is rejoined.
+    Records come as ``file_name``, the ``line_no`` at which they begin, ``record_text`` and ``left_open``.
     """
 
     def __init__(self, lines: DataFrame, dialect: Dialect = Dialect(), declared: Sequence[str] = ()):
         self._dialect = dialect
-        lines = lines.withColumn("line_text", dialect.decoded(F.col("line_text")))
-        blocks = materialize(summarize_blocks(lines, dialect), "blocks")
+        self._lines = lines.withColumn("line_text", dialect.decoded(F.col("line_text")))
+        blocks = materialize(summarize_blocks(self._lines, dialect, len(declared)), "blocks")
         layouts = _layouts(blocks.select("file_name", "first_filled.*").dropna(), dialect, declared)
-        spanning = lines_in_spans(blocks)
-        (spans, of_spans), (self._layouts, of_layouts) = together(
+        spans = find_spans(blocks, layouts.select("file_name", F.array_size("header").alias("width")))
+
+        def bytes_as_rows(name: str) -> Column:
+            return F.zeroifnull(F.sum(F.array_size(name) * (F.octet_length("file_name") + _LINE_KEY_BYTES)))
+
+        (self._spans, self._span_bytes), (self._layouts, of_layouts) = together(
             lines.sparkSession,
-            lambda: materialize_and_measure(spanning, "spans", size=footprint(spanning)),
+            lambda: materialize_and_measure(spans, "spans", **{it: bytes_as_rows(it) for it in spans.columns[1:]}),
             lambda: materialize_and_measure(layouts, "layouts", size=footprint(layouts), all=F.collect_set("header")),
         )
         self.headers: list[list[str]] = sorted(of_layouts["all"])
-        self.has_spans = of_spans["size"] > 0
         self._layout_bytes = of_layouts["size"]
 
-        in_span = F.col("first_line").isNotNull()
-        marked = lines.join(sized(spans, of_spans["size"]), ["file_name", "line_no"], "left")
-        marked = marked.where(is_filled() | in_span).withColumnRenamed("line_text", "record_text")
-        self.pieces = marked.withColumn("left_open", in_span)
+    def whole_records(self, lines: DataFrame | None = None) -> DataFrame:
+        """Every record, headers included; or those of some ``lines``, which hold each record whole or not at all."""
+        lines, line = self._lines if lines is None else lines, ["file_name", "line_no"]
+        in_spans = sized(self._spans.select("file_name", F.inline("lines")), self._span_bytes["lines"])
+        single = lines.where(is_filled()).join(in_spans, line, "left_anti")
+        spanning = rejoined(lines.join(in_spans, line), self._dialect)
+        return spanning.union(single.select(*line, "line_text", F.lit(False)))
 
-    def rejoin(self, pieces: DataFrame) -> DataFrame:
-        """The records made of those pieces that are no record by themselves."""
-        return rejoined(pieces.where("first_line is not null"), self._dialect)
+    def lines_as_records(self) -> DataFrame:
+        """Every line as if it were a record, in one scan.
 
-    def whole_records(self) -> DataFrame:
-        """Every record, headers included, at the ``line_no`` where it begins."""
-        return self.pieces.where("first_line is null").drop("first_line").unionByName(self.rejoin(self.pieces))
+        Any that isn't is ``left_open`` or has too few fields, so ``whole_records`` needs only the lines that
+        prove corrupt. Nearly all show it themselves, and only the rare lookalikes have to be looked up.
+        """
+        lines, is_doubtful = self._lines, ~is_filled() | may_turn(without_mark(F.col("line_text")), self._dialect)
+        if size_bytes := self._span_bytes["lookalikes"]:
+            lookalikes = self._spans.selectExpr("file_name", "explode(lookalikes) as line_no", "true as is_lookalike")
+            lines = lines.join(sized(lookalikes, size_bytes), ["file_name", "line_no"], "left")
+            is_doubtful |= F.col("is_lookalike").isNotNull()
+        marked = lines.withColumn("left_open", is_doubtful)
+        return marked.selectExpr("file_name", "line_no", "line_text as record_text", "left_open")
 
     def parse(self, records: DataFrame, columns: Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
         """The records after the header, with ``is_corrupt`` and ``fields``.

@@ -1,5 +1,9 @@
 """Loading made-up extracts, some with records that are corrupt on purpose."""
 
+import csv
+import io
+import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -53,6 +57,16 @@ def test_every_record_is_loaded_with_its_lineage_or_quarantined(spark, lakehouse
     }
 
 
+def test_a_load_agrees_with_python_on_stray_quotes_and_lines_that_look_like_records(table, load, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    fields = ['5" disk', 'ends"', "", "plain", '",x"', '"two\nlines, more, words"', '"\n\n1,2,3\nshort\n"']
+    chance = random.Random(1)
+    text = "a,b,c\n" + "".join(",".join(chance.choices(fields, k=3)) + "\n" * chance.randint(1, 2) for _ in range(500))
+    _, *expected = filter(None, csv.reader(io.StringIO(text)))
+    assert load("r1", text).rows_quarantined == 0
+    assert bag(table.read(), "a", "b", "c") == Counter(tuple(value or None for value in row) for row in expected)
+
+
 def test_a_rerun_replaces_only_its_own_quarantine(spark, lakehouse, load):
     load("r0", HEADER + "1,2024,A\n")
     assert not Path(lakehouse.quarantine).exists()

@@ -164,6 +164,13 @@ def test_ordinary_lines_are_parsed_once_and_never_shuffled(lines_of):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_lines_that_are_no_record_show_it_without_a_join_on_line_numbers(lines_of):
+    reader = RecordReader(lines_of({"file": 'a,b,c\n1,2,3\n4,5,"six\n\nand, then\nend"\n'}), declared=COLUMNS)
+    lines = reader.lines_as_records()
+    assert "Join" not in final_plan(lines)
+    assert bag(reader.parse(lines, COLUMNS).where("not is_corrupt"), "record_text") == {("1,2,3",): 1}
+
+
 def test_records_are_the_same_when_nothing_may_be_broadcast(lines_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     records = read_records(lines_of({"file": 'a,b\n1,2\n3,"4\n5"\n'}), ["b"]).select("fields.b")
