@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the
 folder with ``documents.parquet`` and ``benchmark.parquet``. All stages but the last return the columns of
 the documents.
+
+An empty table gives an empty one, and texts of any length are read whole. Further columns, and nulls in
+columns that a stage doesn't read, pass through; only ``n_chars`` and the last stage's results are replaced.
 """
 
 from __future__ import annotations
@@ -19,27 +22,33 @@ from tallyhouse.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in no language of the corpus, or in none for the most part."""
+    """Drop the documents that are in no language of the corpus, or in none for the most part.
+
+    Texts that are null or have no letter go. Rows without a ``lang`` teach nothing, but are identified too.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id, and it only once.
+
+    Rows without a text or without an id are nobody's copy, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark. Null and empty texts quote nothing, and stay."""
     return decontamination.decontaminate(docs, decontamination.index_benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders."""
+    """Replace personal data and secrets by placeholders, and count ``n_chars`` anew. A null text stays null."""
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens``, ``token_ids``, and ``round_trips``: whether the ids decode to the text."""
+    """Add ``n_tokens``, ``token_ids``, and ``round_trips``: whether the ids decode to the text. Null has no tokens."""
     vocabulary = bpe.load_vocabulary(spark, tokenizer_file())
     decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, bpe.compile_lexicon(docs, vocabulary)), vocabulary)
     return decoded.withColumn("round_trips", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")

@@ -1,7 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame and the names of the columns to read. A function named ``with_…`` returns
-every input row, repeated ones included, with all its columns and some more; an input column that
-has the name of a result column is replaced. An empty table gives an empty result of the same shape.
-Offsets into a text count code points from 0, and ends are exclusive.
+Each takes a DataFrame and the names of the columns to read. A function named ``with_…`` returns every
+input row with all its columns and some more. Offsets into a text count code points from 0, and ends
+are exclusive.
 """

@@ -3,6 +3,9 @@
 Most of a corpus consists of few distinct words. These are counted and merged once, and compiled with
 their ids into a transducer that the executors map into memory. Only the other words are merged as they
 come, so the lexicon decides the speed and never the ids.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

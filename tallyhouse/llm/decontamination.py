@@ -3,6 +3,9 @@
 Texts are compared by their words, ignoring case in A to Z, ASCII punctuation and spacing. The hashes of
 all windows of the benchmark's items are broadcast. Tasks look up the hash of every window of their
 documents, and confirm each hit word for word.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

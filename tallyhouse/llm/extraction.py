@@ -3,6 +3,9 @@
 Every word scores above zero and every tag below, and one linear scan finds the stretch with the greatest
 sum (Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation",
 2009). How much each kind of word gains and each kind of tag costs is learned from labelled pages.
+
+Pages of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

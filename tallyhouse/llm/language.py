@@ -3,6 +3,9 @@
 A word's script narrows the languages it can belong to. Naive Bayes over its letters, its letter
 trigrams and the word itself scores those that remain. Viterbi decoding then picks a language for
 every word, paying a penalty for each switch, so that a lone loan word doesn't start a span.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

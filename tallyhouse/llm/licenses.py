@@ -4,6 +4,9 @@ Each template is indexed by the few words of its key phrases that have the highe
 frequency. A document is looked at more closely only where all of these stand at about the right distances
 from each other. There the key phrases must be found word for word, and most other words nearby.
 Since key words can't be missing from a match, their frequencies decide the speed and never the result.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

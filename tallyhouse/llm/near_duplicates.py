@@ -9,6 +9,7 @@
 4. The classes are the connected components of the links.
 
 No bucket is capped, so any two near duplicates that agree in a sketch end in the same class.
+Texts of any length are compared whole, other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

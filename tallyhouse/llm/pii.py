@@ -3,6 +3,9 @@
 One Aho-Corasick pass finds the anchors: at-signs, digits, URL schemes and cues such as "IBAN". At each
 anchor a small parser for its kind expands to the value's boundaries and validates it. A parser never
 goes back over text that it has consumed, so values of one kind don't overlap and the time stays linear.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

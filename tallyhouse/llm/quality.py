@@ -3,6 +3,9 @@
 A document has two histograms: of its characters by class, and of its words over the language's most common
 ones and all others. Each is held against the language's reference by Jensen-Shannon distance. Symbol
 soup and shouting show in the first, and keyword lists, which lack the common words, in the second.
+
+Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations
@@ -118,9 +121,9 @@ def with_quality(
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "reference_lang string, character_distance double, word_distance double, fault string"
     )
-    judge = chunked_udf(documents.sparkSession, lambda *columns: _judge(*columns, references, rules), returns)
-    judged = with_fields(documents, judge(whole_text(text), F.col(lang).cast("string")))
-    return judged.withColumn("kept", F.col("fault").isNull())
+    assess = chunked_udf(documents.sparkSession, lambda *columns: _assess(*columns, references, rules), returns)
+    assessed = with_fields(documents, assess(whole_text(text), F.col(lang).cast("string")))
+    return assessed.withColumn("kept", F.col("fault").isNull())
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -180,7 +183,7 @@ def _word_distances(words: Words, reference: Reference) -> np.ndarray:
     return jensen_shannon_distance(counts, reference.word_shares)
 
 
-def _judge(texts: pa.Array, languages: pa.Array, references: Mapping[str, Reference], rules: QualityRules) -> tuple:
+def _assess(texts: pa.Array, languages: pa.Array, references: Mapping[str, Reference], rules: QualityRules) -> tuple:
     words, classes = Words(texts, NOT_BLANK), _class_counts(texts)
     repeated, characters = _repeated_words(words), classes.sum(axis=1)
     declared = np.array(languages.to_pylist(), object)

@@ -3,6 +3,9 @@
 For each record every shard draws a waiting time, exponentially distributed at the rate of its weight,
 from a hash of the record's key and its own number. The shortest wins. A shard therefore gets its weight's
 share of the keys; a new one takes records only into itself, and a removed one gives up only its own.
+
+Repeated rows each get a slot, an empty table gives an empty one, and input columns named ``shard`` or
+``slot`` are replaced.
 """
 
 from __future__ import annotations

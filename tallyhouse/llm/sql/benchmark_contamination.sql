@@ -4,8 +4,8 @@ with texts as (
     union all
     select false, doc_id, text from documents
 ),
-split as (
-    select is_item, id,
+split as materialized (
+    select row_number() over () as row_no, is_item, id,
         regexp_extract_all(
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
@@ -14,31 +14,31 @@ split as (
 ),
 item_windows as (
     select id::varchar as item_id, least(len(words), 10) as size,
-        unnest([array_to_string(words[place:place + 9], ' ') for place in range(1, greatest(len(words) - 8, 2))]) as phrase
+        unnest([array_to_string(words[i:i + 9], ' ') for i in range(1, greatest(len(words) - 8, 2))]) as phrase
     from split
     where is_item and len(words) > 0
 ),
 sized as (
-    select id as doc_id, words, unnest((select list(distinct size) from item_windows)) as size
+    select row_no, words, unnest((select list(distinct size) from item_windows)) as size
     from split
     where not is_item
 ),
 document_windows as (
-    select doc_id, size, unnest(range(1, len(words) - size + 2)) as place,
+    select row_no, size, unnest(range(1, len(words) - size + 2)) as place,
         unnest([array_to_string(words[i:i + size - 1], ' ') for i in range(1, len(words) - size + 2)]) as phrase
     from sized
 ),
 hit_words as (
-    select doc_id, item_id, unnest(range(place, place + size)) as word
+    select row_no, item_id, unnest(range(place, place + size)) as word
     from document_windows join item_windows using (size, phrase)
 ),
 hits as (
-    select doc_id, count(distinct word) as n_hit, count(distinct item_id) as n_items,
+    select row_no, count(distinct word) as n_hit, count(distinct item_id) as n_items,
         string_agg(distinct item_id, ',' order by item_id) as items
     from hit_words
-    group by doc_id
+    group by row_no
 )
 select id as doc_id, len(words) as n_words, coalesce(n_hit, 0) as n_hit, coalesce(n_items, 0) as n_items,
-    sha256(coalesce(items, '')) as items_sha256, hits.doc_id is not null as contaminated
-from split left join hits on hits.doc_id = split.id
+    sha256(coalesce(items, '')) as items_sha256, hits.row_no is not null as contaminated
+from split left join hits on hits.row_no = split.row_no
 where not is_item

@@ -8,7 +8,7 @@ with rules (rule_host, rule_path, rule_verdict) as (
         ('com', '/de/', 'block')
 ),
 located as (
-    select page_id,
+    select row_number() over () as row_no, page_id,
         translate(
             regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
@@ -19,4 +19,4 @@ located as (
 )
 select page_id, host, path, rule_host || rule_path as rule, coalesce(rule_verdict, 'allow') as verdict
 from located left join rules on ends_with('.' || host, '.' || rule_host) and starts_with(path, rule_path)
-qualify row_number() over (partition by page_id order by length(rule) desc) = 1
+qualify row_number() over (partition by row_no order by length(rule) desc) = 1

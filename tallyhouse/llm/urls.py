@@ -4,6 +4,9 @@ A rule names a host and a path. It fits that host and its subdomains, wherever t
 with the rule's. Each URL is expanded into the expressions, a host suffix followed by a path prefix,
 that a rule could equal. These are joined to the rules on the first four bytes of their SHA-256,
 and a match counts once the whole digest agrees.
+
+URLs of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
+and an input column that has the name of a result column is replaced.
 """
 
 from __future__ import annotations

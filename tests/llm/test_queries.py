@@ -82,6 +82,8 @@ def corpora(tmp_path_factory):
         "pages": [(number, addresses[number % 6], text) for number, text in enumerate(texts)],
         "benchmark": [(10, "same"), (9, "SAME same"), (9, None), (None, "a"), (3, texts[-1][50:200])],
     }
+    for rows in odd.values():
+        rows += [rows[-1], (None, *rows[-2][1:]), ()]
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_corpus(tmp_path_factory.mktemp("odd"), CLASHING_COLUMNS, **odd),
@@ -108,7 +110,7 @@ def result_of(spark, corpora):
 def test_a_query_gives_one_row_for_each_row_of_its_table(result_of, corpora, query, data):
     (table, columns), (schema, rows) = RESULTS[query], result_of(query, data)
     assert schema.simpleString().startswith(f"struct<{columns}")
-    assert sorted(row[0] for row in rows) == sorted(row[0] for row in duck(corpora[data]).table(table).fetchall())
+    assert Counter(row[0] for row in rows) == Counter(row[0] for row in duck(corpora[data]).table(table).fetchall())
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
@@ -144,16 +146,17 @@ def test_the_text_of_a_sample_page_is_that_of_its_article_element(result_of, cor
 
 
 def test_shard_records_describe_their_texts(result_of, corpora):
-    texts = dict(duck(corpora["odd"]).sql("select doc_id, encode(coalesce(text, '')) from documents").fetchall())
-    for row in result_of(queries.document_shards, "odd")[1]:
-        assert (row.size, row.text_crc32) == (len(texts[row.doc_id]) + 8, zlib.crc32(texts[row.doc_id]))
-        assert row.grown_shard in (row.shard, 24)
+    texts = duck(corpora["odd"]).sql("select doc_id, encode(coalesce(text, '')) from documents").fetchall()
+    _, rows = result_of(queries.document_shards, "odd")
+    assert Counter(row[:3] for row in rows) == Counter((key, len(text) + 8, zlib.crc32(text)) for key, text in texts)
+    assert all(row.grown_shard in (row.shard, 24) for row in rows)
 
 
 @pytest.mark.parametrize(("data", "least_rows"), [("sample", 800), ("odd", 1), ("empty", 0)])
 def test_the_pipeline_ends_in_distinct_texts_whose_tokens_round_trip(result_of, data, least_rows):
     _, rows = result_of(corpus_pipeline.run, data)
-    assert len({row.text for row in rows}) == len(rows) >= least_rows
+    texts = [row.text for row in rows if row.doc_id is not None]
+    assert len(set(texts)) == len(texts) >= least_rows
     assert all(row.round_trips and row.n_chars == len(row.text) for row in rows)
 
 
