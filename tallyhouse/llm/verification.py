@@ -25,6 +25,7 @@ from tallyhouse.operators.joins import lookup, stack, with_group_totals
 WORD_HASH = np.dtype("<u4")
 
 _LINKS_PER_BATCH = 10_000
+_VISITORS_PER_RESIDENT = 64
 
 
 def verified_links(
@@ -38,10 +39,14 @@ def verified_links(
     visits = F.col("visits")
     attending = stack([residents.withColumn("visits", F.lit(False)), visitors.withColumn("visits", F.lit(True))])
 
-    def slices(side: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(side, F.col("text.length"))) / slice_kmers), F.count_if(side))
+    def slices(side: Column, at_least: Column) -> Column:
+        by_size = F.sum(F.when(side, F.col("text.length"))) / slice_kmers
+        return F.least(F.ceil(F.greatest(by_size, at_least)), F.count_if(side))
 
-    sized = with_group_totals(attending, ["meeting"], slices(visits).alias("columns"), slices(~visits).alias("rows"))
+    # Few residents cost little to repeat, so their visitors are spread more thinly than memory would require.
+    thinly = F.try_divide(F.count_if(visits), _VISITORS_PER_RESIDENT * F.count_if(~visits))
+    grid = slices(visits, thinly).alias("columns"), slices(~visits, F.lit(1)).alias("rows")
+    sized = with_group_totals(attending, ["meeting"], *grid)
     worded = lookup(sized.where("columns > 0").withColumn("id", F.col("text.id")), words.hint("merge"), ["id"], "inner")
 
     def places(count: str, is_own_side: Column) -> Column:
