@@ -49,8 +49,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens``, ``token_ids``, and ``round_trips``: whether the ids decode to the text. Null has no tokens."""
-    vocabulary = bpe.load_vocabulary(spark, tokenizer_file())
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, bpe.compile_lexicon(docs, vocabulary)), vocabulary)
+    lexicon = bpe.compile_lexicon(docs, bpe.load_vocabulary(spark, tokenizer_file()))
+    decoded = bpe.with_token_ids(docs, lexicon, decode=True)
     return decoded.withColumn("round_trips", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 

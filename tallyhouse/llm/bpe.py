@@ -71,20 +71,26 @@ def compile_lexicon(
     return Lexicon(vocabulary, ship_file(spark, compiled, ".lexicon"), len(entries))
 
 
-def with_token_ids(documents: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool = False) -> DataFrame:
+def with_token_ids(
+    documents: DataFrame, lexicon: Lexicon, text: str = "text", packed: bool = False, decode: bool = False
+) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, without a shuffle. A null text is empty, and has no tokens.
 
     Nothing is added, cut or padded; a special token's string in a text gives its id. The ids are an array
     or, if ``packed``, little-endian unsigned 32-bit integers in one binary value, as data loaders map them.
+    ``decode`` also does what ``with_decoded_text`` does, in the same pass.
     """
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        ids, bounds = _encode(lexicon.vocabulary.value, Transducer(SparkFiles.get(lexicon.file_name)), texts)
+    def encode(texts: pa.Array) -> list:
+        vocabulary = lexicon.vocabulary.value
+        ids, bounds = _encode(vocabulary, Transducer(SparkFiles.get(lexicon.file_name)), texts)
         if packed:
-            return np.diff(bounds), binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds)
-        return np.diff(bounds), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+            encoded = binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds)
+        else:
+            encoded = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        return [np.diff(bounds), encoded, *([_decode(vocabulary, encoded)] if decode else [])]
 
-    returns = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    returns = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}{', decoded string' if decode else ''}"
     return with_fields(documents, chunked_udf(documents.sparkSession, encode, returns, _CHUNK_BYTES)(whole_text(text)))
 
 

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import chunked_udf, spare_name, whole_text, with_fields
 from tallyhouse.llm.characters import ascii_lower
 from tallyhouse.llm.ragged import covered, record_lists, run_bounds
-from tallyhouse.llm.spans import replace_spans
+from tallyhouse.llm.spans import with_spans_replaced
 from tallyhouse.llm.words import LOWER_ALPHANUMERIC, HashSet, Words, window_hashes
 from tallyhouse.operators.joins import footprint, lookup, stack
 from tallyhouse.workspace import materialize, materialize_and_measure
 
 _SPANS = "array<struct<first_word:long, end_word:long, start:long, end:long>>"
+_HITS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def with_contamination(documents: DataFrame, index: BenchmarkIndex, text: str =
     has no words. Documents aren't shuffled unless the index has several parts; then they are scanned once
     for each part, and the hits of all but one are joined to them.
     """
-    joined, hits, working_columns = _scanned(documents, index, text)
+    joined, hits, working_columns = _scanned(documents, index, text, _scan, _HITS)
     return with_fields(joined, hits).drop(*working_columns)
 
 
@@ -81,12 +82,11 @@ def decontaminate(
     """Drop the documents that have a hit, or put a line feed in the place of each span. Other rows are unchanged."""
     if remove not in ("documents", "spans"):
         raise ValueError(f"Can remove documents or spans, not {remove!r}.")
-    joined, hits, working_columns = _scanned(documents, index, text)
     if remove == "documents":
+        joined, hits, working_columns = _scanned(documents, index, text, _scan, _HITS)
         return joined.where(hits["n_hit"] == 0).drop(*working_columns)
-    spans = spare_name()
-    marked = with_fields(joined, F.struct(hits["hit_spans"].alias(spans)))
-    return replace_spans(marked, text, F.col(spans), lambda _: F.lit("\n")).drop(spans, *working_columns)
+    joined, cut, working_columns = _scanned(documents, index, text, _scan_and_cut, "string")
+    return with_fields(joined, F.struct(F.coalesce(cut, F.col(text)).alias(text))).drop(*working_columns)
 
 
 class _WindowSet:
@@ -112,31 +112,33 @@ class _WindowSet:
         return firsts[same], windows[same]
 
 
-def _scanned(documents: DataFrame, index: BenchmarkIndex, text: str) -> tuple[DataFrame, Column, list[str]]:
-    """The documents with some working columns, the expression for their hits, and the names of those columns."""
+def _scanned(
+    documents: DataFrame, index: BenchmarkIndex, text: str, last_scan: Callable, returns: str
+) -> tuple[DataFrame, Column, list[str]]:
+    """The documents with some working columns, the result of their last scan, and the names of those columns."""
+    scan_last_part = _scanner(index, 0, last_scan, returns)
     no_hits = F.lit(None).cast(_SPANS), F.lit(None).cast("array<string>")
     if index.parts == 1:
-        return documents, _scanner(index, 0)(whole_text(text), *no_hits), []
+        return documents, scan_last_part(whole_text(text), *no_hits), []
 
     digest, spans, items = working_columns = [spare_name() for _ in range(3)]
     keyed = documents.withColumn(digest, F.sha2(whole_text(text), 256))
 
     def stored_hits(part: int) -> DataFrame:
-        hits = with_fields(keyed, _scanner(index, part)(whole_text(text), *no_hits)).where("n_hit > 0")
+        hits = with_fields(keyed, _scanner(index, part, _scan, _HITS)(whole_text(text), *no_hits)).where("n_hit > 0")
         return materialize(hits.select(digest, "hit_spans", "item_ids").dropDuplicates([digest]), "benchmark-hits")
 
     gathered = [F.flatten(F.collect_list("hit_spans")).alias(spans), F.flatten(F.collect_list("item_ids")).alias(items)]
     earlier = stack(map(stored_hits, range(1, index.parts))).groupBy(digest).agg(*gathered)
-    hits = _scanner(index, 0)(whole_text(text), spans, items)
+    hits = scan_last_part(whole_text(text), spans, items)
     return lookup(keyed, earlier.hint("merge"), [digest]), hits, working_columns
 
 
-def _scanner(index: BenchmarkIndex, part: int) -> Callable[..., Column]:
+def _scanner(index: BenchmarkIndex, part: int, scan: Callable, returns: str) -> Callable[..., Column]:
     spark = index.windows.sparkSession
     own_windows = index.windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(index.parts)) == part)
     shared = spark.sparkContext.broadcast(_WindowSet(own_windows.toArrow()))
-    returns = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
-    return chunked_udf(spark, lambda *columns: _scan(shared.value, *columns), returns)
+    return chunked_udf(spark, lambda *columns: scan(shared.value, *columns), returns)
 
 
 def _hash_windows(phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,3 +167,9 @@ def _scan(window_set: _WindowSet, texts: pa.Array, earlier_spans: pa.Array, earl
     span_firsts, span_ends = runs[:-1][hit[runs[:-1]]], runs[1:][hit[runs[:-1]]]
     spans = record_lists(len(texts), words.rows[span_firsts], **words.places(span_firsts, span_ends))
     return words.counts, words.count_per_text(hit), spans, [sorted(own) for own in items]
+
+
+def _scan_and_cut(window_set: _WindowSet, texts: pa.Array, *earlier_hits: pa.Array) -> list[str | None]:
+    _, _, spans, _ = _scan(window_set, texts, *earlier_hits)
+    edits = ([(span["start"], span["end"], "\n") for span in own] for own in spans.to_pylist())
+    return list(map(with_spans_replaced, texts.to_pylist(), edits))

@@ -13,18 +13,18 @@ from __future__ import annotations
 import ipaddress
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import chunked_udf, spare_name, whole_text, with_fields
-from tallyhouse.llm.spans import replace_spans
+from tallyhouse.llm.batches import chunked_udf, whole_text, with_fields
+from tallyhouse.llm.spans import with_spans_replaced
 
 
 @dataclass(frozen=True)
@@ -130,23 +130,30 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     Within a kind the leftmost, longest candidate is taken; if it fails its check, no part of it is tried
     again. Values of different kinds may overlap. A null text has none. Nothing is shuffled.
     """
-    return with_fields(documents, F.struct(_spans(documents, text).alias("pii_spans")))
+
+    def find(texts: pa.Array) -> list[list]:
+        return [[spans for _, spans in _searched(texts)]]
+
+    returns = "pii_spans array<struct<kind:string, start:long, end:long>>"
+    return with_fields(documents, chunked_udf(documents.sparkSession, find, returns)(whole_text(text)))
 
 
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace each value by its kind, as in ``[EMAIL]``; overlapping values go as one. A null text stays null."""
-    spans = spare_name()
-    marked = with_fields(documents, F.struct(_spans(documents, text).alias(spans)))
-    redacted = replace_spans(marked, text, F.col(spans), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
-    return redacted.drop(spans)
 
+    def replace_values(texts: pa.Array) -> list[str | None]:
+        return [
+            with_spans_replaced(own, [(start, end, f"[{kind.upper()}]") for kind, start, end in spans])
+            for own, spans in _searched(texts)
+        ]
+
+    redacted = chunked_udf(documents.sparkSession, replace_values, "string")(whole_text(text))
+    return with_fields(documents, F.struct(F.coalesce(redacted, F.col(text)).alias(text)))
 
-def _spans(documents: DataFrame, text: str) -> Column:
-    def find(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        return list(map(_find_values, texts.to_pylist(), pc.ascii_lower(texts).to_pylist()))
 
-    returns = "array<struct<kind:string, start:long, end:long>>"
-    return chunked_udf(documents.sparkSession, find, returns)(whole_text(text))
+def _searched(texts: pa.Array) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+    for text, lower_case in zip(texts.to_pylist(), pc.ascii_lower(texts).to_pylist(), strict=True):
+        yield text, _find_values(text, lower_case)
 
 
 @cache

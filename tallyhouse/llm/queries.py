@@ -70,9 +70,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that these decode to."""
     documents = read_table(spark, data_dir, "documents")
-    vocabulary = bpe.load_vocabulary(spark, tokenizer_file())
-    encoded = bpe.with_token_ids(documents, bpe.compile_lexicon(documents, vocabulary), packed=True)
-    return bpe.with_decoded_text(encoded, vocabulary).select(
+    lexicon = bpe.compile_lexicon(documents, bpe.load_vocabulary(spark, tokenizer_file()))
+    return bpe.with_token_ids(documents, lexicon, packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,36 +1,19 @@
-"""Cutting spans out of texts."""
+"""Cutting spans out of a text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import chunked_udf, whole_text
+def with_spans_replaced(text: str, edits: Sequence[tuple[int, int, str]]) -> str | None:
+    """Put each edit's filler in the place between its start and end. Edits come by start.
 
-
-def replace_spans(frame: DataFrame, text: str, spans: Column, filler: Callable[[Column], Column]) -> DataFrame:
-    """Put ``filler(span)`` in the place of each span. Spans have a ``start`` and an ``end``, and come by start.
-
-    Spans that overlap are replaced as one, by the filler of the first. Texts without spans, and so null
-    ones, stay as they are and never leave the JVM.
+    Spans that overlap are replaced as one, by the filler of the first. Without edits the result is None,
+    so that the many unchanged texts needn't travel back to Spark.
     """
-    affected = F.size(spans) > 0
-    edits = F.transform(spans, lambda span: F.struct(span["start"], span["end"], filler(span).alias("filler")))
-    edited = chunked_udf(frame.sparkSession, _edit_texts, "string")(F.when(affected, whole_text(text)), edits)
-    return frame.withColumn(text, F.coalesce(edited, F.col(text)))
-
-
-def _edit_texts(texts: pa.Array, edits: pa.Array) -> list[str | None]:
-    return [text and _edit(text, own) for text, own in zip(texts.to_pylist(), edits.to_pylist(), strict=True)]
-
-
-def _edit(text: str, edits: list[dict]) -> str:
     pieces, done = [], 0
-    for start, end, filler in map(dict.values, edits):
+    for start, end, filler in edits:
         if start >= done:
             pieces += [text[done:start], filler]
         done = max(done, end)
-    return "".join([*pieces, text[done:]])
+    return "".join([*pieces, text[done:]]) if edits else None
