@@ -15,7 +15,7 @@ from tallyhouse.analytics.risk import RiskPolicy, store_risk_scores
 from tallyhouse.datasets import GENERAL, OWNERSHIP
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans import gold, ownership, silver, star
-from tallyhouse.plans.refresh import Run, refresh
+from tallyhouse.plans.refresh import Partitioning, Run, refresh
 from tallyhouse.plans.replay import replay
 from tallyhouse.plans.runs import RunRejectedError
 from tallyhouse.quality.gate import GateFailedError, run_gate
@@ -115,7 +115,8 @@ def run_stream(spark: SparkSession, settings: Settings, stream: str, interval: s
     checkpoint = lakehouse.stream_checkpoint(stream)
     if stream == "bronze":
         folders = lakehouse.landing, lakehouse.bronze, lakehouse.quarantine, checkpoint
-        ingest.stream_into_bronze(spark, *folders, pace, list(map(settings.dataset, settings.silver_sources)))
+        datasets = list(map(settings.dataset, settings.silver_sources))
+        ingest.stream_into_bronze(spark, *folders, pace, datasets, Partitioning(**settings.partition_by).bronze)
     elif stream == "silver":
         tables = lakehouse.silver_payments, lakehouse.high_scrutiny_totals
         upsert.stream_high_scrutiny_totals(spark, _sources(settings), *tables, checkpoint, pace)

@@ -57,6 +57,14 @@ class Partitioning:
     gold: Sequence[str] = gold.PARTITION_BY
 
 
+@dataclass(frozen=True)
+class Gated:
+    """The tables whose rows a gate checks, and the stage that writes them."""
+
+    stage: str
+    tables: Sequence[str]
+
+
 @dataclass(frozen=True)
 class RefreshOptions:
     """How a run departs from a full, enforced refresh of the published extracts.
@@ -183,15 +191,18 @@ class Run:
         self._on_progress = on_progress
 
     @property
-    def gates(self) -> dict[str, list[str]]:
-        """The gates that the run has to pass, each with the tables whose rows it checks."""
+    def gates(self) -> dict[str, Gated]:
+        """The gates that the run has to pass, and what each of them checks."""
         options = self.options
-        tables = {"gate_silver_payments": [self.silver_path], "gate_gold_fact": [f"{self.star_path}/{star.FACT}"]}
+        gated = {
+            "gate_silver_payments": Gated("silver_payments", [self.silver_path]),
+            "gate_gold_fact": Gated("gold_star_schema", [f"{self.star_path}/{star.FACT}"]),
+        }
         for dataset in options.datasets:
-            category = options.silver_sources.get(dataset.code)
+            category, table = options.silver_sources.get(dataset.code), self.lakehouse.bronze_table(dataset)
             earlier = [source.path for source in options.earlier_bronze if source.category == category]
-            tables[f"gate_bronze_{dataset.name}"] = [*earlier, self.lakehouse.bronze_table(dataset)]
-        return {gate: tables[gate] for gate in options.gates if gate in tables}
+            gated[f"gate_bronze_{dataset.name}"] = Gated(f"bronze_{dataset.name}_load", [*earlier, table])
+        return {gate: gated[gate] for gate in options.gates if gate in gated}
 
     def land(self, source_path: str) -> StageOutcome:
         """Land the source files, and fix the load time that all rows of the run will share."""
@@ -263,7 +274,8 @@ class Run:
 
     def gate(self, gate: str, rows: DataFrame | None = None, once_per_run: bool = False) -> GateReport:
         """Check the gate's tables, or the ``rows`` that they are about to get. A failure is recorded, not raised."""
-        rows = stack(Table(self.spark, path).read() for path in self.gates[gate]) if rows is None else rows
+        if rows is None:
+            rows = stack(Table(self.spark, path).read() for path in self.gates[gate].tables)
         checks, results_path = self.options.gates[gate], self.lakehouse.check_results
         report = run_gate(self.spark, gate, rows, checks, results_path, self.run_id, False, once_per_run=once_per_run)
         self._record(
@@ -280,7 +292,7 @@ class Run:
         """Why readers may not be switched to this run, if there is a reason."""
         if self.log.failed_gates:
             return f"Run {self.run_id} was rejected by {self.log.failed_gates}"
-        unchecked = [gate for gate in self.gates if gate not in self.log.outcomes]
+        unchecked = [gate for gate, gated in self.gates.items() if not self.log.has_run_since(gate, gated.stage)]
         if unchecked and self.options.enforce:
             return f"Run {self.run_id} has yet to pass {unchecked}"
         served = gold.served_star_if_any(self.spark, self.lakehouse.gold)
@@ -324,7 +336,7 @@ class Run:
         return self._record("failure_notice", details={"notice_path": path})
 
     def _subset_in_bronze(self) -> list[str]:
-        """How bronze falls short of the population, whichever runs loaded it. One full load makes a table whole."""
+        """How bronze falls short of the population through absent tables, or through other runs' partial loads."""
         ways = {"some datasets"} if SILVER_SOURCES.keys() - self.options.silver_sources.keys() else set()
         for source in self.sources:
             table = Table(self.spark, source.path)

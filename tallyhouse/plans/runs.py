@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,7 @@ class StageOutcome:
     total_usd: str | None = None
     details: dict[str, Any] = field(default_factory=dict)
     subset: list[str] = field(default_factory=list)
+    finished_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat(timespec="microseconds"))
 
 
 class RunLog:
@@ -48,6 +50,11 @@ class RunLog:
         self.outcomes[stage] = outcome
         return outcome
 
+    def has_run_since(self, gate: str, stage: str) -> bool:
+        """Whether the gate has seen what the stage wrote last."""
+        checked, written = self.outcomes.get(gate), self.outcomes.get(stage)
+        return checked is not None and (written is None or checked.finished_at >= written.finished_at)
+
     @property
     def failed_gates(self) -> list[str]:
         return sorted(stage for stage, outcome in self.outcomes.items() if outcome.status == FAILED)

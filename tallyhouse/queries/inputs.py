@@ -27,8 +27,10 @@ RUN_ID = "run-1"
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the folder keeps a table."""
-    in_lakehouse = Location(spark, _lakehouse(data_dir).bronze) / name
-    return in_lakehouse.path if in_lakehouse.exists() else f"{data_dir}/{name}.parquet"
+    settings = _settings(data_dir)
+    own_names = {dataset.table: settings.dataset(code).table for code, dataset in DATASETS.items()}
+    in_lakehouse = Location(spark, settings.lakehouse.bronze) / own_names.get(name, name)
+    return in_lakehouse.path if in_lakehouse.exists() else f"{settings.root}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,10 +76,10 @@ def versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted(spark: SparkSession, data_dir: str) -> str:
     """The folder, for a report that needs bronze itself. It is an error if bronze holds a rejected run's rows."""
-    lakehouse = _lakehouse(data_dir)
+    lakehouse = _settings(data_dir).lakehouse
     for notice in Location(spark, lakehouse.failure_notices).entries():
-        is_loaded = any(Table(spark, lakehouse.bronze_table(it)).has_label(notice.name) for it in DATASETS.values())
-        if is_loaded and RunLog(spark, lakehouse, notice.name).failed_gates:
+        tables = (Table(spark, table_path(spark, data_dir, dataset.table)) for dataset in DATASETS.values())
+        if any(it.has_label(notice.name) for it in tables) and RunLog(spark, lakehouse, notice.name).failed_gates:
             raise RunRejectedError(f"This report reads bronze, which holds the rows of the rejected run {notice.name}")
     return data_dir
 
@@ -121,11 +123,11 @@ def lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lakehouse
 
 
-def _lakehouse(data_dir: str) -> Lakehouse:
-    return Settings.load(data_dir).lakehouse if data_dir.endswith(".toml") else Lakehouse.under(data_dir)
+def _settings(data_dir: str) -> Settings:
+    return Settings.load(data_dir) if data_dir.endswith(".toml") else Settings(source=data_dir, root=data_dir)
 
 
 def _served(spark: SparkSession, data_dir: str) -> gold.ServedStar | None:
     """What the folder serves if it is a lakehouse, where it is an error that no run has been accepted yet."""
-    lakehouse = _lakehouse(data_dir)
+    lakehouse = _settings(data_dir).lakehouse
     return gold.served_star(spark, lakehouse.gold) if Location(spark, lakehouse.bronze).exists() else None

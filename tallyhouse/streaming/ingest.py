@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.datasets import GENERAL, RESEARCH, Dataset
-from tallyhouse.plans.bronze import load_bronze
+from tallyhouse.plans.bronze import PARTITION_BY, load_bronze
 from tallyhouse.plans.landing import Scope
 from tallyhouse.sources.folders import FileFolder
 from tallyhouse.streaming.feeds import Pace, follow_folder
@@ -23,6 +23,7 @@ def stream_into_bronze(
     checkpoint_path: str,
     pace: Pace = Pace(),
     datasets: Sequence[Dataset] = (GENERAL, RESEARCH),
+    partition_by: Sequence[str] = PARTITION_BY,
 ) -> StreamingQuery:
     """Append each conforming file to its bronze table exactly once, and ignore all other files.
 
@@ -32,9 +33,9 @@ def stream_into_bronze(
 
     def load_batch(arrived: FileFolder, batch_name: str) -> None:
         def load(dataset: Dataset) -> None:
-            files = arrived.where(Scope([dataset.code]).covers())
+            files, table = arrived.where(Scope([dataset.code]).covers()), f"{bronze_path}/{dataset.table}"
             if files.sizes:
-                load_bronze(files, dataset, f"{bronze_path}/{dataset.table}", quarantine_path, batch_name, append=True)
+                load_bronze(files, dataset, table, quarantine_path, batch_name, append=True, partition_by=partition_by)
 
         side_by_side(spark, load, datasets)
 

@@ -73,6 +73,9 @@ def test_a_scheduler_can_run_the_stages_one_by_one(spark, command, tmp_path, lak
     assert command("gate gate_gold_fact --run-id r1", demanding) is None
     assert command("serve --run-id r1", "enforce = false") is None
     assert command("gate gate_gold_fact --run-id r1")
+    assert command("gold --entities fact_payment --run-id r1")
+    assert command("serve --run-id r1") is None
+    assert command("gate gate_gold_fact --run-id r1")
     assert command("serve --run-id r1")
     assert command("silver --run-id r1") is None
     assert command("score --run-id r1")["rows_written"] == 2000
