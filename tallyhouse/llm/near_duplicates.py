@@ -60,7 +60,7 @@ def near_duplicate_classes(
     distinct = sketched.dropna(subset=["id", "digest"]).groupBy("digest").agg(F.min("id").alias("id"), *alike)
 
     spokes = materialize(_spokes(distinct), "spokes")
-    words = materialize(_words_of_candidates(texts, spokes), "candidate-words")
+    words = _words_of_candidates(texts, spokes)
     hub_links = materialize(verified_links(*_hub_meetings(spokes, method), words, method, slice_kmers), "hub-links")
     undecided = materialize(_undecided(spokes, hub_links), "undecided")
     prefixes = materialize(_rarest_kmers(undecided, words, method), "rarest-kmers")
@@ -125,11 +125,14 @@ def _spokes(distinct: DataFrame) -> DataFrame:
 
 
 def _words_of_candidates(texts: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The stored word hashes of the texts that share a bucket, once each however often their rows repeat."""
     ids = spokes.select(F.explode(F.array("text.id", "hub.id")).alias("id")).distinct()
     ids, measured = materialize_and_measure(ids, "candidates", count=F.count("*"), size=footprint(ids))
     candidates = having_keys(sieved(texts, ids, measured["count"]), sized(ids, measured["size"]), ["id"])
     pack = chunked_udf(texts.sparkSession, _pack_words, "binary")
-    return candidates.select("id", pack(whole_text("text")).alias("words"))
+    packed = candidates.select("id", pack(whole_text("text")).alias("words"))
+    words, stored = materialize_and_measure(packed, "candidate-words", count=F.count("*"))
+    return words if stored["count"] == measured["count"] else materialize(words.distinct(), "candidate-words")
 
 
 def _hub_meetings(spokes: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:

@@ -113,6 +113,12 @@ def test_large_groups_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
     assert sum(visits) < 4 * len(texts)
 
 
+def test_a_much_repeated_row_is_compared_like_a_single_one(spark):
+    original = prose(random.Random(6), 100)
+    frame = frame_of(spark, [(1, original)] * 3000 + [(2, f"{original} more")], "doc_id long, text string")
+    assert bag(near_duplicate_classes(frame)) == {(1, 1): 3000, (2, 1): 1}
+
+
 def test_odd_rows_and_one_survivor_of_each_class(spark):
     long_text = prose(random.Random(5), 200_000)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "Él, word"), (7, "él WORD"), (None, "él word")]
