@@ -24,10 +24,10 @@ from tallyhouse.functions.payments import (
     is_round_sum,
 )
 from tallyhouse.functions.text import yes_no
-from tallyhouse.operators.joins import lookup, stack, stored_and_sized
+from tallyhouse.operators.joins import can_broadcast, footprint, lookup, sized, stack
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.tables import Table
-from tallyhouse.workspace import materialize, side_by_side
+from tallyhouse.workspace import materialize, materialize_and_measure, side_by_side
 
 # The columns that scoring reads. Both silver and the payments of a stored star have them.
 RISK_INPUTS = (
@@ -78,7 +78,7 @@ def rules(policy: RiskPolicy) -> list[Rule]:
     return [
         Rule("unusual_amount", 30, is_unusual, ("typical_usd", "deviations", "comparable_payments")),
         Rule("repeated_payment", 25, F.col("same_day_copies").isNotNull(), ("same_day_copies", "payment_date")),
-        Rule("heavy_fees", 20, F.col("yearly_fees_usd").isNotNull(), ("yearly_fees_usd",)),
+        Rule("heavy_fees", 20, is_high_scrutiny() & F.col("yearly_fees_usd").isNotNull(), ("yearly_fees_usd",)),
         Rule("round_at_period_end", 15, is_round_sum() & is_month_end(), ("amount_usd", "payment_date")),
         Rule("disputed_or_delayed", 10, is_contested, ("dispute_indicator", "delay_in_publication")),
     ]
@@ -187,9 +187,17 @@ def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
         copies.where(F.col("same_day_copies") > 1),
         fees.where(F.col("yearly_fees_usd") >= policy.heavy_yearly_fees_usd),
     ]
-    norms, copies, fees = side_by_side(payments.sparkSession, lambda it: stored_and_sized(it, "risk-context"), groups)
-    # Only fees can trip the rule on fees, so the other payments, which are most, stay out of that join.
-    with_fees = lookup(payments.where(is_high_scrutiny()), fees, same_year)
-    payments = stack([with_fees, payments.where(~is_high_scrutiny())])
+
+    def store(group: DataFrame) -> tuple[DataFrame, int]:
+        stored, measured = materialize_and_measure(group, "risk-context", size=footprint(group))
+        return sized(stored, measured["size"]), measured["size"]
+
+    (norms, _), (copies, _), (fees, fee_bytes) = side_by_side(payments.sparkSession, store, groups)
+    if can_broadcast(payments.sparkSession, fee_bytes):
+        payments = lookup(payments, fees, same_year)
+    else:
+        # Only fees can trip the rule on fees, so the other payments, which are most, stay out of that shuffle.
+        with_fees = lookup(payments.where(is_high_scrutiny()), fees, same_year)
+        payments = stack([with_fees, payments.where(~is_high_scrutiny())])
     payments = lookup(lookup(payments, norms, same_nature), copies, same_payment)
     return payments.withColumn("deviations", F.round(F.try_divide(log_amount - F.col("log_mean"), "log_deviation"), 2))

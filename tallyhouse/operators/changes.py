@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import footprint, having_keys, lacking_keys, sized, stack, stored_and_sized
+from tallyhouse.operators.joins import (
+    can_broadcast,
+    footprint,
+    having_keys,
+    lacking_keys,
+    sized,
+    stack,
+    stored_and_sized,
+)
 from tallyhouse.operators.latest import ranked_row
 from tallyhouse.sources.tables import FILE, Draft, Table
 from tallyhouse.workspace import materialize_and_measure
@@ -99,12 +107,18 @@ def record_changes(pairs: DataFrame, keys: Sequence[str]) -> Changes:
 
 
 def revise(table: Table, changes: Changes, section: Column | None = None) -> Revision:
-    """Write the new rows together with what remains of the files that hold an old one. No change writes nothing."""
+    """Write the new rows, and what remains of the files that hold an old one. No change writes nothing.
+
+    The remaining rows are shuffled only if the changed keys are too many to broadcast.
+    """
     if not changes.total:
         return Revision(table, changes)
     partition_by, outdated = table.layout().partition_by, table.files_at(changes.old_files)
     remaining = lacking_keys(table.read_files(outdated).drop(FILE), changes.changed_keys(), changes.keys)
-    rows = clustered(remaining.unionByName(changes.rows("new")), partition_by, changes.keys)
+    if can_broadcast(table.spark, changes.key_bytes):
+        rows = remaining.unionByName(clustered(changes.rows("new"), partition_by, changes.keys))
+    else:
+        rows = clustered(remaining.unionByName(changes.rows("new")), partition_by, changes.keys)
     return Revision(table, changes, table.draft(rows, partition_by, section), outdated)
 
 

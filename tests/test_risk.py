@@ -49,6 +49,12 @@ def test_each_tripped_rule_adds_its_points_and_leaves_evidence(payments):
     assert sum(rule.points for rule in risk.rules(risk.RiskPolicy())) == 100
 
 
+def test_scores_are_the_same_when_nothing_may_be_broadcast(payments, configure):
+    usual = bag(risk.score_payments(payments))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert bag(risk.score_payments(payments)) == usual
+
+
 def test_a_version_is_rebuilt_without_touching_the_others(spark, payments, lakehouse):
     for run_id, version in (("r1", "v1"), ("r2", "v11"), ("r3", "v1")):
         risk.store_risk_scores(payments, lakehouse.risk_scores, run_id, risk.RiskPolicy(version))
