@@ -52,6 +52,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No character's number has more than seven digits, and Python refuses to read one of several thousand.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MAX_REMEMBERED_ATTRIBUTES = 200
 
 
 class Feature(NamedTuple):
@@ -121,7 +124,7 @@ def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str
     elements, pieces, open_counts, done = [current], [], Counter(), 0
 
     def add_words(raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         size = len(text.split())
         current.own_words += size
         pieces.append((current, None, size, text))
@@ -163,8 +166,13 @@ def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str
 
 
 def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
-    # In listings, a class such as "comment" only colours the code.
-    role = PLAIN if parent.block.name == "pre" else _declared_role(name, attributes)
+    role = (_remembered_role if len(attributes) <= _MAX_REMEMBERED_ATTRIBUTES else _declared_role)(name, attributes)
+    if parent.block.name == "pre":
+        # In listings, a class such as "comment" only colours the code.
+        role = PLAIN
+    elif role == _ARTICLE and parent.article and parent.article.name == "article":
+        # By the HTML standard, an article within an article is a comment on it.
+        role = FURNITURE if name == "article" else PLAIN
     element = _Element(name, role, parent, parent.block, parent.article, parent.content)
     if name in _BLOCK_TAGS:
         element.block = element
@@ -179,7 +187,6 @@ def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
     return element
 
 
-@lru_cache(maxsize=4096)
 def _declared_role(name: str, attributes: str) -> str:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     if name in ("html", "body"):
@@ -201,6 +208,9 @@ def _declared_role(name: str, attributes: str) -> str:
     return LINK if name == "a" and "href" in values else PLAIN
 
 
+_remembered_role = lru_cache(maxsize=4096)(_declared_role)
+
+
 def _settle_roles(elements: list[_Element]) -> None:
     """Take lists of links for menus, never take the article's wrappers for furniture, and pass roles down."""
     for element in reversed(elements[1:]):
@@ -223,15 +233,21 @@ def _settle_roles(elements: list[_Element]) -> None:
 
 
 def _find_core(elements: list[_Element]) -> _Element:
-    """The container whose own paragraphs hold the most plain words, or the article or content that it is part of."""
-    core, most_prose = elements[0], 0
+    """The container whose own paragraphs hold the most plain words, or the article or content that it is part of.
+
+    A main element or an article with a headline goes before all else. Any other article may be a mere
+    teaser, so its words only count double.
+    """
+    core, best_claim = elements[0], (False, 1)
     for element in reversed(elements):
         prose = element.prose_below + (element.own_words if element.role == PLAIN else 0)
         is_container = element is element.article or (element.name in _CONTAINER_TAGS and element.has_blocks)
         if element.parent and not is_container:
             element.parent.prose_below += prose
-        elif prose and (bool(element.article), prose) >= (bool(core.article), most_prose):
-            core, most_prose = element, prose
+        elif prose:
+            claim = (element.article.wraps_article, 2 * prose) if element.article else (False, prose)
+            if claim >= best_claim:
+                core, best_claim = element, claim
     return core.article or core.content or core
 
 

@@ -33,6 +33,8 @@ LAYOUTS = {
         f'<p class="ad">Buy<p>{SECOND}<form><input value="a>b">Join us</form><div hidden>No</div><p>End.'
         f"<section class='comments'><article><p>{REMARK}</p></article></section></article>"
     ),
+    "only teasers marked": f"<div>{STORY}</div><article><h2>Other</h2><p>Read this too</p></article>",
+    "nested": f'<article><div itemprop="articleBody">{STORY}</div><article><p>{REMARK * 3}</p></article></article>',
     "headline above": f"<h1>Site</h1><div><h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div></div><div>Print</div>",
     "in parts": (
         f'<div class="post"><div><h1 id="social-life">Title</h1><p>{FIRST}</div><div class="adbox">Buy</div>'
@@ -77,6 +79,7 @@ def test_references_white_space_and_odd_pages(spark):
         HEAD + LINKS: "",
         "no tags, 1 < 2": "no tags, 1 < 2",
         "<article><P> a&amp;lt;\n\t<B>b</B>c &#233;&nbsp;<a href=x>d</a> </P>": "a&lt; bc é d",
+        f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
         "<article><p>d<p> </p><p>e<!-- f --><i": "d\n\ne",
         "<article>" + "<p>word</p>" * 100_000: "\n\n".join(["word"] * 100_000),
         "<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a " * 50_000: "deep",
