@@ -17,7 +17,7 @@ from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.plans import gold, ownership, silver, star
 from tallyhouse.plans.refresh import Partitioning, Run, refresh
 from tallyhouse.plans.replay import replay
-from tallyhouse.plans.runs import RunRejectedError
+from tallyhouse.plans.runs import RunLog, RunRejectedError
 from tallyhouse.quality.gate import GateFailedError, run_gate
 from tallyhouse.settings import Settings
 from tallyhouse.sources.tables import Table
@@ -60,6 +60,8 @@ def merge_load(spark: SparkSession, settings: Settings, run_id: str) -> Account:
 def build_satellites(spark: SparkSession, settings: Settings, run_id: str) -> Account:
     """Rebuild the silver tables of research studies and, if they have been loaded, ownership interests."""
     lakehouse = settings.lakehouse
+    if failed_gates := RunLog(spark, lakehouse, run_id).failed_gates:
+        raise RunRejectedError(f"Run {run_id} was rejected by {failed_gates}")
     interests = lakehouse.bronze_table(settings.dataset(OWNERSHIP.code))
     rows = {"research_studies": silver.build_study_satellite(spark, _sources(settings), lakehouse.research_studies)}
     if Table(spark, interests).exists():

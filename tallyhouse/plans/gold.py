@@ -183,6 +183,7 @@ def serve_star(
     mark = Location(spark, star_path) / _HAS_BEEN_SERVED
     if not mark.exists():
         mark.write_text(run_id)
+    star_path, silver_path = (Location(spark, path).qualified() for path in (star_path, silver_path))
     pointer = {"run_id": run_id, "path": star_path, "silver_path": silver_path, "subset": list(subset)}
     Journal(spark, f"{gold_path}/_served").write(pointer)
 

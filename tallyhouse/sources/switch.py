@@ -19,7 +19,7 @@ _locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 @contextmanager
 def settled(folder: Location) -> Iterator[None]:
     """Finish a switch that was stopped, and keep other threads from starting one meanwhile."""
-    with _locks[folder.path]:
+    with _locks[folder.qualified()]:
         if (folder / _PLAN).exists():
             _carry_out(folder, **json.loads((folder / _PLAN).read_text()))
         yield

@@ -45,11 +45,13 @@ def test_a_refresh_makes_a_lakehouse_whose_stored_layers_the_reports_read(spark,
     coverage = QUERIES["dq_referential"](spark, root)
     assert all("/gold/builds/" in path for path in coverage.inputFiles())
     assert bag(coverage, "passed") == {(True,): 4}
+    assert QUERIES["gold_fact_payment"](spark, str(tmp_path / "settings.toml")).count() == 2000
 
 
 def test_a_rejected_refresh_fails_the_command(command, caplog):
     assert command("refresh --run-id r1", "peers = ['Nobody']") is None
     assert "Run r1 was rejected" in caplog.text
+    assert command("satellites --run-id r1") is None
 
 
 def test_a_stage_without_its_input_fails_the_command(command, caplog):
