@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 
+from tallyhouse.llm.alignment import within_edits
 from tallyhouse.llm.words import salted, window_hashes
 
 # Keeps a product such as 0.8 * 15 from being rounded up past the whole number that it stands for.
@@ -81,26 +82,6 @@ class OrderMinHash:
         return salted(np.zeros(self.sketches, np.uint64), np.arange(1, self.sketches + 1)) | np.uint64(1)
 
 
-def within_edits(first: np.ndarray, second: np.ndarray, allowed: int) -> bool:
-    """Whether the edit distance is at most ``allowed``, from the band of diagonals that such an alignment can reach."""
-    short, long = sorted((first, second), key=len)
-    surplus = len(long) - len(short)
-    if surplus > allowed:
-        return False
-    margin = (allowed - surplus) // 2
-    diagonals = np.arange(-margin, surplus + margin + 1, dtype=np.int32)
-    padded = np.pad(long, margin)
-    costs = np.where(diagonals < 0, np.int32(allowed + 1), diagonals)
-    for row, value in enumerate(short):
-        reached = costs + (padded[row : row + len(diagonals)] != value)
-        np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-        costs = np.minimum.accumulate(reached - diagonals) + diagonals
-        # Costs never fall along a diagonal, and the alignment ends on this one.
-        if costs[margin + surplus] > allowed:
-            return False
-    return True
-
-
 def _anchored_cost(first: Kmers, second: Kmers, band: int) -> int:
     """The cost of one alignment within the band: through the common k-mers that come in the same order.
 

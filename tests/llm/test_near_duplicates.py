@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import near_duplicates
+from tallyhouse.llm import alignment, near_duplicates
+from tallyhouse.llm.alignment import chained_cost, matching_runs, within_edits
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tallyhouse.llm.order_minhash import OrderMinHash, within_edits
+from tallyhouse.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, in_order, plain_words, prose
 from tests.support import bag, frame_of
 
@@ -59,6 +60,34 @@ def test_the_band_holds_every_alignment_within_the_limit(first, second, allowed)
     assert within_edits(np.array(first), np.array(second), allowed) == (edit_distance(first, second) <= allowed)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 3), max_size=20), st.lists(st.integers(0, 3), max_size=8))
+def test_the_best_chain_of_overlapping_runs_costs_the_edit_distance(first, second):
+    runs = matching_runs(np.array(first), np.array(second), np.arange(-20, 21))
+    assert chained_cost(runs, len(first), len(second)) == edit_distance(first, second)
+
+
+def test_the_limit_is_met_exactly_when_passages_are_moved_copied_and_cut():
+    chance = random.Random(7)
+    for _ in range(150):
+        first = chance.choices(range(200), k=70)
+        second = list(first)
+        for _ in range(chance.randint(1, 4)):
+            source, target = chance.randrange(70), chance.randrange(70)
+            second[target : target + chance.randrange(9)] = first[source : source + chance.randrange(9)]
+        distance = edit_distance(first, second)
+        assert within_edits(np.array(first), np.array(second), distance)
+        assert not within_edits(np.array(first), np.array(second), distance - 1)
+
+
+@pytest.mark.parametrize(("moved_words", "near"), [(45_000, True), (55_000, False)])
+def test_long_prose_is_aligned_without_filling_in_the_band(monkeypatch, moved_words, near):
+    monkeypatch.delattr(alignment, "_band_is_passable")
+    words = np.random.default_rng(8).integers(2**32, size=500_000, dtype=np.uint32)
+    moved = np.concatenate((np.roll(words[:140_000], -moved_words), words[140_000:]))
+    assert METHOD.are_near(METHOD.kmers(words), METHOD.kmers(moved)) == near
+
+
 def test_verification_is_exact_on_repetitive_texts():
     chance = random.Random(1)
     for _ in range(300):
