@@ -1,8 +1,8 @@
 """Finding and redacting personal data.
 
-One Aho-Corasick pass finds the anchors: at-signs, digits, URL schemes and cues such as "IBAN". At each
+One Aho-Corasick pass finds the anchors: at-signs, digits, URL schemes and cues such as "password". At each
 anchor a small parser for its kind expands to the value's boundaries and validates it. A parser never
-goes back over text that it has consumed, so values of one kind don't overlap and the time stays linear.
+goes back over text that it has consumed, so its values don't overlap and the time stays linear.
 
 Texts of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
 and an input column that has the name of a result column is replaced.
@@ -34,6 +34,9 @@ class _Parser:
     The value begins where the run of ``leftwards`` characters before the anchor does. If the anchor
     ``is_cue``, it begins a word and the value comes after it. From there ``shape`` must match; its group,
     if it has one, is the value.
+
+    A candidate may be invalid only because it has run into its neighbour, as a card does into its expiry date.
+    Then ``parts`` gives the start and end of each value within it, and these are reported as ``part_kind``.
     """
 
     kind: str
@@ -42,6 +45,8 @@ class _Parser:
     is_valid: Callable[[str], bool] = bool
     leftwards: str = ""
     is_cue: bool = False
+    parts: Callable[[str], Iterable[tuple[int, int]]] | None = None
+    part_kind: str = ""
 
 
 def _digits(value: str) -> str:
@@ -76,6 +81,38 @@ def _has_digits(least: int, most: float) -> Callable[[str], bool]:
     return lambda value: least <= len(_digits(value)) <= most
 
 
+def _longest_valid_start(is_valid: Callable[[str], bool]) -> Callable[[str], list[tuple[int, int]]]:
+    def parts(candidate: str) -> list[tuple[int, int]]:
+        ends = (gap.start() for gap in _GAP.finditer(candidate, 0, _MAX_NUMBER_LENGTH))
+        return [(0, end) for end in ends if is_valid(candidate[:end])][-1:]
+
+    return parts
+
+
+def _printed_cards(candidate: str) -> Iterator[tuple[int, int]]:
+    done = 0
+    for match in _PRINTED_CARD.finditer(candidate):
+        if match.start() >= done and _is_card(match[1]):
+            done = match.end(1)
+            yield match.span(1)
+
+
+_GAP = re.compile(r"\b[ .(-]* ")
+# No phone or account number is written with more characters.
+_MAX_NUMBER_LENGTH = 64
+# The issuers' leading digits, and the groups in which cards are printed.
+_PRINTED_CARD = re.compile(
+    r"\b(?=[3-6]|2[2-7])(?=([0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b)"
+)
+
+# Words for a street: after its name in English, before it in French and Spanish, and joined to it in German.
+_ENGLISH_STREETS = "Street|Avenue|Road|Boulevard|Lane|Ave|Rd|Blvd"
+_FRENCH_STREETS = "rue|avenue|boulevard|impasse|quai"
+_SPANISH_STREETS = ("calle", "avenida", "paseo")
+_GERMAN_STREETS = ("straße", "strasse", "str.", "gasse", "allee")
+_NAME = r"[A-ZÀ-ÖØ-Þ][\w'-]{0,30}+"
+_ROMANCE_NAME = rf"(?:(?:de|del|des|du|la|las|los) |[dl]'){{0,2}}{_NAME}(?: {_NAME}){{0,2}}"
+
 # What may stand between a cue and its value, as in "Account no.: ".
 _LEAD_IN = r"(?i: ?(?:number|no\.?|#))?(?: is)?[ :=.]{1,4}"
 
@@ -87,8 +124,15 @@ _PARSERS = (
         leftwards=string.ascii_letters + string.digits + "._%+-",
     ),
     _Parser("ip", [f".{digit}" for digit in string.digits], r"[0-9]++(?:\.[0-9]++){3}", _is_ipv4, string.digits),
-    _Parser("card", string.digits, "[0-9](?:[ -]?[0-9])++", _is_card),
-    _Parser("phone", ["+"], r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15)),
+    _Parser("card", string.digits, "[0-9](?:[ -]?[0-9])++", _is_card, parts=_printed_cards, part_kind="likely_card"),
+    _Parser(
+        "phone",
+        ["+"],
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        _has_digits(9, 15),
+        parts=_longest_valid_start(_has_digits(9, 15)),
+        part_kind="likely_phone",
+    ),
     _Parser("ipv6", [":"], r"[0-9A-Za-z:]++", _is_ipv6, string.ascii_letters + string.digits),
     _Parser("credentials", ["://"], r"://([^\s/:@]++:[^\s/@]++)@"),
     _Parser(
@@ -98,12 +142,22 @@ _PARSERS = (
         _has_digits(1, float("inf")),
         is_cue=True,
     ),
+    _Parser("secret", ["bearer "], r"[\w+/=~-]{20,}+(?:\.[\w-]++)*+", _has_digits(1, float("inf")), is_cue=True),
+    # Keys that announce themselves by their issuer's prefix, JSON Web Tokens, and PEM blocks.
+    _Parser(
+        "key",
+        ["akia", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_", "eyj", "-----begin "],
+        r"(?<![\w-])(?:AKIA[A-Z0-9]{16}\b|(?:gh[po]_|xox[bp]-|sk_live_)[\w-]{20,}+|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++"
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+    ),
     _Parser(
         "iban",
-        ["iban"],
-        _LEAD_IN + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        [letter + digit for letter in string.ascii_lowercase for digit in string.digits],
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         _is_iban,
-        is_cue=True,
+        leftwards=string.ascii_uppercase,
+        parts=_longest_valid_start(_is_iban),
+        part_kind="iban",
     ),
     _Parser(
         "ssn",
@@ -119,16 +173,30 @@ _PARSERS = (
         _has_digits(7, 15),
         is_cue=True,
     ),
+    _Parser(
+        "address",
+        [digit + gap for digit in string.digits for gap in (" ", ", ")],
+        rf"\b[0-9]{{1,5}},? (?:(?:{_NAME} ){{1,3}}(?:{_ENGLISH_STREETS})\b|(?i:{_FRENCH_STREETS}) {_ROMANCE_NAME})",
+        leftwards=string.digits,
+    ),
+    _Parser(
+        "address",
+        [f"{street} " for street in _SPANISH_STREETS + _GERMAN_STREETS],
+        rf"\b(?:(?i:{'|'.join(_SPANISH_STREETS)}) {_ROMANCE_NAME},?"
+        rf"|[A-ZÄÖÜ][\w-]{{2,40}}(?i:{'|'.join(map(re.escape, _GERMAN_STREETS))})) [0-9]{{1,3}}[a-z]?\b",
+        leftwards=string.ascii_letters + "ÄÖÜäöüß-",
+    ),
 )
 
-KINDS = tuple(parser.kind for parser in _PARSERS)
+KINDS = tuple(dict.fromkeys([it.kind for it in _PARSERS] + [it.part_kind for it in _PARSERS if it.parts]))
 
 
 def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pii_spans``: each value's ``kind``, ``start`` and ``end``, by start and then in the order of ``KINDS``.
 
-    Within a kind the leftmost, longest candidate is taken; if it fails its check, no part of it is tried
-    again. Values of different kinds may overlap. A null text has none. Nothing is shuffled.
+    Within a kind the leftmost, longest candidate is taken. A card or phone number that is only part of a longer
+    run of digits is a ``likely_card`` or ``likely_phone``. An ``address`` is a street with its house number.
+    Values of different kinds may overlap. A null text has none. Nothing is shuffled.
     """
 
     def find(texts: pa.Array) -> list[list]:
@@ -180,6 +248,9 @@ def _find_values(text: str, lower_case: str) -> list[tuple[str, int, int]]:
             start -= 1
         if match := shape.match(text, start):
             consumed[number] = match.end()
-            if parser.is_valid(match[shape.groups]):
-                found.append((match.start(shape.groups), number, match.end(shape.groups)))
-    return [(KINDS[number], start, end) for start, number, end in sorted(found)]
+            start, end = match.span(shape.groups)
+            if parser.is_valid(candidate := text[start:end]):
+                found.append((parser.kind, start, end))
+            elif parser.parts:
+                found += [(parser.part_kind, start + first, start + stop) for first, stop in parser.parts(candidate)]
+    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

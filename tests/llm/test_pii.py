@@ -40,8 +40,15 @@ def test_anchors_find_what_a_search_from_every_position_finds(spark):
             for match in re.finditer(pattern, row.text)
             if is_valid(match[0])
         ]
-        assert list(map(tuple, row.pii_spans)) == sorted(expected, key=lambda span: span[1])
-        seen |= {span.kind for span in row.pii_spans}
+        likely = [span for span in row.pii_spans if span.kind.startswith("likely_")]
+        certain = [span for span in row.pii_spans if span not in likely]
+        assert list(map(tuple, certain)) == sorted(expected, key=lambda span: span[1])
+        for kind, start, end in likely:
+            pattern, is_valid = PLAIN_SEARCHES[kind.removeprefix("likely_")]
+            assert re.fullmatch(pattern, row.text[start:end]) and is_valid(row.text[start:end])
+            around = [it[0] for it in re.finditer(pattern, row.text) if it.start() <= start and end <= it.end()]
+            assert list(map(is_valid, around)) == [False]
+        seen |= {span.kind for span in certain}
     assert seen == set(PLAIN_SEARCHES)
 
 
@@ -56,6 +63,7 @@ def test_cues_and_schemes_lead_to_validated_values(spark):
         "Hotel: 1234567": [],
         'MY_TOKEN = "made4test.only"': [("secret", "made4test.only")],
         "a token: appreciation": [],
+        "Authorization: Bearer made4test0only0made4test": [("secret", "made4test0only0made4test")],
         "ftp://ann:made-up@localhost/": [("credentials", "ann:made-up")],
         "http://localhost:8080/a@b": [],
         "from 2001:db8::7, not std::vector, x[1::2] or 12:30:45": [("ipv6", "2001:db8::7")],
@@ -63,8 +71,35 @@ def test_cues_and_schemes_lead_to_validated_values(spark):
     assert values_in(spark, texts) == list(texts.values())
 
 
+def test_a_number_is_found_although_it_runs_into_its_neighbour(spark):
+    card, phone = "4242 4242 4242 4242", "+1 (202) 555-0100"
+    texts = {
+        f"{card} 12/27": [("likely_card", card)],
+        f"{phone}. 192.0.2.1": [("likely_phone", phone), ("ip", "192.0.2.1")],
+        f"{phone} 4242424242424242": [("likely_phone", phone), ("likely_card", "4242424242424242")],
+        f"{card} {card}": [("likely_card", card)] * 2,
+        "Pay to NL91 ABNA 0417 1643 00 or BE68 5390 0754 7034 BIC X": [
+            ("iban", "NL91 ABNA 0417 1643 00"),
+            ("iban", "BE68 5390 0754 7034"),
+        ],
+        "order 4242 4242 4242 4243": [],
+        " ".join(map(str, range(1900, 2100))): [],
+    }
+    assert values_in(spark, texts) == list(texts.values())
+
+
+def test_street_addresses_and_keys_need_no_cue(spark):
+    addresses = ["12 Made Up Street", "3, rue de l'Exemple", "Calle del Ejemplo, 7", "Übungs-Straße 4a", "Teststr. 9"]
+    pem = "-----BEGIN PRIVATE KEY-----\nmadeUp==\n-----END PRIVATE KEY-----"
+    keys = ["AKIA" + "X" * 16, "ghp_" + "x" * 36, "eyJmade.eyJup.test", pem]
+    harmless = ["12 people crossed the street", "in 1999 the Road ended", "Die Straße 7", "AKIAX", "a bearer of news"]
+    expected = [[("address", it)] for it in addresses] + [[("key", it)] for it in keys] + [[]] * len(harmless)
+    assert values_in(spark, [f"See {it}, then go." for it in addresses + keys + harmless]) == expected
+
+
 def test_long_runs_of_anchors_take_linear_time_and_hide_nothing(spark):
     runs = ["@", "a", "1", "1.", ":", "+1", "://", "a@b", "token=", "0"]
+    runs += ["+1 ", "1 ", "AB12 ", "Straße", "Teststr. ", "eyJ", "bearer ", "-----BEGIN PRIVATE KEY----- "]
     texts = [f"{run * 100_000}, ann@example.org" for run in runs]
     assert [values[-1] for values in values_in(spark, texts)] == [("email", "ann@example.org")] * len(runs)
 
