@@ -11,7 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import footprint, lookup, sized, with_group_totals
+from tallyhouse.operators.joins import footprint, with_group_totals
+from tallyhouse.operators.salting import balanced_lookup
 from tallyhouse.workspace import materialize_and_measure
 
 
@@ -38,14 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         chosen = _first_neighbours(edges, len(merges))
         leaders, measured = materialize_and_measure(chosen, "leaders", size=footprint(chosen))
         for end in ("a", "b"):
-            led = lookup(edges, sized(leaders.toDF(end, "leader"), measured["size"]), [end])
+            led = balanced_lookup(edges, leaders.toDF(end, "leader"), [end], table_bytes=measured["size"])
             edges = led.withColumn(end, F.col("leader")).drop("leader")
         edges, edge_count = _proper_edges(edges)
         merges.append((leaders, measured["size"]))
 
     labels, label_bytes = merges.pop() if merges else (edges.toDF("node", "leader"), 0)
     for leaders, size_bytes in reversed(merges):
-        followed = lookup(leaders, sized(labels.toDF("leader", "final"), label_bytes), ["leader"])
+        followed = balanced_lookup(leaders, labels.toDF("leader", "final"), ["leader"], table_bytes=label_bytes)
         labels, label_bytes = followed.select("node", F.coalesce("final", "leader").alias("leader")), size_bytes
     return labels
 
@@ -110,7 +111,8 @@ def _climb(links: DataFrame) -> DataFrame:
     measured = {"size": math.inf}
     while True:
         onward = state.select(F.col("node").alias("ancestor"), F.struct(*jump).alias("next"))
-        jumped = lookup(state, sized(onward, measured["size"]), ["ancestor"]).withColumns(jump).drop("next")
+        jumped = balanced_lookup(state, onward, ["ancestor"], table_bytes=measured["size"])
+        jumped = jumped.withColumns(jump).drop("next")
         under_way = F.count_if(~F.col("arrived"))
         state, measured = materialize_and_measure(jumped, "jumps", under_way=under_way, size=footprint(jumped))
         if not measured["under_way"]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse import workspace
 from tallyhouse.operators.joins import lookup, stored_and_sized, with_group_totals
 from tallyhouse.operators.ordered import with_running_sums
+from tallyhouse.operators.salting import Salting, balanced_lookup
 from tallyhouse.plans import star
 from tallyhouse.quality.checks import evaluate
 from tallyhouse.quality.expectations import SILVER_PAYMENTS
@@ -69,6 +70,22 @@ def test_the_rows_of_a_hot_key_get_their_totals_in_many_tasks(spark, configure):
     assert max(tasks.values()) < 9000
 
 
+@pytest.mark.parametrize("hot_key", ["null", "7"])
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark, configure, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(90_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) as key", "id", "map(1, id) as `odd.column`")
+    table = spark.range(60_000).selectExpr("nullif(id, 0) as key", "-id as value")
+    found = balanced_lookup(rows, table, ["key"])
+    assert found.columns == [*rows.columns, "value"]
+    assert bag(found, "id", "value") == bag(lookup(rows, table, ["key"]), "id", "value")
+    assert max(bag(found.select(F.spark_partition_id())).values()) < 9000
+
+
+def test_evenly_spread_keys_are_not_salted(spark):
+    assert not Salting.measure(spark.range(100_000), ["id"]).slices
+    assert not Salting.measure(spark.range(0), ["id"]).slices
+
+
 def test_slices_meet_their_subtotals_and_are_summed_in_the_same_shuffle(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
