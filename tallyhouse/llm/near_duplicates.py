@@ -8,7 +8,8 @@
    (the prefix filter of Xiao, Wang, Lin and Yu, 2008). Texts that only share boilerplate cost no comparison.
 4. The classes are the connected components of the links.
 
-No bucket is capped, so any two near duplicates that agree in a sketch end in the same class.
+No bucket is capped, so any two near duplicates that agree in a sketch end in the same class. A text, bucket,
+k-mer or class that has a large share of the rows is salted wherever it is a join key.
 Texts of any length are compared whole, other columns are ignored, and an empty table gives an empty one.
 """
 
@@ -29,9 +30,10 @@ from tallyhouse.llm.ragged import binary_array
 from tallyhouse.llm.verification import WORD_HASH, verified_links
 from tallyhouse.llm.words import LOWER_ALPHANUMERIC, Words
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import footprint, having_keys, lookup, sized, with_group_totals
+from tallyhouse.operators.joins import footprint, having_keys, lookup, sized
+from tallyhouse.operators.salting import Salting, balanced_lookup
 from tallyhouse.operators.sieve import sieved
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize, materialize_and_measure, together
 
 DEFAULT_METHOD = OrderMinHash()
 
@@ -58,18 +60,23 @@ def near_duplicate_classes(
     sketched = materialize(sketched, "sketches")
     alike = [F.first(name).alias(name) for name in ("length", "sketches")]
     distinct = sketched.dropna(subset=["id", "digest"]).groupBy("digest").agg(F.min("id").alias("id"), *alike)
+    distinct, by_digest = together(
+        documents.sparkSession, lambda: materialize(distinct, "texts"), lambda: Salting.measure(sketched, ["digest"])
+    )
 
-    spokes = materialize(_spokes(distinct), "spokes")
+    entries = distinct.select("id", "length", F.explode("sketches").alias("bucket"))
+    by_bucket = Salting.measure(entries, ["bucket"])
+    spokes = materialize(_spokes(entries, by_bucket), "spokes")
     words = _words_of_candidates(texts, spokes)
     hub_links = materialize(verified_links(*_hub_meetings(spokes, method), words, method, slice_kmers), "hub-links")
-    undecided = materialize(_undecided(spokes, hub_links), "undecided")
+    undecided = materialize(_undecided(spokes, hub_links, by_bucket), "undecided")
     prefixes = materialize(_rarest_kmers(undecided, words, method), "rarest-kmers")
     other_links = verified_links(*_prefix_meetings(prefixes), words, method, slice_kmers)
 
     members = connected_components(hub_links.unionByName(other_links)).select("node.id", F.col("leader.id").alias("of"))
-    classes = with_group_totals(members, ["of"], F.min("id").alias("class_id"))
-    by_digest = lookup(distinct, classes, ["id"]).select("digest", F.coalesce("class_id", "id").alias("class_id"))
-    classed = lookup(sketched, by_digest.hint("merge"), ["digest"])
+    classes = balanced_lookup(members, members.groupBy("of").agg(F.min("id").alias("class_id")), ["of"]).hint("merge")
+    digests = lookup(distinct, classes, ["id"]).select("digest", F.coalesce("class_id", "id").alias("class_id"))
+    classed = by_digest.lookup(sketched.select("id", "digest"), digests)
     return classed.select(F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"))
 
 
@@ -115,13 +122,13 @@ def _matches_needed(length: Column, method: OrderMinHash) -> Column:
     return F.ceil(length * method.threshold - ROUNDING_SLACK)
 
 
-def _spokes(distinct: DataFrame) -> DataFrame:
+def _spokes(entries: DataFrame, by_bucket: Salting) -> DataFrame:
     """``bucket``, its ``hub`` and another ``text`` in it. Texts are structs that sort with the most central first."""
-    entries = distinct.select("id", "length", F.explode("sketches").alias("bucket"))
-    shared = lookup(entries, entries.groupBy("bucket").count().where("count > 1").hint("merge"), ["bucket"], "inner")
+    shared = by_bucket.lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "inner")
     agreements = F.sum(F.col("count") - 1).over(Window.partitionBy("id"))
     members = shared.select("bucket", F.struct((-agreements).alias("rank"), "id", "length").alias("text"))
-    return with_group_totals(members, ["bucket"], F.min("text").alias("hub")).where("text.id != hub.id")
+    hubs = members.groupBy("bucket").agg(F.min("text").alias("hub"))
+    return by_bucket.lookup(members, hubs).where("text.id != hub.id")
 
 
 def _words_of_candidates(texts: DataFrame, spokes: DataFrame) -> DataFrame:
@@ -146,7 +153,7 @@ def _hub_meetings(spokes: DataFrame, method: OrderMinHash) -> tuple[DataFrame, D
     return side("hub"), side("text")
 
 
-def _undecided(spokes: DataFrame, hub_links: DataFrame) -> DataFrame:
+def _undecided(spokes: DataFrame, hub_links: DataFrame, by_bucket: Salting) -> DataFrame:
     """The texts of buckets that may hide more links.
 
     A text's ``label`` is the first hub that it matches, or else itself. Its ``family`` is the first hub that it
@@ -154,8 +161,9 @@ def _undecided(spokes: DataFrame, hub_links: DataFrame) -> DataFrame:
     """
     matched = hub_links.groupBy(F.col("a").alias("text")).agg(F.min("b").alias("label"))
     labelled = lookup(spokes, matched.hint("merge"), ["text"]).withColumn("label", F.coalesce("label", "text"))
-    mixed = with_group_totals(labelled, ["bucket"], (F.min("label.id") != F.max("label.id")).alias("mixed"))
-    return mixed.where("mixed").groupBy("text", "label").agg(F.min("hub")["id"].alias("family"))
+    buckets = labelled.groupBy("bucket").agg((F.min("label.id") != F.max("label.id")).alias("mixed"))
+    mixed = by_bucket.lookup(labelled, buckets.where("mixed"), "inner")
+    return mixed.groupBy("text", "label").agg(F.min("hub")["id"].alias("family"))
 
 
 def _rarest_kmers(undecided: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -171,7 +179,9 @@ def _rarest_kmers(undecided: DataFrame, words: DataFrame, method: OrderMinHash)
     listed = chunked_udf(words.sparkSession, label_kmers, "array<long>")("words")
     kmers = words.join(keyed, "id").select("id", F.col("label.id").alias("label"), F.explode(listed).alias("kmer"))
     counted = kmers.groupBy("kmer").agg(F.count("*").alias("texts"), (F.min("label") != F.max("label")).alias("mixed"))
-    shared = lookup(kmers.drop("label"), counted.where("mixed").drop("mixed").hint("merge"), ["kmer"], "inner")
+    repeated = materialize(counted.where("texts > 1"), "repeated-kmers")
+    by_kmer = Salting.measure(repeated, ["kmer"], weight="texts")
+    shared = by_kmer.lookup(kmers.drop("label"), repeated.where("mixed").drop("mixed"), "inner")
 
     reach = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "kmer"))
     ranked = shared.withColumn("reach", reach).join(keyed, "id")

@@ -20,7 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.llm.batches import chunks
 from tallyhouse.llm.order_minhash import Kmers, OrderMinHash
 from tallyhouse.llm.ragged import bounds_of, owners, ranges
-from tallyhouse.operators.joins import lookup, stack, with_group_totals
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.salting import balanced_lookup
+from tallyhouse.workspace import materialize
 
 WORD_HASH = np.dtype("<u4")
 
@@ -38,6 +40,7 @@ def verified_links(
     """
     visits = F.col("visits")
     attending = stack([residents.withColumn("visits", F.lit(False)), visitors.withColumn("visits", F.lit(True))])
+    attending = materialize(attending, "meetings")
 
     def slices(side: Column, at_least: Column) -> Column:
         by_size = F.sum(F.when(side, F.col("text.length"))) / slice_kmers
@@ -46,7 +49,7 @@ def verified_links(
     # Few residents cost little to repeat, so their visitors are spread more thinly than memory would require.
     thinly = F.try_divide(F.count_if(visits), _VISITORS_PER_RESIDENT * F.count_if(~visits))
     grid = slices(visits, thinly).alias("columns"), slices(~visits, F.lit(1)).alias("rows")
-    sized = with_group_totals(attending, ["meeting"], *grid)
+    sized = balanced_lookup(attending, attending.groupBy("meeting").agg(*grid), ["meeting"])
     worded = lookup(sized.where("columns > 0").withColumn("id", F.col("text.id")), words.hint("merge"), ["id"], "inner")
 
     def places(count: str, is_own_side: Column) -> Column:
