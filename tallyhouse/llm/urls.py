@@ -1,9 +1,10 @@
 """Allowing and blocking URLs by a table of rules of any size, in built-in functions only.
 
 A rule names a host and a path. It fits that host and its subdomains, wherever the URL's path starts
-with the rule's. Each URL is expanded into the expressions, a host suffix followed by a path prefix,
+with the rule's. Each distinct URL is expanded into the expressions, a host suffix followed by a path prefix,
 that a rule could equal. These are joined to the rules on the first four bytes of their SHA-256,
-and a match counts once the whole digest agrees.
+and a match counts once the whole digest agrees. Rules or verdicts too many to broadcast are shuffled; a popular
+site or URL is then salted, so that no task gets all its pages.
 
 URLs of any length are read whole. Repeated rows get equal results, an empty table gives an empty one,
 and an input column that has the name of a result column is replaced.
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.characters import ascii_lower
-from tallyhouse.operators.joins import footprint, lookup, sized
+from tallyhouse.operators.joins import footprint
+from tallyhouse.operators.salting import balanced_lookup
 from tallyhouse.workspace import materialize_and_measure
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -43,15 +45,19 @@ def with_verdicts(
     host = F.regexp_replace(host, _AROUND_HOST_NAME, "") if bare_hosts else host
     located = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
 
-    hashed_rules, label_counts, path_lengths = _hashed_rules(rules)
-    expanded = located.select("host", "path", F.explode(_expressions(label_counts, path_lengths)).alias("expression"))
+    hashed_rules, rule_bytes, label_counts, path_lengths = _hashed_rules(rules)
+    addresses = located.select("host", "path").distinct()
+    expanded = addresses.withColumn("expression", F.explode(_expressions(label_counts, path_lengths)))
     probes = expanded.select("host", "path", F.sha2("expression", 256).alias("own_digest"))
-    candidates = probes.withColumn("prefix", _prefix("own_digest")).join(hashed_rules, "prefix")
+    probes = probes.withColumn("prefix", _prefix("own_digest"))
+    candidates = balanced_lookup(probes, hashed_rules, ["prefix"], "inner", rule_bytes)
     # Digests are equally long, so this is equality, in a form that Spark doesn't fold into the short join key.
     confirmed = candidates.where(F.startswith("own_digest", "digest"))
     winners = confirmed.groupBy("host", "path").agg(F.max("precedence").alias("winner"))
 
-    decided = lookup(located, winners.select("host", "path", "winner.rule", "winner.verdict"), ["host", "path"])
+    verdicts = winners.select("host", "path", "winner.rule", "winner.verdict")
+    verdicts, measured = materialize_and_measure(verdicts, "url-verdicts", size=footprint(verdicts))
+    decided = balanced_lookup(located, verdicts, ["host", "path"], table_bytes=measured["size"])
     return decided.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -59,8 +65,8 @@ def _prefix(digest: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def _hashed_rules(rules: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
-    """The rules, ready to join, and the sizes that their hosts have in labels and their paths in characters."""
+def _hashed_rules(rules: DataFrame) -> tuple[DataFrame, int, list[int], list[int]]:
+    """The stored rules, their bytes, and the sizes that their hosts have in labels and their paths in characters."""
     host, path, verdict = ascii_lower(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")
     rule = F.concat(host, path)
     precedence = F.struct(F.length(rule).alias("length"), verdict, F.length(host).alias("host"), rule.alias("rule"))
@@ -81,8 +87,8 @@ def _hashed_rules(rules: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
     )
     if measured["unsound"]:
         raise ValueError(f"{measured['unsound']} rules lack a host, a path from / or one of the verdicts {VERDICTS}.")
-    joinable = sized(stored.select("prefix", "digest", "precedence"), measured["size"])
-    return joinable, sorted(measured["labels"]), sorted(measured["lengths"])
+    joinable = stored.select("prefix", "digest", "precedence")
+    return joinable, measured["size"], sorted(measured["labels"]), sorted(measured["lengths"])
 
 
 def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import urls
 from tallyhouse.llm.urls import with_verdicts
 from tests.llm.corpus import in_order
-from tests.support import final_plan, frame_of
+from tests.support import bag, final_plan, frame_of
 
 
 def judged(spark, addresses, rules, **options):
@@ -46,6 +46,16 @@ def test_verdicts_equal_those_from_trying_every_rule(spark, configure, monkeypat
     assert not re.search("Python|NestedLoop|Cartesian", final_plan(verdicts))
 
 
+def test_the_pages_of_one_url_are_judged_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    pages = spark.range(90_000).selectExpr("id", "'http://example.org/' || if(id % 3 = 0, 'hot', string(id)) as url")
+    rules = [("org", "/", "allow"), ("example.org", "/hot", "block")]
+    verdicts = with_verdicts(pages, frame_of(spark, rules, "host string, path string, verdict string"))
+    assert bag(verdicts, "rule") == {("org/",): 60_000, ("example.org/hot",): 30_000}
+    assert max(bag(verdicts.select(F.spark_partition_id(), "rule")).values()) < 9000
+
+
 def test_odd_addresses(spark):
     addresses = {
         None: ("", "", None, "block"),
