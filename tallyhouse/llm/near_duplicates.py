@@ -128,7 +128,8 @@ def _spokes(entries: DataFrame, by_bucket: Salting) -> DataFrame:
     agreements = F.sum(F.col("count") - 1).over(Window.partitionBy("id"))
     members = shared.select("bucket", F.struct((-agreements).alias("rank"), "id", "length").alias("text"))
     hubs = members.groupBy("bucket").agg(F.min("text").alias("hub"))
-    return by_bucket.lookup(members, hubs).where("text.id != hub.id")
+    # From a plain inequality Spark would infer a filter on one side only, and so compute the members twice.
+    return by_bucket.lookup(members, hubs, "inner").where("text.id is distinct from hub.id")
 
 
 def _words_of_candidates(texts: DataFrame, spokes: DataFrame) -> DataFrame:
