@@ -20,18 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import chunked_udf, summed_counts, whole_text, with_fields
-from tallyhouse.llm.markup import BLOCK_BREAK, CORE, FURNITURE, LINK, PLAIN, RIM, Feature, Page, Token, read_page
-
-# How likely words, by zone and role, and tags, by zone, are taken to lie in the article before any page is seen.
-_WORD_PRIORS = {(CORE, PLAIN): 0.99, (CORE, LINK): 0.5, (RIM, PLAIN): 0.2, (RIM, LINK): 0.02}
-_FURNITURE_PRIOR = 0.001
-_TAG_PRIORS = {CORE: 0.999, RIM: 0.3}
+from tallyhouse.llm.markup import (
+    BLOCK_BREAK,
+    BORDER,
+    FURNITURE,
+    INNER,
+    LINK,
+    MARK,
+    PLAIN,
+    PROSE,
+    Feature,
+    Page,
+    Token,
+    read_page,
+)
+
+# How likely words, by role, and tags, by kind, are taken to lie in the article before any page is seen.
+_WORD_PRIORS = {PLAIN: 0.99, LINK: 0.02, FURNITURE: 0.001}
+_PROSE_PRIORS = _WORD_PRIORS | {LINK: 0.5}
+_TAG_PRIORS = {INNER: 0.999, BORDER: 0.3, MARK: 0.001}
 # These beliefs weigh as much as so many labelled tokens.
 _PRIOR_TOKENS = 200
-# What a tag that never lies in an article costs, in words that always do.
-_TAG_COST = 8.0
+# What a tag that never lies in an article costs, in words that always do. One word outweighs dozens of inner tags,
+# a sentence the borders between two boxes, and a long paragraph the page's own mark of where its article ends.
+_TAG_COSTS = {INNER: 0.02, BORDER: 8.0, MARK: 64.0}
 
-_COUNTED_BY = ("zone string", "role string", "is_tag boolean", "name string", "inside boolean")
+_COUNTED_BY = ("kind string", "role string", "is_tag boolean", "name string", "inside boolean")
 
 
 @dataclass(frozen=True)
@@ -43,11 +57,11 @@ class TokenWeights:
 
     def of(self, feature: Feature) -> float:
         """The score of one word, which is positive, or of one tag, which is negative."""
-        zone, role, is_tag, _ = feature
-        prior = _TAG_PRIORS[zone] if is_tag else _WORD_PRIORS.get((zone, role), _FURNITURE_PRIOR)
+        kind, role, is_tag, name = feature
+        prior = _TAG_PRIORS[kind] if is_tag else (_PROSE_PRIORS if name == PROSE else _WORD_PRIORS)[role]
         inside, outside = self.inside.get(feature, 0), self.outside.get(feature, 0)
         share = (inside + prior * _PRIOR_TOKENS) / (inside + outside + _PRIOR_TOKENS)
-        return _TAG_COST * (share - 1) if is_tag else share
+        return _TAG_COSTS[kind] * (share - 1) if is_tag else share
 
 
 def fit_token_weights(pages: DataFrame, html: str = "html", label: str | None = None) -> TokenWeights:
@@ -100,10 +114,9 @@ def _render(tokens: Sequence[Token]) -> str:
 
 
 def _truths(page: Page, label: str | None) -> list[bool]:
-    """For each token, whether it belongs to the article. The core's tags do, wherever its text begins and ends."""
-    in_core = [it.zone == CORE and (it.is_tag or it.role != FURNITURE) for it, _, _ in page.tokens]
+    """For each token, whether it belongs to the article."""
     if label is None:
-        return in_core
+        return page.marked
     article = " ".join(label.split())
     quoted = [it.role != FURNITURE and " ".join(text.split()) in article for it, _, text in page.tokens]
     # A menu entry may happen to occur in the label too, so only the best stretch of quoted words counts.
@@ -111,15 +124,15 @@ def _truths(page: Page, label: str | None) -> list[bool]:
     gains = (size if found else -size / 4 for size, found in zip(words, quoted, strict=True))
     stretch = range(len(quoted))[best_stretch(gains)]
     return [
-        in_core[number] or number in stretch if token.feature.is_tag else quoted[number] and number in stretch
-        for number, token in enumerate(page.tokens)
+        number in stretch and (token.feature.is_tag or quoted[number]) for number, token in enumerate(page.tokens)
     ]
 
 
 def _count_tokens(htmls: pa.Array, labels: pa.Array) -> list[list]:
     counts: Counter[tuple[Feature, bool]] = Counter()
-    for page, label in zip(map(read_page, htmls.to_pylist()), labels.to_pylist(), strict=True):
-        if label is not None or page.marks_article:
+    for html, label in zip(htmls.to_pylist(), labels.to_pylist(), strict=True):
+        page = read_page(html, as_example=True)
+        if label is not None or page.marked:
             for token, inside in zip(page.tokens, _truths(page, label), strict=True):
                 counts[token.feature, inside] += token.size
     rows = [(*feature, inside, count) for (feature, inside), count in counts.items()]

@@ -12,8 +12,12 @@ from functools import cache, lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Zones: the element that holds most of the page's prose, and everything around it.
-CORE, RIM = "core", "rim"
+# Kinds of token. A border is a tag of a box that stands apart from running text, and a mark that of a main element
+# or of an article with a headline. All other tags are inner ones.
+WORDS, INNER, BORDER, MARK = "words", "inner", "border", "mark"
+# The name that all blocks of running text share, headings aside, and the words that a container needs to hold such.
+PROSE = "prose"
+_PROSE_WORDS = 15
 # Roles: furniture is what sites put around and between articles.
 PLAIN, LINK, FURNITURE = "plain", "link", "furniture"
 # Plain elements that declare themselves the article, and those whose name only suggests it.
@@ -60,7 +64,7 @@ _MAX_REMEMBERED_ATTRIBUTES = 200
 class Feature(NamedTuple):
     """What a token's weight depends on. ``name`` is that of the tag, such as ``/p``, or of the words' block."""
 
-    zone: str
+    kind: str
     role: str
     is_tag: bool
     name: str
@@ -75,10 +79,10 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and whether its own markup says that its core is the article."""
+    """A page's tokens and, for an example that marks its article, whether each of them lies in it."""
 
     tokens: list[Token]
-    marks_article: bool
+    marked: list[bool] | None
 
 
 @dataclass(slots=True, eq=False)
@@ -89,35 +93,44 @@ class _Element:
     block: _Element | None = None
     article: _Element | None = None
     content: _Element | None = None
-    in_core: bool = False
+    kind: str = INNER
     wraps_article: bool = False
     has_blocks: bool = False
     own_words: int = 0
-    prose_below: int = 0
+    prose: int = 0
+    prose_around: int = 0
     links_below: int = 0
     unlinked_words_below: int = 0
 
 
+_Piece = tuple[_Element, str | None, int, str]
+
 _feature = cache(Feature)
 
 
-def read_page(html: str) -> Page:
-    """Tokenize a page. Comments, scripts, styles and the title give no tokens."""
+def read_page(html: str, as_example: bool = False) -> Page:
+    """Tokenize a page. Comments, scripts, styles and the title give no tokens.
+
+    No border runs through what a page wraps up as its article or content. In an example to learn from,
+    the wrapper is the label instead, and what it holds gets the features that it would have without it.
+    """
     elements, pieces = _read_elements(html.replace(BLOCK_BREAK, ""))
     _settle_roles(elements)
-    core = _find_core(elements)
-    for element in elements:
-        element.in_core = element is core or (element.parent is not None and element.parent.in_core)
+    _measure_prose(elements)
+    _settle_kinds(elements, heed_wrappers=not as_example)
 
-    tokens, lead_in = [], _lead_in([element for element, *_ in pieces], core)
+    tokens, lead_ins = [], _lead_ins(pieces)
     for number, (element, tag, size, text) in enumerate(pieces):
-        # The tags of the core itself are its border, and so belong to the rim.
-        zone = CORE if number in lead_in or (element.in_core and not (tag and element is core)) else RIM
-        tokens.append(Token(_feature(zone, element.role, bool(tag), tag or element.block.name), size, text))
-    return Page(tokens, core.article is core)
+        if tag:
+            feature = _feature(INNER if number in lead_ins else element.kind, element.role, True, tag)
+        else:
+            is_prose = element.prose_around >= _PROSE_WORDS and element.block.name not in _HEADINGS
+            feature = _feature(WORDS, element.role, False, PROSE if is_prose else element.block.name)
+        tokens.append(Token(feature, size, text))
+    return Page(tokens, _marked_tokens(elements, pieces) if as_example else None)
 
 
-def _read_elements(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, int, str]]]:
+def _read_elements(html: str) -> tuple[list[_Element], list[_Piece]]:
     """The elements in page order, and for each token its element, its name if it is a tag, its size and its text."""
     current = _Element("", PLAIN, None)
     current.block = current
@@ -232,30 +245,72 @@ def _settle_roles(elements: list[_Element]) -> None:
             element.role = inherited
 
 
-def _find_core(elements: list[_Element]) -> _Element:
-    """The container whose own paragraphs hold the most plain words, or the article or content that it is part of.
+def _measure_prose(elements: list[_Element]) -> None:
+    """Count the plain words of each element, less those of the containers with blocks of their own within it."""
+    for element in reversed(elements):
+        element.prose += element.own_words if element.role == PLAIN else 0
+        if element.parent is None or (element.name in _CONTAINER_TAGS and element.has_blocks):
+            element.prose_around = element.prose
+        else:
+            element.parent.prose += element.prose
+
+
+def _settle_kinds(elements: list[_Element], heed_wrappers: bool) -> None:
+    """Give borders to each box of text or furniture, unless it is set into a longer text, as a table may be.
+
+    Containers that only wrap others have none, so the depth of a layout doesn't part its text.
+    """
+    for element in elements[1:]:
+        parent = element.parent
+        if element.prose_around < parent.prose_around:
+            element.prose_around = parent.prose_around
+        if element.wraps_article and element.name in ("article", "main"):
+            kind, words = MARK, element.own_words + element.unlinked_words_below
+        elif heed_wrappers and (parent.article or parent.content):
+            continue
+        elif element.prose and element.name in _CONTAINER_TAGS:
+            kind, words = BORDER, element.prose
+        elif element.role == FURNITURE != parent.role and element.block is element:
+            kind, words = BORDER, 0
+        else:
+            continue
+        if parent.prose_around < max(words, _PROSE_WORDS):
+            element.kind = kind
+
+
+def _lead_ins(pieces: list[_Piece]) -> set[int]:
+    """The tokens from each headline to the longest text that follows it in its wrapper before the next headline."""
+    numbers, wrapper, start, longest = set(), None, 0, 0
+    for number, (element, tag, size, _) in enumerate(pieces):
+        if tag == "h1" and element.role != FURNITURE:
+            wrapper = None if element.parent.name in ("", "html", "body") else element.article or element.parent
+            start, longest = number, 0
+        elif tag:
+            wrapper = None if element is wrapper else wrapper
+        elif wrapper and size and element.role == PLAIN and (longest < _PROSE_WORDS or longest < element.prose_around):
+            numbers.update(range(start, number))
+            start, longest = number, element.prose_around
+    return numbers
+
+
+def _marked_tokens(elements: list[_Element], pieces: list[_Piece]) -> list[bool] | None:
+    """Whether each token lies within the element that the page marks as its article, if there is one.
 
     A main element or an article with a headline goes before all else. Any other article may be a mere
-    teaser, so its words only count double.
+    teaser, so it must hold most of the page's plain words.
     """
-    core, best_claim = elements[0], (False, 1)
-    for element in reversed(elements):
-        prose = element.prose_below + (element.own_words if element.role == PLAIN else 0)
-        is_container = element is element.article or (element.name in _CONTAINER_TAGS and element.has_blocks)
-        if element.parent and not is_container:
-            element.parent.prose_below += prose
-        elif prose:
-            claim = (element.article.wraps_article, 2 * prose) if element.article else (False, prose)
-            if claim >= best_claim:
-                core, best_claim = element, claim
-    return core.article or core.content or core
-
-
-def _lead_in(owners: list[_Element], core: _Element) -> range:
-    """The tokens from a headline to the core, where the core has none and one stands above it in the same wrapper."""
-    if core.parent is None or any(owner.in_core and owner.name == "h1" for owner in owners):
-        return range(0)
-    wrappers = [it for it in (core.parent, core.parent.parent) if it and it.name not in ("", "html", "body")]
-    border = owners.index(core)
-    headlines = (at for at, it in enumerate(owners[:border]) if it.name == "h1" and it.parent in wrappers)
-    return range(next(headlines, border + 1), border + 1)
+    words: Counter[_Element | None] = Counter()
+    for element in elements:
+        if element.own_words and element.role == PLAIN:
+            words[element.article] += element.own_words
+    article = max(filter(None, words), key=lambda it: (it.wraps_article, words[it]), default=None)
+    if article is None or not (article.wraps_article or 2 * words[article] > words.total()):
+        return None
+    within = {article}
+    for element in elements:
+        if element.parent in within:
+            within.add(element)
+    return [
+        element in within and (element is not article if tag else element.role != FURNITURE)
+        for element, tag, _, _ in pieces
+    ]

@@ -98,3 +98,49 @@ def test_labelled_pages_teach_what_the_priors_miss(spark):
     htmls, truths = map(list, zip(*(page() for _ in range(20)), strict=True))
     assert not set(extracted(spark, htmls, TokenWeights())) & set(truths)
     assert extracted(spark, htmls, fit_token_weights(labelled, label="label")) == truths
+
+
+def paragraphs(*texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.fixture(scope="module", params=["learned", "prior"])
+def site_weights(request, spark):
+    """The priors, and the weights from many pages that have plain text of all kinds outside their marked article."""
+    if request.param == "prior":
+        return TokenWeights()
+    page = f"<div>{REMARK}</div><article>{STORY}</article><div><p>{REMARK}</p><ul><li><b>Print</b></ul></div>{LINKS}"
+    return fit_token_weights(frame_of(spark, [(page,)] * 3000, "html string").coalesce(2))
+
+
+def test_an_article_split_over_nameless_containers_is_kept_whole(spark, site_weights):
+    texts = [prose(random.Random(seed), size) for seed, size in enumerate((60, 60, 50, 50))]
+    start, rest = paragraphs(*texts[:2]), paragraphs(*texts[2:])
+    splits = [
+        f"<div>{start}</div><div>{rest}</div>",
+        f"<div>{start}</div><div class=ad>Buy</div><div>{LINKS}</div><div>{rest}</div>",
+        "".join(f"{'<div>' * 9}{part}{'</div>' * 9}" for part in (start, rest)),
+        f"<table><tr><td>{start}<td>{rest}</table>",
+        "".join(f"<div>{text}<br></div>" for text in texts),
+    ]
+    framed = [f"{LINKS}<div>Buy our things now</div>{split}<div><p>Our print</p></div>" for split in splits]
+    assert extracted(spark, splits + framed, site_weights) == ["\n\n".join(texts)] * 2 * len(splits)
+
+
+def test_tables_and_short_parts_within_an_article_are_kept(spark, site_weights):
+    table = f"<table>{'<tr><td>1<td><p>2' * 40}</table>"
+    pages = {
+        f"<div><p>{FIRST}</p>{table}<p>{SECOND}</p></div>": "\n\n".join([FIRST, *"12" * 40, SECOND]),
+        f"<div><h1>Title</h1>{paragraphs(FIRST, SECOND)}<div><p>End.</p></div></div>": EXPECTED,
+        f"<article><div><h1>Title</h1></div><div>{paragraphs(FIRST, SECOND)}</div><div>End.</div></article>": EXPECTED,
+        f"<div><h1>Title</h1><main>{paragraphs(FIRST, SECOND, 'End.')}</main></div>": EXPECTED,
+        f"<article><h1>Title</h1><p>{FIRST}</p><main>{paragraphs(SECOND, 'End.', REMARK)}</main></article>": (
+            f"{EXPECTED}\n\n{REMARK}"
+        ),
+    }
+    assert extracted(spark, pages, site_weights) == list(pages.values())
+
+
+def test_a_nameless_paragraph_beside_a_marked_article_is_left_out(spark, site_weights):
+    pages = [f"<div>{REMARK}</div><{tag}>{STORY}</{tag}><div><p>{REMARK}</p></div>" for tag in ("article", "main")]
+    assert extracted(spark, pages, site_weights) == [EXPECTED] * 2
