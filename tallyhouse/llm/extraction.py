@@ -83,14 +83,18 @@ def with_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html")
 
     Character references are decoded, white space within a block becomes one blank, and blocks are joined
     by an empty line. A page that is null or has no article gives the empty text. Of equally good stretches
-    the first is taken. Nothing is shuffled.
+    the first is taken. Where a page marks its article, the stretch holds that article's first words, and may
+    reach beyond it on either side. Nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> list[list[str]]:
         weight_of, texts = cache(weights.of), []
-        for tokens, _ in map(read_page, htmls.to_pylist()):
-            best = best_stretch(weight_of(token.feature) * token.size for token in tokens)
-            texts.append(_render(tokens[best]))
+        for tokens, marked in map(read_page, htmls.to_pylist()):
+            scores = [weight_of(feature) * size for feature, size, _ in tokens]
+            if marked:
+                # No stretch gains more than all tokens together count.
+                scores[_first_marked_words(tokens, marked)] += sum([size for _, size, _ in tokens])
+            texts.append(_render(tokens[best_stretch(scores)]))
         return [texts]
 
     return with_fields(pages, chunked_udf(pages.sparkSession, extract, "text string")(whole_text(html)))
@@ -108,6 +112,11 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _first_marked_words(tokens: Sequence[Token], marked: Sequence[bool]) -> int:
+    plain_words = (at for at, (it, size, _) in enumerate(tokens) if size and not it.is_tag and it.role == PLAIN)
+    return next(at for at in plain_words if marked[at])
+
+
 def _render(tokens: Sequence[Token]) -> str:
     shown = "".join([text for feature, _, text in tokens if feature.is_tag or feature.role != FURNITURE])
     return "\n\n".join([" ".join(words) for words in map(str.split, shown.split(BLOCK_BREAK)) if words])
@@ -123,9 +132,7 @@ def _truths(page: Page, label: str | None) -> list[bool]:
     words = (0 if token.feature.is_tag else token.size for token in page.tokens)
     gains = (size if found else -size / 4 for size, found in zip(words, quoted, strict=True))
     stretch = range(len(quoted))[best_stretch(gains)]
-    return [
-        number in stretch and (token.feature.is_tag or quoted[number]) for number, token in enumerate(page.tokens)
-    ]
+    return [number in stretch and (token.feature.is_tag or quoted[number]) for number, token in enumerate(page.tokens)]
 
 
 def _count_tokens(htmls: pa.Array, labels: pa.Array) -> list[list]:

@@ -79,7 +79,7 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens and, for an example that marks its article, whether each of them lies in it."""
+    """A page's tokens and, if it marks its article, whether each of them lies in it."""
 
     tokens: list[Token]
     marked: list[bool] | None
@@ -127,7 +127,7 @@ def read_page(html: str, as_example: bool = False) -> Page:
             is_prose = element.prose_around >= _PROSE_WORDS and element.block.name not in _HEADINGS
             feature = _feature(WORDS, element.role, False, PROSE if is_prose else element.block.name)
         tokens.append(Token(feature, size, text))
-    return Page(tokens, _marked_tokens(elements, pieces) if as_example else None)
+    return Page(tokens, _marked_tokens(elements, pieces))
 
 
 def _read_elements(html: str) -> tuple[list[_Element], list[_Piece]]:
@@ -297,14 +297,14 @@ def _marked_tokens(elements: list[_Element], pieces: list[_Piece]) -> list[bool]
     """Whether each token lies within the element that the page marks as its article, if there is one.
 
     A main element or an article with a headline goes before all else. Any other article may be a mere
-    teaser, so it must hold most of the page's plain words.
+    teaser, so it must hold over a third of the page's plain words.
     """
     words: Counter[_Element | None] = Counter()
     for element in elements:
         if element.own_words and element.role == PLAIN:
             words[element.article] += element.own_words
     article = max(filter(None, words), key=lambda it: (it.wraps_article, words[it]), default=None)
-    if article is None or not (article.wraps_article or 2 * words[article] > words.total()):
+    if article is None or not (article.wraps_article or 3 * words[article] > words.total()):
         return None
     within = {article}
     for element in elements:

@@ -144,3 +144,10 @@ def test_tables_and_short_parts_within_an_article_are_kept(spark, site_weights):
 def test_a_nameless_paragraph_beside_a_marked_article_is_left_out(spark, site_weights):
     pages = [f"<div>{REMARK}</div><{tag}>{STORY}</{tag}><div><p>{REMARK}</p></div>" for tag in ("article", "main")]
     assert extracted(spark, pages, site_weights) == [EXPECTED] * 2
+
+
+def test_a_short_marked_article_is_not_passed_over_for_longer_text(spark, site_weights):
+    pages = [f"<article><h1>Title</h1><p>End.</p></article><div>{paragraphs(REMARK) * times}</div>" for times in (1, 9)]
+    alone, continued = extracted(spark, pages, site_weights)
+    assert alone == "Title\n\nEnd."
+    assert continued.startswith(alone)
