@@ -218,11 +218,12 @@ def _draft_entity(
     name: str, rows: DataFrame, table: Table, partition_by: Sequence[str], unknown_member: bool
 ) -> tuple[list[Draft], EntityBuild]:
     if name == FACT:
-        draft = table.draft(rows, partition_by, metrics=[total().alias("total_usd")])
+        draft = table.draft(rows, partition_by, metrics=[total().alias("total_usd")], unserved=True)
         return [draft], EntityBuild(name, draft.rows, False, draft.metrics["total_usd"])
 
     surrogate_key = ENTITIES[name].surrogate_key
-    draft = table.draft(rows, metrics=[F.count_if(F.col(surrogate_key) == unknown_member_key()).alias("unknown_rows")])
+    unknown_rows = F.count_if(F.col(surrogate_key) == unknown_member_key()).alias("unknown_rows")
+    draft = table.draft(rows, metrics=[unknown_rows], unserved=True)
     if not unknown_member or draft.metrics["unknown_rows"]:
         return [draft], EntityBuild(name, draft.rows, False, None)
     key_only = table.spark.range(0, 1, numPartitions=1).select(unknown_member_key().alias(surrogate_key))

@@ -7,6 +7,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.workspace import side_by_side
@@ -28,6 +29,7 @@ def settled(folder: Location) -> Iterator[None]:
 def switch(folder: Location, steps: Sequence[Mapping[str, str]], note: str) -> None:
     """Make the renames of each step in turn. All paths are relative to ``folder``.
 
+    The first step clears the way. In later ones, a folder whose place is taken is merged into the one there.
     The plan is written to ``note`` and stands in the folder for as long as it is being carried out.
     """
     with settled(folder):
@@ -37,11 +39,15 @@ def switch(folder: Location, steps: Sequence[Mapping[str, str]], note: str) -> N
 
 
 def _carry_out(folder: Location, steps: Sequence[Mapping[str, str]], note: str) -> None:
-    def rename(paths: tuple[str, str]) -> None:
+    def rename(paths: tuple[str, str], merges: bool) -> None:
         source, target = (folder / path for path in paths)
         if not target.exists():
             source.move_to(target)
+        elif merges and not source.is_file():
+            # An object store moves a folder file by file, so a stop may also have left a part of it behind.
+            for path in source.data_files().keys() - target.data_files().keys():
+                (source / path).move_to(target / path)
 
-    for step in steps:
-        side_by_side(folder.spark, rename, step.items())
+    for number, step in enumerate(steps):
+        side_by_side(folder.spark, partial(rename, merges=number > 0), step.items())
     (folder / _PLAN).move_to(folder / note)

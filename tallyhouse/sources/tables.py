@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes the old files first, so a job that stops leaves no table at all. Here
 Spark writes to ``_staged`` inside the table's folder, where readers don't look. Only when all files are
-complete are they renamed into place, and those that they replace into ``_replaced``.
+complete are they renamed into place, and those that they replace into ``_replaced``. A whole table moves
+by partition folders, and a new one that nobody reads yet can be written straight to its place.
 
 One application at a time may write to a table. As with any Parquet folder, a frame must be read anew
 once files of its table have been replaced.
@@ -93,8 +94,11 @@ class Draft:
     rows: int
     withheld_rows: int
     metrics: dict[str, Any]
+    in_place: bool = False
 
     def read(self, section: str = _MAIN) -> DataFrame:
+        if self.in_place and section == _MAIN:
+            return self.layout.read(self.folder)
         return self.layout.read(self.folder / f"{_SECTION}={section}")
 
     def without_withheld(self) -> Draft:
@@ -167,14 +171,19 @@ class Table:
         partition_by: Sequence[str] = (),
         section: Column | None = None,
         metrics: Sequence[Column] = (),
+        unserved: bool = False,
     ) -> Draft:
         """Stage ``frame``, counting rows and taking ``metrics`` in the same pass.
 
         Partition columns that the frame lacks are ignored. ``section`` is a plain word, or null for the main one.
+        ``unserved`` says that no reader is pointed to the folder yet, so a new table without sections isn't staged.
         """
         with settled(self.folder):
             if not (self.folder / _LAYOUT).exists() and self._foreign_format():
                 raise FileExistsError(f"{self.path} holds a table that another tool wrote; it can only be read")
+            in_place = unserved and section is None and not self.folder.exists()
+            if in_place:
+                (self.folder / _STAGED).make_folder()
         schema = frame.schema
         partition_by = [name for name in partition_by if name in schema.names]
         layout = Layout(schema, partition_by, self.file_format, uuid.uuid4().hex)
@@ -188,21 +197,24 @@ class Table:
         seen, is_withheld = Observation(), F.col(_SECTION) == WITHHELD
         counts = [F.count_if(~is_withheld).alias("rows"), F.count_if(is_withheld).alias("withheld_rows")]
         rows = frame.withColumns(filing).observe(seen, *counts, *metrics)
-        folder = self.folder / f"{_STAGED}/{layout.write_id}"
+        folder = self.folder if in_place else self.folder / f"{_STAGED}/{layout.write_id}"
         main = f"{folder.path}/{_SECTION}={_MAIN}"
-        if section is None:
+        if in_place:
+            rows.drop(_SECTION).write.save(folder.path, self.file_format, "append", partition_by)
+        elif section is None:
             # Naming the only section in the path spares Spark from sorting by it.
             rows.drop(_SECTION).write.save(main, self.file_format, partitionBy=partition_by)
         else:
             rows.write.save(folder.path, self.file_format, partitionBy=[_SECTION, *partition_by])
         observed = dict(seen.get)
-        return Draft(folder, layout, observed.pop("rows"), observed.pop("withheld_rows"), observed)
+        return Draft(folder, layout, observed.pop("rows"), observed.pop("withheld_rows"), observed, in_place)
 
     def replace(self, *drafts: Draft, label: str | None = None) -> None:
         """Make the drafts the whole table, with the columns of the first."""
         with settled(self.folder):
             old = [entry.name for entry in self.folder.entries() if entry.is_data]
-            self._publish(drafts, drafts[0].layout, label, [*old, _WITHHELD_ROWS, _LABELS], needs_file=True)
+            old = [] if any(draft.in_place for draft in drafts) else [*old, _WITHHELD_ROWS, _LABELS]
+            self._publish(drafts, drafts[0].layout, label, old, needs_file=True, whole=True)
 
     def append(self, *drafts: Draft, label: str | None = None, instead_of: Collection[str] = ()) -> None:
         """Add the drafts, in place of the files or partition folders ``instead_of``. They may bring new columns."""
@@ -229,7 +241,13 @@ class Table:
         return [folder.path for folder in (self.folder / _REPLACED, self.folder / _STAGED) if folder.exists()]
 
     def _publish(
-        self, drafts: Sequence[Draft], layout: Layout, label: str | None, old: Collection[str], needs_file: bool
+        self,
+        drafts: Sequence[Draft],
+        layout: Layout,
+        label: str | None,
+        old: Collection[str],
+        needs_file: bool,
+        whole: bool = False,
     ) -> None:
         if needs_file and layout.partition_by and not any(draft.rows for draft in drafts):
             _write_empty_file(drafts[0])
@@ -240,10 +258,10 @@ class Table:
             (self.folder / f"{staged}/{path}").write_text(text)
 
         leaving = [path for path in (*old, _LAYOUT) if (self.folder / path).exists()]
-        arriving = {f"{staged}/{path}": path for path in notes}
+        steps = [{path: f"{_REPLACED}/{layout.write_id}/{path}" for path in leaving}]
         for draft in drafts:
-            arriving |= _places(draft)
-        steps = [{path: f"{_REPLACED}/{layout.write_id}/{path}" for path in leaving}, arriving]
+            steps += [] if draft.in_place else _places(draft, whole)
+        steps.append({f"{staged}/{path}": path for path in notes})
         switch(self.folder, steps, f"{staged}/switch.json")
 
     def _layout(self) -> Layout | None:
@@ -257,6 +275,9 @@ class Table:
             return self.file_format
         if (self.folder / "_delta_log").exists():
             return "delta"
+        if (self.folder / _STAGED).exists():
+            # Files without a layout are then those of an unfinished write in place.
+            return None
         return self.file_format if self.folder.count_matches("[^_.]*") else None
 
 
@@ -273,16 +294,27 @@ def _label_path(label: str) -> str:
     return f"{_LABELS}/{quote(label, safe='')}"
 
 
-def _places(draft: Draft) -> dict[str, str]:
-    """For each staged file, its place in the table. Files of different sections may have the same name."""
-    places = {}
-    for path in draft.folder.data_files():
-        section, *partition, name = path.removeprefix(f"{_SECTION}=").split("/")
-        if section != WITHHELD or draft.withheld_rows:
-            base = _WITHHELD_ROWS if section == WITHHELD else ""
-            target = posixpath.join(base, *partition, name if section == _MAIN else f"{section}-{name}")
-            places[f"{_STAGED}/{draft.layout.write_id}/{path}"] = target
-    return places
+def _places(draft: Draft, whole: bool) -> list[dict[str, str]]:
+    """The places in the table of the staged folders that move as one if it is replaced ``whole``, and of all else.
+
+    Files of different sections may have the same name, so those that join the main section's get another.
+    """
+    folders, files = {}, {}
+    for stored in (entry.name for entry in draft.folder.entries() if entry.is_data):
+        section, staged = stored.removeprefix(f"{_SECTION}="), f"{_STAGED}/{draft.layout.write_id}/{stored}"
+        if section == WITHHELD and not draft.withheld_rows:
+            continue
+        base = _WITHHELD_ROWS if section == WITHHELD else ""
+        if whole and section == WITHHELD:
+            folders[staged] = base
+        elif whole and section == _MAIN:
+            folders |= {f"{staged}/{it.name}": it.name for it in (draft.folder / stored).entries() if it.is_data}
+        else:
+            for path in (draft.folder / stored).data_files():
+                *partition, name = path.split("/")
+                name = name if section == _MAIN else f"{section}-{name}"
+                files[f"{staged}/{path}"] = posixpath.join(base, *partition, name)
+    return [folders, files]
 
 
 def _write_empty_file(draft: Draft) -> None:
@@ -290,7 +322,8 @@ def _write_empty_file(draft: Draft) -> None:
     layout = draft.layout
     partition = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in layout.partition_by)
     no_rows = layout.read(draft.folder, files=()).drop(*layout.partition_by)
-    no_rows.write.save(f"{draft.folder.path}/{_SECTION}={_MAIN}/{partition}", layout.file_format)
+    main = draft.folder if draft.in_place else draft.folder / f"{_SECTION}={_MAIN}"
+    no_rows.write.save(f"{main.path}/{partition}", layout.file_format)
 
 
 def _brings_columns(arriving: StructType, stored: StructType) -> bool:

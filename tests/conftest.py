@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.lakehouse import Lakehouse
 from tallyhouse.session import open_session
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.workspace import CHECKPOINT_SETTING
 from tests import made_up
 
@@ -48,6 +49,19 @@ def lakehouse(tmp_path) -> Lakehouse:
     return Lakehouse.under(str(tmp_path / "lakehouse"))
 
 
+@pytest.fixture
+def moved(monkeypatch) -> list[str]:
+    """The names of the files and folders that the library renames during a test."""
+    names, move_to = [], Location.move_to
+
+    def note_and_move(source, target):
+        names.append(Path(source.path).name)
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", note_and_move)
+    return names
+
+
 @pytest.fixture
 def configure(spark):
     """Change SQL settings of the session for one test."""

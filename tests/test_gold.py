@@ -80,3 +80,11 @@ def test_an_update_equals_a_rebuild(spark, lakehouse, build):
     assert contents(spark, lakehouse.star("updated")) == contents(spark, lakehouse.star("rebuilt"))
     assert [update.rows_after for update in updates] == [rebuild.rows_written for rebuild in rebuilds]
     assert all(update.deleted for update in updates)
+
+
+def test_a_new_star_is_written_where_it_is_served_from(spark, lakehouse, build, moved):
+    silver.store_silver(conformed_frame(spark, [record(id="1")]), lakehouse.silver_payments)
+    moved.clear()
+    build("r1")
+    assert all(name.endswith(".json") for name in moved)
+    assert bag(gold.read_star(spark, lakehouse.star("r1"))[star.FACT], "payment_id") == {("1",): 1}

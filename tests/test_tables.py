@@ -65,6 +65,38 @@ def test_a_switch_that_stops_leaves_the_old_table_or_the_new(spark, table, monke
     assert table.has_label("new") == bool(renames)
 
 
+def test_a_replacement_moves_whole_partitions(spark, table, moved):
+    table.write(numbers(spark, 50, 60), ["year"])
+    table.replace(table.draft(numbers(spark, 0, 48, files=8), ["year"], F.when(F.col("id") == 0, WITHHELD)))
+    assert [name for name in moved if name.startswith("part-")] == []
+    assert bag(spark.read.parquet(table.path)) == bag(numbers(spark, 1, 48))
+    assert bag(table.read_files().drop(FILE)) == bag(numbers(spark, 0, 48))
+
+
+def test_a_folder_that_was_moved_in_part_is_moved_in_full(spark, table, monkeypatch):
+    move_to = Location.move_to
+
+    def stop_within_folders(source, target):
+        if source.is_file():
+            return move_to(source, target)
+        first = min(source.data_files())
+        move_to(source / first, target / first)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_within_folders)
+        table.write(numbers(spark, 0, 12, files=4), ["year"])
+    assert bag(table.read()) == bag(numbers(spark, 0, 12))
+
+
+def test_an_unfinished_write_in_place_is_no_table_and_can_be_repeated(spark, table):
+    draft = table.draft(numbers(spark, 0, 6), ["year"], unserved=True)
+    assert bag(draft.read()) == bag(numbers(spark, 0, 6))
+    assert not table.exists()
+    table.replace(table.draft(numbers(spark, 6, 8), ["year"], unserved=True))
+    assert bag(table.read()) == bag(numbers(spark, 6, 8))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     table.write(numbers(spark, 0, 3))
     with pytest.raises(Exception, match="planned"):
