@@ -6,7 +6,7 @@ from tallyhouse.analytics.spend import scrutiny_share
 from tallyhouse.plans import gold, silver, star
 from tallyhouse.plans.merge import merge_into_silver
 from tallyhouse.quality.diagnostics import key_coverage
-from tallyhouse.sources.tables import MissingTableError, Table
+from tallyhouse.sources.tables import FILE, MissingTableError, Table
 from tests.made_up import awkward_rows, conformed_frame, record
 from tests.support import bag
 
@@ -88,3 +88,15 @@ def test_a_new_star_is_written_where_it_is_served_from(spark, lakehouse, build,
     build("r1")
     assert all(name.endswith(".json") for name in moved)
     assert bag(gold.read_star(spark, lakehouse.star("r1"))[star.FACT], "payment_id") == {("1",): 1}
+
+
+def test_no_task_sorts_a_whole_large_file(spark, lakehouse, build, monkeypatch):
+    monkeypatch.setattr(gold, "TASK_ROWS", 500)
+    fact, sorted_together = Table(spark, f"{lakehouse.star('r1')}/{star.FACT}"), []
+
+    def note_files(_entity):
+        sorted_together.extend(bag(fact.read_files(), FILE).values())
+
+    build("r1", [record(id=f"{number:04}") for number in range(2000)], entities=[star.FACT], on_stored=note_files)
+    assert max(sorted_together) < 750
+    assert list(bag(fact.read_files(), FILE).values()) == [2000]
