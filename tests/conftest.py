@@ -62,6 +62,19 @@ def moved(monkeypatch) -> list[str]:
     return names
 
 
+@pytest.fixture
+def last_write_plan(spark):
+    """A function that gives the operators with which Spark last wrote files."""
+
+    def plan() -> str:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans = (runs.apply(at).physicalPlanDescription() for at in reversed(range(runs.size())))
+        return next(it for it in plans if "WriteFiles" in it).split("\n\n")[0].split("== Initial Plan ==")[0]
+
+    return plan
+
+
 @pytest.fixture
 def configure(spark):
     """Change SQL settings of the session for one test."""

@@ -100,3 +100,11 @@ def test_no_task_sorts_a_whole_large_file(spark, lakehouse, build, monkeypatch):
     build("r1", [record(id=f"{number:04}") for number in range(2000)], entities=[star.FACT], on_stored=note_files)
     assert max(sorted_together) < 750
     assert list(bag(fact.read_files(), FILE).values()) == [2000]
+
+
+def test_a_fact_that_is_partitioned_by_text_is_sorted_once(spark, lakehouse, build, last_write_plan):
+    rows = [record(id=f"{number:03}") for number in range(200)]
+    build("r1", rows, entities=[star.FACT], partition_by=["payment_category", "program_year"])
+    assert last_write_plan().count("Sort ") == 1
+    ids = [row.payment_id for row in gold.read_star(spark, lakehouse.star("r1"), [star.FACT])[star.FACT].collect()]
+    assert ids == [f"{number:03}" for number in range(200)]
