@@ -150,6 +150,17 @@ def test_compaction_aims_at_the_target_size(spark, table):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_no_compaction_task_gets_more_than_its_share_of_uneven_files(spark, table, last_write_plan):
+    for rows, files in ((30_000, 6), (30, 30)):
+        noise = spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) as value", "'a/b' as kind")
+        table.write(noise, ["kind"], "append")
+    before, target_bytes = bag(table.read()), 3 * max(table.files().values())
+    assert compact(table, target_bytes) == 1
+    assert "Sort" not in last_write_plan()
+    assert max(table.files().values()) < 1.1 * target_bytes
+    assert bag(table.read()) == before
+
+
 def test_replaced_files_are_listed_but_left_in_place(spark, table):
     table.write(numbers(spark, 0, 1))
     [old_file] = table.files()
