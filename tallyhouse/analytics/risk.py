@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tallyhouse.functions.payments import (
 from tallyhouse.functions.text import yes_no
 from tallyhouse.operators.joins import can_broadcast, footprint, lookup, sized, stack
 from tallyhouse.operators.ordered import with_running_sums
+from tallyhouse.operators.sieve import sieved
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize, materialize_and_measure, side_by_side
 
@@ -192,12 +194,18 @@ def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
         stored, measured = materialize_and_measure(group, "risk-context", size=footprint(group))
         return sized(stored, measured["size"]), measured["size"]
 
-    (norms, _), (copies, _), (fees, fee_bytes) = side_by_side(payments.sparkSession, store, groups)
+    (norms, _), (copies, copy_bytes), (fees, fee_bytes) = side_by_side(payments.sparkSession, store, groups)
     if can_broadcast(payments.sparkSession, fee_bytes):
         payments = lookup(payments, fees, same_year)
     else:
         # Only fees can trip the rule on fees, so the other payments, which are most, stay out of that shuffle.
         with_fees = lookup(payments.where(is_high_scrutiny()), fees, same_year)
         payments = stack([with_fees, payments.where(~is_high_scrutiny())])
-    payments = lookup(lookup(payments, norms, same_nature), copies, same_payment)
+    if can_broadcast(payments.sparkSession, copy_bytes):
+        payments = lookup(payments, copies, same_payment)
+    else:
+        # Few payments have a copy, and a sieve keeps nearly all others out of the shuffle.
+        sieve = partial(sieved, payments, copies.select(same_payment), copies.count())
+        payments = stack([lookup(sieve(), copies, same_payment), sieve(held_back=True)])
+    payments = lookup(payments, norms, same_nature)
     return payments.withColumn("deviations", F.round(F.try_divide(log_amount - F.col("log_mean"), "log_deviation"), 2))

@@ -5,11 +5,13 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import risk
 from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
 from tallyhouse.operators.packing import Packing
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
+from tests.made_up import record, silver_frame
 from tests.support import bag, final_plan
 
 
@@ -79,3 +81,13 @@ def test_tables_are_read_in_small_splits_unless_a_size_is_chosen(spark, tmp_path
     spark.range(16, numPartitions=16).write.parquet(path := str(tmp_path / "numbers"))
     files_per_split = split_bytes // spark._jconf.filesOpenCostInBytes()
     assert Table(spark, path).read().rdd.getNumPartitions() == 16 // files_per_split
+
+
+def test_scoring_shuffles_few_payments_when_their_copies_are_too_many_to_broadcast(spark, configure):
+    rows = [record(id=str(number), person=str(number % 2800)) for number in range(3000)]
+    payments = risk.scoring_inputs(silver_frame(spark, rows))
+    expected = bag(risk.score_payments(payments))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    scores = risk.score_payments(payments)
+    assert 400 <= shuffled(scores) < 1000
+    assert bag(scores) == expected
