@@ -8,7 +8,7 @@ from tallyhouse.plans.merge import merge_into_silver
 from tallyhouse.quality.diagnostics import key_coverage
 from tallyhouse.sources.tables import FILE, MissingTableError, Table
 from tests.made_up import awkward_rows, conformed_frame, record
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 @pytest.fixture
@@ -108,3 +108,12 @@ def test_a_fact_that_is_partitioned_by_text_is_sorted_once(spark, lakehouse, bui
     assert last_write_plan().count("Sort ") == 1
     ids = [row.payment_id for row in gold.read_star(spark, lakehouse.star("r1"), [star.FACT])[star.FACT].collect()]
     assert ids == [f"{number:03}" for number in range(200)]
+
+
+def test_surrogate_keys_stay_out_of_the_shuffle_of_the_fact(build, monkeypatch):
+    written, draft = [], Table.draft
+    monkeypatch.setattr(Table, "draft", lambda *given, **named: written.append(given[1]) or draft(*given, **named))
+    build("r1", [record(id=str(number)) for number in range(100)], entities=[star.FACT], file_bytes=2000)
+    after_the_shuffle, before_it = final_plan(written[1]).split("Exchange")
+    assert "sha2" in after_the_shuffle
+    assert "sha2" not in before_it
