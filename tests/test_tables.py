@@ -161,6 +161,11 @@ def test_no_compaction_task_gets_more_than_its_share_of_uneven_files(spark, tabl
     assert bag(table.read()) == before
 
 
+def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, table):
+    table.write(spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 256) as key"))
+    assert sum(table.files().values()) < 20_000 * 40
+
+
 def test_replaced_files_are_listed_but_left_in_place(spark, table):
     table.write(numbers(spark, 0, 1))
     [old_file] = table.files()
