@@ -194,3 +194,9 @@ def test_the_highest_edition_is_current(spark, tmp_path):
     for edition in (7, 120, 9, 30, 1):
         journal.write(f"edition {edition}", edition)
     assert (journal.latest(), journal.read()) == (120, "edition 120")
+
+
+def test_compaction_shares_a_partition_evenly_among_its_tasks(spark, table):
+    table.write(spark.range(10_000, numPartitions=10).selectExpr("xxhash64(id) as value"))
+    compact(table, target_bytes=8 * max(table.files().values()))
+    assert list(bag(table.read_files(), FILE).values()) == [5000, 5000]
