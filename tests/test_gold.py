@@ -117,3 +117,12 @@ def test_surrogate_keys_stay_out_of_the_shuffle_of_the_fact(build, monkeypatch):
     after_the_shuffle, before_it = final_plan(written[1]).split("Exchange")
     assert "sha2" in after_the_shuffle
     assert "sha2" not in before_it
+
+
+def test_surrogate_keys_stay_out_of_the_shuffles_of_a_dimension(spark, lakehouse, build, monkeypatch):
+    written, draft = [], Table.draft
+    monkeypatch.setattr(Table, "draft", lambda *given, **named: written.append(given[1]) or draft(*given, **named))
+    rows = [record(id=str(number), person=str(number)) for number in range(100)]
+    build("r1", rows, entities=["dim_recipient"], file_bytes=2000)
+    assert "sha2" not in final_plan(written[1]).split("Exchange", 1)[1]
+    assert bag(written[1]) == bag(star.dim_recipient(Table(spark, lakehouse.silver_payments).read()))
