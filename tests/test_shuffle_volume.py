@@ -91,3 +91,15 @@ def test_scoring_shuffles_few_payments_when_their_copies_are_too_many_to_broadca
     scores = risk.score_payments(payments)
     assert 400 <= shuffled(scores) < 1000
     assert bag(scores) == expected
+
+
+def test_a_merge_shuffles_its_new_rows_packed(spark, tmp_path, monkeypatch):
+    flags = {f"flag_{number}": F.when(F.col("id") % number > 0, "Yes") for number in range(1, 21)}
+    table, arriving = Table(spark, str(tmp_path / "notes")), notes(spark, 1000, version=2).withColumns(flags)
+    table.write(notes(spark, 10, version=1).withColumns(flags))
+    written, draft = [], table.draft
+    monkeypatch.setattr(table, "draft", lambda *given, **named: written.append(given[0]) or draft(*given, **named))
+    revision = upsert_latest(table, arriving, ["id"], ["version"])
+    assert shuffled(written[0], "dataSize") < 0.6 * shuffled(arriving.repartition("id"), "dataSize")
+    revision.publish()
+    assert bag(table.read()) == bag(arriving)
