@@ -103,3 +103,11 @@ def test_a_merge_shuffles_its_new_rows_packed(spark, tmp_path, monkeypatch):
     assert shuffled(written[0], "dataSize") < 0.6 * shuffled(arriving.repartition("id"), "dataSize")
     revision.publish()
     assert bag(table.read()) == bag(arriving)
+
+
+def test_more_rows_are_ranked_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(latest, "RANKED_ROWS", 20_000)
+    winners = latest.latest_rows(notes(spark, 600_000, version=1), ["id"], ["version"], in_ranges=True)
+    shares = [row["count"] for row in winners.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600_000
+    assert max(shares) < 40_000
