@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import risk
 from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
+from tallyhouse.operators.marks import Marks
 from tallyhouse.operators.packing import Packing
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
@@ -111,3 +112,14 @@ def test_more_rows_are_ranked_in_more_ranges(spark, monkeypatch):
     shares = [row["count"] for row in winners.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 600_000
     assert max(shares) < 40_000
+
+
+def test_a_merge_of_many_keys_shuffles_few_of_the_stored_keys(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    table = Table(spark, str(tmp_path / "notes"))
+    table.write(notes(spark, 80_000, version=1))
+    searches, at = [], Marks.at
+    monkeypatch.setattr(Marks, "at", lambda table, places: searches.append(places) or at(table, places))
+    revision = upsert_latest(table, notes(spark, 80_000, version=2, step=10), ["id"], ["version"])
+    assert shuffled(searches[0]) < 30_000
+    assert (revision.changes.updated, revision.changes.inserted) == (8000, 0)
