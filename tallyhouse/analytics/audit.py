@@ -17,6 +17,7 @@ from tallyhouse.functions.payments import (
 )
 from tallyhouse.operators.joins import lookup, stack, with_group_totals
 from tallyhouse.operators.ordered import with_previous_row, with_running_sums
+from tallyhouse.operators.sieve import repeats_apart
 from tallyhouse.plans.star import manufacturer_key
 from tallyhouse.workspace import side_by_side
 
@@ -73,7 +74,8 @@ def double_payments(payments: DataFrame, within_days: int = 3) -> DataFrame:
         .select(*alike, *order)
         .dropna(subset=["manufacturer_key", *order])
     )
-    followers = with_previous_row(candidates, alike, order).select(
+    likely_repeats, _ = repeats_apart(candidates, alike)
+    followers = with_previous_row(likely_repeats, alike, order).select(
         "payment_id",
         F.col("previous.payment_id").alias("previous_payment_id"),
         *alike,

@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import risk
+from tallyhouse.analytics import audit, risk
 from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
 from tallyhouse.operators.marks import Marks
@@ -123,3 +123,11 @@ def test_a_merge_of_many_keys_shuffles_few_of_the_stored_keys(spark, tmp_path, c
     revision = upsert_latest(table, notes(spark, 80_000, version=2, step=10), ["id"], ["version"])
     assert shuffled(searches[0]) < 30_000
     assert (revision.changes.updated, revision.changes.inserted) == (8000, 0)
+
+
+def test_only_likely_repeats_are_sorted_to_find_double_payments(spark):
+    rows = [record(id=f"{number:04}", person=str(number % 2900)) for number in range(3000)]
+    doubles = audit.double_payments(silver_frame(spark, rows))
+    assert shuffled(doubles) < 600
+    pairs = {(f"{2900 + number}", f"{number:04}"): 1 for number in range(100)}
+    assert bag(doubles, "payment_id", "previous_payment_id") == pairs
