@@ -16,12 +16,12 @@ STRICTER_RULES = risk.RiskPolicy("v2", unusual_deviations=2.5, heavy_yearly_fees
 
 def fact_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every payment by five rules, and store the scores with their evidence under the rules' version."""
-    return _stored_scores(risk.scoring_inputs(inputs.payments(spark, data_dir)), STANDARD_RULES)
+    return _stored_scores(_scoring_inputs(spark, data_dir), STANDARD_RULES)
 
 
 def manufacturer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's manufacturers in order of their risk-weighted dollars, to plan whom to audit first."""
-    payments = risk.scoring_inputs(inputs.payments(spark, data_dir))
+    payments = _scoring_inputs(spark, data_dir)
     names = payments.select(manufacturer_key()).distinct()
     manufacturers = names.withColumn("manufacturer_sk", surrogate_key("manufacturer_key"))
     return risk.rank_manufacturers(_stored_scores(payments, STANDARD_RULES), manufacturers)
@@ -29,10 +29,14 @@ def manufacturer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments would change their risk band under stricter thresholds, before these are adopted."""
-    scores = _stored_scores(risk.scoring_inputs(inputs.payments(spark, data_dir)), STANDARD_RULES, STRICTER_RULES)
+    scores = _stored_scores(_scoring_inputs(spark, data_dir), STANDARD_RULES, STRICTER_RULES)
     return risk.band_migration(scores, STANDARD_RULES.version, STRICTER_RULES.version)
 
 
+def _scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.scoring_inputs(inputs.payment_columns(spark, data_dir, risk.RISK_INPUTS))
+
+
 def _stored_scores(payments: DataFrame, *policies: risk.RiskPolicy) -> DataFrame:
     spark = payments.sparkSession
     scores = Table(spark, inputs.new_lakehouse(spark).risk_scores)

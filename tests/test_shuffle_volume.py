@@ -10,9 +10,10 @@ from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
 from tallyhouse.operators.marks import Marks
 from tallyhouse.operators.packing import Packing
+from tallyhouse.plans import silver
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
-from tests.made_up import record, silver_frame
+from tests.made_up import awkward_rows, conformed_frame, record, silver_frame
 from tests.support import bag, final_plan
 
 
@@ -131,3 +132,13 @@ def test_only_likely_repeats_are_sorted_to_find_double_payments(spark):
     assert shuffled(doubles) < 600
     pairs = {(f"{2900 + number}", f"{number:04}"): 1 for number in range(100)}
     assert bag(doubles, "payment_id", "previous_payment_id") == pairs
+
+
+def test_columns_that_only_break_ties_are_shuffled_only_where_there_may_be_one(spark):
+    decided_by_form = [record(id="tie", form="Cash", disputed="Yes"), record(id="tie", form="Stock", disputed="No")]
+    lone = [record(id=f"lone-{number}", specialty="Surgery " * 40) for number in range(1000)]
+    versions = silver.cleanse(conformed_frame(spark, [*decided_by_form, *lone, *awkward_rows(300, seed=5, ids=100)]))
+    narrow = silver.current_columns(versions, risk.RISK_INPUTS)
+    wide = silver.current_payments(versions).select(*risk.RISK_INPUTS)
+    assert shuffled(narrow, "dataSize") < 0.7 * shuffled(wide, "dataSize")
+    assert bag(narrow) == bag(wide)
