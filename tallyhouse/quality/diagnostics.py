@@ -12,11 +12,16 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.packing import Packing
+from tallyhouse.operators.sieve import repeats_apart
 
 
 def duplicate_ids(conformed: DataFrame) -> DataFrame:
     """Each payment id with several rows, and the cause: a conflict, a double load or a restatement."""
-    distinct_rows = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
+    origin = ["payment_id", "_ingest_run_id", "payment_category"]
+    content = Packing.of(conformed, [name for name in conformed.columns if name not in origin]).packed()
+    likely_repeats, _ = repeats_apart(conformed, ["payment_id"])
+    distinct_rows = likely_repeats.groupBy(*origin, content).agg(F.count("*").alias("copies"))
     loads = distinct_rows.groupBy("payment_id", "_ingest_run_id").agg(
         F.sum("copies").alias("rows"),
         F.count("*").alias("distinct_rows"),

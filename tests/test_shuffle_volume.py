@@ -11,6 +11,7 @@ from tallyhouse.operators.changes import rows_with_keys, upsert_latest
 from tallyhouse.operators.marks import Marks
 from tallyhouse.operators.packing import Packing
 from tallyhouse.plans import silver
+from tallyhouse.quality import diagnostics
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
 from tests.made_up import awkward_rows, conformed_frame, record, silver_frame
@@ -142,3 +143,10 @@ def test_columns_that_only_break_ties_are_shuffled_only_where_there_may_be_one(s
     wide = silver.current_payments(versions).select(*risk.RISK_INPUTS)
     assert shuffled(narrow, "dataSize") < 0.7 * shuffled(wide, "dataSize")
     assert bag(narrow) == bag(wide)
+
+
+def test_rows_are_compared_only_if_their_id_is_likely_to_repeat(spark):
+    rows = [record(id=str(number % 2900), amount=str(number // 2950)) for number in range(3000)]
+    duplicates = diagnostics.duplicate_ids(conformed_frame(spark, rows))
+    assert shuffled(duplicates) < 1500
+    assert bag(duplicates, "row_count", "cause") == {(2, "double_load"): 50, (2, "conflict"): 50}
