@@ -27,7 +27,7 @@ from tallyhouse.functions.payments import (
 from tallyhouse.functions.text import yes_no
 from tallyhouse.operators.joins import can_broadcast, footprint, lookup, sized, stack
 from tallyhouse.operators.ordered import with_running_sums
-from tallyhouse.operators.sieve import sieved
+from tallyhouse.operators.sieve import repeats_apart, sieved
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize, materialize_and_measure, side_by_side
 
@@ -171,7 +171,8 @@ def _with_context(payments: DataFrame, policy: RiskPolicy) -> DataFrame:
     attributed = payments.where(has_known_recipient() & has_positive_amount()).dropna(subset=relationship)
 
     same_payment = [*relationship, "nature_of_payment", "amount_usd", "payment_date"]
-    copies = attributed.dropna(subset=["payment_date"]).groupBy(same_payment).agg(F.count("*").alias("same_day_copies"))
+    likely_repeats, _ = repeats_apart(attributed.dropna(subset=["payment_date"]), same_payment)
+    copies = likely_repeats.groupBy(same_payment).agg(F.count("*").alias("same_day_copies"))
     same_year = [*relationship, "program_year"]
     fees = attributed.where(is_high_scrutiny()).groupBy(same_year).agg(total().alias("yearly_fees_usd")).dropna()
 

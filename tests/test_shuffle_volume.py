@@ -150,3 +150,18 @@ def test_rows_are_compared_only_if_their_id_is_likely_to_repeat(spark):
     duplicates = diagnostics.duplicate_ids(conformed_frame(spark, rows))
     assert shuffled(duplicates) < 1500
     assert bag(duplicates, "row_count", "cause") == {(2, "double_load"): 50, (2, "conflict"): 50}
+
+
+def test_scoring_counts_the_copies_of_likely_repeats_only(spark, monkeypatch):
+    groups, store = [], risk.materialize_and_measure
+
+    def note_and_store(group, *given, **named):
+        groups.append(group)
+        return store(group, *given, **named)
+
+    monkeypatch.setattr(risk, "materialize_and_measure", note_and_store)
+    rows = [record(id=str(number), person=str(number % 2900)) for number in range(3000)]
+    risk.score_payments(risk.scoring_inputs(silver_frame(spark, rows)))
+    copies = next(group for group in groups if "same_day_copies" in group.columns)
+    assert shuffled(copies) < 500
+    assert bag(copies, "same_day_copies") == {(2,): 100}
