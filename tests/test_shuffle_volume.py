@@ -165,3 +165,22 @@ def test_scoring_counts_the_copies_of_likely_repeats_only(spark, monkeypatch):
     copies = next(group for group in groups if "same_day_copies" in group.columns)
     assert shuffled(copies) < 500
     assert bag(copies, "same_day_copies") == {(2,): 100}
+
+
+def test_storing_silver_sorts_nothing_before_its_shuffle(spark, lakehouse, last_write_plan):
+    conformed = conformed_frame(spark, awkward_rows(200, seed=6, ids=100))
+    silver.store_silver(conformed, lakehouse.silver_payments)
+    assert "Sort" not in last_write_plan().split("Exchange")[1]
+    stored = Table(spark, lakehouse.silver_payments).read()
+    assert bag(stored) == bag(silver.current_payments(silver.cleanse(conformed)))
+
+
+def test_bounded_ranking_spreads_its_rows_although_one_key_has_a_third_of_them(spark, monkeypatch):
+    monkeypatch.setattr(latest, "RANKED_ROWS", 20_000)
+    rows = spark.range(900_000, numPartitions=4).selectExpr("if(id % 3 = 0, null, id) as key", "id")
+    winners = latest.latest_rows(rows, ["key"], ["id"], bounded=True)
+    tasks = winners.groupBy(F.spark_partition_id()).agg(F.count("id").alias("share"), F.max("id"))
+    assert shuffled(tasks) < 601_000
+    shares = [row.share for row in tasks.collect()]
+    assert sum(shares) == 600_001
+    assert max(shares) < 40_000
