@@ -5,15 +5,17 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import audit, risk
+from tallyhouse.analytics import audit, risk, spend
+from tallyhouse.functions.keys import short_key
 from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
 from tallyhouse.operators.marks import Marks
 from tallyhouse.operators.packing import Packing
-from tallyhouse.plans import silver
+from tallyhouse.plans import silver, star
 from tallyhouse.quality import diagnostics
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
+from tallyhouse.workspace import materialize
 from tests.made_up import awkward_rows, conformed_frame, record, silver_frame
 from tests.support import bag, final_plan
 
@@ -184,3 +186,23 @@ def test_bounded_ranking_spreads_its_rows_although_one_key_has_a_third_of_them(s
     shares = [row.share for row in tasks.collect()]
     assert sum(shares) == 600_001
     assert max(shares) < 40_000
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark):
+    """The star of 2000 payments to 500 people."""
+    payments = silver_frame(spark, [record(id=str(number), person=str(number % 500)) for number in range(2000)])
+    return {name: materialize(entity.build(payments).coalesce(1), name) for name, entity in star.ENTITIES.items()}
+
+
+def test_short_keys_are_equal_only_where_the_keys_are(spark):
+    keys = ["ab" * 32, "AB" * 32, "61" * 32, "a" * 32, "#" + "a" * 32, "ab", "", None]
+    shortened = spark.createDataFrame([(key,) for key in keys], "key string").select(short_key("key"))
+    assert shortened.distinct().count() == len(keys)
+
+
+def test_quarterly_spend_shuffles_less_for_a_fact_than_its_three_keys_as_text(stored_star):
+    quarters = spend.quarterly_spend(stored_star)
+    keys = stored_star[star.FACT].select("recipient_sk", "date_sk", "nature_sk")
+    assert shuffled(quarters, "dataSize") < shuffled(keys.repartition("recipient_sk"), "dataSize")
+    assert bag(quarters, "recipient_class", "payments") == {("Individual", 2000): 1}
