@@ -62,7 +62,7 @@ def investigator_sponsor_payments(spark: SparkSession, data_dir: str) -> DataFra
 
 def recipient_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged recipients in the order in which to look at them, with the tests that each one trips."""
-    payments = materialize(_payments_with_study(spark, data_dir).select(*_TESTED_COLUMNS), "payments")
+    payments = materialize(_payments_with_study(spark, data_dir), "payments")
     specialties = current_attributes(payments, ["specialty"])
     return audit.review_ranking(payments, specialties, payments.where(is_research()), _interests(spark, data_dir))
 
@@ -78,7 +78,7 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payments_with_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payments_with_study(inputs.bronze(spark, inputs.accepted(spark, data_dir)))
+    return payments_with_study(inputs.bronze(spark, inputs.accepted(spark, data_dir)), _TESTED_COLUMNS)
 
 
 def _interests(spark: SparkSession, data_dir: str) -> DataFrame:

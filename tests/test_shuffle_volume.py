@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import audit, risk, spend
+from tallyhouse.datasets import INVESTIGATOR_COLUMNS, RESEARCH
 from tallyhouse.functions.keys import short_key
 from tallyhouse.operators import latest
 from tallyhouse.operators.changes import rows_with_keys, upsert_latest
@@ -16,7 +17,7 @@ from tallyhouse.quality import diagnostics
 from tallyhouse.session import SPLIT_BYTES
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import materialize
-from tests.made_up import awkward_rows, conformed_frame, record, silver_frame
+from tests.made_up import awkward_rows, bronze_frame, conformed_frame, record, silver_frame
 from tests.support import bag, final_plan
 
 
@@ -206,3 +207,13 @@ def test_quarterly_spend_shuffles_less_for_a_fact_than_its_three_keys_as_text(st
     keys = stored_star[star.FACT].select("recipient_sk", "date_sk", "nature_sk")
     assert shuffled(quarters, "dataSize") < shuffled(keys.repartition("recipient_sk"), "dataSize")
     assert bag(quarters, "recipient_class", "payments") == {("Individual", 2000): 1}
+
+
+def test_study_names_break_ties_but_stay_out_of_the_shuffle_of_investigators(spark):
+    first = INVESTIGATOR_COLUMNS[0]
+    grants = [record(id=str(number), name_of_study="Dose " * 200, **{first: "7"}) for number in range(500)]
+    rival = record(id="0", name_of_study="Relapse", **{first: "1"})
+    bronze = {silver.BronzeSource("", "RESEARCH"): bronze_frame(spark, [*grants, rival], RESEARCH)}
+    investigators = silver.payments_with_study(bronze, [first])
+    assert shuffled(investigators, "dataSize") < 500 * 400
+    assert bag(investigators) == {("7",): 499, ("1",): 1}
