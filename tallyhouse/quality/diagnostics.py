@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import unknown_member_key
+from tallyhouse.functions.keys import short_key, unknown_member_key
 from tallyhouse.functions.money import total
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.text import blank_to_null
@@ -99,7 +99,7 @@ def key_coverage(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
     """
 
     def tagged(dimension: str) -> Column:
-        return F.struct(F.lit(dimension).alias("dimension"), F.col(members[dimension].columns[0]).alias("key"))
+        return F.struct(F.lit(dimension).alias("dimension"), short_key(members[dimension].columns[0]).alias("key"))
 
     uses = fact.select(F.inline(F.array(*map(tagged, members))), F.lit(1).alias("fact"), "amount_usd")
     listed = [keys.select(F.inline(F.array(tagged(name))), F.lit(1).alias("member")) for name, keys in members.items()]
@@ -114,7 +114,7 @@ def key_coverage(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
     is_orphan = (F.col("members") == 0) & (F.col("facts") > 0)
-    is_unknown = (F.col("members") > 0) & (F.col("key") == unknown_member_key())
+    is_unknown = (F.col("members") > 0) & (F.col("key") == short_key(unknown_member_key()))
     key_column = F.coalesce(*[F.when(F.col("dimension") == name, frame.columns[0]) for name, frame in members.items()])
     return keys.groupBy("dimension").agg(
         key_column.alias("key_column"),

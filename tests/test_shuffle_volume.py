@@ -217,3 +217,10 @@ def test_study_names_break_ties_but_stay_out_of_the_shuffle_of_investigators(spa
     investigators = silver.payments_with_study(bronze, [first])
     assert shuffled(investigators, "dataSize") < 500 * 400
     assert bag(investigators) == {("7",): 499, ("1",): 1}
+
+
+def test_key_coverage_shuffles_short_keys(stored_star):
+    recipients = {"dim_recipient": stored_star["dim_recipient"].select("recipient_sk")}
+    coverage = diagnostics.key_coverage(stored_star[star.FACT], recipients)
+    assert shuffled(coverage, "shuffleBytesWritten") < 2 * 500 * 64
+    assert bag(coverage, "members", "matched_facts") == {(500, 2000): 1}
